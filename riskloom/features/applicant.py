@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.features.definitions import computable
+from riskloom.features.definitions import computable, inputs_of
 from riskloom.functions.columns import finite_only
 from riskloom.functions.credit import age_group, years_since
-from riskloom.functions.sql import flag, quoted, ratio, with_expressions
+from riskloom.functions.sql import flag, ratio, sum_of, with_expressions
 from riskloom.lending import NO_EMPLOYMENT
 
 DOCUMENT_FLAG = "flag_document"
@@ -43,7 +43,7 @@ def flag_features(columns: Sequence[str]) -> dict[str, str]:
     """Document, contact, ownership and family indicators for a table with these columns."""
 
     def total(flags: list[str], count: str, indicator: str) -> dict[str, str]:
-        added = " + ".join(f"coalesce(bigint({quoted(name)}), 0)" for name in flags)
+        added = sum_of([f"coalesce(bigint({{{name}}}), 0)" for name in flags])
         return {count: added, indicator: flag(f"{{{count}}} > 0")} if flags else {}
 
     documents = [name for name in columns if DOCUMENT_FLAG in name]
@@ -60,10 +60,15 @@ def flag_features(columns: Sequence[str]) -> dict[str, str]:
 
 def add_applicant_features(applicants: DataFrame) -> DataFrame:
     """Append the ratio, age and flag features, and null the no-employment placeholder."""
-    formulas = {
-        **RATIO_FEATURES,
-        **AGE_FEATURES,
-        **flag_features(applicants.columns),
-        "days_employed": _DAYS_EMPLOYED,
-    }
-    return with_expressions(finite_only(applicants), computable(formulas, applicants.columns))
+    features = computable(_formulas(applicants.columns), applicants.columns)
+    return with_expressions(finite_only(applicants), features)
+
+
+def applicant_inputs(columns: Sequence[str]) -> list[str]:
+    """Those of the columns that some applicant feature reads."""
+    read = set().union(*map(inputs_of, _formulas(columns).values()))
+    return [name for name in columns if name in read]
+
+
+def _formulas(columns: Sequence[str]) -> dict[str, str]:
+    return RATIO_FEATURES | AGE_FEATURES | flag_features(columns) | {"days_employed": _DAYS_EMPLOYED}

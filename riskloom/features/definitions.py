@@ -10,13 +10,17 @@ from string import Formatter
 from riskloom.functions.sql import quoted
 
 
+def inputs_of(formula: str) -> set[str]:
+    """The names that a formula reads."""
+    return {field for _, field, _, _ in Formatter().parse(formula) if field}
+
+
 def computable(formulas: Mapping[str, str], columns: Iterable[str]) -> dict[str, str]:
     """The expressions of those features whose inputs are all available."""
     known = {name: quoted(name) for name in columns}
     features = {}
     for name, formula in formulas.items():
-        inputs = {field for _, field, _, _ in Formatter().parse(formula) if field}
-        if inputs <= known.keys():
+        if inputs_of(formula) <= known.keys():
             features[name] = formula.format_map(known)
             known[name] = f"({features[name]})"
     return features

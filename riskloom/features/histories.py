@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.features.definitions import computable
+from riskloom.features.definitions import computable, inputs_of
 from riskloom.functions.columns import finite_only
 from riskloom.functions.sql import literal, named, ratio
 from riskloom.lending import APPLICANT
@@ -89,6 +89,12 @@ PAYMENT_FEATURES = {
     "payment_amount_sum": "sum({amt_payment})",
 }
 
+FEATURES_BY_HISTORY = {
+    "bureau": BUREAU_FEATURES,
+    "previous_application": PREVIOUS_FEATURES,
+    "installments_payments": PAYMENT_FEATURES,
+}
+
 # A status as part of a column name: ASCII letters are lowered, and any other character that is not
 # a digit becomes one underscore. Statuses with the same result count together.
 _STATUS_NAME = (
@@ -124,6 +130,14 @@ def add_payment_features(applicants: DataFrame, payments: DataFrame) -> DataFram
     return attach(applicants, _summarize(payments, PAYMENT_FEATURES))
 
 
+def history_inputs(history: str, columns: Sequence[str]) -> list[str]:
+    """Those of a history table's columns that its features read."""
+    read = {APPLICANT}
+    for feature in FEATURES_BY_HISTORY[history].values():
+        read |= inputs_of(feature) if isinstance(feature, str) else {feature.column}
+    return [name for name in columns if name in read]
+
+
 def find_statuses(previous: DataFrame, max_statuses: int = MAX_STATUSES) -> list[str]:
     """The names of the statuses that occur, in the order of their features."""
     if "name_contract_status" not in previous.columns:

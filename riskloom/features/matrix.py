@@ -39,7 +39,9 @@ class RawFeatures:
         if "test" in datasets:
             datasets["test"] = align_columns(datasets["test"], train)
         inputs = FeatureInputs.fit(train, tables)
-        stages = inputs.stages(stack_tagged(datasets, "_dataset"), tables, "_dataset", LABEL)
+        # The joins need this shuffle anyway, unless the histories are small enough to broadcast.
+        applicants = stack_tagged(datasets, "_dataset").repartition(APPLICANT)
+        stages = inputs.stages(applicants, tables, "_dataset", LABEL)
         *_, complete = stages.values()
         stored = materialize(complete) if store or len(datasets) > 1 else complete
         helpers = {"train": ["_dataset"], "test": ["_dataset", LABEL]}
@@ -71,7 +73,7 @@ class ModelMatrix:
         leading = {"train": [APPLICANT, LABEL], "test": [APPLICANT]}
         kept = len(cleaning.features)
         return cls(
-            FeatureRecipe(raw.inputs, cleaning),
+            FeatureRecipe(raw.inputs.needed_for(cleaning.features), cleaning),
             {name: cleaning.transform(rows, *leading[name]) for name, rows in raw.datasets.items()},
             raw.feature_counts | {"pruned": kept + len(cleaning.correlated), "final": kept},
         )

@@ -1,16 +1,17 @@
 """The feature families in their order, and the fitted way from raw tables to a model's input."""
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant import add_applicant_features
+from riskloom.features.applicant import add_applicant_features, applicant_inputs
 from riskloom.features.histories import (
     add_bureau_features,
     add_payment_features,
     add_previous_features,
     find_statuses,
+    history_inputs,
 )
 from riskloom.functions.columns import require_columns
 from riskloom.functions.sql import quoted
@@ -38,13 +39,20 @@ class FeatureInputs:
     @classmethod
     def fit(cls, applicants: DataFrame, tables: Mapping[str, DataFrame]) -> "FeatureInputs":
         """Record the applicants' columns and those of the histories among ``tables``."""
+        present = [name for name in ALL_HISTORIES if name in tables]
         previous = tables.get("previous_application")
         return cls(
             application_columns=[name for name in applicants.columns if name != LABEL],
-            history_columns={name: tables[name].columns for name in ALL_HISTORIES if name in tables},
+            history_columns={name: history_inputs(name, tables[name].columns) for name in present},
             statuses=[] if previous is None else find_statuses(previous),
         )
 
+    def needed_for(self, features: Sequence[str]) -> "FeatureInputs":
+        """Stop asking for application columns that are neither features nor read by one."""
+        needed = {APPLICANT, *features, *applicant_inputs(self.application_columns)}
+        columns = [name for name in self.application_columns if name in needed]
+        return replace(self, application_columns=columns)
+
     def stages(
         self, applicants: DataFrame, tables: Mapping[str, DataFrame], *keep: str
     ) -> dict[str, DataFrame]:

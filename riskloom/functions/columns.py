@@ -11,6 +11,7 @@ from riskloom.functions.sql import array, finite, literal_array, quoted, with_ex
 from riskloom.lending import is_key_or_label
 
 FLOATING = (FloatType, DoubleType)
+COLUMNS_PER_BAND = 24
 
 
 def columns_of_type(frame: DataFrame, kind: type | tuple[type, ...]) -> list[str]:
@@ -64,10 +65,19 @@ def numeric_series(frame: DataFrame, columns: Sequence[str] | None = None) -> di
 def present_values(frame: DataFrame, expressions: Iterable[str], *keep: str) -> DataFrame:
     """One row ``(slot, value)`` per non-null cell, where slot is the expression's position.
 
-    Grouping by slot gives per-column results from one scan and one small piece of generated code.
+    Grouping by slot gives per-column results from one job. A wide table is read in bands of columns,
+    which costs a columnar file nothing and keeps the generated code small enough for the JVM to
+    compile. Store a table that is expensive to compute before unpivoting many of its columns.
     """
-    cells = f"posexplode({array(expressions)}) AS (slot, value)"
-    return frame.selectExpr(*keep, cells).where("value IS NOT NULL")
+    expressions = list(expressions)
+
+    def band(start: int) -> DataFrame:
+        cells = f"posexplode({array(expressions[start : start + COLUMNS_PER_BAND])}) AS (slot, value)"
+        rows = frame.selectExpr(*keep, cells)
+        return rows.withColumn("slot", F.expr(f"slot + {start}")) if start else rows
+
+    starts = range(0, max(len(expressions), 1), COLUMNS_PER_BAND)
+    return union_all(map(band, starts)).where("value IS NOT NULL")
 
 
 def slot_name(names: Iterable[str]) -> str:

@@ -5,8 +5,9 @@ the JVM in one call per column, whereas every ``Column`` operator takes several,
 from text are ready about twenty times sooner. Catalyst sees the same expressions either way.
 """
 
+import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from numbers import Integral
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ def literal(value: str | float | None) -> str:
         return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
     if isinstance(value, Integral):
         return f"{value}L"
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(items: Iterable[str]) -> str:
@@ -40,6 +41,14 @@ def literal_array(values: Iterable[str | float | None]) -> str:
     return array(map(literal, values))
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """The sum of any number of terms, bracketed as a shallow tree."""
+    if len(terms) <= 2:
+        return f"({' + '.join(terms) or '0'})"
+    middle = len(terms) // 2
+    return f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})"
+
+
 def finite(value: str) -> str:
     """The value, or null in place of NaN and the infinities."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"

@@ -6,11 +6,13 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.columns import require_columns
-from riskloom.functions.sql import array, quoted
+from riskloom.functions.credit import decision, on_population_scale
+from riskloom.functions.sql import array, quoted, with_expressions
 from riskloom.lending import APPLICANT, LABEL
 from riskloom.operators.sampling import class_sizes
 
@@ -18,7 +20,7 @@ from riskloom.operators.sampling import class_sizes
 PD = "pd"
 
 # Iterative training pays for every task on every pass, so tasks are neither tiny nor huge.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -91,6 +93,17 @@ class Learner(Protocol):
         """Fit on ``training``. The validation rows may decide only when to stop."""
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The features of a row as one array of doubles."""
-    return F.expr(array(f"double({quoted(name)})" for name in features))
+def feature_array(features: Sequence[str]) -> str:
+    """The expression for a row's features as one array of doubles."""
+    return array(f"double({quoted(name)})" for name in features)
+
+
+def feature_values(arrays: pa.ListArray) -> np.ndarray:
+    """An Arrow batch of feature arrays as a matrix, indexed by feature and then by row."""
+    return np.ascontiguousarray(arrays.flatten().to_numpy().reshape(len(arrays), -1).T)
+
+
+def with_decisions(scores: DataFrame, default_odds: float) -> DataFrame:
+    """Bring a class-balanced model's probabilities to the population's scale, and add decisions."""
+    population = with_expressions(scores, {PD: on_population_scale(PD, default_odds)})
+    return population.selectExpr("*", f"{decision(PD)} AS decision")

@@ -1,11 +1,13 @@
 """What the tasks do during boosting: hold blocks of binned rows and sum their gradients."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.models.boosting.tree import N_BINS, Tree
+from riskloom.models.boosting.binning import Binning
+from riskloom.models.boosting.tree import Candidates, Tree
+from riskloom.models.passes import Batch
 
 # Gradients are summed as whole multiples of 1 / this. Integer sums are exact, so the trees do not
 # depend on how the rows are partitioned or in which order the tasks finish.
@@ -21,10 +23,10 @@ class Block(NamedTuple):
     log_odds: np.ndarray
 
     @classmethod
-    def from_bytes(cls, packed: Sequence[bytes]) -> "Block":
-        """Unpack bins, labels and tickets. Balanced classes start at even odds."""
-        bins, labels, tickets = map(np.frombuffer, packed, (np.uint8, np.uint8, np.uint64))
-        return cls(bins.reshape(-1, len(labels)), labels, tickets, np.zeros(len(labels)))
+    def start(cls, binning: Binning, batch: Batch) -> "Block":
+        """Bin some examples. Balanced classes start at even odds."""
+        values, labels, tickets = batch
+        return cls(binning.apply(values), labels, tickets, np.zeros(len(labels)))
 
     def after(self, trees: Iterable[Tree]) -> "Block":
         """The block with the trees added to its log-odds."""
@@ -35,20 +37,62 @@ class Block(NamedTuple):
 
 
 class Sapling(NamedTuple):
-    """A tree that is still growing, with the features and rows that were drawn for it.
+    """An unfinished tree, with the features and rows that were drawn for it.
 
     A row takes part if its ticket times the odd ``multiplier``, modulo 2**64, is at most ``limit``.
     """
 
     tree: Tree
-    features: np.ndarray
+    candidates: Candidates
     multiplier: np.uint64
     limit: np.uint64
 
-    @property
-    def histogram_shape(self) -> tuple[int, ...]:
-        """Gradient or hessian, by feature, leaf and bin."""
-        return 2, len(self.features), len(self.tree.leaves), N_BINS
+    def place(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's leaf, counted among the leaves, and whether the row takes part."""
+        leaf_numbers = np.cumsum(self.tree.right_bins == 0) - 1
+        takes_part = block.tickets * self.multiplier <= self.limit
+        return leaf_numbers.take(self.tree.route(block.bins)), takes_part
+
+
+class Pass(NamedTuple):
+    """What one pass has to sum, given the ``recent`` trees that the blocks do not include yet.
+
+    Each ``growing`` sapling gets a histogram by leaf and bin. Each ``grown`` one gets a row per
+    leaf: the leaf's sums, and then how they change with the value of each leaf of those before it.
+    """
+
+    class_weights: tuple[float, float]
+    recent: Sequence[Tree]
+    growing: Sequence[Sapling]
+    grown: Sequence[Sapling]
+
+    def __call__(self, blocks: Iterable[Block]) -> list[np.ndarray]:
+        """The sums over one partition, as pairs of integers."""
+        histograms = [_zeros(sapling, sapling.candidates.n_bins.sum()) for sapling in self.growing]
+        columns = np.cumsum([1, *(len(sapling.tree.leaves) for sapling in self.grown)])
+        overlaps = [_zeros(sapling, width) for sapling, width in zip(self.grown, columns)]
+        for block in blocks:
+            derivatives, changes = self._derivatives(block)
+            for sapling, histogram in zip(self.growing, histograms):
+                leaves, takes_part = sapling.place(block)
+                bins = (block.bins[feature] for feature in sapling.candidates.features)
+                _add(histogram, leaves, derivatives * takes_part, sapling.candidates.starts, bins)
+            earlier_leaves = []
+            for sapling, overlap in zip(self.grown, overlaps):
+                leaves, takes_part = sapling.place(block)
+                _add(overlap, leaves, derivatives * takes_part, [0], [0])
+                _add(overlap, leaves, changes * takes_part, columns, earlier_leaves)
+                earlier_leaves.append(leaves)
+        return [_to_integers(sums) for sums in histograms + overlaps]
+
+    def _derivatives(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's gradient and hessian of the weighted log-loss, and their own derivatives."""
+        probability = sigmoid(block.after(self.recent).log_odds)
+        weight = GRADIENT_UNITS * np.take(self.class_weights, block.labels)
+        first = np.rint(weight * (probability - block.labels))
+        second = np.maximum(np.rint(weight * probability * (1 - probability)), 1)
+        third = np.rint(second * (1 - 2 * probability))
+        return first + 1j * second, second + 1j * third
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -56,45 +100,25 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def gradient_histograms(
-    recent: Sequence[Tree],
-    saplings: Sequence[Sapling],
-    class_weights: tuple[float, float],
-    blocks: Iterable[Block],
-) -> Iterator[list[np.ndarray]]:
-    """Sum one partition's log-loss gradients and hessians into a histogram per sapling.
+def from_integers(pairs: np.ndarray) -> np.ndarray:
+    """Turn the merged result of a pass back into complex sums."""
+    return (pairs / GRADIENT_UNITS).view(complex)
 
-    ``recent`` are the finished trees that the blocks' log-odds do not include yet.
-    """
-    histograms = [np.zeros(sapling.histogram_shape) for sapling in saplings]
-    for block in blocks:
-        probability = sigmoid(block.after(recent).log_odds)
-        weight = GRADIENT_UNITS * np.take(class_weights, block.labels)
-        gradient = np.rint(weight * (probability - block.labels))
-        hessian = np.maximum(np.rint(weight * probability * (1 - probability)), 1)
-        for sapling, histogram in zip(saplings, histograms):
-            drawn = block.tickets * sapling.multiplier <= sapling.limit
-            _accumulate(histogram, sapling, block.bins, gradient * drawn, hessian * drawn)
-    yield [_compact(histogram) for histogram in histograms]
 
-
-def add_histograms(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
-    """Merge the results of two partitions."""
-    return [np.add(one, other, dtype=np.int64) for one, other in zip(first, second)]
+def _to_integers(sums: np.ndarray) -> np.ndarray:
+    """Halve what a task sends whenever its sums allow it."""
+    pairs = sums.view(np.float64)
+    return pairs.astype(np.int32 if max(-pairs.min(), pairs.max()) < 2**31 else np.int64)
 
 
-def _accumulate(
-    histogram: np.ndarray, sapling: Sapling, bins: np.ndarray, *derivatives: np.ndarray
-) -> None:
-    tree = sapling.tree
-    first_cell = (N_BINS * (np.cumsum(tree.right_bins == 0) - 1)).take(tree.route(bins))
-    per_feature = histogram.reshape(2, len(sapling.features), -1)
-    for index, feature in enumerate(sapling.features):
-        cells = first_cell + bins[feature]
-        for sums, derivative in zip(per_feature[:, index], derivatives):
-            sums += np.bincount(cells, derivative, len(sums))
+def _zeros(sapling: Sapling, width: int) -> np.ndarray:
+    return np.zeros((len(sapling.tree.leaves), width), complex)
 
 
-def _compact(histogram: np.ndarray) -> np.ndarray:
-    """Halve what a task sends whenever its sums allow it."""
-    return histogram.astype(np.int32 if np.abs(histogram).max() < 2**31 else np.int64)
+def _add(
+    sums: np.ndarray, leaves: np.ndarray, values: np.ndarray, starts: Iterable, groupings: Iterable
+) -> None:
+    """Add each value to the row of its leaf, once per grouping, in that grouping's columns."""
+    cells, row_starts = sums.ravel(), leaves * sums.shape[1]
+    for start, groups in zip(starts, groupings):
+        np.add.at(cells[start:], row_starts + groups, values)

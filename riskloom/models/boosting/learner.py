@@ -1,9 +1,10 @@
-"""The boosting loop: one distributed aggregation over all training rows per boosting round.
+"""The boosting loop, arranged so that a thousand trees do not take many thousand Spark jobs.
 
-Growing a tree takes one pass per level. The passes of successive trees overlap: the pass that
-finishes one tree also splits the next at its last level but one, and so on up to the root of the
-youngest. A tree's leaf values and last splits therefore use the gradients after all earlier trees,
-as usual, while its upper splits use gradients that are a few small steps older.
+A tree needs one pass over the rows per level, and one more for its leaf values. Successive trees
+share these passes as on an assembly line: the pass that gives the oldest its leaf values also adds
+the last level to the next one, and so on up to the root of the youngest. Leaf values thus follow
+from the gradients after all earlier trees, as usual, while splits are chosen on gradients that are
+some small steps older.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,23 +12,14 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice
-from math import ceil, log
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import functions as F
 
-from riskloom.lending import APPLICANT, DEFAULT_SEED, LABEL
-from riskloom.models.base import Examples, feature_array
+from riskloom.lending import DEFAULT_SEED
+from riskloom.models.base import Examples
 from riskloom.models.boosting.binning import Binning
-from riskloom.models.boosting.blocks import (
-    GRADIENT_UNITS,
-    Block,
-    Sapling,
-    add_histograms,
-    gradient_histograms,
-)
+from riskloom.models.boosting.blocks import Block, Pass, Sapling, from_integers
 from riskloom.models.boosting.model import BoostedTrees
 from riskloom.models.boosting.stopping import (
     PATIENCE,
@@ -35,16 +27,16 @@ from riskloom.models.boosting.stopping import (
     stopping_round,
     validation_curve,
 )
-from riskloom.models.boosting.tree import Tree, TreeShape
+from riskloom.models.boosting.tree import TINY, Tree, TreeShape
+from riskloom.models.passes import cache_blocks, sum_over
 from riskloom.operators.sampling import class_weights, stratified_split
-from riskloom.session import ship_package
 from riskloom.sources.storage import shared_folder
 
+TREES_PER_SPEED_UP = 30
+
 # Finished trees are folded into the cached log-odds in groups, and the lineage is cut now and then.
 TREES_PER_REFRESH = 10
-TREES_PER_CHECKPOINT = 100
-# No process merges the histograms of many more tasks than this.
-MERGE_FAN_IN = 32
+REFRESHES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -59,8 +51,8 @@ class Boosting:
         unordered_categories: Split category codes into any two sets instead of by size.
         stop_on: Stop once the validation 'auc' or 'log_loss' has not improved for ``patience``
             trees, and keep the trees up to the first best one.
-        overlap: Let successive trees share passes. Without it, each tree is finished before the
-            next begins, which takes ``shape.max_depth`` times as many passes.
+        trees_per_pass: How many trees may start, and finish, together. They choose their splits on
+            the same gradients, so more than one makes sense only if each draws its own rows.
     """
 
     max_rounds: int = 1000
@@ -72,7 +64,7 @@ class Boosting:
     unordered_categories: bool = False
     stop_on: str | None = None
     patience: int = PATIENCE
-    overlap: bool = True
+    trees_per_pass: int = 1
     seed: int = DEFAULT_SEED
 
     def fit(self, training: Examples, validation: Examples | None = None) -> BoostedTrees:
@@ -95,30 +87,53 @@ class Boosting:
 
     def _grow(self, rows: "_TrainingRows", binning: Binning) -> Iterator[Tree]:
         """Yield the trees as they are finished."""
-        is_unordered = np.isin(binning.features, binning.unordered)
-        seedlings = islice(self._seedlings(len(binning.features)), self.max_rounds)
-        saplings = [next(seedlings)]
-        while saplings:
-            for index, (sapling, sums) in enumerate(zip(saplings, rows.histograms(saplings))):
-                features = sapling.features
-                grown = self.shape.grow(sapling.tree, sums, features, is_unordered[features])
-                saplings[index] = sapling._replace(tree=grown)
-            if saplings[0].tree.depth == self.shape.max_depth:
-                oldest = saplings.pop(0).tree
-                finished = oldest._replace(value=self.learning_rate * oldest.value)
-                rows.add(finished)
-                yield finished
-            if self.overlap or not saplings:
-                saplings.extend(islice(seedlings, 1))
-
-    def _seedlings(self, n_features: int) -> Iterator[Sapling]:
+        seedlings = islice(self._seedlings(binning), self.max_rounds)
+        saplings, n_finished = [], 0
+        while saplings := saplings + list(islice(seedlings, self._trees_to_start(n_finished))):
+            grown = [sapling for sapling in saplings if sapling.tree.depth == self.shape.max_depth]
+            growing = saplings[len(grown) :]
+            histograms, overlaps = rows.run_pass(growing, grown)
+            saplings = [
+                sapling._replace(tree=self.shape.grow(sapling.tree, histogram, sapling.candidates))
+                for sapling, histogram in zip(growing, histograms)
+            ]
+            finished = self._set_leaf_values(grown, overlaps)
+            rows.add(finished)
+            n_finished += len(finished)
+            yield from finished
+
+    def _trees_to_start(self, n_finished: int) -> int:
+        """The first trees change the gradients most, so at first they start one at a time."""
+        return min(self.trees_per_pass, 1 + n_finished // TREES_PER_SPEED_UP)
+
+    def _seedlings(self, binning: Binning) -> Iterator[Sapling]:
         """Empty trees, each with its own draw of features and rows."""
+        n_features = len(binning.features)
         n_drawn = max(1, round(self.feature_fraction * n_features))
         limit = np.uint64(int(self.row_fraction * 2**64) - 1)
         for number in count():
             random = np.random.default_rng([self.seed, number])
             features = np.sort(random.choice(n_features, n_drawn, replace=False))
-            yield Sapling(Tree.root(), features, random.integers(2**64, dtype=np.uint64) | 1, limit)
+            multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+            yield Sapling(Tree.root(), binning.candidates(features), multiplier, limit)
+
+    def _set_leaf_values(self, grown: list[Sapling], overlaps: list[np.ndarray]) -> list[Tree]:
+        """Finish the trees in order, extrapolating each one's sums past the values before it.
+
+        The hessian is extrapolated by its relative growth, which keeps it positive, and the
+        gradient by the hessian half-way.
+        """
+        trees, earlier_values = [], np.zeros(0)
+        for (tree, *_), overlap in zip(grown, overlaps):
+            before, change = overlap[:, 0], overlap[:, 1:] @ earlier_values
+            growth = change.imag / np.maximum(before.imag, TINY)
+            gradient = before.real + change.real * np.exp(growth / 2)
+            sums = gradient + 1j * before.imag * np.exp(growth)
+            tree.value[tree.leaves] = self.learning_rate * self.shape.newton_step(sums)
+            tree.cover[tree.leaves] = sums.imag
+            trees.append(tree)
+            earlier_values = np.append(earlier_values, tree.value[tree.leaves])
+        return trees
 
     def _until_stalled(
         self, growing: Iterator[Tree], binning: Binning, validation: Examples
@@ -141,60 +156,37 @@ class Boosting:
 class _TrainingRows:
     """The binned training rows with their current log-odds, cached across the cluster.
 
-    This is an RDD because each pass is a tree-shaped reduction of NumPy arrays, and planning a new
-    DataFrame for each of a thousand passes would triple their fixed cost. A lost executor replays
-    at most the trees since the last checkpoint in the shared folder.
+    A lost executor replays at most the trees since the last checkpoint in the shared folder.
     """
 
     def __init__(self, examples: Examples, binning: Binning, weights: tuple[float, float]):
-        spark = examples.rows.sparkSession
-        ship_package(spark)
-        shared_folder(spark)
+        shared_folder(examples.rows.sparkSession)
         self._weights = weights
-        self._blocks = _pack(examples, binning).persist(StorageLevel.MEMORY_AND_DISK)
-        self._merge_depth = max(1, ceil(log(self._blocks.getNumPartitions(), MERGE_FAN_IN)))
+        self._blocks = cache_blocks(examples, partial(Block.start, binning))
         self._outdated: list[RDD] = []
         self._recent: list[Tree] = []
-        self._n_trees = 0
+        self._n_refreshes = 0
 
-    def histograms(self, saplings: Sequence[Sapling]) -> list[np.ndarray]:
-        """Each sapling's gradient histogram over all rows, from one pass."""
-        task = partial(gradient_histograms, self._recent, saplings, self._weights)
-        sums = self._blocks.mapPartitions(task).treeReduce(add_histograms, self._merge_depth)
+    def run_pass(self, growing: list[Sapling], grown: list[Sapling]) -> tuple[list, list]:
+        """The histograms of the growing saplings and the leaf sums of the grown, over all rows."""
+        merged = sum_over(self._blocks, Pass(self._weights, self._recent, growing, grown))
         while self._outdated:
             self._outdated.pop().unpersist()
-        return [histogram / GRADIENT_UNITS for histogram in sums]
+        sums = [from_integers(pairs) for pairs in merged]
+        return sums[: len(growing)], sums[len(growing) :]
 
-    def add(self, tree: Tree) -> None:
-        """Include a finished tree in the gradients of all later passes."""
-        self._recent.append(tree)
-        self._n_trees += 1
-        if self._n_trees % TREES_PER_REFRESH == 0:
+    def add(self, trees: list[Tree]) -> None:
+        """Include finished trees in the gradients of all later passes."""
+        self._recent += trees
+        if len(self._recent) >= TREES_PER_REFRESH:
             self._outdated.append(self._blocks)
             refreshed = self._blocks.map(partial(Block.after, trees=self._recent))
             self._blocks, self._recent = refreshed.persist(StorageLevel.MEMORY_AND_DISK), []
-        if self._n_trees % TREES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
+            if self._n_refreshes % REFRESHES_PER_CHECKPOINT == 0:
+                self._blocks.checkpoint()
+            self._n_refreshes += 1
 
     def close(self) -> None:
         """Release the cache."""
         for blocks in [*self._outdated, self._blocks]:
             blocks.unpersist()
-
-
-def _pack(examples: Examples, binning: Binning) -> RDD:
-    """One block per Arrow batch of the examples, at one byte per cell."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = {name: batch[name].to_numpy() for name in ("labels", "tickets")}
-            arrays = {"bins": binning.apply(batch["features"]), **arrays}
-            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
-
-    rows = examples.spread_for_training().select(
-        feature_array(examples.features).alias("features"),
-        F.col(LABEL).cast("tinyint").alias("labels"),
-        F.xxhash64(APPLICANT).alias("tickets"),
-    )
-    packed = rows.mapInArrow(pack, "bins binary, labels binary, tickets binary")
-    return packed.rdd.map(Block.from_bytes)

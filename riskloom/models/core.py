@@ -1,22 +1,21 @@
 """The core model: a logistic regression on eight application fields.
 
-It needs no history and its score is one SQL expression, so it can be published as a table, explained
-exactly and applied to a stream.
+It needs no history and its score is one SQL expression, so it can be published as a table,
+explained exactly and applied to a stream.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.columns import require_columns
-from riskloom.functions.credit import decision, on_population_scale, probability_from
+from riskloom.functions.credit import probability_from
 from riskloom.functions.sql import aliased, array, literal, quoted, with_expressions
-from riskloom.lending import APPLICANT, DEFAULTED, LABEL, NO_EMPLOYMENT
-from riskloom.models.base import PD, Examples
-from riskloom.models.mllib import Logistic
+from riskloom.lending import APPLICANT, NO_EMPLOYMENT
+from riskloom.models.base import PD, Examples, with_decisions
+from riskloom.models.logistic import LinearModel, Logistic
 from riskloom.operators.imputation import fill_numbers, fit_number_fills
-from riskloom.operators.sampling import class_weights, row_weight
 from riskloom.sources.storage import read_json, write_json
 from riskloom.sources.tables import small_table
 
@@ -31,40 +30,25 @@ CORE_FEATURES = (
     "amt_goods_price",
 )
 
-# Published coefficients are fitted until the objective stops changing in double precision.
-TO_CONVERGENCE = Logistic(tolerance=1e-15)
-
 
 @dataclass(frozen=True)
 class CoreModel:
-    """Coefficients on the features' own scales, and the training means that fill their gaps."""
+    """The regression, with its training data's means, odds of default and column types."""
 
-    intercept: float
-    coefficients: dict[str, float]
+    linear: LinearModel
     means: dict[str, float]
-    n_repaid: int
-    n_defaulted: int
-    loss_weight: float
+    default_odds: float
+    input_schema: str
 
     @classmethod
-    def fit(
-        cls,
-        applicants: DataFrame,
-        features: Sequence[str] = CORE_FEATURES,
-        learner: Logistic = TO_CONVERGENCE,
-    ) -> "CoreModel":
+    def fit(cls, applicants: DataFrame, features: Sequence[str] = CORE_FEATURES) -> "CoreModel":
         """Fit on all labelled applicants. Fails if a class is absent."""
         known = _without_placeholder(applicants, features)
-        means = {name: mean or 0.0 for name, mean in fit_number_fills(known, features, "mean").items()}
+        found = fit_number_fills(known, features, "mean")
+        means = {name: mean or 0.0 for name, mean in found.items()}
         examples = Examples(fill_numbers(known, means), features)
-        fitted = learner.fit(examples).model
-        coefficients = dict(zip(features, fitted.coefficients.toArray().tolist()))
-        return cls(fitted.intercept, coefficients, means, *examples.class_sizes, learner.loss_weight)
-
-    @property
-    def base_log_odds(self) -> float:
-        """The log-odds of an applicant who is average in every feature."""
-        return self.intercept + sum(self.coefficients[name] * m for name, m in self.means.items())
+        input_schema = applicants.selectExpr(APPLICANT, *map(quoted, features)).schema.toDDL()
+        return cls(Logistic().fit(examples), means, examples.default_odds, input_schema)
 
     def explain(self, applicants: DataFrame) -> DataFrame:
         """Each applicant's probability, that at the means, and the contributions in between.
@@ -72,74 +56,49 @@ class CoreModel:
         A contribution is the coefficient times the distance from the mean, which is the Shapley
         value of a linear model with independent features (Lundberg and Lee, 2017).
         """
+        terms = [(name, weight, self.means[name]) for name, weight in self.linear.coefficients.items()]
+        at_means = self.linear.intercept + sum(weight * mean for _, weight, mean in terms)
+        # Adding zero turns the -0.0 of a filled value with a negative coefficient into 0.0.
         contributions = array(
-            f"struct({literal(name)} AS feature, {term} AS contribution)"
-            for name, term in self._contributions().items()
+            f"struct({literal(name)} AS feature,"
+            f" {literal(weight)} * ({quoted(name)} - {literal(mean)}) + 0D AS contribution)"
+            for name, weight, mean in terms
         )
-        explanation = {
-            PD: probability_from(self._log_odds()),
-            "base_pd": probability_from(literal(self.base_log_odds)),
-            "contributions": contributions,
-        }
-        return self._filled(applicants).selectExpr(APPLICANT, *aliased(explanation))
+        explanation = {"base_pd": probability_from(literal(at_means)), "contributions": contributions}
+        return self._score(applicants).selectExpr(APPLICANT, PD, *aliased(explanation))
 
     def decide(self, applicants: DataFrame) -> DataFrame:
         """Each applicant's probability on the population's scale, and the decision that follows."""
-        population = on_population_scale("balanced", self.n_defaulted / self.n_repaid)
-        return (
-            self._filled(applicants)
-            .selectExpr(APPLICANT, f"{probability_from(self._log_odds())} AS balanced")
-            .selectExpr(APPLICANT, f"{population} AS {PD}")
-            .selectExpr("*", f"{decision(PD)} AS decision")
-        )
+        return with_decisions(self._score(applicants).select(APPLICANT, PD), self.default_odds)
 
-    def objective(self, applicants: DataFrame) -> float:
-        """The value that training minimised, given the applicants that it was trained on."""
-        weight = row_weight(class_weights(self.n_repaid, self.n_defaulted))
-        against = f"IF({LABEL} = {DEFAULTED}, -1, 1) * ({self._log_odds()})"
-        ((loss,),) = (
-            self._filled(applicants)
-            .selectExpr(f"{weight} AS weight", f"{against} AS against")
-            .selectExpr("sum(weight * (greatest(against, 0) + log1p(exp(-abs(against)))))")
-            .collect()
-        )
-        return sum(c * c for c in self.coefficients.values()) / 2 + self.loss_weight * loss
-
-    def describe(self, applicants: DataFrame) -> DataFrame:
+    def describe(self, spark: SparkSession) -> DataFrame:
         """One row per term, with its coefficient, its fill value and the minimised objective."""
-        objective = self.objective(applicants)
-        terms = {**self.coefficients, "intercept": self.intercept}
+        terms = {**self.linear.coefficients, "intercept": self.linear.intercept}
         return small_table(
-            applicants.sparkSession,
-            ((term, value, self.means.get(term), objective) for term, value in terms.items()),
+            spark,
+            ((term, terms[term], self.means.get(term), self.linear.objective) for term in terms),
             "term string, coefficient double, fill_value double, objective double",
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, with its fill values, in a folder."""
-        write_json(spark, f"{folder}/core_model.json", asdict(self))
+        self.linear.save(spark, folder)
+        population = {name: value for name, value in vars(self).items() if name != "linear"}
+        write_json(spark, f"{folder}/population.json", population)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CoreModel":
         """Read what :meth:`save` stored."""
-        return cls(**read_json(spark, f"{folder}/core_model.json"))
-
-    def _filled(self, applicants: DataFrame) -> DataFrame:
-        return fill_numbers(_without_placeholder(applicants, list(self.means)), self.means)
-
-    def _contributions(self) -> dict[str, str]:
-        # Adding zero turns the -0.0 of a filled value with a negative coefficient into 0.0.
-        return {
-            name: f"({literal(coefficient)} * ({quoted(name)} - {literal(self.means[name])}) + 0D)"
-            for name, coefficient in self.coefficients.items()
-        }
+        return cls(LinearModel.load(spark, folder), **read_json(spark, f"{folder}/population.json"))
 
-    def _log_odds(self) -> str:
-        return " + ".join([literal(self.base_log_odds), *self._contributions().values()])
+    def _score(self, applicants: DataFrame) -> DataFrame:
+        known = _without_placeholder(applicants, list(self.means))
+        return self.linear.score(fill_numbers(known, self.means))
 
 
 def _without_placeholder(applicants: DataFrame, features: Sequence[str]) -> DataFrame:
     require_columns(applicants, features, "the application table")
     if "days_employed" not in features:
         return applicants
-    return with_expressions(applicants, {"days_employed": f"nullif(days_employed, {NO_EMPLOYMENT})"})
+    employed = f"nullif(days_employed, {NO_EMPLOYMENT})"
+    return with_expressions(applicants, {"days_employed": employed})

@@ -1,4 +1,4 @@
-"""The models that Spark ML provides: logistic regression, random forest, or any other classifier."""
+"""The random forest, and any other classifier that Spark ML provides."""
 
 import re
 from collections import Counter
@@ -7,13 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import classification
 from pyspark.ml.classification import (
-    LogisticRegression,
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.lending import DEFAULT_SEED, DEFAULTED, LABEL
@@ -40,7 +39,7 @@ class MLlibModel:
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add the probability of default to a model matrix."""
-        vectors = matrix.withColumn("_features", array_to_vector(feature_array(self.features)))
+        vectors = matrix.withColumn("_features", _vector(self.features))
         scored = self.model.transform(vectors)
         return scored.withColumn(PD, vector_to_array("_probability")[DEFAULTED]).drop(
             "_features", "_probability", "_raw", "_prediction"
@@ -82,7 +81,7 @@ class Balanced:
         """Fit on the training rows; the validation rows are not used."""
         weights = class_weights(*training.class_sizes)
         rows = training.spread_for_training().select(
-            array_to_vector(feature_array(training.features)).alias("_features"),
+            _vector(training.features).alias("_features"),
             LABEL,
             F.expr(row_weight(weights)).alias("_weight"),
         )
@@ -90,30 +89,6 @@ class Balanced:
         return MLlibModel(self.estimator.fit(rows, columns), training.features)
 
 
-@dataclass(frozen=True)
-class Logistic:
-    """Class-balanced logistic regression on unscaled features.
-
-    It minimises half the sum of squared coefficients, intercept aside, plus ``loss_weight`` times
-    the weighted sum of log-losses.
-    """
-
-    loss_weight: float = 0.1
-    max_iterations: int = 1000
-    tolerance: float = 1e-9
-
-    def fit(self, training: Examples, validation: Examples | None = None) -> MLlibModel:
-        """Fit on the training rows; the validation rows are not used."""
-        # Spark averages the loss over the total weight, which is the number of rows.
-        estimator = LogisticRegression(
-            regParam=1 / (self.loss_weight * sum(training.class_sizes)),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-        return Balanced(estimator).fit(training)
-
-
 @dataclass(frozen=True)
 class RandomForest:
     """A class-balanced forest on bootstrap samples, with the square root of the features per split.
@@ -137,3 +112,7 @@ class RandomForest:
             seed=self.seed,
         )
         return Balanced(estimator).fit(training)
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(feature_array(features)))

@@ -5,16 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
-from riskloom.functions.columns import numeric_features, require_columns
-from riskloom.functions.sql import aliased, quoted
+from riskloom.functions.columns import (
+    feature_columns,
+    numeric_features,
+    numeric_series,
+    require_columns,
+)
+from riskloom.functions.sql import aliased, literal, quoted
 from riskloom.operators.encoding import CategoryCodes
-from riskloom.operators.imputation import fill_categories, fill_numbers, fit_number_fills
+from riskloom.operators.imputation import fill_categories
 from riskloom.operators.selection import (
     MAX_CORRELATION,
     MAX_NULL_SHARE,
+    ColumnHealth,
     column_health,
     find_redundant,
 )
+from riskloom.operators.statistics import ranked_around
 from riskloom.sources.storage import read_json, write_json
 
 
@@ -43,17 +50,15 @@ class Cleaning:
 
         The label plays no part in any of these choices.
         """
-        health = column_health(train)
-        usable = [name for name, found in health.items() if found.is_usable(max_null_share)]
-        numeric = [name for name in numeric_features(train) if name in usable]
         medians, codes = run_together(
             train.sparkSession,
-            lambda: fit_number_fills(train, numeric, "median"),
-            lambda: CategoryCodes.fit(train, [name for name in usable if name not in numeric]),
+            lambda: _usable_medians(train, max_null_share),
+            lambda: _usable_codes(train, max_null_share),
         )
-        pruned = [name for name in health if name not in usable]
-        encoded = cls(usable, medians, codes, pruned, []).transform(train)
-        redundancy = find_redundant(encoded, usable, max_correlation)
+        centres = medians | dict.fromkeys(codes.vocabularies, 0.0)
+        usable = {name: centres[name] for name in feature_columns(train) if name in centres}
+        pruned = [name for name in feature_columns(train) if name not in usable]
+        redundancy = find_redundant(_encode(train, codes), usable, max_correlation)
         features = [name for name in usable if not redundancy[name].dropped]
         return cls(
             features=features,
@@ -71,11 +76,11 @@ class Cleaning:
     def transform(self, frame: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns, followed by the kept features as doubles."""
         require_columns(frame, self.features, "the feature table")
-        modes = {name: found.mode for name, found in self.codes.vocabularies.items()}
-        needed = frame.selectExpr(*map(quoted, [*keep, *self.features]))
-        encoded = self.codes.transform(fill_categories(fill_numbers(needed, self.medians), modes))
-        doubles = {name: f"double({quoted(name)})" for name in self.features}
-        return encoded.selectExpr(*map(quoted, keep), *aliased(doubles))
+        encoded = _encode(frame, self.codes)
+        values = numeric_series(encoded, self.features)
+        for name, median in self.medians.items():
+            values[name] = f"coalesce({values[name]}, {literal(median)})"
+        return encoded.selectExpr(*map(quoted, keep), *aliased(values))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the fitted state in a folder."""
@@ -88,3 +93,28 @@ class Cleaning:
         """Read what :meth:`save` stored."""
         state = read_json(spark, f"{folder}/cleaning.json")
         return cls(codes=CategoryCodes.load(spark, folder), **state)
+
+
+def _usable_medians(train: DataFrame, max_null_share: float) -> dict[str, float]:
+    """The medians of the usable numeric features. The search for them also yields their health."""
+    n_rows = train.count()
+    medians = {}
+    for name, ranked in ranked_around(train, numeric_series(train), (0, 0.5, 1)).items():
+        null_share = (n_rows - ranked.count) / n_rows if n_rows else None
+        health = ColumnHealth(null_share, is_constant=ranked.quantile(0) == ranked.quantile(1))
+        if health.is_usable(max_null_share):
+            medians[name] = ranked.quantile(0.5)
+    return medians
+
+
+def _usable_codes(train: DataFrame, max_null_share: float) -> CategoryCodes:
+    """The codes of all other usable features. Sparse free text is dropped before it is shuffled."""
+    numeric = set(numeric_features(train))
+    health = column_health(train, [name for name in feature_columns(train) if name not in numeric])
+    usable = [name for name, found in health.items() if found.is_usable(max_null_share)]
+    return CategoryCodes.fit(train, usable)
+
+
+def _encode(frame: DataFrame, codes: CategoryCodes) -> DataFrame:
+    modes = {name: found.mode for name, found in codes.vocabularies.items()}
+    return codes.transform(fill_categories(frame, modes))

@@ -1,16 +1,16 @@
 """Pearson correlations among columns and with the label."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import numeric_series, present_values
 from riskloom.functions.sql import array, named, pearson, quoted
 from riskloom.lending import LABEL
+from riskloom.operators.statistics import for_sketching
 from riskloom.sources.tables import small_table
 
 # Strengths are compared at this many decimals, so that summation order cannot change a ranking.
@@ -44,13 +44,37 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
-def dense_correlations(frame: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The correlation matrix of many gap-free columns that vary, from one Gram matrix."""
-    if len(columns) < 2:
-        return np.eye(len(columns))
-    values = F.expr(array(f"double({quoted(name)})" for name in columns))
-    vectors = frame.select(array_to_vector(values).alias("vector"))
-    return Correlation.corr(vectors, "vector").collect()[0][0].toArray()
+def dense_correlations(frame: DataFrame, centres: Mapping[str, float]) -> np.ndarray:
+    """The correlation matrix of many columns, from one scan; NaN where a column is constant.
+
+    ``centres`` maps each column to a typical value such as its median. It fills the column's gaps,
+    and subtracting it keeps the sums of products free of cancellation. A hundred columns have too
+    many pairs for SQL aggregates, so each task multiplies Arrow batches and Spark adds the results.
+    """
+    size, centre = len(centres) + 1, np.array([*centres.values(), 0.0])[:, None]
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            cells = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            cells = np.where(np.isfinite(cells), cells - centre, 0)
+            total += cells @ cells.T
+        yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
+
+    values = (f"double({quoted(name)}) AS value_{index}" for index, name in enumerate(centres))
+    sums = (
+        for_sketching(frame.selectExpr(*values, "1D AS one"))
+        .mapInArrow(products, "cell bigint, total double")
+        .groupBy("cell")
+        .agg(F.sum("total"))
+        .toArrow()
+    )
+    gram = np.zeros((size, size))
+    gram.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        comoments = gram[:-1, :-1] - np.outer(gram[-1, :-1], gram[-1, :-1]) / gram[-1, -1]
+        spreads = np.sqrt(comoments.diagonal())
+        return np.clip(comoments / np.outer(spreads, spreads), -1, 1)
 
 
 def correlations_with_label(

@@ -243,6 +243,6 @@ class OneHotLayout:
                 f" int(array_max({raised})) AS flag_no, {len(flags)} AS n_flags)"
             )
         names = literal_array(flag.flag_name for flag in self.flags)
-        return encoded.selectExpr(*keep, f"inline({array(entries)})").selectExpr(
-            *keep, "column_name", f"string({names}[flag_no - 1]) AS flag_name", "flag_no", "n_flags"
-        )
+        flag_name = f"string(get({names}, flag_no - 1)) AS flag_name"
+        sparse = encoded.selectExpr(*keep, f"inline({array(entries)})")
+        return sparse.selectExpr(*keep, "column_name", flag_name, "flag_no", "n_flags")

@@ -8,7 +8,7 @@ from riskloom.functions.columns import numeric_series
 from riskloom.functions.sql import array, literal, quoted, with_expressions
 from riskloom.operators.encoding import summarize_levels
 from riskloom.operators.segments import category_counts
-from riskloom.operators.statistics import exact_quantiles, for_sketching, series_statistics
+from riskloom.operators.statistics import exact_quantiles, series_statistics, sketch_quantiles
 
 # The markers for a missing category: in a column without any value, and on request.
 UNKNOWN_CATEGORY = "Unknown"
@@ -27,14 +27,12 @@ def fit_number_fills(
     if strategy == "zero":
         return dict.fromkeys(series, 0.0)
     if strategy == "median":
-        found = exact_quantiles(frame, series, [0.5])
-    elif strategy == "approximate_median":
-        found = series_statistics(for_sketching(frame), series, fill="percentile_approx({}, 0.5D)")
-    elif strategy == "mean":
-        found = series_statistics(frame, series, fill="avg({})")
-    else:
-        raise ValueError(f"unknown strategy for numbers: {strategy!r}")
-    return {name: fill for name, (fill,) in found.items()}
+        return {name: fill for name, (fill,) in exact_quantiles(frame, series, [0.5]).items()}
+    if strategy == "approximate_median":
+        return {name: s.quantiles[0] for name, s in sketch_quantiles(frame, series, [0.5]).items()}
+    if strategy == "mean":
+        return {name: s.mean for name, s in series_statistics(frame, series, mean="avg({})").items()}
+    raise ValueError(f"unknown strategy for numbers: {strategy!r}")
 
 
 def fit_category_fills(

@@ -5,13 +5,13 @@ A window over a whole group sorts it in a single task. These operators first cut
 slice totals.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import literal_array, quoted
+from riskloom.operators.statistics import sketch_quantiles
 from riskloom.sources.storage import materialize
 
 SLICE = "_slice"
@@ -26,16 +26,20 @@ def even_cuts(frame: DataFrame, column: str) -> list[float]:
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = SLICES_PER_PARTITION * partitions
     probabilities = [step / slices for step in range(1, slices)]
-    return sorted(set(frame.approxQuantile(column, probabilities, 0.25 / slices)))
+    sketch = sketch_quantiles(frame, {column: column}, probabilities, accuracy=4 * slices)[column]
+    return sorted(set(sketch.quantiles)) if sketch.n_values else []
 
 
 def slice_by_cuts(frame: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
     """Add the slice of each row: the number of cut points at or below its value."""
-    if not cuts:
-        return frame.withColumn(SLICE, F.lit(0))
-    splits = [-math.inf, *cuts, math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(frame)
-    return sliced.withColumn(SLICE, F.expr(f"int({SLICE})"))
+    # A binary search, unrolled into one projection per bit of the slice number.
+    bounds = f"CAST({literal_array(cuts)} AS array<double>)"
+    sliced = frame.selectExpr("*", f"{bounds} AS _cuts", f"0 AS {SLICE}")
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = f"{SLICE} + {2**bit}"
+        narrowed = f"IF(get(_cuts, {further} - 1) <= {quoted(column)}, {further}, {SLICE})"
+        sliced = sliced.withColumn(SLICE, F.expr(narrowed))
+    return sliced.drop("_cuts")
 
 
 def running_totals(

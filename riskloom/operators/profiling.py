@@ -22,12 +22,12 @@ from riskloom.functions.columns import (
     stack_tagged,
     union_all,
 )
-from riskloom.functions.sql import literal_array, quoted
+from riskloom.functions.sql import quoted
 from riskloom.operators.statistics import (
     QUARTILES,
     exact_quantiles,
-    for_sketching,
     series_statistics,
+    sketch_quantiles,
 )
 from riskloom.sources.tables import small_table
 
@@ -142,22 +142,12 @@ def describe(frame: DataFrame) -> DataFrame:
     return summary_table(frame.sparkSession, summarize_numeric(frame))
 
 
-def sketch_quartiles(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quartiles of every numeric feature from one scan, within ``1 / accuracy`` in rank."""
-    found = series_statistics(
-        for_sketching(frame),
-        numeric_series(frame),
-        n="count({})",
-        low="min({})",
-        high="max({})",
-        quartiles=f"percentile_approx({{}}, {literal_array(QUARTILES)}, {accuracy})",
-    )
+def sketch_quartiles(frame: DataFrame) -> DataFrame:
+    """Count, range and quartiles of every numeric feature from one scan, within 0.01% in rank."""
+    found = sketch_quantiles(frame, numeric_series(frame), QUARTILES)
     return small_table(
         frame.sparkSession,
-        (
-            (name, row.n, row.low, *(row.quartiles or [None] * len(QUARTILES)), row.high)
-            for name, row in found.items()
-        ),
+        ((name, n, low, *quartiles, high) for name, (n, low, high, quartiles) in found.items()),
         "column_name string, n_values bigint, min_value double, q1 double, q2 double, q3 double,"
         " max_value double",
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import finite, literal, named
+from riskloom.functions.sql import finite, literal, literal_array, named
 from riskloom.lending import CLASSES, DEFAULTED, LABEL, REPAID
 from riskloom.operators.ordering import SLICE, even_cuts, running_totals, slice_by_cuts
 from riskloom.operators.statistics import for_sketching
@@ -51,7 +51,7 @@ def sketched_auc(scores: DataFrame, groups: Sequence[str] = (), error: float = 0
     over both classes. Each of the four terms is kept within a quarter of ``error``.
     """
     points, accuracy = int(2 / error) + 1, int(8 / error) + 1
-    midpoints = "array(" + ", ".join(f"{(step + 0.5) / points!r}D" for step in range(points)) + ")"
+    midpoints = literal_array((step + 0.5) / points for step in range(points))
     quantiles = (
         for_sketching(with_outcome(scores))
         .groupBy(*groups, LABEL)

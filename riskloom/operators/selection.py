@@ -1,6 +1,6 @@
 """Decide which columns are worth keeping, and hold other tables to that choice."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -60,10 +60,10 @@ class Redundancy(NamedTuple):
 
 
 def find_redundant(
-    frame: DataFrame, columns: Sequence[str], max_correlation: float = MAX_CORRELATION
+    frame: DataFrame, fills: Mapping[str, float], max_correlation: float = MAX_CORRELATION
 ) -> dict[str, Redundancy]:
-    """Compare each gap-free, varying column with all before it, even those that are redundant."""
-    strengths = np.minimum(np.abs(dense_correlations(frame, columns)), 1.0)
+    """Compare each column of ``fills``, once filled, with all before it, even redundant ones."""
+    columns, strengths = list(fills), np.abs(dense_correlations(frame, fills))
     result = {}
     for position, name in enumerate(columns):
         earlier = {

@@ -44,6 +44,30 @@ def for_sketching(frame: DataFrame) -> DataFrame:
     return frame.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions))
 
 
+class Sketch(NamedTuple):
+    """What a single scan tells about a series. Without values, all but the count is None."""
+
+    n_values: int
+    low: float | None
+    high: float | None
+    quantiles: list[float | None]
+
+
+def sketch_quantiles(
+    frame: DataFrame, series: Mapping[K, str], probabilities: Sequence[float], accuracy: int = 10_000
+) -> dict[K, Sketch]:
+    """Each series' exact count and range, and its quantiles within ``1 / accuracy`` in rank."""
+    keys = list(series)
+    sketches = dict.fromkeys(keys, Sketch(0, None, None, [None] * len(probabilities)))
+    if series:
+        quantiles = f"percentile_approx(value, {literal_array(probabilities)}, {accuracy})"
+        measures = dict(zip(Sketch._fields, ["count(*)", "min(value)", "max(value)", quantiles]))
+        values = for_sketching(present_values(frame, series.values()))
+        for slot, *sketch in values.groupBy("slot").agg(*named(measures)).collect():
+            sketches[keys[slot]] = Sketch(*sketch)
+    return sketches
+
+
 @dataclass
 class Ranked:
     """The number of values in a series, and the values at chosen zero-based ranks."""
@@ -122,15 +146,23 @@ def order_statistics(
     return results
 
 
+def ranked_around(
+    frame: DataFrame, series: Mapping[K, str], probabilities: Sequence[float]
+) -> dict[K, Ranked]:
+    """The count of every series and the values from which its given quantiles follow."""
+
+    def neighbours(count: int) -> list[int]:
+        positions = [probability * (count - 1) for probability in probabilities]
+        return [*map(math.floor, positions), *map(math.ceil, positions)]
+
+    return order_statistics(frame, series, neighbours)
+
+
 def exact_quantiles(
     frame: DataFrame, series: Mapping[K, str], probabilities: Sequence[float] = QUARTILES
 ) -> dict[K, list[float | None]]:
     """Exact, linearly interpolated quantiles of every series; None for one without values."""
-
-    def neighbours(count: int) -> list[int]:
-        return [nearest(p * (count - 1)) for p in probabilities for nearest in (math.floor, math.ceil)]
-
-    found = order_statistics(frame, series, neighbours)
+    found = ranked_around(frame, series, probabilities)
     return {key: [ranked.quantile(p) for p in probabilities] for key, ranked in found.items()}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.concurrency import map_together, run_together
 from riskloom.functions.columns import feature_columns, numeric_series, stack_tagged, text_features
 from riskloom.lending import APPLICATION_TABLES, DEFAULT_SEED, SOURCE_TABLES
-from riskloom.operators.encoding import CategoryCodes
+from riskloom.operators.encoding import CategoryCodes, OneHotLayout
 from riskloom.operators.imputation import (
     fill_categories,
     fill_numbers,
@@ -34,17 +34,19 @@ class CleaningRules:
         numbers: The strategy of :func:`riskloom.operators.imputation.fit_number_fills`.
         categories: That of :func:`riskloom.operators.imputation.fit_category_fills`, or None to
             leave the gaps in text columns.
-        encode: Replace text by codes. Features read text such as 'Active', so a stage that they
-            are built from must keep it.
+        encoding: Replace text by 'codes' or by one-hot 'flags'. Features read text such as
+            'Active', so a stage that they are built from needs None.
         outliers: 'clip' or 'remove' extreme values of the application tables after filling.
     """
 
     numbers: str = "median"
     categories: str | None = "mode"
-    encode: bool = True
+    encoding: str | None = "codes"
     outliers: str | None = None
 
     def __post_init__(self) -> None:
+        if self.encoding not in (None, "codes", "flags"):
+            raise ValueError(f"encoding must be 'codes' or 'flags', not {self.encoding!r}")
         if self.outliers not in (None, "clip", "remove"):
             raise ValueError(f"outliers must be 'clip' or 'remove', not {self.outliers!r}")
 
@@ -76,8 +78,10 @@ def preprocess(
         report: stack_tagged({name: found[report] for name, found in done.items()}, "table_name")
         for report in ("overview", "missing_values", "numeric_statistics", "changes")
     }
-    write_tables(spark, {n: rows.coalesce(1) for n, rows in reports.items()}, f"{output_folder}/reports")
-    stage.finish({name: found["cleaned"] for name, found in done.items()}, encoded=rules.encode)
+    single_files = {name: report.coalesce(1) for name, report in reports.items()}
+    write_tables(spark, single_files, f"{output_folder}/reports")
+    cleaned = {name: found["cleaned"] for name, found in done.items()}
+    stage.finish(cleaned, encoded=rules.encoding is not None)
     return reports["changes"]
 
 
@@ -95,6 +99,8 @@ def _process(name: str, table: DataFrame, rules: CleaningRules, stage: Stage) ->
     if rules.outliers and name in APPLICATION_TABLES:
         bounds = ZScoreBounds.fit(table)
         filled = bounds.clip(filled) if rules.outliers == "clip" else bounds.remove(filled)
+    if rules.encoding == "flags":
+        filled = OneHotLayout.fit(filled, text_features(filled)).transform(filled)
     stored = stage.write(name, codes.transform(filled))
 
     means = series_statistics(stored, numeric_series(stored), mean="avg({})")
@@ -130,4 +136,5 @@ def _fit_numbers(
 def _fit_categories(table: DataFrame, rules: CleaningRules) -> tuple[dict[str, str], CategoryCodes]:
     columns = text_features(table)
     fills = fit_category_fills(table, columns, rules.categories) if rules.categories else {}
-    return fills, CategoryCodes.fit(fill_categories(table, fills), columns if rules.encode else [])
+    coded = columns if rules.encoding == "codes" else []
+    return fills, CategoryCodes.fit(fill_categories(table, fills), coded)

@@ -22,7 +22,6 @@ from riskloom.operators.imputation import (
 from riskloom.operators.outliers import ZScoreBounds
 from riskloom.operators.profiling import Gaps, per_table
 from riskloom.operators.selection import (
-    Redundancy,
     align_columns,
     column_health,
     compare_datasets,
@@ -168,13 +167,9 @@ def drop_sparse_and_constant_columns(spark: SparkSession, folder: str) -> DataFr
 def drop_correlated_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Save both application tables without numbers that nearly repeat an earlier one."""
     datasets = read_datasets(spark, folder)
-    train, columns = datasets["train"], numeric_features(datasets["train"])
-    medians, health = run_together(
-        spark, lambda: fit_number_fills(train, columns, "median"), lambda: column_health(train, columns)
-    )
-    varying = [name for name in columns if not health[name].is_constant]
-    findings = dict.fromkeys(columns, Redundancy())
-    findings |= find_redundant(fill_numbers(train, medians), varying)
+    train = datasets["train"]
+    medians = fit_number_fills(train, numeric_features(train), "median")
+    findings = find_redundant(train, {name: median or 0.0 for name, median in medians.items()})
     _save_without(spark, datasets, [name for name, found in findings.items() if found.dropped])
     return small_table(
         spark,

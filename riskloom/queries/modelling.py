@@ -111,8 +111,7 @@ def applications_to_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the core model."""
-    applicants = read_table(spark, folder, "application_train")
-    return CoreModel.fit(applicants).describe(applicants)
+    return CoreModel.fit(read_table(spark, folder, "application_train")).describe(spark)
 
 
 def explain_linear_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import stack_tagged
-from riskloom.sources.storage import glob
+from riskloom.sources.storage import glob, verbatim
 
 
 class _Version(NamedTuple):
@@ -70,10 +70,10 @@ class KeyedTable:
 
     def _versions(self) -> list[_Version]:
         versions = []
-        for marker in glob(self.spark, f"{self.folder}/*/_SUCCESS"):
+        for marker in glob(self.spark, f"{verbatim(self.folder)}/*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             _, kind, _, batch = path.rpartition("/")[2].split("_", 3)
-            versions.append(_Version(path, kind == "snapshot", unquote(batch)))
+            versions.append(_Version(verbatim(path), kind == "snapshot", unquote(batch)))
         return versions
 
     def _layers(self, versions: list[_Version]) -> list[DataFrame]:

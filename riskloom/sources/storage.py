@@ -1,6 +1,7 @@
 """Small files and scratch space on whichever file system the cluster uses."""
 
 import json
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -22,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def verbatim(path: str) -> str:
+    """Escape a path for readers that would take its brackets or stars for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern."""
     file_system, location = _locate(spark, pattern)

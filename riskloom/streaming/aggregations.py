@@ -58,10 +58,11 @@ def daily_decisions(scores: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RunningResult:
-    """An aggregation with the keys of its result, to be kept in a folder."""
+    """An aggregation to be kept in a folder, with its result's keys and the columns it reads."""
 
     aggregate: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    input_schema: str
 
     def start(self, stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an interval it stops once it has caught up."""
@@ -72,6 +73,20 @@ class RunningResult:
         return LiveTable(spark, folder, self.keys).read()
 
 
-PAYMENTS = RunningResult(running_payment_features, (APPLICANT,))
-LOAN_STATUS = RunningResult(latest_loan_status, (BUREAU_LOAN,))
-DECISION_MONITOR = RunningResult(daily_decisions, ("score_date", "model_name", "decision"))
+PAYMENTS = RunningResult(
+    running_payment_features,
+    keys=(APPLICANT,),
+    input_schema="sk_id_curr bigint, days_due int, days_paid int, amt_payment double",
+)
+LOAN_STATUS = RunningResult(
+    latest_loan_status,
+    keys=(BUREAU_LOAN,),
+    input_schema="sk_id_bureau bigint, months_balance int, status string",
+)
+DECISION_MONITOR = RunningResult(
+    daily_decisions,
+    keys=("score_date", "model_name", "decision"),
+    input_schema=(
+        "score_id bigint, model_name string, scored_at timestamp, score double, amt_credit double"
+    ),
+)

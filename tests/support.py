@@ -5,6 +5,8 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -44,6 +46,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def pandas_of(frame: DataFrame) -> pd.DataFrame:
+    """All rows as a pandas table."""
+    return frame.toArrow().to_pandas()
+
+
 def assert_same_rows(found, expected, tolerance: float = 1e-9) -> None:
     """Compare two collections of rows in any order, allowing rounding error in doubles."""
     found = rows_of(found) if isinstance(found, DataFrame) else _sorted(found)
@@ -62,6 +69,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         assert_same_rows(_tuples(frame.toArrow()), expected.fetchall())
 
 
+def pairwise_auc(labels, scores) -> float:
+    """The area under the ROC curve by its definition, from all pairs."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    gaps = scores[labels == 1][:, None] - scores[labels == 0]
+    return float((gaps > 0).mean() + (gaps == 0).mean() / 2)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
