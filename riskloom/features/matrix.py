@@ -1,12 +1,13 @@
 """Model matrices: one gap-free numeric row per applicant, with the recipe that made them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from riskloom.features.recipe import FeatureInputs, FeatureRecipe
 from riskloom.functions.columns import feature_columns, stack_tagged
+from riskloom.functions.sql import quoted
 from riskloom.lending import APPLICANT, LABEL
 from riskloom.operators.cleaning import Cleaning
 from riskloom.operators.selection import MAX_CORRELATION, MAX_NULL_SHARE, align_columns
@@ -23,12 +24,11 @@ class RawFeatures:
     feature_counts: dict[str, int]
 
     @classmethod
-    def build(cls, tables: Mapping[str, DataFrame], store: bool = True) -> "RawFeatures":
-        """Derive the features of the application tables from the histories among ``tables``.
+    def build(cls, tables: Mapping[str, DataFrame], only: Sequence[str] | None = None) -> "RawFeatures":
+        """Derive all features, or ``only`` some, from the applications and histories in ``tables``.
 
         Both datasets pass through one plan, so each history is aggregated once. The result is stored
-        so that later scans never repeat the joins; a single dataset that is read only once can do
-        without that.
+        so that later scans never repeat the joins.
         """
         datasets = datasets_of(tables)
         if "train" not in datasets:
@@ -43,7 +43,8 @@ class RawFeatures:
         applicants = stack_tagged(datasets, "_dataset").repartition(APPLICANT)
         stages = inputs.stages(applicants, tables, "_dataset", LABEL)
         *_, complete = stages.values()
-        stored = materialize(complete) if store or len(datasets) > 1 else complete
+        features = feature_columns(complete.drop("_dataset")) if only is None else only
+        stored = materialize(complete.selectExpr("_dataset", APPLICANT, LABEL, *map(quoted, features)))
         helpers = {"train": ["_dataset"], "test": ["_dataset", LABEL]}
         return cls(
             inputs,

@@ -75,10 +75,14 @@ def share_or_zero(part: str, whole: str) -> str:
 def pearson(first: str, second: str) -> str:
     """Aggregate correlation over the rows where both are present; null if either is constant.
 
-    The built-in ``corr`` raises on a constant column in ANSI mode.
+    The built-in ``corr`` raises on a constant column in ANSI mode. Being constant is judged by the
+    extremes, because merging partial variances can leave a rounding residue instead of zero.
     """
     pair = f"{first}, {second}"
-    return f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair})))"
+    both = f"FILTER (WHERE {first} IS NOT NULL AND {second} IS NOT NULL)"
+    vary = " AND ".join(f"min({side}) {both} < max({side}) {both}" for side in (first, second))
+    spreads = f"sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair}))"
+    return f"IF({vary}, try_divide(regr_sxy({pair}), {spreads}), NULL)"
 
 
 def utc_date(timestamp: str) -> str:

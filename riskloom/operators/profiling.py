@@ -1,6 +1,6 @@
 """What a table holds: its shape, gaps, column roles and numeric summaries.
 
-The number of scans never depends on the number of columns.
+The number of Spark jobs never depends on the number of columns.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
-from riskloom.concurrency import map_together, run_together
+from riskloom.concurrency import map_together
 from riskloom.functions.columns import (
     FLOATING,
     columns_of_type,
@@ -23,12 +23,7 @@ from riskloom.functions.columns import (
     union_all,
 )
 from riskloom.functions.sql import quoted
-from riskloom.operators.statistics import (
-    QUARTILES,
-    exact_quantiles,
-    series_statistics,
-    sketch_quantiles,
-)
+from riskloom.operators.statistics import QUARTILES, ranked_around, sketch_quantiles
 from riskloom.sources.tables import small_table
 
 # A column that could be either is categorical when it has fewer distinct values than this.
@@ -118,13 +113,11 @@ class NumericSummary(NamedTuple):
 
 def summarize_numeric(frame: DataFrame) -> dict[str, NumericSummary]:
     """Summarise the finite values of every numeric feature."""
-    series = numeric_series(frame)
-    moments, quantiles = run_together(
-        frame.sparkSession,
-        lambda: series_statistics(frame, series, n="count({})", mean="avg({})", std="stddev({})"),
-        lambda: exact_quantiles(frame, series, (0, *QUARTILES, 1)),
-    )
-    return {name: NumericSummary(*moments[name], *quantiles[name]) for name in series}
+    probabilities = (0, *QUARTILES, 1)
+    return {
+        name: NumericSummary(found.count, found.mean, found.std, *map(found.quantile, probabilities))
+        for name, found in ranked_around(frame, numeric_series(frame), probabilities).items()
+    }
 
 
 def summary_table(spark: SparkSession, summaries: Mapping[str, NumericSummary]) -> DataFrame:

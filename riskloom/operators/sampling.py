@@ -5,12 +5,13 @@ The winning boundary is an exact order statistic, so applying it is a plain filt
 sorted, and the outcome depends neither on row order nor on partitioning nor on retried tasks.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import flag, literal, named, quoted, with_expressions
+from riskloom.functions.sql import flag, literal, named, quoted, sum_of, with_expressions
 from riskloom.lending import APPLICANT, BUREAU_LOAN, CLASSES, DEFAULT_SEED, DEFAULTED, LABEL
 from riskloom.operators.statistics import K, order_statistics
 from riskloom.sources.storage import materialize
@@ -20,6 +21,8 @@ N_FOLDS = 5
 
 COPIES_PER_TASK = 100_000
 MAX_DRAWS = 3
+# In standard deviations of the number of tickets below a boundary.
+MARGIN = 8
 
 
 def sample_size(count: int, fraction: float) -> int:
@@ -57,28 +60,32 @@ def stratified_folds(frame: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAU
 
 def sample_applicants(applicants: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly that fraction of the applicants."""
-    return _sample(applicants, APPLICANT, fraction, seed)
+    parts = _deal(applicants, f"sample {seed}", {"all": "true"}, lambda n: [sample_size(n, fraction)])
+    return applicants.where(f"{parts['all']} = 0")
 
 
 def sample_rows(frame: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly that fraction of a table that has no key, without replacement.
 
-    Equal rows are counted and their copies numbered, so that each copy draws a ticket of its own.
+    Each copy of a repeated row draws a ticket of its own. Tickets are uniform, so only the rows
+    below the expected boundary plus a safety margin are stored while the exact one is sought.
     """
+    n_rows = frame.count()
+    size = sample_size(n_rows, fraction)
+    if size in (0, n_rows):
+        return frame if size else frame.where("false")
     columns = [quoted(name) for name in frame.columns]
-    counted = frame.groupBy(*columns).agg(*named({"_copies": "count(*)"}))
-    # A row with very many copies is stored in chunks, which any number of tasks can expand.
-    chunks = materialize(
-        counted.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
-    )
-    is_heavy = f"_copies > {COPIES_PER_TASK}"
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.where(f"NOT {is_heavy}").union(chunks.where(is_heavy).repartition(tasks, "_first"))
-    last = f"least(_first + {COPIES_PER_TASK - 1}, _copies)"
-    copies = spread.selectExpr(*columns, f"explode(sequence(_first, {last})) AS _copy")
     # Hashing skips nulls, so their positions are hashed too.
     identity = ", ".join([*columns, *(f"{column} IS NULL" for column in columns), "_copy"])
-    return _sample(copies, identity, fraction, seed).drop("_copy")
+    share = min((size + MARGIN * (math.sqrt(size) + MARGIN)) / n_rows, 1)
+    highest = int(Fraction(share) * (2**64 - 1)) - 2**63
+    for ticket in _tickets(f"sample {seed}", identity):
+        drawn = _number_copies(frame).selectExpr(*columns, f"{ticket} AS _ticket")
+        candidates = materialize(drawn.where(f"_ticket <= {literal(highest)}"))
+        ranked = order_statistics(candidates, {"all": "_ticket"}, lambda n: _around([size], n))["all"]
+        if ranked.count > size and ranked.at[size - 1] < ranked.at[size]:
+            return candidates.where(f"_ticket < {literal(ranked.at[size])}").drop("_ticket")
+    raise RuntimeError("the table changed while it was being sampled")
 
 
 def history_of(applicants: DataFrame, histories: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -127,44 +134,57 @@ def row_weight(weights: tuple[float, float]) -> str:
     return f"IF({LABEL} = {DEFAULTED}, {defaulted}, {repaid})"
 
 
-def _sample(frame: DataFrame, identity: str, fraction: float, seed: int) -> DataFrame:
-    parts = _deal(
-        frame, identity, f"sample {seed}", {"all": "true"}, lambda n: [sample_size(n, fraction)]
+def _number_copies(frame: DataFrame) -> DataFrame:
+    """Add ``_copy``, which numbers equal rows from 1.
+
+    Equal rows are counted and expanded again, instead of being numbered in a window. A row with very
+    many copies is expanded in chunks, which are spread over the tasks.
+    """
+    columns = [quoted(name) for name in frame.columns]
+    counted = frame.groupBy(*columns).agg(*named({"_copies": "count(*)"}))
+    is_heavy = f"_copies > {COPIES_PER_TASK}"
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    light = counted.where(f"NOT {is_heavy}").selectExpr("*", "1L AS _first")
+    heavy = (
+        counted.where(is_heavy)
+        .selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
+        .repartition(tasks, "_first")
     )
-    return frame.where(f"{parts['all']} = 0")
+    last = f"least(_first + {COPIES_PER_TASK - 1}, _copies)"
+    return light.union(heavy).selectExpr(*columns, f"explode(sequence(_first, {last})) AS _copy")
+
+
+def _tickets(seed: str, identity: str) -> list[str]:
+    """The ticket of the first draw, and of those that follow should two rows tie at a boundary."""
+    return [f"xxhash64({literal(seed)}, {draw}, {identity})" for draw in range(MAX_DRAWS)]
+
+
+def _around(cuts: list[int], count: int) -> list[int]:
+    """The ranks on either side of each cut."""
+    return [rank for cut in cuts for rank in (cut - 1, cut) if 0 <= rank < count]
 
 
 def _part_within_class(frame: DataFrame, seed: str, cuts_of: Callable[[int], list[int]]) -> str:
     strata = {label: f"{LABEL} = {label}" for label in CLASSES}
-    parts = _deal(frame, APPLICANT, seed, strata, cuts_of)
+    parts = _deal(frame, seed, strata, cuts_of)
     return f"CASE {' '.join(f'WHEN {strata[label]} THEN {parts[label]}' for label in strata)} END"
 
 
 def _deal(
-    frame: DataFrame,
-    identity: str,
-    seed: str,
-    strata: Mapping[K, str],
-    cuts_of: Callable[[int], list[int]],
+    applicants: DataFrame, seed: str, strata: Mapping[K, str], cuts_of: Callable[[int], list[int]]
 ) -> dict[K, str]:
-    """Per stratum, an expression for the part that a row is dealt to, counted from 0.
+    """Per stratum, an expression for the part that an applicant is dealt to, counted from 0.
 
-    The rows are lined up by ticket, and a new part starts after each of ``cuts_of(count)`` rows.
-    Should two rows share the ticket at a cut, all tickets are drawn again.
+    The applicants are lined up by ticket, and a new part starts at each rank in ``cuts_of(count)``.
     """
-
-    def around_cuts(count: int) -> list[int]:
-        return [rank for cut in cuts_of(count) for rank in (cut - 1, cut) if 0 <= rank < count]
-
-    for draw in range(MAX_DRAWS):
-        ticket = f"xxhash64({literal(seed)}, {draw}, {identity})"
+    for ticket in _tickets(seed, APPLICANT):
         tickets = {key: f"IF({member}, {ticket}, NULL)" for key, member in strata.items()}
+        found = order_statistics(applicants, tickets, lambda count: _around(cuts_of(count), count))
         parts, tied = {}, False
-        for key, ranked in order_statistics(frame, tickets, around_cuts).items():
+        for key, ranked in found.items():
             cuts = [cut for cut in cuts_of(ranked.count) if cut < ranked.count]
             tied |= any(ranked.at[cut] == ranked.at.get(cut - 1) for cut in cuts)
-            passed = (flag(f"{ticket} >= {literal(ranked.at[cut])}") for cut in cuts)
-            parts[key] = f"({' + '.join(passed) or '0'})"
+            parts[key] = sum_of([flag(f"{ticket} >= {literal(ranked.at[cut])}") for cut in cuts])
         if not tied:
             return parts
-    raise ValueError(f"rows are not unique in {identity}")
+    raise ValueError(f"rows are not unique in {APPLICANT}")

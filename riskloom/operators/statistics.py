@@ -70,9 +70,11 @@ def sketch_quantiles(
 
 @dataclass
 class Ranked:
-    """The number of values in a series, and the values at chosen zero-based ranks."""
+    """A series' values at chosen zero-based ranks, and its count, mean and sample deviation."""
 
     count: int = 0
+    mean: float | None = None
+    std: float | None = None
     at: dict[int, float] = field(default_factory=dict)
 
     def quantile(self, probability: float) -> float | None:
@@ -96,11 +98,22 @@ class _Range(NamedTuple):
 
 
 class _Histogram(NamedTuple):
-    """Occupied bins in ascending order, each with its extremes and its number of values."""
+    """Occupied bins in ascending order, each with the extremes, number and moments of its values."""
 
     lows: np.ndarray
     highs: np.ndarray
     sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def moments(self) -> tuple[int, float, float | None]:
+        """The count, mean and sample standard deviation over all bins."""
+        count, is_single_value = int(self.sizes.sum()), self.lows == self.highs
+        means = np.where(is_single_value, self.lows, self.means)
+        mean = float(means @ (self.sizes / count))
+        distances = np.hypot(means - mean, np.sqrt(np.where(is_single_value, 0, self.variances)))
+        spread = math.hypot(*(np.sqrt(self.sizes) * distances))
+        return count, mean, spread / math.sqrt(count - 1) if count > 1 else None
 
 
 def order_statistics(
@@ -122,7 +135,7 @@ def order_statistics(
         ends = first_rank + np.cumsum(histogram.sizes)
         for rank in ranks:
             index = np.searchsorted(ends, rank, side="right")
-            low, high, size = (column[index].item() for column in histogram)
+            low, high, size = (column[index].item() for column in histogram[:3])
             start = int(ends[index]) - size
             if low == high or rank == start:
                 results[key].at[rank] = low
@@ -133,7 +146,7 @@ def order_statistics(
 
     logarithmic = ["value > 0", f"floor(log2(abs(double(value))) * {BINS_PER_DOUBLING})"]
     for key, histogram in _histograms(frame, series, logarithmic).items():
-        results[key].count = int(histogram.sizes.sum())
+        results[key] = Ranked(*histogram.moments())
         locate(key, histogram, 0, set(ranks_of(results[key].count)))
 
     while unsettled:
@@ -189,13 +202,14 @@ def _histograms(frame: DataFrame, series: Mapping[K, str], bins: list[str]) -> d
     """Count every series that has values by the ``bins`` expressions, in one scan."""
     if not series:
         return {}
+    measures = ["min(value)", "max(value)", "count(*)", "avg(value)", "var_pop(value)"]
     counts = (
         present_values(frame, series.values())
         .groupBy("slot", *map(F.expr, bins))
-        .agg(*named({"low": "min(value)", "high": "max(value)", "size": "count(*)"}))
-        .select("slot", "low", "high", "size")
+        .agg(*named(dict(zip(_Histogram._fields, measures))))
+        .selectExpr("slot", *_Histogram._fields)
         .toArrow()
-        .sort_by([("slot", "ascending"), ("low", "ascending")])
+        .sort_by([("slot", "ascending"), ("lows", "ascending")])
     )
     slots, *columns = (column.to_numpy() for column in counts.columns)
     edges = np.searchsorted(slots, np.arange(len(series) + 1))

@@ -1,5 +1,6 @@
 """The feature job for analysts: readable feature tables, with their text and gaps left in."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ def build_feature_tables(
     input_folder: str,
     stage_folder: str,
     feature_folder: str,
-    tables: tuple[str, ...] = APPLICATION_TABLES + ALL_HISTORIES,
+    *,
+    tables: Sequence[str] = APPLICATION_TABLES + ALL_HISTORIES,
+    features: Sequence[str] | None = None,
     max_null_share: float | None = 0.9,
     narrow_types: bool = True,
 ) -> FeatureTables:
@@ -38,6 +41,7 @@ def build_feature_tables(
 
     Args:
         tables: The tables to use where they are present.
+        features: Build only these features; Spark then reads only the columns behind them.
         max_null_share: Drop features that are constant or have more gaps than this among the
             training rows; None keeps all.
         narrow_types: Store each number in the smallest type that suits both datasets.
@@ -49,8 +53,7 @@ def build_feature_tables(
     else:
         read_from, sources = "raw", read_tables(spark, input_folder, tables, skip_absent=True)
 
-    is_rescanned = max_null_share is not None or narrow_types
-    datasets = RawFeatures.build(sources, store=is_rescanned).datasets
+    datasets = RawFeatures.build(sources, features).datasets
     if max_null_share is not None:
         health = column_health(datasets["train"])
         useless = [name for name, found in health.items() if not found.is_usable(max_null_share)]

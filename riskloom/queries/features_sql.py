@@ -121,9 +121,11 @@ wanted AS (
 SELECT wanted.*, coalesce(n, 0) AS n_applications
 FROM wanted LEFT JOIN counts USING (sk_id_curr, feature)"""
 
+_DAYS_LATE = "IF(days_paid > days_due, days_paid::BIGINT - days_due, NULL)"
+
 PAYMENT_MEASURES = f"""
        count(*) FILTER (days_paid > days_due) AS payment_late_count,
-       {_statistics("payment_late_days", "IF(days_paid > days_due, days_paid::BIGINT - days_due, NULL)", "mean max")},
+       {_statistics("payment_late_days", _DAYS_LATE, "mean max")},
        {_statistics("payment_amount", finite("amt_payment"), "mean sum")}"""
 
 PAYMENT_FEATURES = f"""

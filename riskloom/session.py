@@ -19,8 +19,9 @@ def start_session(name: str = "riskloom") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Feature tables exceed the 100 columns up to which Spark generates whole-stage code.
-        .config("spark.sql.codegen.maxFields", "250")
+        # Wide rows can yield methods that the JVM refuses to compile; have Spark split those up.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

@@ -14,6 +14,7 @@ from riskloom.sources.storage import glob, verbatim
 
 
 class _Version(NamedTuple):
+    number: int
     path: str
     is_snapshot: bool
     batch: str
@@ -27,7 +28,8 @@ class KeyedTable:
     the table. Readers see a folder once Spark has put ``_SUCCESS`` into it, so a stopped write
     leaves the earlier contents readable. Every ``snapshot_every``-th upsert writes all rows, which
     bounds the folders that a reader combines. Folders before the latest snapshot only record which
-    batches were applied; they are never removed here.
+    batches were applied. They are left to a retention job, which may drop them once their batches
+    can no longer be offered again.
     """
 
     spark: SparkSession
@@ -60,25 +62,27 @@ class KeyedTable:
         versions = self._versions()
         if any(version.batch == str(batch) for version in versions):
             return False
-        kind = "changes" if len(versions) % self.snapshot_every else "snapshot"
+        number = versions[-1].number + 1 if versions else 0
+        kind = "changes" if number % self.snapshot_every else "snapshot"
         if versions and kind == "snapshot":
             changes = self._latest([*self._layers(versions), changes])
         attempt = uuid.uuid4().hex[:8]
         name = quote(str(batch), safe="")
-        changes.write.parquet(f"{self.folder}/{len(versions):010d}_{kind}_{attempt}_{name}")
+        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{number:010d}_{kind}_{attempt}_{name}")
         return True
 
     def _versions(self) -> list[_Version]:
         versions = []
         for marker in glob(self.spark, f"{verbatim(self.folder)}/*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
-            _, kind, _, batch = path.rpartition("/")[2].split("_", 3)
-            versions.append(_Version(verbatim(path), kind == "snapshot", unquote(batch)))
+            number, kind, _, batch = path.rpartition("/")[2].split("_", 3)
+            versions.append(_Version(int(number), verbatim(path), kind == "snapshot", unquote(batch)))
         return versions
 
     def _layers(self, versions: list[_Version]) -> list[DataFrame]:
         """The latest snapshot and the changes after it."""
-        start = max(number for number, version in enumerate(versions) if version.is_snapshot)
+        start = max(index for index, version in enumerate(versions) if version.is_snapshot)
         snapshot = self.spark.read.parquet(versions[start].path)
         reader = self.spark.read.schema(snapshot.schema)
         return [snapshot, *(reader.parquet(version.path) for version in versions[start + 1 :])]

@@ -64,9 +64,12 @@ class RunningResult:
     keys: tuple[str, ...]
     input_schema: str
 
-    def start(self, stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, folder: str, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume the job. Without an interval it stops once it has caught up."""
-        return LiveTable(stream.sparkSession, folder, self.keys).follow(self.aggregate(stream), every)
+        table = LiveTable(stream.sparkSession, folder, self.keys)
+        return table.follow(self.aggregate(stream), every, state_partitions)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The stored result."""

@@ -58,10 +58,19 @@ class LiveTable:
     def _rows(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/rows", self.keys)
 
-    def follow(self, aggregated: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start, or resume, keeping the table equal to a stream that is grouped by its keys."""
+    def follow(
+        self, aggregated: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start, or resume, keeping the table equal to a stream that is grouped by its keys.
+
+        The number of state partitions, by default that of shuffle partitions, is fixed for good by
+        the first start. A state store that the session has chosen is respected.
+        """
+        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = resumable(aggregated, self.folder, every).outputMode("update")
-        with _starting, _settings(self.spark, _STATE_ON_DISK):
+        with _starting, _settings(self.spark, settings):
             return writer.foreachBatch(self._apply).start()
 
     def read(self) -> DataFrame:
@@ -76,12 +85,15 @@ class LiveTable:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not chosen, for as long as a query takes to start."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply settings for as long as a query takes to start, which is when it copies them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

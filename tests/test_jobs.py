@@ -21,7 +21,8 @@ from riskloom.sources.stage import Stage
 from riskloom.sources.tables import read_table, read_tables
 from tests.support import NAN, assert_same_rows, data_folder, pairwise_auc, pandas_of, rows_of
 
-APPLICATION = ["amt_credit", "days_birth", "ext_rating_2", "name_education_type", "legacy_limit"]
+NUMBERS = ["amt_credit", "days_birth", "ext_rating_2", "legacy_limit"]
+APPLICATION = [*NUMBERS, "code_gender", "occupation_type"]
 NARROW_TABLES = {
     "application_train": ["sk_id_curr", "target", *APPLICATION],
     "application_test": ["sk_id_curr", *APPLICATION],
@@ -65,7 +66,7 @@ def stored(folder, name):
 def test_exploration_writes_its_reports(spark, raw, tmp_path, capsys):
     cli.main(["explore", raw, str(tmp_path)])
     summary = json.loads((tmp_path / "summary.json").read_text())
-    assert (summary["n_columns"], summary["previous_rows"]) == (7, None)
+    assert (summary["n_columns"], summary["previous_rows"]) == (8, None)
     assert str(summary["n_rows"]) in capsys.readouterr().out
     reports = [path.stem for path in tmp_path.glob("*.parquet")]
     assert len(reports) == 9 and all(len(stored(tmp_path, name)) for name in reports)
@@ -80,7 +81,7 @@ def test_preprocessing_a_sample_replaces_an_earlier_run(spark, raw, tmp_path):
     assert set(shapes) == set(NARROW_TABLES) == set(stored(tmp_path / "reports", "overview").table_name)
     train, test = stored(tmp_path, "application_train"), stored(tmp_path, "application_test")
     assert shapes["application_train"] == {"rows": 200, "columns": train.shape[1]}
-    assert train.name_education_type_Missing.sum() > 0
+    assert train.occupation_type_Missing.sum() > 0
     assert list(train.columns[train.isna().any()]) == ["legacy_limit"]
     drawn = {*train.sk_id_curr, *test.sk_id_curr}
     assert shapes["bureau"]["rows"] == stored(raw, "bureau").sk_id_curr.isin(drawn).sum()
@@ -92,9 +93,8 @@ def test_features_come_from_the_stage_only_if_it_is_complete_and_not_encoded(spa
     tables["bureau"] = tables["bureau"].limit(0)
 
     def build():
-        built = build_feature_tables(
-            spark, raw, stage.folder, str(tmp_path / "features"), tuple(tables), None, False
-        )
+        options = {"tables": list(tables), "features": ["bureau_loan_count"], "max_null_share": None}
+        built = build_feature_tables(spark, raw, stage.folder, str(tmp_path / "features"), **options)
         return built.read_from, stored(tmp_path / "features", "train").bureau_loan_count.any()
 
     assert build() == ("raw", True)
@@ -144,8 +144,8 @@ def test_an_applicant_is_scored_alone_from_the_needed_columns(spark, table, raw,
     tables = read_tables(spark, raw, NARROW_TABLES)
     stranger = table(
         "sk_id_curr bigint, amt_credit double, days_birth int, ext_rating_2 double,"
-        " name_education_type string",
-        [(-1, NAN, None, None, "never seen")],
+        " code_gender string, occupation_type string",
+        [(-1, NAN, None, None, None, "never seen")],
     )
     alone = rows_of(scorer.score(stranger, tables))
     crowd = tables["application_test"].drop("legacy_limit").unionByName(stranger)

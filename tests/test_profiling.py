@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from riskloom.functions.columns import numeric_series
-from riskloom.operators.correlation import dense_correlations, pairwise_correlations
+from riskloom.operators.correlation import correlations_with_label, dense_correlations, pairwise_correlations
 from riskloom.operators.distributions import (
     box_statistics,
     default_rate_by_decile,
@@ -116,6 +116,13 @@ def test_a_column_that_is_constant_on_the_shared_rows_has_no_correlation(table):
     ]
 
 
+def test_a_constant_has_no_correlation_and_no_spread_in_any_partitioning(spark):
+    constants = [f"0.1D * {factor} AS c{factor}" for factor in range(1, 20)]
+    rows = spark.range(0, 23, 1, 7).selectExpr("int(id % 3 = 0) AS target", *constants)
+    assert correlations_with_label(rows) == {}
+    assert {row.std_value for row in describe(rows).collect()} == {0}
+
+
 def test_dense_correlations_do_not_depend_on_scale_or_offset(table):
     values = np.random.default_rng(2).normal(size=(3, 200)).cumsum(axis=0)
     rows = zip(values[0] * 1e-9, values[1] + 1e9, values[2], [0.1] * 200)

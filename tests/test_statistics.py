@@ -79,3 +79,11 @@ def test_rows_are_numbered_across_many_tasks(spark, many_tasks):
     for group, size in (("small", 300), ("hot", 2700)):
         ordered = sorted((row for row in numbered if row.g == group), key=lambda row: -row.id)
         assert [row.place for row in ordered] == list(range(1, size + 1))
+
+
+def test_moments_come_with_the_ranks(frame, samples):
+    names = ["normal", "hot", "zeros"]
+    for name, found in order_statistics(frame, numeric_series(frame, names), lambda count: []).items():
+        values = samples[name]
+        expected = (len(values), values.mean(), values.std(ddof=1))
+        assert (found.count, found.mean, found.std) == pytest.approx(expected, rel=1e-10)
