@@ -20,7 +20,7 @@ from riskloom.session import ship_package
 B = TypeVar("B")
 
 # No process merges the sums of many more tasks than this.
-MERGE_FAN_IN = 32
+MERGE_FAN_IN = 10
 
 
 class Batch(NamedTuple):

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import aliased, array, literal, literal_array, named, quoted
+from riskloom.functions.columns import union_all
+from riskloom.functions.sql import aliased, literal, literal_array, named, quoted
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.segments import category_counts
 from riskloom.sources.storage import materialize, read_json, write_json
@@ -234,15 +235,18 @@ class OneHotLayout:
 
     def raised_flags(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The sparse form of an encoded table: per row and column, the flag that is 1, if any."""
-        entries = []
-        for column in self.columns:
+
+        def raised(column: str) -> DataFrame:
             flags = [flag for flag in self.flags if flag.column_name == column]
-            raised = array(f"IF({quoted(f.stored_as)} = 1, {f.flag_no}, NULL)" for f in flags)
-            entries.append(
-                f"struct({literal(column)} AS column_name,"
-                f" int(array_max({raised})) AS flag_no, {len(flags)} AS n_flags)"
-            )
+            numbers = [f"IF({quoted(flag.stored_as)} = 1, {flag.flag_no}, NULL)" for flag in flags]
+            found = {
+                "column_name": literal(column),
+                "flag_no": f"coalesce({', '.join([*numbers, 'int(NULL)'])})",
+                "n_flags": str(len(flags)),
+            }
+            return encoded.selectExpr(*keep, *aliased(found))
+
         names = literal_array(flag.flag_name for flag in self.flags)
         flag_name = f"string(get({names}, flag_no - 1)) AS flag_name"
-        sparse = encoded.selectExpr(*keep, f"inline({array(entries)})")
+        sparse = union_all(map(raised, self.columns))
         return sparse.selectExpr(*keep, "column_name", flag_name, "flag_no", "n_flags")

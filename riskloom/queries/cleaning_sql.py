@@ -137,9 +137,10 @@ FROM chosen LEFT JOIN flags USING (column_name, text) LEFT JOIN sizes USING (col
 ASSEMBLE_FEATURE_VECTORS = f"""
 WITH {_APPLICANT_CELLS}, {APPLICANTS},
 means AS (SELECT column_name, avg(number) AS mean FROM owned WHERE dataset = 'train' GROUP BY ALL)
-SELECT dataset, sk_id_curr, target, list(coalesce(number, mean) ORDER BY position) AS features
+SELECT dataset, sk_id_curr, target,
+       coalesce(list(coalesce(number, mean) ORDER BY position) FILTER (mean IS NOT NULL), []) AS features
 FROM owned JOIN means USING (column_name) JOIN applicants USING (dataset, sk_id_curr)
-WHERE mean IS NOT NULL GROUP BY ALL"""
+GROUP BY ALL"""
 
 DROP_SPARSE_AND_CONSTANT_COLUMNS = f"""
 WITH {cells_of(["application_train"])}

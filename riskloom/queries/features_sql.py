@@ -218,7 +218,7 @@ described AS (
 ),
 names AS (
     SELECT list_filter(json_keys(to_json(wide)), lambda name: name NOT IN ('dataset', 'sk_id_curr'))
-           || (SELECT list(DISTINCT feature ORDER BY feature) FROM status_counts) AS ordered
+           || (SELECT coalesce(list(DISTINCT feature ORDER BY feature), []) FROM status_counts) AS ordered
     FROM wide LIMIT 1
 ),
 features AS (

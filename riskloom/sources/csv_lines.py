@@ -18,13 +18,11 @@ APPLICATION_FILE_SCHEMA = """
     cnt_children int, amt_income_total double, amt_credit double, amt_annuity double,
     days_birth int, days_employed int, employer_name string, occupation_type string"""
 
-_IS_RECORD = "line_no != 1 AND line_text != ''"
-
 
 def parse_lines(
     lines: DataFrame, schema: str = APPLICATION_FILE_SCHEMA, key: str = APPLICANT
 ) -> DataFrame:
-    """Give every record its ``outcome`` and, if that is 'ok', its typed values. No shuffle.
+    """Give every record its ``outcome`` and, if that is 'ok', its typed values.
 
     The other outcomes, in order of precedence, are 'bad_shape' (broken quoting or too many
     fields), 'bad_number' (a field that is not of its declared type) and 'no_id'. Fields that a
@@ -44,7 +42,7 @@ def parse_lines(
              ELSE 'ok' END"""
     accepted = {name: f"IF(outcome = 'ok', {quoted(name)}, NULL)" for name in types}
     return (
-        lines.where(_IS_RECORD)
+        _records(lines)
         .selectExpr("file_name", "line_no", "line_text", f"{split_fields('line_text')} AS _fields")
         .selectExpr("*", *aliased(fields))
         .selectExpr("*", *aliased({name: parse_as(text[name], types[name]) for name in types}))
@@ -69,7 +67,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         )
     )
     counts = (
-        lines.where(_IS_RECORD)
+        _records(lines)
         .selectExpr("file_name", f"{fields} AS fields")
         .selectExpr("file_name", "size(fields) AS width", "posexplode_outer(fields) AS (slot, raw)")
         .selectExpr("file_name", "width", "slot", f"{unless_missing('raw')} AS field")
@@ -105,3 +103,14 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             "n_records - n_present AS n_missing",
         )
     )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The lines that are neither header nor empty.
+
+    Parsing costs far more than reading, so a delivery that is too small to occupy all cores is
+    spread out first. A large one is not shuffled.
+    """
+    records = lines.where("line_no != 1 AND line_text != ''")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores) if records.rdd.getNumPartitions() < cores else records
