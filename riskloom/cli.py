@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from riskloom.models.validation import cross_validate, examples_of
 from riskloom.operators.sampling import N_FOLDS, VALIDATION_FRACTION
 from riskloom.plans.bureau_store import BureauStore
 from riskloom.plans.decisioning import decide_applications
+from riskloom.plans.explaining import TOP_REASONS, explain_saved_model
 from riskloom.plans.exploration import explore
 from riskloom.plans.feature_store import build_feature_store, open_feature_store, summarize_build
 from riskloom.plans.feature_tables import build_feature_tables
@@ -21,8 +23,9 @@ from riskloom.plans.preprocessing import CleaningRules, preprocess
 from riskloom.plans.scoring import score_applicants
 from riskloom.plans.training import train_and_select
 from riskloom.plans.trial_data import sample_tables
+from riskloom.queries import cleaning, evaluation, exploration, features, modelling, profiles, samples
 from riskloom.session import start_session
-from riskloom.sources.tables import read_table, read_tables, write_tables
+from riskloom.sources.tables import read_table, read_tables, write_table, write_tables
 from riskloom.streaming.aggregations import DECISION_MONITOR, LOAN_STATUS, PAYMENTS
 from riskloom.streaming.runtime import read_arrivals
 from riskloom.streaming.scoring import start_deciding
@@ -30,6 +33,12 @@ from riskloom.streaming.scoring import start_deciding
 Options = argparse.Namespace
 
 RUNNING_RESULTS = {"payments": PAYMENTS, "loan-status": LOAN_STATUS, "monitor": DECISION_MONITOR}
+ANALYSES = {
+    name: function
+    for module in (profiles, exploration, cleaning, samples, features, evaluation, modelling)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 SHOWN_ROWS = 200
 
 
@@ -112,6 +121,12 @@ def _score(spark: SparkSession, options: Options) -> DataFrame:
     return scores.groupBy("predicted").count()
 
 
+def _explain(spark: SparkSession, options: Options) -> DataFrame:
+    """give the reasons behind a saved linear or boosted model's scores"""
+    folders = options.feature_folder, options.model_folder, options.report_folder
+    return explain_saved_model(spark, *folders, options.top).feature_ranking.orderBy("place")
+
+
 def _decide(spark: SparkSession, options: Options) -> DataFrame:
     """run, or resume, the whole chain from raw tables to decisions"""
     decided = decide_applications(spark, options.input_folder, options.work_folder, options.models)
@@ -147,6 +162,12 @@ def _stream_decisions(spark: SparkSession, options: Options) -> None:
     query.awaitTermination()
 
 
+def _analyse(spark: SparkSession, options: Options) -> DataFrame:
+    """run one of the ready-made analyses, such as roc_auc or missing_profile"""
+    result = ANALYSES[options.analysis](spark, options.input_folder)
+    return write_table(result, options.save_in, options.analysis) if options.save_in else result
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit scoring on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
@@ -198,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--threshold", type=float, default=DEFAULT_THRESHOLD)
     option("--single-file", action="store_true")
 
+    option = command("explain", _explain, "feature", "model", "report")
+    option("--top", type=int, default=TOP_REASONS, help="the number of reasons per applicant")
+
     option = command("decide", _decide, "input", "work")
     option("--models", nargs="+", choices=MODEL_KINDS, default=[BASELINE_KIND])
 
@@ -212,4 +236,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("stream-decisions", _stream_decisions, "inbox", "model", "output")
     option("--every", **every)
+
+    option = command("analyse", _analyse, "input")
+    option("analysis", choices=ANALYSES, metavar="analysis", help="one of: %(choices)s")
+    option("--save-in", metavar="FOLDER", help="store the whole result as a table of its name")
     return parser

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.columns import finite_only, union_all
 from riskloom.functions.sql import literal, named
 from riskloom.lending import APPLICANT, BUREAU_LOAN, PREVIOUS_LOAN
-from riskloom.operators.rollups import consecutive_runs, standard_aggregates
+from riskloom.operators.rollups import consecutive_runs, look_up, standard_aggregates
 
 OVERDUE_STATUS = "Overdue"
 
@@ -72,7 +72,7 @@ def loan_report_statistics(reports: DataFrame, bureau: DataFrame) -> DataFrame:
     loans = reports.groupBy(BUREAU_LOAN).agg(*named(per_loan))
     borrowers = bureau.select(BUREAU_LOAN, APPLICANT).distinct()
     return (
-        borrowers.join(loans, BUREAU_LOAN)
+        look_up(borrowers, loans, BUREAU_LOAN)
         .groupBy(APPLICANT)
         .agg(*named({"n_loans": "count(*)", **standard_aggregates(loans)}))
     )

@@ -9,6 +9,7 @@ from riskloom.features.behaviour import OVERDUE_STATUS
 from riskloom.features.histories import add_bureau_features
 from riskloom.functions.sql import named
 from riskloom.lending import APPLICANT, BUREAU_LOAN, DEFAULTED, LABEL
+from riskloom.operators.rollups import look_up
 
 
 def risk_by_age_and_loans(applicants: DataFrame, bureau: DataFrame) -> DataFrame:
@@ -37,7 +38,9 @@ def risk_by_history(applicants: DataFrame, tables: Mapping[str, DataFrame]) -> D
         .selectExpr(BUREAU_LOAN, "true AS reported_overdue")
         .distinct()
     )
-    loans = tables["bureau"].join(overdue_loans, BUREAU_LOAN, "left")
+    worst = named({"credit_day_overdue": "max(credit_day_overdue)"})
+    borrowings = tables["bureau"].groupBy(APPLICANT, BUREAU_LOAN).agg(*worst)
+    loans = look_up(borrowings, overdue_loans, BUREAU_LOAN, "left")
     blemishes = {
         "bureau_history": (loans, "overdue", "credit_day_overdue > 0 OR reported_overdue"),
         "application_history": (

@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.columns import require_columns
-from riskloom.functions.credit import probability_from
-from riskloom.functions.sql import aliased, array, literal, quoted, with_expressions
+from riskloom.functions.sql import quoted, with_expressions
 from riskloom.lending import APPLICANT, NO_EMPLOYMENT
 from riskloom.models.base import PD, Examples, with_decisions
 from riskloom.models.logistic import LinearModel, Logistic
@@ -51,25 +50,13 @@ class CoreModel:
         return cls(Logistic().fit(examples), means, examples.default_odds, input_schema)
 
     def explain(self, applicants: DataFrame) -> DataFrame:
-        """Each applicant's probability, that at the means, and the contributions in between.
-
-        A contribution is the coefficient times the distance from the mean, which is the Shapley
-        value of a linear model with independent features (Lundberg and Lee, 2017).
-        """
-        terms = [(name, weight, self.means[name]) for name, weight in self.linear.coefficients.items()]
-        at_means = self.linear.intercept + sum(weight * mean for _, weight, mean in terms)
-        # Adding zero turns the -0.0 of a filled value with a negative coefficient into 0.0.
-        contributions = array(
-            f"struct({literal(name)} AS feature,"
-            f" {literal(weight)} * ({quoted(name)} - {literal(mean)}) + 0D AS contribution)"
-            for name, weight, mean in terms
-        )
-        explanation = {"base_pd": probability_from(literal(at_means)), "contributions": contributions}
-        return self._score(applicants).selectExpr(APPLICANT, PD, *aliased(explanation))
+        """Each applicant's probability and its contributions; that of a filled gap is exactly 0."""
+        return self.linear.explain(self._filled(applicants), self.means)
 
     def decide(self, applicants: DataFrame) -> DataFrame:
         """Each applicant's probability on the population's scale, and the decision that follows."""
-        return with_decisions(self._score(applicants).select(APPLICANT, PD), self.default_odds)
+        scores = self.linear.score(self._filled(applicants)).select(APPLICANT, PD)
+        return with_decisions(scores, self.default_odds)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per term, with its coefficient, its fill value and the minimised objective."""
@@ -91,9 +78,8 @@ class CoreModel:
         """Read what :meth:`save` stored."""
         return cls(LinearModel.load(spark, folder), **read_json(spark, f"{folder}/population.json"))
 
-    def _score(self, applicants: DataFrame) -> DataFrame:
-        known = _without_placeholder(applicants, list(self.means))
-        return self.linear.score(fill_numbers(known, self.means))
+    def _filled(self, applicants: DataFrame) -> DataFrame:
+        return fill_numbers(_without_placeholder(applicants, list(self.means)), self.means)
 
 
 def _without_placeholder(applicants: DataFrame, features: Sequence[str]) -> DataFrame:

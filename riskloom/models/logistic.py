@@ -7,7 +7,7 @@ cell per pair of features.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.credit import probability_from
-from riskloom.functions.sql import literal, quoted, sum_of
+from riskloom.functions.sql import aliased, array, literal, quoted, sum_of
+from riskloom.lending import APPLICANT
 from riskloom.models.base import PD, Examples
 from riskloom.models.passes import Batch, cache_blocks, sum_over
 from riskloom.operators.sampling import class_weights
@@ -41,6 +42,23 @@ class LinearModel:
         log_odds = sum_of([literal(self.intercept), *terms])
         return matrix.selectExpr("*", f"{probability_from(log_odds)} AS {PD}")
 
+    def explain(self, matrix: DataFrame, means: Mapping[str, float]) -> DataFrame:
+        """Each applicant's ``pd``, the ``base_pd`` at the means, and the ``contributions`` between.
+
+        A contribution is the coefficient times the distance from the mean, which is the Shapley
+        value of a linear model with independent features (Lundberg and Lee, 2017).
+        """
+        terms = [(name, weight, means[name]) for name, weight in self.coefficients.items()]
+        at_means = self.intercept + sum(weight * mean for _, weight, mean in terms)
+        # Adding zero turns the -0.0 of an average value with a negative coefficient into 0.0.
+        contributions = array(
+            f"struct({literal(name)} AS feature,"
+            f" {literal(weight)} * ({quoted(name)} - {literal(mean)}) + 0D AS contribution)"
+            for name, weight, mean in terms
+        )
+        explanation = {"base_pd": probability_from(literal(at_means)), "contributions": contributions}
+        return self.score(matrix).selectExpr(APPLICANT, PD, *aliased(explanation))
+
     def split_use(self) -> None:
         """A linear model has no splits."""
 

@@ -19,7 +19,7 @@ from riskloom.sources.tables import read_table, small_table, write_table
 
 NULL_CODE = -1
 
-# Up to this many levels are searched in a constant array, which needs no join at all.
+# Up to this many levels are looked up in a constant map, which needs no join at all.
 INLINE_LEVELS = 32
 # A larger vocabulary is broadcast if it takes at most this much memory.
 BROADCAST_BYTES = 4 * 2**20
@@ -117,7 +117,7 @@ class CategoryCodes:
         for position, (name, vocabulary) in enumerate(self.vocabularies.items()):
             value = quoted(name)
             if vocabulary.is_whole and vocabulary.n_levels <= INLINE_LEVELS:
-                code = f"nullif({_position(value, list(vocabulary.codes))}, 0) - 1"
+                code = _look_up(value, vocabulary.codes)
             else:
                 code = f"_code_{position}"
                 frame = _join_held(frame, name, vocabulary.codes, code)
@@ -144,9 +144,9 @@ class CategoryCodes:
         return cls(vocabularies, read_table(spark, folder, "category_dictionary"))
 
 
-def _position(value: str, levels: Sequence[str]) -> str:
-    """The place of a value among the levels, from 1; 0 if it is not among them."""
-    return f"array_position(CAST({literal_array(levels)} AS array<string>), string({value}))"
+def _look_up(value: str, codes: Mapping[str, int]) -> str:
+    entries = ", ".join(f"{literal(level)}, {literal(code)}" for level, code in codes.items())
+    return f"CAST(map({entries}) AS map<string, bigint>)[string({value})]"
 
 
 def _rank_levels(counts: DataFrame) -> DataFrame:

@@ -84,6 +84,15 @@ def attach(
     )
 
 
+def look_up(rows: DataFrame, rollup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a roll-up to rows among which one key may be very frequent.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
+    an aggregate would reuse its own. Rebalancing the roll-up restores that condition.
+    """
+    return rows.join(rollup.hint("rebalance"), key, how)
+
+
 def consecutive_runs(
     rows: DataFrame, keys: Sequence[str], position: str, block_size: int = POSITIONS_PER_TASK
 ) -> DataFrame:

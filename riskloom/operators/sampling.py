@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import flag, literal, named, quoted, sum_of, with_expressions
 from riskloom.lending import APPLICANT, BUREAU_LOAN, CLASSES, DEFAULT_SEED, DEFAULTED, LABEL
+from riskloom.operators.rollups import look_up
 from riskloom.operators.statistics import K, order_statistics
 from riskloom.sources.storage import materialize
 
@@ -102,7 +103,7 @@ def history_of(applicants: DataFrame, histories: Mapping[str, DataFrame]) -> dic
     }
     if "bureau_balance" in histories and "bureau" in kept:
         loans = kept["bureau"].select(BUREAU_LOAN).distinct()
-        kept["bureau_balance"] = histories["bureau_balance"].join(loans, BUREAU_LOAN, "left_semi")
+        kept["bureau_balance"] = look_up(histories["bureau_balance"], loans, BUREAU_LOAN, "left_semi")
     return {
         name: kept.get(name, frame).selectExpr(*map(quoted, frame.columns))
         for name, frame in histories.items()

@@ -117,7 +117,10 @@ class _Histogram(NamedTuple):
 
 
 def order_statistics(
-    frame: DataFrame, series: Mapping[K, str], ranks_of: Callable[[int], Iterable[int]]
+    frame: DataFrame,
+    series: Mapping[K, str],
+    ranks_of: Callable[[int], Iterable[int]],
+    tolerance: float = 0.0,
 ) -> dict[K, Ranked]:
     """Find the exact values at the ranks ``ranks_of(count)`` of every series, without sorting.
 
@@ -126,7 +129,9 @@ def order_statistics(
     hold a wanted rank. Nothing but bin counts is shuffled. Small tables take two scans, a trillion
     rows about four, and a column is no longer read once its ranks are settled.
 
-    The series must be all double or all bigint.
+    The series must be all double or all bigint. With a ``tolerance``, a value may lie up to that
+    share of the count above its rank. That saves scans and, unlike a sketch, still gives the same
+    values for any order and partitioning of the rows.
     """
     results = {key: Ranked() for key in series}
     unsettled: dict[_Range, list[int]] = {}
@@ -139,7 +144,7 @@ def order_statistics(
             start = int(ends[index]) - size
             if low == high or rank == start:
                 results[key].at[rank] = low
-            elif rank == start + size - 1:
+            elif start + size - 1 - rank <= tolerance * results[key].count:
                 results[key].at[rank] = high
             else:
                 unsettled.setdefault(_Range(key, low, high, start, size), []).append(rank)

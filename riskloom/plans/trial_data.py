@@ -8,6 +8,7 @@ from riskloom.concurrency import map_together
 from riskloom.functions.columns import stack_tagged, union_all
 from riskloom.functions.sql import named
 from riskloom.lending import APPLICANT, APPLICATION_TABLES, BUREAU_LOAN, DEFAULT_SEED
+from riskloom.operators.rollups import look_up
 from riskloom.operators.sampling import history_of, sample_applicants, sample_rows
 
 _SIZE_COLUMNS = {
@@ -49,7 +50,7 @@ def history_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     months = tables["bureau_balance"].groupBy(BUREAU_LOAN).agg(*named({"n": "count(*)"}))
     borrowers = tables["bureau"].select(BUREAU_LOAN, APPLICANT).distinct()
     sizes = {
-        name: borrowers.join(months, BUREAU_LOAN).select(APPLICANT, "n")
+        name: look_up(borrowers, months, BUREAU_LOAN).select(APPLICANT, "n")
         if name == "bureau_balance"
         else tables[name].selectExpr(APPLICANT, "1L AS n")
         for name in _SIZE_COLUMNS

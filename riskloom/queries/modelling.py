@@ -8,11 +8,8 @@ from riskloom.concurrency import map_together, run_together
 from riskloom.features.matrix import ModelMatrix
 from riskloom.features.recipe import CREDIT_HISTORIES
 from riskloom.functions.columns import stack_tagged
-from riskloom.functions.credit import probability_from
-from riskloom.functions.sql import literal
 from riskloom.lending import APPLICANT, LABEL
 from riskloom.models.base import PD
-from riskloom.models.boosting.shapley import base_log_odds, tree_contributions
 from riskloom.models.boosting.stopping import learning_curve
 from riskloom.models.core import CoreModel
 from riskloom.models.importance import compare_top_features, importance_table
@@ -26,13 +23,12 @@ from riskloom.models.validation import (
     with_validation_metrics,
 )
 from riskloom.plans.decisioning import decide_applications
+from riskloom.plans.explaining import explain_scores
 from riskloom.plans.scoring import score_applicants
 from riskloom.plans.training import train_and_select, write_model_reports
 from riskloom.sources.storage import materialize, scratch_folder
 from riskloom.sources.tables import read_datasets, read_table, read_tables
 
-TOP_REASONS = 5
-
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """The interpretable baseline, a class-balanced logistic regression, on held-out applicants."""
@@ -131,21 +127,18 @@ def explain_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Shapley explanations of the primary model, for the applicants to score.
 
     Rows of ``scope`` 'applicant' are each applicant's five largest contributions to the log-odds of
-    default, with their probability. Rows of scope 'global' have no applicant and rank all features
-    by mean absolute contribution. ``base_pd`` is the probability when no feature is known.
+    default, with their probability and ``base_pd``, the probability when no feature is known. Rows of
+    scope 'global' have no applicant and rank all features by mean absolute contribution.
     """
     matrix = _matrix(spark, folder, "application_test")
     model = HoldOut.split(examples_of(matrix)).fit(MODEL_KINDS[PRIMARY_KIND])
-    explained = materialize(tree_contributions(model, matrix.datasets["test"]))
-    base = literal(base_log_odds(model))
-    log_odds = f"aggregate(contributions, {base}, (total, entry) -> total + entry.contribution)"
-    scored = explained.selectExpr("*", f"{probability_from(log_odds)} AS {PD}")
+    reasons, ranking = explain_scores(model, matrix)
     scopes = {
-        "applicant": rank_reasons(scored, TOP_REASONS).withColumnRenamed("reason_no", "place"),
-        "global": rank_features(explained).withColumnRenamed("mean_abs_contribution", "contribution"),
+        "applicant": reasons.withColumnRenamed("reason_no", "place"),
+        "global": ranking.withColumnRenamed("mean_abs_contribution", "contribution"),
     }
-    return stack_tagged(scopes, "scope").selectExpr(
-        "scope", APPLICANT, "feature", "contribution", "place", PD, f"{probability_from(base)} AS base_pd"
+    return stack_tagged(scopes, "scope").select(
+        "scope", APPLICANT, "feature", "contribution", "place", PD, "base_pd"
     )
 
 

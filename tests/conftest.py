@@ -81,10 +81,12 @@ def awkward_folder(tmp_path_factory):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Plan small tables like large ones: no merged shuffle partitions, no automatic broadcast."""
+    """Plan small tables like large ones: nothing merged or broadcast, and hot partitions split."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -9,7 +9,7 @@ from riskloom.features.applicant import add_applicant_features
 from riskloom.features.behaviour import instalment_discipline
 from riskloom.features.histories import add_bureau_features, add_status_counts, find_statuses
 from riskloom.features.recipe import FeatureInputs
-from riskloom.operators.rollups import consecutive_runs, roll_up
+from riskloom.operators.rollups import consecutive_runs, look_up, roll_up
 from riskloom.queries import exploration, features
 from tests.support import NAN, assert_same_rows, physical_plan, rows_of
 
@@ -79,6 +79,13 @@ def test_runs_are_joined_across_blocks(table, block_size):
     assert_same_rows(found, expected)
 
 
+def test_a_hot_key_is_split_when_a_roll_up_is_looked_up(spark, many_tasks):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    joined = look_up(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_split_payments_are_combined_and_resent_rows_ignored(table):
     payments = table(
         "sk_id_curr bigint, sk_id_prev bigint, instalment_no int, days_due int, days_paid int,"

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -154,6 +155,20 @@ def test_an_applicant_is_scored_alone_from_the_needed_columns(spark, table, raw,
         scorer.score(stranger.drop("days_birth"), tables)
 
 
+def test_a_saved_model_is_explained_by_contributions_that_add_up(trained, tmp_path):
+    work, _ = trained
+    cli.main(["explain", str(work / "features"), str(work / "model"), str(tmp_path), "--top", "1000"])
+    reasons = stored(tmp_path, "reasons").groupby("sk_id_curr")
+    odds = reasons[["pd", "base_pd"]].first().map(lambda probability: probability / (1 - probability))
+    assert list(reasons.contribution.sum()) == pytest.approx(list(np.log(odds.pd / odds.base_pd)))
+    assert stored(tmp_path, "feature_ranking").share.sum() == pytest.approx(1)
+
+
+def test_an_analysis_can_be_run_and_saved_by_name(spark, raw, tmp_path):
+    cli.main(["analyse", raw, "class_balance", "--save-in", str(tmp_path)])
+    assert stored(tmp_path, "class_balance").pct.sum() == pytest.approx(100)
+
+
 def test_scoring_without_a_model_fails_clearly(spark, raw, tmp_path):
     with pytest.raises(FileNotFoundError, match="no model is saved"):
         score_applicants(spark, str(tmp_path), raw, str(tmp_path))
