@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.credit import DEFAULT_THRESHOLD
-from riskloom.lending import DEFAULT_SEED, LENDING_TABLES, SOURCE_TABLES
+from riskloom.lending import DEFAULT_SEED, SOURCE_TABLES
 from riskloom.models.core import CoreModel
 from riskloom.models.kinds import BASELINE_KIND, MODEL_KINDS
 from riskloom.models.validation import cross_validate, examples_of
@@ -22,10 +22,10 @@ from riskloom.plans.ingestion import CsvSource, ingest_lines, load_sources
 from riskloom.plans.preprocessing import CleaningRules, preprocess
 from riskloom.plans.scoring import score_applicants
 from riskloom.plans.training import train_and_select
-from riskloom.plans.trial_data import sample_tables
+from riskloom.plans.trial_data import TRIAL_FRACTION, cut_trial_data
 from riskloom.queries import cleaning, evaluation, exploration, features, modelling, profiles, samples
 from riskloom.session import start_session
-from riskloom.sources.tables import read_table, read_tables, write_table, write_tables
+from riskloom.sources.tables import read_table, write_table
 from riskloom.streaming.aggregations import DECISION_MONITOR, LOAN_STATUS, PAYMENTS
 from riskloom.streaming.runtime import read_arrivals
 from riskloom.streaming.scoring import start_deciding
@@ -65,9 +65,7 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
 
 def _sample(spark: SparkSession, options: Options) -> None:
     """cut a trial data set of some applicants with all their history"""
-    tables = read_tables(spark, options.input_folder, LENDING_TABLES, skip_absent=True)
-    sample = sample_tables(spark, tables, options.fraction, options.seed)
-    write_tables(spark, sample, options.output_folder)
+    cut_trial_data(spark, options.input_folder, options.output_folder, options.fraction, options.seed)
 
 
 def _explore(spark: SparkSession, options: Options) -> DataFrame:
@@ -189,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "input", "output")
 
     option = command("sample", _sample, "input", "output")
-    option("--fraction", type=float, default=0.1)
+    option("--fraction", type=float, default=TRIAL_FRACTION)
     option("--seed", **seed)
 
     command("explore", _explore, "input", "report")

@@ -32,6 +32,7 @@ from riskloom.models.passes import cache_blocks, sum_over
 from riskloom.operators.sampling import class_weights, stratified_split
 from riskloom.sources.storage import shared_folder
 
+# One more tree starts per pass each time that this many have been finished.
 TREES_PER_SPEED_UP = 30
 
 # Finished trees are folded into the cached log-odds in groups, and the lineage is cut now and then.
@@ -67,10 +68,16 @@ class Boosting:
     trees_per_pass: int = 1
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.max_rounds, self.patience, self.trees_per_pass) < 1:
+            raise ValueError("max_rounds, patience and trees_per_pass must be at least 1")
+        if not (0 < self.row_fraction <= 1 and 0 < self.feature_fraction <= 1):
+            raise ValueError("the row and feature fractions must be above 0 and at most 1")
+        if self.stop_on not in (None, "auc", "log_loss"):
+            raise ValueError(f"stop_on must be 'auc' or 'log_loss', not {self.stop_on!r}")
+
     def fit(self, training: Examples, validation: Examples | None = None) -> BoostedTrees:
         """Fit the trees. To stop early without validation rows, a fifth of ``training`` is held out."""
-        if self.max_rounds < 1:
-            raise ValueError("boosting needs at least one tree")
         if self.stop_on and validation is None:
             rows = stratified_split(training.rows, seed=self.seed + 1)
             inner = Examples(rows, training.features, training.categorical)

@@ -28,7 +28,7 @@ NUMBER_STATISTICS = {
 }
 CATEGORY_STATISTICS = {"count": "count({})", "nunique": "count(DISTINCT {})"}
 
-POSITIONS_PER_TASK = 65_536
+POSITIONS_PER_BLOCK = 4096
 
 
 def standard_aggregates(
@@ -94,7 +94,7 @@ def look_up(rows: DataFrame, rollup: DataFrame, key: str, how: str = "inner") ->
 
 
 def consecutive_runs(
-    rows: DataFrame, keys: Sequence[str], position: str, block_size: int = POSITIONS_PER_TASK
+    rows: DataFrame, keys: Sequence[str], position: str, block_size: int = POSITIONS_PER_BLOCK
 ) -> DataFrame:
     """One row ``(keys, run_end, run_length)`` per run of consecutive, distinct integer positions.
 

@@ -11,17 +11,18 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from riskloom.functions.columns import present_values
-from riskloom.functions.sql import literal, literal_array, named
+from riskloom.functions.sql import array, literal, literal_array, named
 
 K = TypeVar("K", bound=Hashable)
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 BINS_PER_DOUBLING = 32
-BINS_PER_RANGE = 16_384
+BINS_PER_RANGE = 65_536
+
+_BIN_EXTENT = {"low": "min(value)", "high": "max(value)", "size": "count(*)"}
 
 
 def series_statistics(frame: DataFrame, series: Mapping[K, str], **templates: str) -> dict[K, Row]:
@@ -100,21 +101,27 @@ class _Range(NamedTuple):
 class _Histogram(NamedTuple):
     """Occupied bins in ascending order, each with the extremes, number and moments of its values."""
 
-    lows: np.ndarray
-    highs: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    size: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
 
     def moments(self) -> tuple[int, float, float | None]:
         """The count, mean and sample standard deviation over all bins."""
-        count, is_single_value = int(self.sizes.sum()), self.lows == self.highs
-        means = np.where(is_single_value, self.lows, self.means)
-        mean = float(means @ (self.sizes / count))
-        distances = np.hypot(means - mean, np.sqrt(np.where(is_single_value, 0, self.variances)))
-        spread = math.hypot(*(np.sqrt(self.sizes) * distances))
+        count, is_single_value = int(self.size.sum()), self.low == self.high
+        means = np.where(is_single_value, self.low, self.mean)
+        mean = float(means @ (self.size / count))
+        distances = np.hypot(means - mean, np.sqrt(np.where(is_single_value, 0, self.variance)))
+        spread = math.hypot(*(np.sqrt(self.size) * distances))
         return count, mean, spread / math.sqrt(count - 1) if count > 1 else None
 
+    def bin_at(self, key: Hashable, rank: int) -> _Range:
+        """The bin that holds a rank."""
+        starts = np.cumsum(self.size) - self.size
+        index = np.searchsorted(starts, rank, side="right") - 1
+        return _Range(key, *(column[index].item() for column in (self.low, self.high, starts, self.size)))
+
 
 def order_statistics(
     frame: DataFrame,
@@ -134,33 +141,22 @@ def order_statistics(
     values for any order and partitioning of the rows.
     """
     results = {key: Ranked() for key in series}
-    unsettled: dict[_Range, list[int]] = {}
-
-    def locate(key: K, histogram: _Histogram, first_rank: int, ranks: Iterable[int]) -> None:
-        ends = first_rank + np.cumsum(histogram.sizes)
-        for rank in ranks:
-            index = np.searchsorted(ends, rank, side="right")
-            low, high, size = (column[index].item() for column in histogram[:3])
-            start = int(ends[index]) - size
-            if low == high or rank == start:
-                results[key].at[rank] = low
-            elif start + size - 1 - rank <= tolerance * results[key].count:
-                results[key].at[rank] = high
-            else:
-                unsettled.setdefault(_Range(key, low, high, start, size), []).append(rank)
-
-    logarithmic = ["value > 0", f"floor(log2(abs(double(value))) * {BINS_PER_DOUBLING})"]
-    for key, histogram in _histograms(frame, series, logarithmic).items():
+    located = []
+    for key, histogram in _logarithmic_histograms(frame, series).items():
         results[key] = Ranked(*histogram.moments())
-        locate(key, histogram, 0, set(ranks_of(results[key].count)))
-
-    while unsettled:
-        wanted, unsettled = unsettled, {}
-        histograms = _subdivide(frame, series, list(wanted))
-        for part, ranks in wanted.items():
-            if part not in histograms or histograms[part].sizes.sum() != part.size:
-                raise RuntimeError(f"the values of {part.key!r} changed between two scans")
-            locate(part.key, histograms[part], part.first_rank, ranks)
+        located += [(histogram.bin_at(key, rank), rank) for rank in set(ranks_of(results[key].count))]
+
+    while located:
+        unsettled: dict[_Range, list[int]] = {}
+        for part, rank in located:
+            ranked = results[part.key]
+            if part.low == part.high or rank == part.first_rank:
+                ranked.at[rank] = part.low
+            elif part.first_rank + part.size - 1 - rank <= tolerance * ranked.count:
+                ranked.at[rank] = part.high
+            else:
+                unsettled.setdefault(part, []).append(rank)
+        located = _narrow_down(frame, series, unsettled) if unsettled else []
     return results
 
 
@@ -184,37 +180,18 @@ def exact_quantiles(
     return {key: [ranked.quantile(p) for p in probabilities] for key, ranked in found.items()}
 
 
-def _subdivide(
-    frame: DataFrame, series: Mapping[K, str], parts: list[_Range]
-) -> dict[_Range, _Histogram]:
-    """Count each range in equal-width bins.
-
-    A range with few values cannot occupy many bins, so it gets enough to tell them all apart.
-    """
-    inside = {
-        part: f"IF({series[part.key]} BETWEEN {literal(part.low)} AND {literal(part.high)},"
-        f" {series[part.key]}, NULL)"
-        for part in parts
-    }
-    lows = literal_array(part.low for part in parts)
-    widths = literal_array(part.high - part.low for part in parts)
-    bins = literal_array(BINS_PER_RANGE if part.size > BINS_PER_RANGE else 2**52 for part in parts)
-    linear = f"floor((value - {lows}[slot]) / {widths}[slot] * {bins}[slot])"
-    return _histograms(frame, inside, [linear])
-
-
-def _histograms(frame: DataFrame, series: Mapping[K, str], bins: list[str]) -> dict[K, _Histogram]:
-    """Count every series that has values by the ``bins`` expressions, in one scan."""
+def _logarithmic_histograms(frame: DataFrame, series: Mapping[K, str]) -> dict[K, _Histogram]:
+    """Count every series that has values in bins that need no knowledge of its range."""
     if not series:
         return {}
-    measures = ["min(value)", "max(value)", "count(*)", "avg(value)", "var_pop(value)"]
+    bins = {"sign": "value > 0", "magnitude": f"floor(log2(abs(double(value))) * {BINS_PER_DOUBLING})"}
     counts = (
         present_values(frame, series.values())
-        .groupBy("slot", *map(F.expr, bins))
-        .agg(*named(dict(zip(_Histogram._fields, measures))))
+        .groupBy("slot", *named(bins))
+        .agg(*named(_BIN_EXTENT | {"mean": "avg(value)", "variance": "var_pop(value)"}))
         .selectExpr("slot", *_Histogram._fields)
         .toArrow()
-        .sort_by([("slot", "ascending"), ("lows", "ascending")])
+        .sort_by([("slot", "ascending"), ("low", "ascending")])
     )
     slots, *columns = (column.to_numpy() for column in counts.columns)
     edges = np.searchsorted(slots, np.arange(len(series) + 1))
@@ -223,3 +200,38 @@ def _histograms(frame: DataFrame, series: Mapping[K, str], bins: list[str]) -> d
         for key, start, end in zip(series, edges, edges[1:])
         if start < end
     }
+
+
+def _narrow_down(
+    frame: DataFrame, series: Mapping[K, str], wanted: Mapping[_Range, list[int]]
+) -> list[tuple[_Range, int]]:
+    """Count each range in equal-width bins, and return every wanted rank with its bin.
+
+    A range with few values cannot occupy many bins, so it gets enough to tell them all apart.
+    """
+    parts = list(wanted)
+    inside = (
+        f"IF({series[key]} BETWEEN {literal(low)} AND {literal(high)}, {series[key]}, NULL)"
+        for key, low, high, *_ in parts
+    )
+
+    def per_part(values: Iterable[float]) -> str:
+        return f"{literal_array(values)}[slot]"
+
+    low = per_part(part.low for part in parts)
+    width = per_part(part.high - part.low for part in parts)
+    n_bins = per_part(BINS_PER_RANGE if part.size > BINS_PER_RANGE else 2**52 for part in parts)
+    first_rank = per_part(part.first_rank for part in parts)
+    ranks = f"{array(map(literal_array, wanted.values()))}[slot]"
+    hits = (
+        present_values(frame, inside)
+        .groupBy("slot", *named({"bin": f"floor((value - {low}) / {width} * {n_bins})"}))
+        .agg(*named(_BIN_EXTENT))
+        .selectExpr("*", f"{first_rank} + sum(size) OVER (PARTITION BY slot ORDER BY bin) - size AS start")
+        .selectExpr("slot", "low", "high", "start", "size", f"explode({ranks}) AS rank")
+        .where("rank >= start AND rank < start + size")
+        .collect()
+    )
+    if len(hits) != sum(map(len, wanted.values())):
+        raise RuntimeError("the table changed between two scans")
+    return [(_Range(parts[slot].key, *extent), rank) for slot, *extent, rank in hits]

@@ -40,7 +40,7 @@ class BureauStore:
     """Mergeable totals per applicant and credit type, from which the features follow exactly.
 
     A mean cannot be updated from a mean, nor a distinct count from a count; sums per credit type
-    can. A delivery writes only the totals of its own applicants and never rereads old records.
+    can. A delivery writes only the totals that it changes, and never rereads old records.
     """
 
     spark: SparkSession
@@ -59,7 +59,7 @@ class BureauStore:
             .agg(*named({name: taken for name, (taken, _) in _TOTALS.items()}))
         )
         if self._totals.batches():
-            known = self._totals.read(matching=totals.select(APPLICANT))
+            known = self._totals.read(matching=totals)
             merged = {name: f"{merge}({name})" for name, (_, merge) in _TOTALS.items()}
             totals = known.unionByName(totals).groupBy(*_GRAIN).agg(*named(merged))
         return self._totals.upsert(totals, delivery)

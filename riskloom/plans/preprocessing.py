@@ -19,6 +19,7 @@ from riskloom.operators.profiling import Gaps, NumericSummary, summarize_numeric
 from riskloom.operators.statistics import series_statistics
 from riskloom.plans.trial_data import sample_tables
 from riskloom.sources.stage import Stage
+from riskloom.sources.storage import require_apart
 from riskloom.sources.tables import read_tables, small_table, write_tables
 
 _CHANGES_SCHEMA = """
@@ -67,6 +68,7 @@ def preprocess(
     The output folder gets the cleaned tables and their manifest, and under ``reports`` the shapes,
     missing values and numeric statistics of the tables before cleaning, and the returned report.
     """
+    require_apart(spark, input_folder, output_folder)
     tables = read_tables(spark, input_folder, SOURCE_TABLES, skip_absent=True)
     if not tables:
         raise FileNotFoundError(f"no source table lies in {input_folder}")

@@ -1,15 +1,19 @@
 """Cut a small data set for a trial run."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_together
 from riskloom.functions.columns import stack_tagged, union_all
 from riskloom.functions.sql import named
-from riskloom.lending import APPLICANT, APPLICATION_TABLES, BUREAU_LOAN, DEFAULT_SEED
+from riskloom.lending import APPLICANT, APPLICATION_TABLES, BUREAU_LOAN, DEFAULT_SEED, LENDING_TABLES
 from riskloom.operators.rollups import look_up
 from riskloom.operators.sampling import history_of, sample_applicants, sample_rows
+from riskloom.sources.storage import require_apart
+from riskloom.sources.tables import read_tables, write_tables
+
+TRIAL_FRACTION = 0.1
 
 _SIZE_COLUMNS = {
     "bureau": "n_bureau",
@@ -21,6 +25,20 @@ _SIZE_COLUMNS = {
 }
 
 
+def cut_trial_data(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    fraction: float = TRIAL_FRACTION,
+    seed: int = DEFAULT_SEED,
+    names: Sequence[str] = LENDING_TABLES,
+) -> dict[str, DataFrame]:
+    """Write a consistent sample of those of the named tables that are present, and return it."""
+    require_apart(spark, input_folder, output_folder)
+    tables = read_tables(spark, input_folder, names, skip_absent=True)
+    return write_tables(spark, sample_tables(spark, tables, fraction, seed), output_folder)
+
+
 def sample_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],

@@ -7,11 +7,9 @@ from riskloom.lending import APPLICANT, HISTORY_TABLES, LABEL
 from riskloom.operators import sampling
 from riskloom.operators.rollups import attach
 from riskloom.operators.segments import label_balance
-from riskloom.plans.trial_data import history_sizes, sample_tables
+from riskloom.plans.trial_data import TRIAL_FRACTION, cut_trial_data, history_sizes
 from riskloom.sources.storage import scratch_folder
-from riskloom.sources.tables import read_table, read_tables, write_table, write_tables
-
-TRIAL_FRACTION = 0.1
+from riskloom.sources.tables import read_table, write_table
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,11 +23,10 @@ def sample_table_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_applicants_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """Save a tenth of the labelled applicants with all their history, and count what each got."""
-    tables = read_tables(spark, folder, ["application_train", *HISTORY_TABLES])
-    sample = sample_tables(spark, tables, TRIAL_FRACTION)
-    stored = write_tables(spark, sample, scratch_folder(spark, "trial"))
+    names = ["application_train", *HISTORY_TABLES]
+    stored = cut_trial_data(spark, folder, scratch_folder(spark, "trial"), names=names)
     drawn = stored["application_train"].selectExpr(APPLICANT, "true AS drawn")
-    applicants = tables["application_train"].join(drawn, APPLICANT, "left")
+    applicants = _labels(spark, folder).join(drawn, APPLICANT, "left")
     marked = applicants.selectExpr(APPLICANT, LABEL, "drawn IS TRUE AS sampled")
     return attach(marked, history_sizes(stored))
 

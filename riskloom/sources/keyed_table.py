@@ -42,7 +42,7 @@ class KeyedTable:
         return [version.batch for version in self._versions()]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that agree with a table of some key columns.
+        """The current row of every key, or only of the keys in the table ``matching``.
 
         Rows are matched before their versions are compared, so a lookup never regroups the table.
         """
@@ -51,7 +51,10 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing is stored in {self.folder}")
         layers = self._layers(versions)
         if matching is not None:
-            layers = [layer.join(matching, matching.columns, "left_semi") for layer in layers]
+            # Comparing structs lets a null in a key match a null.
+            wanted = matching.select(F.struct(*self.keys).alias("_wanted"))
+            is_wanted = F.struct(*self.keys) == F.col("_wanted")
+            layers = [layer.join(wanted, is_wanted, "left_semi") for layer in layers]
         return self._latest(layers)
 
     def upsert(self, changes: DataFrame, batch: str | int) -> bool:

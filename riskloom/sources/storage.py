@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_apart(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Fail if a job that keeps its tables' names would write them over its own input."""
+    located = [_locate(spark, folder) for folder in (input_folder, output_folder)]
+    if len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1:
+        raise ValueError(f"the output folder must differ from the input folder {input_folder}")
+
+
 def verbatim(path: str) -> str:
     """Escape a path for readers that would take its brackets or stars for a pattern."""
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)

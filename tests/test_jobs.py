@@ -88,6 +88,12 @@ def test_preprocessing_a_sample_replaces_an_earlier_run(spark, raw, tmp_path):
     assert shapes["bureau"]["rows"] == stored(raw, "bureau").sk_id_curr.isin(drawn).sum()
 
 
+@pytest.mark.parametrize("job", ["preprocess", "sample"])
+def test_a_job_refuses_to_write_over_its_input(spark, raw, job):
+    with pytest.raises(ValueError, match="must differ"):
+        cli.main([job, raw, f"file:{raw}/"])
+
+
 def test_features_come_from_the_stage_only_if_it_is_complete_and_not_encoded(spark, raw, tmp_path):
     stage = Stage(spark, str(tmp_path / "stage"))
     tables = read_tables(spark, raw, ["application_train", "bureau"])

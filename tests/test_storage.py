@@ -42,7 +42,8 @@ def test_upserts_replace_by_key_also_across_snapshots(spark, table, tmp_path):
         expected |= dict.fromkeys(keys, batch)
     assert not store.upsert(table("n int, key string", [(9, "a")]), "x_1")
     assert {row.key: row.n for row in store.read().collect()} == expected
-    assert rows_of(store.read(matching=table("key string", ["b"])), "key", "n") == [("b", 1)]
+    some = store.read(matching=table("key string", ["b", None]))
+    assert rows_of(some, "key", "n") == [("b", 1), (None, 2)]
 
 
 def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, table, tmp_path):
