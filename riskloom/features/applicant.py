@@ -10,6 +10,7 @@ from riskloom.functions.credit import age_group, years_since
 from riskloom.functions.sql import flag, ratio, sum_of, with_expressions
 from riskloom.lending import NO_EMPLOYMENT
 
+# What the name of every document flag contains, and the flags for the ways to reach an applicant.
 DOCUMENT_FLAG = "flag_document"
 CONTACT_FLAGS = (
     "flag_mobil",

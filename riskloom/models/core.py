@@ -18,6 +18,7 @@ from riskloom.operators.imputation import fill_numbers, fit_number_fills
 from riskloom.sources.storage import read_json, write_json
 from riskloom.sources.tables import small_table
 
+# The outside ratings, age, employment and main amounts of an application.
 CORE_FEATURES = (
     "ext_rating_1",
     "ext_rating_2",

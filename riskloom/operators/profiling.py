@@ -114,9 +114,10 @@ class NumericSummary(NamedTuple):
 def summarize_numeric(frame: DataFrame) -> dict[str, NumericSummary]:
     """Summarise the finite values of every numeric feature."""
     probabilities = (0, *QUARTILES, 1)
+    ranked = ranked_around(frame, numeric_series(frame), probabilities, with_moments=True)
     return {
         name: NumericSummary(found.count, found.mean, found.std, *map(found.quantile, probabilities))
-        for name, found in ranked_around(frame, numeric_series(frame), probabilities).items()
+        for name, found in ranked.items()
     }
 
 

@@ -19,6 +19,7 @@ from riskloom.functions.columns import (
 from riskloom.functions.sql import literal, named, quoted, with_expressions
 from riskloom.lending import APPLICANT
 
+# The standard statistics of numeric and of text columns, by the suffix of their result.
 NUMBER_STATISTICS = {
     "mean": "avg({})",
     "min": "min({})",

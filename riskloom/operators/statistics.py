@@ -19,10 +19,14 @@ K = TypeVar("K", bound=Hashable)
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-BINS_PER_DOUBLING = 32
+# The first bins are each about 2% wider than the one before. The logarithm of any double is above
+# minus the offset, so adding it leaves the sign of a bin number free for the sign of the value.
+BINS_PER_LOG_UNIT = 50
+LOG_OFFSET = 800
 BINS_PER_RANGE = 65_536
 
 _BIN_EXTENT = {"low": "min(value)", "high": "max(value)", "size": "count(*)"}
+_BIN_MOMENTS = {"mean": "avg(value)", "variance": "var_pop(value)"}
 
 
 def series_statistics(frame: DataFrame, series: Mapping[K, str], **templates: str) -> dict[K, Row]:
@@ -71,7 +75,7 @@ def sketch_quantiles(
 
 @dataclass
 class Ranked:
-    """A series' values at chosen zero-based ranks, and its count, mean and sample deviation."""
+    """A series' values at chosen zero-based ranks, its count and, on request, its moments."""
 
     count: int = 0
     mean: float | None = None
@@ -104,12 +108,14 @@ class _Histogram(NamedTuple):
     low: np.ndarray
     high: np.ndarray
     size: np.ndarray
-    mean: np.ndarray
-    variance: np.ndarray
+    mean: np.ndarray | None = None
+    variance: np.ndarray | None = None
 
     def moments(self) -> tuple[int, float, float | None]:
-        """The count, mean and sample standard deviation over all bins."""
+        """The count and, if the bins have moments, the mean and sample deviation over all bins."""
         count, is_single_value = int(self.size.sum()), self.low == self.high
+        if self.mean is None:
+            return count, None, None
         means = np.where(is_single_value, self.low, self.mean)
         mean = float(means @ (self.size / count))
         distances = np.hypot(means - mean, np.sqrt(np.where(is_single_value, 0, self.variance)))
@@ -128,6 +134,7 @@ def order_statistics(
     series: Mapping[K, str],
     ranks_of: Callable[[int], Iterable[int]],
     tolerance: float = 0.0,
+    with_moments: bool = False,
 ) -> dict[K, Ranked]:
     """Find the exact values at the ranks ``ranks_of(count)`` of every series, without sorting.
 
@@ -138,11 +145,12 @@ def order_statistics(
 
     The series must be all double or all bigint. With a ``tolerance``, a value may lie up to that
     share of the count above its rank. That saves scans and, unlike a sketch, still gives the same
-    values for any order and partitioning of the rows.
+    values for any order and partitioning of the rows. ``with_moments`` has the first scan measure
+    the mean and the sample standard deviation as well.
     """
     results = {key: Ranked() for key in series}
     located = []
-    for key, histogram in _logarithmic_histograms(frame, series).items():
+    for key, histogram in _logarithmic_histograms(frame, series, with_moments).items():
         results[key] = Ranked(*histogram.moments())
         located += [(histogram.bin_at(key, rank), rank) for rank in set(ranks_of(results[key].count))]
 
@@ -161,7 +169,7 @@ def order_statistics(
 
 
 def ranked_around(
-    frame: DataFrame, series: Mapping[K, str], probabilities: Sequence[float]
+    frame: DataFrame, series: Mapping[K, str], probabilities: Sequence[float], with_moments: bool = False
 ) -> dict[K, Ranked]:
     """The count of every series and the values from which its given quantiles follow."""
 
@@ -169,7 +177,7 @@ def ranked_around(
         positions = [probability * (count - 1) for probability in probabilities]
         return [*map(math.floor, positions), *map(math.ceil, positions)]
 
-    return order_statistics(frame, series, neighbours)
+    return order_statistics(frame, series, neighbours, with_moments=with_moments)
 
 
 def exact_quantiles(
@@ -180,16 +188,19 @@ def exact_quantiles(
     return {key: [ranked.quantile(p) for p in probabilities] for key, ranked in found.items()}
 
 
-def _logarithmic_histograms(frame: DataFrame, series: Mapping[K, str]) -> dict[K, _Histogram]:
+def _logarithmic_histograms(
+    frame: DataFrame, series: Mapping[K, str], with_moments: bool
+) -> dict[K, _Histogram]:
     """Count every series that has values in bins that need no knowledge of its range."""
     if not series:
         return {}
-    bins = {"sign": "value > 0", "magnitude": f"floor(log2(abs(double(value))) * {BINS_PER_DOUBLING})"}
+    position = f"signum(value) * (ln(abs(double(value))) + {LOG_OFFSET}) * {BINS_PER_LOG_UNIT}"
+    measures = _BIN_EXTENT | _BIN_MOMENTS if with_moments else _BIN_EXTENT
     counts = (
         present_values(frame, series.values())
-        .groupBy("slot", *named(bins))
-        .agg(*named(_BIN_EXTENT | {"mean": "avg(value)", "variance": "var_pop(value)"}))
-        .selectExpr("slot", *_Histogram._fields)
+        .groupBy("slot", *named({"bin": f"IF(value = 0, 0, floor({position}))"}))
+        .agg(*named(measures))
+        .drop("bin")
         .toArrow()
         .sort_by([("slot", "ascending"), ("low", "ascending")])
     )

@@ -102,5 +102,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
+    # For a short-lived table, building dictionaries costs more than the space they save.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

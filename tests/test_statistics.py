@@ -83,7 +83,8 @@ def test_rows_are_numbered_across_many_tasks(spark, many_tasks):
 
 def test_moments_come_with_the_ranks(frame, samples):
     names = ["normal", "hot", "zeros"]
-    for name, found in order_statistics(frame, numeric_series(frame, names), lambda count: []).items():
+    ranked = order_statistics(frame, numeric_series(frame, names), lambda count: [], with_moments=True)
+    for name, found in ranked.items():
         values = samples[name]
         expected = (len(values), values.mean(), values.std(ddof=1))
         assert (found.count, found.mean, found.std) == pytest.approx(expected, rel=1e-10)
