@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.common.arrays import run_starts, scramble
+from riskloom.llm.common.arrays import bounded_slices, run_starts, scramble
 
 PARCELS = "bucket long, n_lines int, n_entries int, content binary"
 BUCKET_ENTRIES = 1 << 19
@@ -36,17 +36,17 @@ def _key(entries: np.ndarray) -> np.ndarray:
 
 
 def _pack(entries: np.ndarray) -> bytes:
-    """Store keys as gaps and bytes of equal significance together, which leaves long runs of zeros."""
-    gaps = entries.copy()
-    gaps[0, 1:] -= entries[0, :-1]
-    planes = gaps.view(np.uint8).reshape(*gaps.shape, 8).transpose(0, 2, 1)
+    """Store the bits in which a key differs from the last, and bytes of equal significance together."""
+    changes = entries.copy()
+    changes[0, 1:] ^= entries[0, :-1]
+    planes = changes.view(np.uint8).reshape(*changes.shape, 8).transpose(0, 2, 1)
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(n_lines: int, n_entries: int, content: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(content, 8 * n_lines * n_entries, "zstd"), np.uint8)
     entries = planes.reshape(n_lines, 8, n_entries).transpose(0, 2, 1).copy().view(np.uint64)[..., 0]
-    np.cumsum(entries[0], out=entries[0])
+    np.bitwise_xor.accumulate(entries[0], out=entries[0])
     return entries
 
 
@@ -117,7 +117,9 @@ class Buckets:
 
     def _per_bucket(self, parcels: DataFrame, schema: str, function: Callable, *arguments) -> DataFrame:
         def run(rows: pa.Table) -> pa.Table:
-            parts = [_unpack(**row) for row in rows.drop_columns("bucket").to_pylist()]
-            return pa.table(function(self.merge(parts), *arguments))
+            received, held = rows.drop_columns("bucket").to_pylist(), []
+            for some in bounded_slices(rows["n_entries"].to_numpy(), 2 * BUCKET_ENTRIES):
+                held = [self.merge(held + [_unpack(**parcel) for parcel in received[some]])]
+            return pa.table(function(held.pop(), *arguments))
 
         return parcels.groupBy("bucket").applyInArrow(run, schema)

@@ -11,16 +11,12 @@ from riskloom.llm.common.arrays import GOLDEN, offsets_of, owners_of, piece_sums
 SPACE = ord(" ")
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-
-def _alphabet(separators: bytes) -> bytes:
-    """A byte translation that lower-cases A-Z and turns the separators into spaces."""
-    return re.sub(separators, b" ", bytes(range(256)).lower())
-
-
-# Every character outside ASCII belongs to a word in all three.
-NON_BLANKS = _alphabet(rb"[\x09-\x0D]")
-LETTERS_AND_DIGITS = _alphabet(rb"[^0-9a-z\x80-\xFF]")
-LETTERS = _alphabet(rb"[^a-z\x80-\xFF]")
+# Byte translations that turn separators into spaces; all but the first also lower-case A-Z. Every
+# character outside ASCII belongs to a word.
+EXACT_NON_BLANKS = re.sub(rb"[\x09-\x0D]", b" ", bytes(range(256)))
+NON_BLANKS = EXACT_NON_BLANKS.lower()
+LETTERS_AND_DIGITS = re.sub(rb"[^0-9a-z\x80-\xFF]", b" ", NON_BLANKS)
+LETTERS = re.sub(rb"[^a-z\x80-\xFF]", b" ", NON_BLANKS)
 
 
 def eight_byte_windows(data: bytes | np.ndarray) -> np.ndarray:

@@ -1,12 +1,18 @@
 """Ready-made runs of the corpus operators, each a function of ``(spark, folder)`` over whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.decontamination import find_benchmark_text, n_matched_words
 from riskloom.llm.html_text import extract_text
+from riskloom.llm.jaccard import link_documents
+from riskloom.llm.language import LanguageModel
 from riskloom.llm.licences import scan_licences
 from riskloom.llm.line_dedup import remove_boilerplate
 from riskloom.llm.mixing import cyclic_weights, plan_mix
+from riskloom.llm.quality import judge_quality
+from riskloom.llm.quality.kneser_ney import KneserNeyModel
+from riskloom.llm.scoring.models import ContextMixingModel, UnigramModel, score_texts
 from riskloom.llm.url_filter import ALLOW, BLOCK, UNWANTED_TOPIC_RULES, UrlRule, judge_urls
 from riskloom.sources.tables import read_table
 
@@ -20,6 +26,36 @@ SITE_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
+LEAK_WORDS = 10
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text and of its spans of words, by a model that never saw a quarter of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
+    identified = LanguageModel.fit(docs.where("NOT held_out")).identify(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in ten-word quotations of benchmark items, and of which items."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    items = F.sort_array(F.array_distinct("matches.item_id"))
+    return find_benchmark_text(docs, benchmark, LEAK_WORDS, verbatim=True).select(
+        "doc_id",
+        "n_words",
+        n_matched_words(F.col("matches")).alias("n_hit"),
+        F.size(F.array_compact(items)).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, its perplexity under a model of the corpus, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(docs, KneserNeyModel.fit(docs))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_perplexity", "band_low", "band_high")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +64,28 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licences(docs).select("doc_id", "licence", "dice", "licences")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's log probability under a byte model and a word baseline that never saw a fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=5)
+    training = docs.where(~held_out)
+    baseline = UnigramModel.fit(training)
+    return score_texts(docs, ContextMixingModel.fit(training), baseline).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links at a Jaccard similarity of 0.75 over five-word shingles."""
+    return link_documents(read_table(spark, folder, "documents"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The title and the laid-out visible text of every web page."""
     return extract_text(read_table(spark, folder, "pages")).select("page_id", "title", "text")
@@ -52,3 +110,8 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that five or more sources share."""
     docs = read_table(spark, folder, "documents")
     return remove_boilerplate(docs).select("doc_id", "text", "n_lines_removed")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of a document's id puts it in a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

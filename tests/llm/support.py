@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -37,3 +38,18 @@ def stored_rows(table: str, *columns: str, size: str = "sf0.001") -> list[tuple]
     """Columns of a test table, read without Spark."""
     rows = pq.read_table(f"{data_folder(size)}/{table}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in rows.columns)))
+
+
+def components_by_search(edges: list[tuple[int, int]]) -> dict[int, int]:
+    """The least node that each node of the edges reaches."""
+    neighbours, roots = defaultdict(set), {}
+    for one, other in edges:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    for root in sorted(neighbours):
+        pending = [root]
+        while pending:
+            if (node := pending.pop()) not in roots:
+                roots[node] = root
+                pending += neighbours[node]
+    return roots
