@@ -3,28 +3,40 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from riskloom.features.histories import MAX_STATUSES
 from riskloom.functions.credit import DEFAULT_THRESHOLD
 from riskloom.lending import DEFAULT_SEED, SOURCE_TABLES
 from riskloom.models.core import CoreModel
 from riskloom.models.kinds import BASELINE_KIND, MODEL_KINDS
+from riskloom.models.settings import TrainingSettings
 from riskloom.models.validation import cross_validate, examples_of
+from riskloom.operators.encoding import MAX_LEVELS
+from riskloom.operators.rollups import CATEGORY_STATISTICS, NUMBER_STATISTICS
 from riskloom.operators.sampling import N_FOLDS, VALIDATION_FRACTION
 from riskloom.plans.bureau_store import BureauStore
+from riskloom.plans.cleaning_steps import STEPS, clean_in_steps, steps_from
+from riskloom.plans.comparison import compare_saved_models
 from riskloom.plans.decisioning import decide_applications
 from riskloom.plans.explaining import TOP_REASONS, explain_saved_model
 from riskloom.plans.exploration import explore
 from riskloom.plans.feature_store import build_feature_store, open_feature_store, summarize_build
 from riskloom.plans.feature_tables import build_feature_tables
+from riskloom.plans.history_features import build_history_features
 from riskloom.plans.ingestion import CsvSource, ingest_lines, load_sources
 from riskloom.plans.preprocessing import CleaningRules, preprocess
+from riskloom.plans.recalibration import CUT_OFF, recalibrate
 from riskloom.plans.scoring import score_applicants
 from riskloom.plans.training import train_and_select
 from riskloom.plans.trial_data import TRIAL_FRACTION, cut_trial_data
+from riskloom.plans.tuning import tune
 from riskloom.queries import cleaning, evaluation, exploration, features, modelling, profiles, samples
 from riskloom.session import start_session
+from riskloom.sources.storage import read_json
 from riskloom.sources.tables import read_table, write_table
 from riskloom.streaming.aggregations import DECISION_MONITOR, LOAN_STATUS, PAYMENTS
 from riskloom.streaming.runtime import read_arrivals
@@ -51,10 +63,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
-    """store CSV source files as tables, with inferred types"""
+    """store CSV source files as tables, with declared or inferred types"""
     files = {name: f"{name}.csv" for name in SOURCE_TABLES} | dict(options.file)
-    sources = {name: CsvSource(file, row_limit=options.row_limit) for name, file in files.items()}
-    return load_sources(spark, options.csv_folder, options.table_folder, sources)
+    schemas = {name: StructType.fromDDL(declared) for name, declared in options.schema}
+    columns = {name: chosen for name, *chosen in options.columns}
+    if unknown := (schemas.keys() | columns.keys()) - files.keys():
+        raise ValueError(f"unknown table(s): {', '.join(sorted(unknown))}")
+    sources = {
+        name: CsvSource(file, schemas.get(name), columns.get(name), options.row_limit)
+        for name, file in files.items()
+    }
+    return load_sources(spark, options.csv_folder, options.table_folder, sources, options.narrow)
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
@@ -76,35 +95,76 @@ def _explore(spark: SparkSession, options: Options) -> DataFrame:
 def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
     """fill gaps and encode categories in every source table"""
     encoding = None if options.encoding == "none" else options.encoding
-    rules = CleaningRules(options.numbers, options.categories, encoding, options.outliers)
+    flags = options.flag_columns, options.max_levels
+    rules = CleaningRules(options.numbers, options.categories, encoding, options.outliers, *flags)
     return preprocess(spark, options.input_folder, options.output_folder, options.fraction, rules)
 
 
+def _clean(spark: SparkSession, options: Options) -> None:
+    """clean the application tables by chosen steps, and keep them as they are after each"""
+    standard = dict(zip(STEPS, cleaning.STANDARD_RECIPE))
+    steps = [standard[name] for name in options.steps]
+    if options.recipe:
+        steps = steps_from(read_json(spark, options.recipe))
+    after = clean_in_steps(spark, options.input_folder, options.output_folder, steps)
+    print(f"the cleaned tables are in {options.output_folder}/step_{len(after)}")
+
+
 def _feature_tables(spark: SparkSession, options: Options) -> None:
     """build readable feature tables from the cleaned stage, or else from the raw tables"""
-    build_feature_tables(spark, options.input_folder, options.stage_folder, options.feature_folder)
+    folders = options.input_folder, options.stage_folder, options.feature_folder
+    built = build_feature_tables(spark, *folders, max_statuses=options.max_statuses)
+    print(f"read from: {built.read_from}")
+
+
+def _history_features(spark: SparkSession, options: Options) -> None:
+    """roll all history tables up to the applicant, into one wide train and test table"""
+    settings = options.numbers, options.categories, options.exclude
+    built = build_history_features(spark, options.input_folder, options.feature_folder, *settings)
+    print(f"{len(built.features)} features; skipped histories: {', '.join(built.skipped) or 'none'}")
 
 
 def _features(spark: SparkSession, options: Options) -> DataFrame:
     """build the numeric train and test matrices"""
-    matrix = build_feature_store(spark, options.input_folder, options.feature_folder)
+    folders = options.input_folder, options.feature_folder
+    matrix = build_feature_store(spark, *folders, max_statuses=options.max_statuses)
     return summarize_build(spark, matrix, options.feature_folder)
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """train and compare models, save the best and score the test applicants"""
+    chosen = TrainingSettings.read(spark, options.settings) if options.settings else options
     return train_and_select(
         spark,
         options.feature_folder,
         options.model_folder,
         options.score_folder,
-        models=options.models,
+        models=chosen.learners if options.settings else options.models,
         input_folder=options.input_folder,
-        validation_fraction=options.validation_fraction,
-        seed=options.seed,
+        validation_fraction=chosen.validation_fraction,
+        seed=chosen.seed,
+        save_all=options.save_all,
     ).leaderboard
 
 
+def _tune(spark: SparkSession, options: Options) -> DataFrame:
+    """train the candidates of a settings file, and save the best with its settings"""
+    folders = options.feature_folder, options.model_folder, options.input_folder
+    return tune(spark, options.settings, *folders).leaderboard.orderBy("candidate_no")
+
+
+def _compare(spark: SparkSession, options: Options) -> DataFrame:
+    """compare saved models: leaderboard, ROC curves and their most important features"""
+    report = compare_saved_models(spark, options.feature_folder, options.model_folders, options.report_folder)
+    return report["leaderboard"].orderBy("place")
+
+
+def _recalibrate(spark: SparkSession, options: Options) -> DataFrame:
+    """turn logged scores into probabilities of default, learned before a cut-off and checked after it"""
+    recalibrate(spark, options.input_folder, options.output_folder, options.cut_off)
+    return read_table(spark, options.output_folder, "check_report").orderBy("model_name", "decision")
+
+
 def _cross_validate(spark: SparkSession, options: Options) -> DataFrame:
     """estimate one kind of model's AUC and its spread"""
     examples = examples_of(open_feature_store(spark, options.feature_folder))
@@ -162,7 +222,11 @@ def _stream_decisions(spark: SparkSession, options: Options) -> None:
 
 def _analyse(spark: SparkSession, options: Options) -> DataFrame:
     """run one of the ready-made analyses, such as roc_auc or missing_profile"""
-    result = ANALYSES[options.analysis](spark, options.input_folder)
+    analysis, kept = ANALYSES[options.analysis], {}
+    if options.save_in and "output_folder" in inspect.signature(analysis).parameters:
+        kept["output_folder"] = f"{options.save_in}/{options.analysis}"
+        print(f"the tables that the analysis writes are in {kept['output_folder']}")
+    result = analysis(spark, options.input_folder, **kept)
     return write_table(result, options.save_in, options.analysis) if options.save_in else result
 
 
@@ -179,10 +243,15 @@ def _parser() -> argparse.ArgumentParser:
 
     seed = {"type": int, "default": DEFAULT_SEED}
     every = {"help": "keep running at an interval such as '1 minute' instead of only catching up"}
+    raw_tables = {"help": "raw tables to build the features from if none are saved"}
+    statuses = {"type": int, "default": MAX_STATUSES, "help": "the most application statuses to count"}
 
     option = command("load", _load, "csv", "table")
     option("--file", nargs=2, action="append", default=[], metavar=("TABLE", "FILE_NAME"))
+    option("--schema", nargs=2, action="append", default=[], metavar=("TABLE", "'COLUMN TYPE, ...'"))
+    option("--columns", nargs="+", action="append", default=[], metavar=("TABLE", "COLUMN"))
     option("--row-limit", type=int)
+    option("--narrow", action="store_true", help="store numbers in the smallest types that hold them")
 
     command("ingest", _ingest, "input", "output")
 
@@ -198,15 +267,37 @@ def _parser() -> argparse.ArgumentParser:
     option("--categories", choices=["mode", "missing"], default="mode")
     option("--encoding", choices=["codes", "flags", "none"], default="codes")
     option("--outliers", choices=["clip", "remove"])
+    option("--flag-columns", nargs="+", metavar="COLUMN", help="the text columns that become flags")
+    option("--max-levels", type=int, default=MAX_LEVELS, help="the most levels that become a table's flags")
+
+    option = command("clean", _clean, "input", "output")
+    option("--steps", nargs="+", choices=STEPS, default=list(STEPS))
+    option("--recipe", metavar="FILE", help="JSON list of steps with their columns and settings")
+
+    command("feature-tables", _feature_tables, "input", "stage", "feature")("--max-statuses", **statuses)
+    command("features", _features, "input", "feature")("--max-statuses", **statuses)
 
-    command("feature-tables", _feature_tables, "input", "stage", "feature")
-    command("features", _features, "input", "feature")
+    option = command("history-features", _history_features, "input", "feature")
+    option("--numbers", nargs="*", choices=NUMBER_STATISTICS, default=list(NUMBER_STATISTICS))
+    option("--categories", nargs="*", choices=CATEGORY_STATISTICS, default=list(CATEGORY_STATISTICS))
+    option("--exclude", nargs="+", default=[], metavar="COLUMN")
 
     option = command("train", _train, "feature", "model", "score")
-    option("--input-folder", help="raw tables to build the features from if none are saved")
+    option("--input-folder", **raw_tables)
+    option("--settings", metavar="FILE", help="JSON file of models and split, in place of the next three")
     option("--models", nargs="+", choices=MODEL_KINDS, default=list(MODEL_KINDS))
     option("--validation-fraction", type=float, default=VALIDATION_FRACTION)
     option("--seed", **seed)
+    option("--save-all", action="store_true", help="also save every model, for the compare job")
+
+    option = command("tune", _tune, "feature", "model")
+    option("settings", help="JSON file of candidates and split")
+    option("--input-folder", **raw_tables)
+
+    command("compare", _compare, "feature", "report")("model_folders", nargs="+")
+
+    option = command("recalibrate", _recalibrate, "input", "output")
+    option("--cut-off", type=datetime.fromisoformat, default=CUT_OFF)
 
     option = command("cross-validate", _cross_validate, "feature")
     option("--model", choices=MODEL_KINDS, default=BASELINE_KIND)
@@ -237,5 +328,5 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("analyse", _analyse, "input")
     option("analysis", choices=ANALYSES, metavar="analysis", help="one of: %(choices)s")
-    option("--save-in", metavar="FOLDER", help="store the whole result as a table of its name")
+    option("--save-in", metavar="FOLDER", help="keep the result and any written tables under its name")
     return parser

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.columns import finite_only, union_all
-from riskloom.functions.sql import literal, named
+from riskloom.functions.columns import finite_only
+from riskloom.functions.sql import aliased, flag, literal, named
 from riskloom.lending import APPLICANT, BUREAU_LOAN, PREVIOUS_LOAN
 from riskloom.operators.rollups import consecutive_runs, look_up, standard_aggregates
 
@@ -30,16 +30,23 @@ def instalment_discipline(payments: DataFrame) -> DataFrame:
         .groupBy(*loan, "instalment_no")
         .agg(*named(verdicts))
     )
-    late_runs = consecutive_runs(instalments.where("is_late"), loan, "instalment_no")
     is_short = f"gap > {literal(SHORTFALL_TOLERANCE)}"
+    amounts = {"n_instalments": "1", "n_short": flag(is_short), "shortfall": f"IF({is_short}, gap, 0)"}
+    runs = consecutive_runs(
+        instalments.selectExpr("*", *aliased(amounts)),
+        loan,
+        "instalment_no",
+        in_run="is_late",
+        totals=list(amounts),
+    )
     measures = {
-        "n_instalments": "count(instalment_no)",
-        "n_late": "count_if(is_late)",
-        "n_short": f"count_if({is_short})",
-        "shortfall": f"sum(IF({is_short}, gap, 0))",
-        "longest_late_run": "coalesce(max(run_length), 0)",
+        "n_instalments": "sum(n_instalments)",
+        "n_late": "sum(run_length)",
+        "n_short": "sum(n_short)",
+        "shortfall": "sum(shortfall)",
+        "longest_late_run": "max(run_length)",
     }
-    return union_all([instalments, late_runs]).groupBy(APPLICANT).agg(*named(measures))
+    return runs.groupBy(APPLICANT).agg(*named(measures))
 
 
 def monthly_utilisation(cards: DataFrame) -> DataFrame:

@@ -143,10 +143,10 @@ def find_statuses(previous: DataFrame, max_statuses: int = MAX_STATUSES) -> list
     if "name_contract_status" not in previous.columns:
         return []
     spellings = previous.select("name_contract_status").dropna().distinct()
-    found = spellings.selectExpr(_STATUS_NAME).limit(max_statuses + 1).collect()
+    found = spellings.selectExpr(_STATUS_NAME).distinct().limit(max_statuses + 1).collect()
     if len(found) > max_statuses:
         raise ValueError(f"over {max_statuses} statuses are too many to give each a column")
-    return sorted({status for (status,) in found}, key=_status_column)
+    return sorted((status for (status,) in found), key=_status_column)
 
 
 def status_features(statuses: Sequence[str]) -> dict[str, str]:

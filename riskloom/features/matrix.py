@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from riskloom.features.histories import MAX_STATUSES
 from riskloom.features.recipe import FeatureInputs, FeatureRecipe
 from riskloom.functions.columns import feature_columns, stack_tagged
 from riskloom.functions.sql import quoted
@@ -24,7 +25,12 @@ class RawFeatures:
     feature_counts: dict[str, int]
 
     @classmethod
-    def build(cls, tables: Mapping[str, DataFrame], only: Sequence[str] | None = None) -> "RawFeatures":
+    def build(
+        cls,
+        tables: Mapping[str, DataFrame],
+        only: Sequence[str] | None = None,
+        max_statuses: int = MAX_STATUSES,
+    ) -> "RawFeatures":
         """Derive all features, or ``only`` some, from the applications and histories in ``tables``.
 
         Both datasets pass through one plan, so each history is aggregated once. The result is stored
@@ -38,7 +44,7 @@ class RawFeatures:
             raise ValueError(f"the training table lacks the column {LABEL}")
         if "test" in datasets:
             datasets["test"] = align_columns(datasets["test"], train)
-        inputs = FeatureInputs.fit(train, tables)
+        inputs = FeatureInputs.fit(train, tables, max_statuses)
         # The joins need this shuffle anyway, unless the histories are small enough to broadcast.
         applicants = stack_tagged(datasets, "_dataset").repartition(APPLICANT)
         stages = inputs.stages(applicants, tables, "_dataset", LABEL)
@@ -67,9 +73,10 @@ class ModelMatrix:
         tables: Mapping[str, DataFrame],
         max_null_share: float = MAX_NULL_SHARE,
         max_correlation: float = MAX_CORRELATION,
+        max_statuses: int = MAX_STATUSES,
     ) -> "ModelMatrix":
         """Derive raw features, fit their cleaning on the training rows and apply it to all."""
-        raw = RawFeatures.build(tables)
+        raw = RawFeatures.build(tables, max_statuses=max_statuses)
         cleaning = Cleaning.fit(raw.datasets["train"], max_null_share, max_correlation)
         leading = {"train": [APPLICANT, LABEL], "test": [APPLICANT]}
         kept = len(cleaning.features)

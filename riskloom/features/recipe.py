@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import add_applicant_features, applicant_inputs
 from riskloom.features.histories import (
+    MAX_STATUSES,
     add_bureau_features,
     add_payment_features,
     add_previous_features,
@@ -37,14 +38,16 @@ class FeatureInputs:
     statuses: list[str]
 
     @classmethod
-    def fit(cls, applicants: DataFrame, tables: Mapping[str, DataFrame]) -> "FeatureInputs":
+    def fit(
+        cls, applicants: DataFrame, tables: Mapping[str, DataFrame], max_statuses: int = MAX_STATUSES
+    ) -> "FeatureInputs":
         """Record the applicants' columns and those of the histories among ``tables``."""
         present = [name for name in ALL_HISTORIES if name in tables]
         previous = tables.get("previous_application")
         return cls(
             application_columns=[name for name in applicants.columns if name != LABEL],
             history_columns={name: history_inputs(name, tables[name].columns) for name in present},
-            statuses=[] if previous is None else find_statuses(previous),
+            statuses=[] if previous is None else find_statuses(previous, max_statuses),
         )
 
     def needed_for(self, features: Sequence[str]) -> "FeatureInputs":

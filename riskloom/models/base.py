@@ -56,13 +56,11 @@ class Examples:
         n_repaid, n_defaulted = self.class_sizes
         return n_defaulted / n_repaid
 
-    def spread_for_training(self) -> DataFrame:
-        """The rows in even partitions, laid out by applicant so that seeded training repeats."""
+    def spread_for_training(self, parallelism: int) -> DataFrame:
+        """The rows in that many even partitions, if their size allows it, laid out by applicant."""
         n_rows = sum(self.class_sizes)
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK)
-        )
+        fewest, most = (math.ceil(n_rows / size) for size in (MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK))
+        tasks = max(fewest, min(parallelism, most))
         return self.rows.repartition(tasks, APPLICANT).sortWithinPartitions(APPLICANT)
 
 
@@ -82,6 +80,9 @@ class Classifier(Protocol):
     def split_use(self) -> dict[str, SplitUse] | None:
         """The use of every feature, or None for a model without trees."""
 
+    def tree_sizes(self) -> list[tuple[int, int]]:
+        """The depth and the number of leaves of each of the model's trees."""
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder."""
 

@@ -1,6 +1,5 @@
 """Gradient-boosted trees, fitted from gradient histograms that Spark aggregates over all rows.
 
-Spark ML's own boosting has no leaf penalties, no leaf budget and no patience on a validation metric,
-and it runs one job for every level of every tree. The credit models need those settings, and up to
-a thousand trees.
+Spark ML's own boosting has no leaf penalties, no leaf budget and no patience on a validation metric.
+The credit models need those settings.
 """

@@ -36,63 +36,47 @@ class Block(NamedTuple):
         return self._replace(log_odds=log_odds)
 
 
-class Sapling(NamedTuple):
-    """An unfinished tree, with the features and rows that were drawn for it.
+class Draw(NamedTuple):
+    """The features and the weighted rows that one tree is fitted on.
 
     A row takes part if its ticket times the odd ``multiplier``, modulo 2**64, is at most ``limit``.
     """
 
-    tree: Tree
     candidates: Candidates
+    class_weights: tuple[float, float]
     multiplier: np.uint64
     limit: np.uint64
 
-    def place(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's leaf, counted among the leaves, and whether the row takes part."""
-        leaf_numbers = np.cumsum(self.tree.right_bins == 0) - 1
-        takes_part = block.tickets * self.multiplier <= self.limit
-        return leaf_numbers.take(self.tree.route(block.bins)), takes_part
-
 
 class Pass(NamedTuple):
-    """What one pass has to sum, given the ``recent`` trees that the blocks do not include yet.
+    """Sums the histograms of some leaves, after the ``recent`` trees that the blocks do not include yet."""
 
-    Each ``growing`` sapling gets a histogram by leaf and bin. Each ``grown`` one gets a row per
-    leaf: the leaf's sums, and then how they change with the value of each leaf of those before it.
-    """
-
-    class_weights: tuple[float, float]
-    recent: Sequence[Tree]
-    growing: Sequence[Sapling]
-    grown: Sequence[Sapling]
+    draw: Draw
+    tree: Tree
+    leaves: Sequence[int]
+    recent: Sequence[Tree] = ()
 
     def __call__(self, blocks: Iterable[Block]) -> list[np.ndarray]:
         """The sums over one partition, as pairs of integers."""
-        histograms = [_zeros(sapling, sapling.candidates.n_bins.sum()) for sapling in self.growing]
-        columns = np.cumsum([1, *(len(sapling.tree.leaves) for sapling in self.grown)])
-        overlaps = [_zeros(sapling, width) for sapling, width in zip(self.grown, columns)]
+        candidates, _, multiplier, limit = self.draw
+        sums = np.zeros((len(self.leaves), candidates.n_bins.sum()), complex)
+        cells, first_cells = sums.ravel(), np.full(len(self.tree.left), -1)
+        first_cells[self.leaves] = np.arange(len(self.leaves)) * sums.shape[1]
         for block in blocks:
-            derivatives, changes = self._derivatives(block)
-            for sapling, histogram in zip(self.growing, histograms):
-                leaves, takes_part = sapling.place(block)
-                bins = (block.bins[feature] for feature in sapling.candidates.features)
-                _add(histogram, leaves, derivatives * takes_part, sapling.candidates.starts, bins)
-            earlier_leaves = []
-            for sapling, overlap in zip(self.grown, overlaps):
-                leaves, takes_part = sapling.place(block)
-                _add(overlap, leaves, derivatives * takes_part, [0], [0])
-                _add(overlap, leaves, changes * takes_part, columns, earlier_leaves)
-                earlier_leaves.append(leaves)
-        return [_to_integers(sums) for sums in histograms + overlaps]
-
-    def _derivatives(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's gradient and hessian of the weighted log-loss, and their own derivatives."""
-        probability = sigmoid(block.after(self.recent).log_odds)
-        weight = GRADIENT_UNITS * np.take(self.class_weights, block.labels)
-        first = np.rint(weight * (probability - block.labels))
-        second = np.maximum(np.rint(weight * probability * (1 - probability)), 1)
-        third = np.rint(second * (1 - 2 * probability))
-        return first + 1j * second, second + 1j * third
+            firsts = first_cells.take(self.tree.route(block.bins))
+            rows = np.flatnonzero((firsts >= 0) & (block.tickets * multiplier <= limit))
+            block = Block(*(column.take(rows, axis=-1) for column in block)).after(self.recent)
+            firsts, derivatives = firsts.take(rows), self._derivatives(block)
+            for start, feature in zip(candidates.starts.tolist(), candidates.features.tolist()):
+                np.add.at(cells[start:], firsts + block.bins[feature], derivatives)
+        return [_to_integers(sums)]
+
+    def _derivatives(self, block: Block) -> np.ndarray:
+        """Each row's gradient and hessian of the weighted log-loss."""
+        probability = sigmoid(block.log_odds)
+        weight = GRADIENT_UNITS * np.take(self.draw.class_weights, block.labels)
+        gradient = np.rint(weight * (probability - block.labels))
+        return gradient + 1j * np.maximum(np.rint(weight * probability * (1 - probability)), 1)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -109,16 +93,3 @@ def _to_integers(sums: np.ndarray) -> np.ndarray:
     """Halve what a task sends whenever its sums allow it."""
     pairs = sums.view(np.float64)
     return pairs.astype(np.int32 if max(-pairs.min(), pairs.max()) < 2**31 else np.int64)
-
-
-def _zeros(sapling: Sapling, width: int) -> np.ndarray:
-    return np.zeros((len(sapling.tree.leaves), width), complex)
-
-
-def _add(
-    sums: np.ndarray, leaves: np.ndarray, values: np.ndarray, starts: Iterable, groupings: Iterable
-) -> None:
-    """Add each value to the row of its leaf, once per grouping, in that grouping's columns."""
-    cells, row_starts = sums.ravel(), leaves * sums.shape[1]
-    for start, groups in zip(starts, groupings):
-        np.add.at(cells[start:], row_starts + groups, values)

@@ -1,42 +1,31 @@
-"""The boosting loop, arranged so that a thousand trees do not take many thousand Spark jobs.
+"""The boosting loop. Every tree is fitted to the gradients after all trees before it.
 
-A tree needs one pass over the rows per level, and one more for its leaf values. Successive trees
-share these passes as on an assembly line: the pass that gives the oldest its leaf values also adds
-the last level to the next one, and so on up to the root of the youngest. Leaf values thus follow
-from the gradients after all earlier trees, as usual, while splits are chosen on gradients that are
-some small steps older.
+A tree takes one pass over the rows per level, in which the tasks sum histograms of fixed size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
 from riskloom.lending import DEFAULT_SEED
 from riskloom.models.base import Examples
-from riskloom.models.boosting.binning import Binning
-from riskloom.models.boosting.blocks import Block, Pass, Sapling, from_integers
+from riskloom.models.boosting.binning import MAX_BINS, Binning
+from riskloom.models.boosting.blocks import Block, Draw, Pass, from_integers
 from riskloom.models.boosting.model import BoostedTrees
-from riskloom.models.boosting.stopping import (
-    PATIENCE,
-    best_rounds,
-    stopping_round,
-    validation_curve,
-)
-from riskloom.models.boosting.tree import TINY, Tree, TreeShape
+from riskloom.models.boosting.stopping import METRICS, PATIENCE, ValidationCurve, best_rounds, stopping_round
+from riskloom.models.boosting.tree import Tree, TreeShape
 from riskloom.models.passes import cache_blocks, sum_over
 from riskloom.operators.sampling import class_weights, stratified_split
+from riskloom.settings import require_settings, require_shares
 from riskloom.sources.storage import shared_folder
 
-# One more tree starts per pass each time that this many have been finished.
-TREES_PER_SPEED_UP = 30
-
 # Finished trees are folded into the cached log-odds in groups, and the lineage is cut now and then.
-TREES_PER_REFRESH = 10
+TREES_PER_REFRESH = 5
 REFRESHES_PER_CHECKPOINT = 10
 
 
@@ -48,12 +37,11 @@ class Boosting:
         max_rounds: The number of trees, unless training stops early.
         row_fraction: The share of the rows that each tree is fitted on.
         feature_fraction: The share of the features that each tree may split on.
+        max_bins: Into how many ranges of equal weight an ordered feature is cut at most.
         weighting: The scheme of :func:`riskloom.operators.sampling.class_weights`.
         unordered_categories: Split category codes into any two sets instead of by size.
         stop_on: Stop once the validation 'auc' or 'log_loss' has not improved for ``patience``
             trees, and keep the trees up to the first best one.
-        trees_per_pass: How many trees may start, and finish, together. They choose their splits on
-            the same gradients, so more than one makes sense only if each draws its own rows.
     """
 
     max_rounds: int = 1000
@@ -61,20 +49,20 @@ class Boosting:
     shape: TreeShape = TreeShape()
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
+    max_bins: int = MAX_BINS
     weighting: str = "balanced"
     unordered_categories: bool = False
     stop_on: str | None = None
     patience: int = PATIENCE
-    trees_per_pass: int = 1
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.trees_per_pass) < 1:
-            raise ValueError("max_rounds, patience and trees_per_pass must be at least 1")
-        if not (0 < self.row_fraction <= 1 and 0 < self.feature_fraction <= 1):
-            raise ValueError("the row and feature fractions must be above 0 and at most 1")
-        if self.stop_on not in (None, "auc", "log_loss"):
-            raise ValueError(f"stop_on must be 'auc' or 'log_loss', not {self.stop_on!r}")
+        require_settings(self, "at least 0", lambda value: value >= 0, "seed")
+        require_settings(self, "at least 1", lambda value: value >= 1, "max_rounds", "patience")
+        require_settings(self, "at least 2", lambda value: value >= 2, "max_bins")
+        require_shares(self, "learning_rate", "row_fraction", "feature_fraction")
+        require_settings(self, f"one of {METRICS}", METRICS.__contains__, "stop_on")
+        class_weights(1, 1, self.weighting)
 
     def fit(self, training: Examples, validation: Examples | None = None) -> BoostedTrees:
         """Fit the trees. To stop early without validation rows, a fifth of ``training`` is held out."""
@@ -85,79 +73,32 @@ class Boosting:
 
         weights = class_weights(*training.class_sizes, self.weighting)
         unordered = training.categorical if self.unordered_categories else []
-        binning = Binning.fit(training.rows, training.features, unordered)
-        with closing(_TrainingRows(training, binning, weights)) as rows:
-            trees = self._grow(rows, binning)
-            if self.stop_on:
-                return self._until_stalled(trees, binning, validation)
-            return BoostedTrees(binning, list(trees))
-
-    def _grow(self, rows: "_TrainingRows", binning: Binning) -> Iterator[Tree]:
-        """Yield the trees as they are finished."""
-        seedlings = islice(self._seedlings(binning), self.max_rounds)
-        saplings, n_finished = [], 0
-        while saplings := saplings + list(islice(seedlings, self._trees_to_start(n_finished))):
-            grown = [sapling for sapling in saplings if sapling.tree.depth == self.shape.max_depth]
-            growing = saplings[len(grown) :]
-            histograms, overlaps = rows.run_pass(growing, grown)
-            saplings = [
-                sapling._replace(tree=self.shape.grow(sapling.tree, histogram, sapling.candidates))
-                for sapling, histogram in zip(growing, histograms)
-            ]
-            finished = self._set_leaf_values(grown, overlaps)
-            rows.add(finished)
-            n_finished += len(finished)
-            yield from finished
-
-    def _trees_to_start(self, n_finished: int) -> int:
-        """The first trees change the gradients most, so at first they start one at a time."""
-        return min(self.trees_per_pass, 1 + n_finished // TREES_PER_SPEED_UP)
-
-    def _seedlings(self, binning: Binning) -> Iterator[Sapling]:
-        """Empty trees, each with its own draw of features and rows."""
+        binning = Binning.fit(training.rows, training.features, unordered, self.max_bins)
+        draws = self._draws(binning, weights)
+        with closing(_TrainingRows(training, binning, self)) as rows:
+            if not self.stop_on:
+                return BoostedTrees(binning, rows.boost(list(draws)))
+            trees, curve, stop = [], ValidationCurve(validation.rows, binning, self.stop_on), None
+            while stop is None and (group := list(islice(draws, self._trees_to_next_check(curve.values)))):
+                trees += rows.boost(group)
+                stop = stopping_round(curve.extend(trees[-len(group) :]), self.patience)
+            return BoostedTrees(binning, trees[: best_rounds(curve.values[:stop])[-1]])
+
+    def _draws(self, binning: Binning, weights: tuple[float, float]) -> Iterator[Draw]:
+        """The features and rows of each round."""
         n_features = len(binning.features)
         n_drawn = max(1, round(self.feature_fraction * n_features))
         limit = np.uint64(int(self.row_fraction * 2**64) - 1)
-        for number in count():
+        for number in range(self.max_rounds):
             random = np.random.default_rng([self.seed, number])
             features = np.sort(random.choice(n_features, n_drawn, replace=False))
             multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-            yield Sapling(Tree.root(), binning.candidates(features), multiplier, limit)
-
-    def _set_leaf_values(self, grown: list[Sapling], overlaps: list[np.ndarray]) -> list[Tree]:
-        """Finish the trees in order, extrapolating each one's sums past the values before it.
-
-        The hessian is extrapolated by its relative growth, which keeps it positive, and the
-        gradient by the hessian half-way.
-        """
-        trees, earlier_values = [], np.zeros(0)
-        for (tree, *_), overlap in zip(grown, overlaps):
-            before, change = overlap[:, 0], overlap[:, 1:] @ earlier_values
-            growth = change.imag / np.maximum(before.imag, TINY)
-            gradient = before.real + change.real * np.exp(growth / 2)
-            sums = gradient + 1j * before.imag * np.exp(growth)
-            tree.value[tree.leaves] = self.learning_rate * self.shape.newton_step(sums)
-            tree.cover[tree.leaves] = sums.imag
-            trees.append(tree)
-            earlier_values = np.append(earlier_values, tree.value[tree.leaves])
-        return trees
-
-    def _until_stalled(
-        self, growing: Iterator[Tree], binning: Binning, validation: Examples
-    ) -> BoostedTrees:
-        """Take trees until the validation metric stalls, evaluating many of them in one job."""
-        trees, curve, stop = [], [], None
-        while stop is None and (batch := list(islice(growing, self._trees_to_next_check(curve)))):
-            trees += batch
-            model = BoostedTrees(binning, trees)
-            curve += validation_curve(model, validation.rows, self.stop_on, len(curve) + 1)
-            stop = stopping_round(curve, self.patience)
-        return BoostedTrees(binning, trees[: best_rounds(curve[:stop])[-1]])
+            yield Draw(binning.candidates(features), weights, multiplier, limit)
 
     def _trees_to_next_check(self, curve: Sequence[float | None]) -> int:
         """Training cannot stop sooner than ``patience`` trees after the best one."""
         best = best_rounds(curve)[-1] if curve else 1
-        return max(best + self.patience - len(curve), self.patience // 2, 1)
+        return max(best + self.patience - len(curve), self.patience // 5, 1)
 
 
 class _TrainingRows:
@@ -166,24 +107,39 @@ class _TrainingRows:
     A lost executor replays at most the trees since the last checkpoint in the shared folder.
     """
 
-    def __init__(self, examples: Examples, binning: Binning, weights: tuple[float, float]):
+    def __init__(self, examples: Examples, binning: Binning, settings: Boosting):
         shared_folder(examples.rows.sparkSession)
-        self._weights = weights
+        self._settings = settings
         self._blocks = cache_blocks(examples, partial(Block.start, binning))
         self._outdated: list[RDD] = []
         self._recent: list[Tree] = []
         self._n_refreshes = 0
 
-    def run_pass(self, growing: list[Sapling], grown: list[Sapling]) -> tuple[list, list]:
-        """The histograms of the growing saplings and the leaf sums of the grown, over all rows."""
-        merged = sum_over(self._blocks, Pass(self._weights, self._recent, growing, grown))
-        while self._outdated:
-            self._outdated.pop().unpersist()
-        sums = [from_integers(pairs) for pairs in merged]
-        return sums[: len(growing)], sums[len(growing) :]
+    def boost(self, draws: list[Draw]) -> list[Tree]:
+        """Fit one more tree per draw."""
+        if self._blocks.getNumPartitions() == 1:
+            # The sums of a sole partition are the totals, so its task need not report after each level.
+            trees = self._blocks.mapPartitions(partial(_boost, self._settings, self._recent, draws)).collect()
+            self._add(trees)
+            return trees
+        trees = []
+        for draw in draws:
+            trees.append(_fit_tree(self._settings, draw, self._run))
+            self._add(trees[-1:])
+        return trees
+
+    def close(self) -> None:
+        """Release the cache."""
+        for blocks in [*self._outdated, self._blocks]:
+            blocks.unpersist()
 
-    def add(self, trees: list[Tree]) -> None:
+    def _run(self, task: Pass) -> list[np.ndarray]:
+        return sum_over(self._blocks, task._replace(recent=self._recent))
+
+    def _add(self, trees: list[Tree]) -> None:
         """Include finished trees in the gradients of all later passes."""
+        while self._outdated:
+            self._outdated.pop().unpersist()
         self._recent += trees
         if len(self._recent) >= TREES_PER_REFRESH:
             self._outdated.append(self._blocks)
@@ -193,7 +149,16 @@ class _TrainingRows:
                 self._blocks.checkpoint()
             self._n_refreshes += 1
 
-    def close(self) -> None:
-        """Release the cache."""
-        for blocks in [*self._outdated, self._blocks]:
-            blocks.unpersist()
+
+def _fit_tree(settings: Boosting, draw: Draw, run: Callable[[Pass], list[np.ndarray]]) -> Tree:
+    tree = settings.shape.grow(draw.candidates, lambda *asked: from_integers(*run(Pass(draw, *asked))))
+    return tree._replace(value=settings.learning_rate * tree.value)
+
+
+def _boost(
+    settings: Boosting, recent: list[Tree], draws: list[Draw], blocks: Iterable[Block]
+) -> Iterator[Tree]:
+    for draw in draws:
+        blocks = [block.after(recent) for block in blocks]
+        recent = [_fit_tree(settings, draw, lambda task: task(blocks))]
+        yield from recent

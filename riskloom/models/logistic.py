@@ -20,6 +20,7 @@ from riskloom.lending import APPLICANT
 from riskloom.models.base import PD, Examples
 from riskloom.models.passes import Batch, cache_blocks, sum_over
 from riskloom.operators.sampling import class_weights
+from riskloom.settings import require_settings
 from riskloom.sources.storage import read_json, write_json
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,10 @@ class LinearModel:
     def split_use(self) -> None:
         """A linear model has no splits."""
 
+    def tree_sizes(self) -> list:
+        """A linear model has no trees."""
+        return []
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder."""
         write_json(spark, f"{folder}/coefficients.json", asdict(self))
@@ -82,6 +87,9 @@ class Logistic:
     loss_weight: float = 0.1
     max_iterations: int = 1000
 
+    def __post_init__(self) -> None:
+        require_settings(self, "above 0", lambda value: value > 0, "loss_weight", "max_iterations")
+
     def fit(self, training: Examples, validation: Examples | None = None) -> LinearModel:
         """Fit on the training rows; the validation rows are not used."""
         weights = self.loss_weight * np.array(class_weights(*training.class_sizes))

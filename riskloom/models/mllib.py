@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from riskloom.lending import DEFAULT_SEED, DEFAULTED, LABEL
 from riskloom.models.base import PD, Examples, SplitUse, feature_array
 from riskloom.operators.sampling import class_weights, row_weight
+from riskloom.settings import require_settings, require_shares
 from riskloom.sources.storage import read_json, write_json
 
+# Spark ML seeds its samples per partition, so the layout must follow from the rows and not from the cluster.
+FIXED_PARALLELISM = 64
+
 _COLUMNS = {
     "featuresCol": "_features",
     "labelCol": LABEL,
@@ -57,6 +61,10 @@ class MLlibModel:
             for index, name in enumerate(self.features)
         }
 
+    def tree_sizes(self) -> list[tuple[int, int]]:
+        """The depth and the number of leaves of each tree, if the model is an ensemble of trees."""
+        return [(tree.depth, (tree.numNodes + 1) // 2) for tree in getattr(self.model, "trees", [])]
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder."""
         self.model.write().overwrite().save(f"{folder}/mllib")
@@ -80,7 +88,7 @@ class Balanced:
     def fit(self, training: Examples, validation: Examples | None = None) -> MLlibModel:
         """Fit on the training rows; the validation rows are not used."""
         weights = class_weights(*training.class_sizes)
-        rows = training.spread_for_training().select(
+        rows = training.spread_for_training(FIXED_PARALLELISM).select(
             _vector(training.features).alias("_features"),
             LABEL,
             F.expr(row_weight(weights)).alias("_weight"),
@@ -91,23 +99,32 @@ class Balanced:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """A class-balanced forest on bootstrap samples, with the square root of the features per split.
+    """A class-balanced forest on bootstrap samples that have ``row_fraction`` of the rows.
 
-    A node needs twice ``min_leaf_rows`` to be split.
+    A split chooses among ``feature_fraction`` of the features, by default the square root of their
+    number. A node needs twice ``min_leaf_rows`` to be split.
     """
 
     n_trees: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 5
+    row_fraction: float = 1.0
+    feature_fraction: float | None = None
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        require_settings(self, "at least 1", lambda value: value >= 1, "n_trees", "min_leaf_rows")
+        require_settings(self, "from 1 to 30", lambda value: 1 <= value <= 30, "max_depth")
+        require_shares(self, "row_fraction", "feature_fraction")
+
     def fit(self, training: Examples, validation: Examples | None = None) -> MLlibModel:
         """Fit on the training rows; the validation rows are not used."""
         estimator = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
+            subsamplingRate=self.row_fraction,
+            featureSubsetStrategy=str(float(self.feature_fraction)) if self.feature_fraction else "sqrt",
             bootstrap=True,
             seed=self.seed,
         )

@@ -33,8 +33,9 @@ class Batch(NamedTuple):
 
 def cache_blocks(examples: Examples, to_block: Callable[[Batch], B]) -> RDD[B]:
     """Cache one block per Arrow batch of the examples. The caller releases the cache."""
-    ship_package(examples.rows.sparkSession)
-    rows = examples.spread_for_training().selectExpr(
+    spark = examples.rows.sparkSession
+    ship_package(spark)
+    rows = examples.spread_for_training(spark.sparkContext.defaultParallelism).selectExpr(
         f"{feature_array(examples.features)} AS features",
         f"tinyint({LABEL}) AS labels",
         f"xxhash64({APPLICANT}) AS tickets",

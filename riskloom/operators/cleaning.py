@@ -96,10 +96,13 @@ class Cleaning:
 
 
 def _usable_medians(train: DataFrame, max_null_share: float) -> dict[str, float]:
-    """The medians of the usable numeric features. The search for them also yields their health."""
-    n_rows = train.count()
-    medians = {}
-    for name, ranked in ranked_around(train, numeric_series(train), (0, 0.5, 1)).items():
+    """The medians of the usable numeric features. The search for them also yields their health.
+
+    A constant series among the features counts the rows.
+    """
+    found = ranked_around(train, numeric_series(train) | {None: "0D"}, (0, 0.5, 1))
+    n_rows, medians = found.pop(None).count, {}
+    for name, ranked in found.items():
         null_share = (n_rows - ranked.count) / n_rows if n_rows else None
         health = ColumnHealth(null_share, is_constant=ranked.quantile(0) == ranked.quantile(1))
         if health.is_usable(max_null_share):

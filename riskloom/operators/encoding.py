@@ -18,6 +18,7 @@ from riskloom.sources.storage import materialize, read_json, write_json
 from riskloom.sources.tables import read_table, small_table, write_table
 
 NULL_CODE = -1
+MAX_LEVELS = 10_000
 
 # Up to this many levels are looked up in a constant map, which needs no join at all.
 INLINE_LEVELS = 32
@@ -120,13 +121,35 @@ class CategoryCodes:
                 code = _look_up(value, vocabulary.codes)
             else:
                 code = f"_code_{position}"
-                frame = _join_held(frame, name, vocabulary.codes, code)
-                if not vocabulary.is_whole:
-                    frame = _join_remaining(frame, name, _levels_of(self.dictionary, name), code)
+                frame = self._join(frame, name, f"string({value})", "category", "code", code)
             unseen = literal(vocabulary.n_levels)
             result[name] = f"IF({value} IS NULL, {NULL_CODE}, coalesce({code}, {unseen}))"
         return frame.selectExpr(*aliased(result))
 
+    def decode(self, frame: DataFrame) -> DataFrame:
+        """Replace each fitted column's codes by the text behind them; null for null and unseen values."""
+        result = {name: quoted(name) for name in frame.columns}
+        for position, (name, vocabulary) in enumerate(self.vocabularies.items()):
+            if vocabulary.is_whole and vocabulary.n_levels <= INLINE_LEVELS:
+                levels = literal_array(sorted(vocabulary.codes, key=vocabulary.codes.get))
+                result[name] = f"string(get({levels}, int({quoted(name)})))"
+            else:
+                result[name] = f"_text_{position}"
+                frame = self._join(frame, name, f"bigint({quoted(name)})", "code", "category", result[name])
+        return frame.selectExpr(*aliased(result))
+
+    def _join(
+        self, frame: DataFrame, name: str, value: str, given: str, wanted: str, result: str
+    ) -> DataFrame:
+        """Look a value up as the ``given`` side of a column's vocabulary, and add the other as ``result``."""
+        vocabulary, sides = self.vocabularies[name], (f"{given} AS _given", f"{wanted} AS _wanted")
+        held = small_table(frame.sparkSession, vocabulary.codes.items(), "category string, code bigint")
+        frame = frame.join(F.broadcast(held.selectExpr(*sides)), F.expr(f"{value} = _given"), "left")
+        frame = frame.withColumnRenamed("_wanted", result).drop("_given")
+        if vocabulary.is_whole:
+            return frame
+        return _join_remaining(frame, value, _levels_of(self.dictionary, name).selectExpr(*sides), result)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the codes in a folder."""
         vocabularies = {name: asdict(found) for name, found in self.vocabularies.items()}
@@ -158,26 +181,20 @@ def _levels_of(dictionary: DataFrame, name: str) -> DataFrame:
     return dictionary.where(f"column_name = {literal(name)}")
 
 
-def _join_held(frame: DataFrame, name: str, codes: Mapping[str, int], code: str) -> DataFrame:
-    levels = small_table(frame.sparkSession, codes.items(), f"_level string, {code} bigint")
-    matches = F.expr(f"string({quoted(name)}) = _level")
-    return frame.join(F.broadcast(levels), matches, "left").drop("_level")
-
-
-def _join_remaining(frame: DataFrame, name: str, levels: DataFrame, code: str) -> DataFrame:
-    """Look up the rows that have no code yet in a vocabulary of any size.
+def _join_remaining(frame: DataFrame, value: str, levels: DataFrame, result: str) -> DataFrame:
+    """Look up the rows that have no result yet in a vocabulary of any size.
 
     Nulls and frequent levels need no match, but would each crowd one task of the shuffle. They are
     salted by their input partition, while the rows to look up keep the dictionary's salt of -1.
     """
-    is_open = f"{code} IS NULL AND {quoted(name)} IS NOT NULL"
+    is_open = f"{result} IS NULL AND {value} IS NOT NULL"
     salted = frame.withColumn("_salt", F.expr(f"IF({is_open}, -1, spark_partition_id())"))
-    levels = levels.selectExpr("struct(category, -1 AS salt) AS _entry", "code AS _stored")
-    matches = F.expr(f"struct(string({quoted(name)}) AS category, _salt AS salt) = _entry")
+    levels = levels.selectExpr("struct(_given AS given, -1 AS salt) AS _entry", "_wanted")
+    matches = F.expr(f"struct({value} AS given, _salt AS salt) = _entry")
     return (
         salted.join(levels, matches, "left")
-        .withColumn(code, F.coalesce(code, "_stored"))
-        .drop("_salt", "_entry", "_stored")
+        .withColumn(result, F.coalesce(result, "_wanted"))
+        .drop("_salt", "_entry", "_wanted")
     )
 
 
@@ -202,17 +219,18 @@ class OneHotLayout:
     flags: list[Flag]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str], max_levels: int = 10_000) -> "OneHotLayout":
+    def fit(cls, frame: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> "OneHotLayout":
         """Learn the levels. Fails beyond ``max_levels``, where codes are the usable encoding."""
         found = category_counts(frame, columns).limit(max_levels + 1).collect()
         if len(found) > max_levels:
-            raise ValueError(f"over {max_levels} levels are too many columns; use CategoryCodes")
+            raise ValueError(f"over {max_levels} levels are too many columns; flag fewer, or use codes")
         flags, taken = [], {name.lower() for name in frame.columns}
         for column in columns:
             for level in sorted(row.category for row in found if row.column_name == column)[1:]:
                 number, name = len(flags) + 1, f"{column}_{level}"
-                # Spark's column names ignore case, so "Cash" and "CASH" need different ones.
-                stored_as = name
+                # Spark's column names ignore case, so "Cash" and "CASH" need different ones, and it
+                # substitutes ${variables} even inside quoted names.
+                stored_as = name.replace("${", "$_{")
                 while stored_as.lower() in taken:
                     stored_as += f"_{number}"
                 taken.add(stored_as.lower())

@@ -11,35 +11,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal_array, quoted
-from riskloom.operators.statistics import sketch_quantiles
 from riskloom.sources.storage import materialize
 
 SLICE = "_slice"
-SLICES_PER_PARTITION = 4
 
 
-def even_cuts(frame: DataFrame, column: str) -> list[float]:
-    """Ascending cut points that divide a numeric column into slices of about equal size.
+def slice_in_order(frame: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add the slice of each row. Slices ascend with the order and are of about equal size.
 
-    They only spread the work: results are the same for any cut points.
+    Their bounds come from a sample of bounded size, which is drawn anew for each use of the result.
+    A plan that uses the slices twice must therefore store them first.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = SLICES_PER_PARTITION * partitions
-    probabilities = [step / slices for step in range(1, slices)]
-    sketch = sketch_quantiles(frame, {column: column}, probabilities, accuracy=4 * slices)[column]
-    return sorted(set(sketch.quantiles)) if sketch.n_values else []
+    return frame.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def slice_by_cuts(frame: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the slice of each row: the number of cut points at or below its value."""
+    """Add the slice of each row: the number of the given, ascending cut points at or below its value."""
+    with_cuts = frame.selectExpr("*", f"CAST({literal_array(cuts)} AS array<double>) AS _cuts")
+    return slice_by_array(with_cuts, column, "_cuts", len(cuts)).drop("_cuts")
+
+
+def slice_by_array(frame: DataFrame, column: str, cuts: str, most_cuts: int) -> DataFrame:
+    """Like :func:`slice_by_cuts`, with each row's own cut points in an array column."""
     # A binary search, unrolled into one projection per bit of the slice number.
-    bounds = f"CAST({literal_array(cuts)} AS array<double>)"
-    sliced = frame.selectExpr("*", f"{bounds} AS _cuts", f"0 AS {SLICE}")
-    for bit in reversed(range(len(cuts).bit_length())):
+    sliced = frame.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         further = f"{SLICE} + {2**bit}"
-        narrowed = f"IF(get(_cuts, {further} - 1) <= {quoted(column)}, {further}, {SLICE})"
+        narrowed = f"IF(get({cuts}, {further} - 1) <= {quoted(column)}, {further}, {SLICE})"
         sliced = sliced.withColumn(SLICE, F.expr(narrowed))
-    return sliced.drop("_cuts")
+    return sliced
 
 
 def running_totals(
@@ -67,10 +67,6 @@ def running_totals(
 def number_rows(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 in any order, with the work spread over all tasks.
-
-    Range partitioning samples its bounds, so the sliced rows are stored once: every later pass,
-    including the retry of a lost task, then sees the same slices.
-    """
-    sliced = frame.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
-    return running_totals(materialize(sliced), groups, order, {name: F.lit(1)}).drop(SLICE)
+    """Number each group's rows from 1 in any order, with the work spread over all tasks."""
+    sliced = materialize(slice_in_order(frame, groups, order))
+    return running_totals(sliced, groups, order, {name: F.lit(1)}).drop(SLICE)

@@ -23,7 +23,7 @@ from riskloom.functions.columns import (
     union_all,
 )
 from riskloom.functions.sql import quoted
-from riskloom.operators.statistics import QUARTILES, ranked_around, sketch_quantiles
+from riskloom.operators.statistics import QUARTILES, ranked_around, series_statistics, sketch_quantiles
 from riskloom.sources.tables import small_table
 
 # A column that could be either is categorical when it has fewer distinct values than this.
@@ -199,3 +199,25 @@ def preview(frame: DataFrame, n_rows: int = 3) -> DataFrame:
         .selectExpr("posexplode(records) AS (position, record)")
         .selectExpr("position + 1 AS row_no", "to_json(record) AS row_json")
     )
+
+
+def column_contents(table: DataFrame, shown_as: Mapping[str, str] | None = None) -> DataFrame:
+    """Every column's place, type and gaps, with the mean and range of numbers or the characters of text."""
+    numbers = numeric_series(table, columns_of_type(table, NumericType))
+    lengths = {name: f"length({quoted(name)})" for name in table.columns if name not in numbers}
+    measures = dict(n_rows="count(*)", n="count({})", total="sum({})", low="min({})", high="max({})")
+    found = series_statistics(table, numbers | lengths, **measures)
+    rows = []
+    for number, (name, kind) in enumerate(table.dtypes, 1):
+        n_rows, n, total, low, high = found[name]
+        if name in numbers:
+            contents = total / n if n else None, low, high, None
+        else:
+            contents = None, None, None, total or 0
+        rows.append(((shown_as or {}).get(name, name), number, kind, n_rows, n_rows - n, *contents))
+    return small_table(
+        table.sparkSession,
+        rows,
+        "column_name string, column_no int, stored_type string, n_rows bigint, n_missing bigint,"
+        " mean_value double, min_value double, max_value double, n_characters bigint",
+    )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import finite, literal, literal_array, named
 from riskloom.lending import CLASSES, DEFAULTED, LABEL, REPAID
-from riskloom.operators.ordering import SLICE, even_cuts, running_totals, slice_by_cuts
+from riskloom.operators.ordering import SLICE, running_totals, slice_in_order
 from riskloom.operators.statistics import for_sketching
+from riskloom.sources.storage import materialize
 
 CLASS_COUNTS = {
     "n_defaulted": f"count_if({LABEL} = {DEFAULTED})",
@@ -26,17 +27,12 @@ def with_outcome(scores: DataFrame) -> DataFrame:
     return scores.where(f"{finite('score')} IS NOT NULL AND {LABEL} IN {CLASSES}")
 
 
-def exact_auc(
-    scores: DataFrame, groups: Sequence[str] = (), cuts: Sequence[float] | None = None
-) -> DataFrame:
+def exact_auc(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group: both class sizes, and the share of their pairs that the scores put in order.
 
-    Ties count half, and the area is null without both classes. Passing ``cuts`` that spread the
-    scores evenly saves the scan that finds them.
+    Ties count half, and the area is null without both classes.
     """
-    counts = _score_counts(scores, groups, cuts).selectExpr(
-        "*", "0.5D * n_defaulted * n_repaid AS wins"
-    )
+    counts = score_counts(scores, groups).selectExpr("*", "0.5D * n_defaulted * n_repaid AS wins")
     per_slice = _combine_in_order(counts, [*groups, SLICE], "score")
     return _combine_in_order(per_slice, groups, SLICE).selectExpr(
         *groups, *CLASS_COUNTS, "try_divide(wins, double(n_defaulted) * n_repaid) AS auc"
@@ -93,23 +89,27 @@ def with_auc_spread(areas: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def curve_points(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The exact ROC curve of each group that has both classes, from the origin as point 0.
+    """The exact ROC curve of each group that has both classes, from the origin as point 0."""
+    return thinned_curve(threshold_rates(scores, groups), groups)
+
+
+def threshold_rates(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per distinct score of each group that has both classes: its slice, ``fpr``, ``tpr`` and ``on_curve``.
 
-    A threshold is left out if the next one adds the same step, because it lies on the line between
-    its neighbours.
+    A threshold is not on the curve if the next one adds the same step, because it then lies on the line
+    between its neighbours.
     """
     keys = [*groups, SLICE]
-    descending = [F.desc("score")]
-    steps = _score_counts(scores, groups).withColumns(
+    steps = materialize(score_counts(scores, groups)).withColumns(
         {SLICE: -F.col(SLICE), "step": F.struct(*CLASS_COUNTS)}
     )
-    within_slice = Window.partitionBy(*keys).orderBy(*descending)
+    within_slice = Window.partitionBy(*keys).orderBy(F.desc("score"))
     so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def rate(count: str):
         return (F.col(f"above_{count}") + F.sum(count).over(so_far)) / F.col(f"all_{count}")
 
-    corners = (
+    return (
         steps.join(_slice_context(steps, groups), keys)
         .withColumns(
             {
@@ -118,9 +118,13 @@ def curve_points(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
                 "next_step": F.coalesce(F.lead("step").over(within_slice), "step_after_slice"),
             }
         )
-        .where("score = top_score OR NOT step <=> next_step")
-        .select(*keys, "score", "fpr", "tpr")
+        .selectExpr(*keys, "score", "fpr", "tpr", "score = top_score OR NOT step <=> next_step AS on_curve")
     )
+
+
+def thinned_curve(rates: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The numbered points among :func:`threshold_rates` that are on the curve, after the origin."""
+    corners, descending = rates.where("on_curve"), [F.desc("score")]
     point = "struct(point_no, score AS threshold, fpr, tpr)"
     origin = "struct(0L AS point_no, double(NULL) AS threshold, 0D AS fpr, 0D AS tpr)"
     return running_totals(corners, groups, descending, {"point_no": F.lit(1)}).selectExpr(
@@ -128,13 +132,10 @@ def curve_points(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _score_counts(
-    scores: DataFrame, groups: Sequence[str], cuts: Sequence[float] | None = None
-) -> DataFrame:
+def score_counts(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Class counts per group and distinct score, with the score's slice."""
-    known = with_outcome(scores)
-    counts = known.groupBy(*groups, "score").agg(*named(CLASS_COUNTS))
-    return slice_by_cuts(counts, "score", even_cuts(known, "score") if cuts is None else cuts)
+    counts = with_outcome(scores).groupBy(*groups, "score").agg(*named(CLASS_COUNTS))
+    return slice_in_order(counts, groups, [F.col("score")])
 
 
 def _combine_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

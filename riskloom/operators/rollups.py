@@ -29,6 +29,23 @@ NUMBER_STATISTICS = {
 }
 CATEGORY_STATISTICS = {"count": "count({})", "nunique": "count(DISTINCT {})"}
 
+# The same statistics from partial results: a numeric column's moments, and ``_rows`` per text value.
+_MOMENTS = (
+    "struct(count({0}) AS n, sum({0}) AS total, min({0}) AS low, max({0}) AS high,"
+    " var_pop({0}) * count({0}) AS spread, sum({0}) * avg({0}) AS square)"
+)
+_MERGED_STATISTICS = {
+    "mean": "try_divide(sum({0}.total), sum({0}.n))",
+    "min": "min({0}.low)",
+    "max": "max({0}.high)",
+    "sum": "coalesce(sum({0}.total), 0D)",
+    "var": """try_divide(
+        sum({0}.spread) + greatest(sum({0}.square) - try_divide(pow(sum({0}.total), 2), sum({0}.n)), 0),
+        sum({0}.n) - 1)""",
+    "count": "sum(IF({0} IS NULL, 0, _rows))",
+    "nunique": "count(DISTINCT {0})",
+}
+
 POSITIONS_PER_BLOCK = 4096
 
 
@@ -51,9 +68,31 @@ def standard_aggregates(
     }
 
 
-def roll_up(history: DataFrame, key: str = APPLICANT, prefix: str = "") -> DataFrame:
-    """One row per key, with the standard statistics of every feature."""
-    return history.groupBy(key).agg(*named(standard_aggregates(history, prefix)))
+def roll_up(
+    history: DataFrame, key: str = APPLICANT, prefix: str = "", **statistics: Sequence[str]
+) -> DataFrame:
+    """One row per key, with the statistics of :func:`standard_aggregates` for every feature."""
+    return history.groupBy(key).agg(*named(standard_aggregates(history, prefix, **statistics)))
+
+
+def roll_up_through(
+    history: DataFrame, links: DataFrame, prefix: str, numbers: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    """Like :func:`roll_up`, where ``links`` pairs the history's own key with each parent that it counts for.
+
+    The rows of a key are reduced before they meet its parents, so having many of both costs nothing.
+    """
+    own_key, parent = links.columns
+    values, texts = numeric_series(history), text_features(history)
+    moments = {"_rows": "count(*)"} | {name: _MOMENTS.format(value) for name, value in values.items()}
+    parts = history.groupBy(own_key, *map(quoted, texts)).agg(*named(moments))
+    merged = {
+        f"{prefix}{name}_{statistic}": _MERGED_STATISTICS[statistic].format(quoted(name))
+        for columns, statistics in ((values, numbers), (texts, categories))
+        for name in columns
+        for statistic in statistics
+    }
+    return links.distinct().join(parts, own_key).groupBy(parent).agg(*named(merged))
 
 
 def category_profile(
@@ -95,33 +134,44 @@ def look_up(rows: DataFrame, rollup: DataFrame, key: str, how: str = "inner") ->
 
 
 def consecutive_runs(
-    rows: DataFrame, keys: Sequence[str], position: str, block_size: int = POSITIONS_PER_BLOCK
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    block_size: int = POSITIONS_PER_BLOCK,
+    in_run: str = "true",
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """One row ``(keys, run_end, run_length)`` per run of consecutive, distinct integer positions.
 
     Runs are first found within blocks of positions. Only those that touch the edge of their block
     then meet the other blocks of their key, so no task sorts all the rows of a heavy key.
+
+    Rows for which ``in_run`` does not hold end up in runs of length 0. The ``totals`` columns are summed
+    along the way, so a caller that wants them as well need not compute its rows twice.
     """
-    single = rows.selectExpr(*keys, f"bigint({position}) AS run_end", "1L AS run_length")
+    single = rows.selectExpr(
+        *keys, f"bigint({position}) AS run_end", f"IF({in_run}, 1L, 0L) AS run_length", *totals
+    )
     block = f"floor(run_end / {block_size})"
     at_edge = (
         f"pmod(run_end + 1, {block_size}) = 0 OR pmod(run_end + 1 - run_length, {block_size}) = 0"
     )
-    within_blocks = _merge_adjacent(single, keys, block)
-    return _merge_adjacent(within_blocks, keys, f"IF({at_edge}, NULL, {block})")
+    within_blocks = _merge_adjacent(single, keys, block, totals)
+    return _merge_adjacent(within_blocks, keys, f"IF({at_edge}, NULL, {block})", totals)
 
 
-def _merge_adjacent(runs: DataFrame, keys: Sequence[str], scope: str) -> DataFrame:
+def _merge_adjacent(runs: DataFrame, keys: Sequence[str], scope: str, totals: Sequence[str]) -> DataFrame:
     """Merge the touching runs of a scope: they skip the same number of positions before their end."""
     so_far = (
         Window.partitionBy(*keys, "_scope")
         .orderBy("run_end")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    skipped = F.when(F.col("run_length") > 0, F.col("run_end") - F.sum("run_length").over(so_far))
     return (
         runs.withColumn("_scope", F.expr(scope))
-        .withColumn("_skipped", F.col("run_end") - F.sum("run_length").over(so_far))
+        .withColumn("_skipped", skipped)
         .groupBy(*keys, "_scope", "_skipped")
-        .agg(*named({"run_end": "max(run_end)", "run_length": "sum(run_length)"}))
+        .agg(*named({"run_end": "max(run_end)"} | {name: f"sum({name})" for name in ("run_length", *totals)}))
         .drop("_scope", "_skipped")
     )

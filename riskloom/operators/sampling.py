@@ -11,7 +11,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import flag, literal, named, quoted, sum_of, with_expressions
+from riskloom.functions.columns import FLOATING, columns_of_type
+from riskloom.functions.sql import flag, literal, named, quoted, sum_of, with_expressions, with_expressions
 from riskloom.lending import APPLICANT, BUREAU_LOAN, CLASSES, DEFAULT_SEED, DEFAULTED, LABEL
 from riskloom.operators.rollups import look_up
 from riskloom.operators.statistics import K, order_statistics
@@ -142,7 +143,12 @@ def _number_copies(frame: DataFrame) -> DataFrame:
     many copies is expanded in chunks, which are spread over the tasks.
     """
     columns = [quoted(name) for name in frame.columns]
-    counted = frame.groupBy(*columns).agg(*named({"_copies": "count(*)"}))
+    # Grouping turns -0.0 into 0.0, so that sign is grouped by as well and put back afterwards.
+    signs = {name: f"_negative_zero_{number}" for number, name in enumerate(columns_of_type(frame, FLOATING))}
+    tests = {sign: f"{quoted(name)} = 0 AND string({quoted(name)}) = '-0.0'" for name, sign in signs.items()}
+    counted = frame.groupBy(*columns, *named(tests)).agg(*named({"_copies": "count(*)"}))
+    restored = {name: f"IF({sign}, -{quoted(name)}, {quoted(name)})" for name, sign in signs.items()}
+    counted = with_expressions(counted, restored)
     is_heavy = f"_copies > {COPIES_PER_TASK}"
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     light = counted.where(f"NOT {is_heavy}").selectExpr("*", "1L AS _first")

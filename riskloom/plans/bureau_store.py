@@ -1,6 +1,7 @@
 """Keep stored bureau features current as loan records are delivered."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,7 @@ class BureauStore:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def _totals(self) -> KeyedTable:
         return KeyedTable(self.spark, self.folder, _GRAIN)
 

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.features.histories import MAX_STATUSES
 from riskloom.features.matrix import RawFeatures
 from riskloom.features.recipe import ALL_HISTORIES
 from riskloom.functions.columns import union_all
 from riskloom.lending import APPLICATION_TABLES
 from riskloom.operators.narrowing import choose_storage_types, narrow
 from riskloom.operators.selection import column_health
+from riskloom.plans.preprocessing import read_cleaned
 from riskloom.sources.stage import Stage
 from riskloom.sources.tables import read_tables
 
@@ -33,11 +35,12 @@ def build_feature_tables(
     features: Sequence[str] | None = None,
     max_null_share: float | None = 0.9,
     narrow_types: bool = True,
+    max_statuses: int = MAX_STATUSES,
 ) -> FeatureTables:
     """Build and save the applicant, bureau, earlier-application and payment features.
 
-    The input is the cleaned stage if it is complete and still holds its text. Otherwise all tables,
-    histories included, are read raw, so that cleaned and raw tables are never mixed.
+    The input is the cleaned stage if it is complete, with its codes turned back into text. Otherwise all
+    tables, histories included, are read raw, so that cleaned and raw tables are never mixed.
 
     Args:
         tables: The tables to use where they are present.
@@ -45,15 +48,15 @@ def build_feature_tables(
         max_null_share: Drop features that are constant or have more gaps than this among the
             training rows; None keeps all.
         narrow_types: Store each number in the smallest type that suits both datasets.
+        max_statuses: The most statuses of earlier applications that may each get a feature.
     """
     stage = Stage(spark, stage_folder)
-    manifest = stage.manifest()
-    if manifest is not None and not manifest.get("encoded"):
-        read_from, sources = "stage", stage.read(tables)
+    if stage.is_complete():
+        read_from, sources = "stage", read_cleaned(stage, tables)
     else:
         read_from, sources = "raw", read_tables(spark, input_folder, tables, skip_absent=True)
 
-    datasets = RawFeatures.build(sources, features).datasets
+    datasets = RawFeatures.build(sources, features, max_statuses).datasets
     if max_null_share is not None:
         health = column_health(datasets["train"])
         useless = [name for name, found in health.items() if not found.is_usable(max_null_share)]

@@ -11,9 +11,10 @@ from pyspark.sql.types import StringType, StructType
 from riskloom.concurrency import map_together
 from riskloom.functions.columns import columns_of_type, union_all
 from riskloom.functions.sql import quoted
-from riskloom.sources.csv_files import read_csv
+from riskloom.operators.narrowing import choose_storage_types, narrow
+from riskloom.sources.csv_files import BrokenQuotingError, read_csv
 from riskloom.sources.csv_lines import APPLICATION_FILE_SCHEMA, parse_lines
-from riskloom.sources.storage import exists
+from riskloom.sources.storage import exists, materialize
 from riskloom.sources.tables import small_table, write_table, write_tables
 
 
@@ -29,22 +30,24 @@ class CsvSource:
     schema: StructType | None = None
     columns: Sequence[str] | None = None
     row_limit: int | None = None
-    multi_line: bool = True
-    line_separator: str | None = None
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the file."""
-        options = {name: value for name, value in vars(self).items() if name != "file_name"}
-        return read_csv(spark, path, **options)
+        return read_csv(spark, path, self.schema, columns=self.columns, row_limit=self.row_limit)
 
 
 def load_sources(
-    spark: SparkSession, csv_folder: str, table_folder: str, sources: Mapping[str, CsvSource]
+    spark: SparkSession,
+    csv_folder: str,
+    table_folder: str,
+    sources: Mapping[str, CsvSource],
+    narrow_types: bool = False,
 ) -> DataFrame:
     """Store every configured file as a table, and report the shape of each as stored.
 
     An absent file is reported as 'skipped'. A corrupt one fails the job, because later jobs would
-    otherwise take its applicants for ones without history.
+    otherwise take its applicants for ones without history. With ``narrow_types``, numbers are stored in
+    the smallest types that hold them.
     """
 
     def load(name: str) -> tuple:
@@ -52,8 +55,12 @@ def load_sources(
         if not exists(spark, path):
             return name, "skipped", None, None, None, None
         try:
-            stored = write_table(sources[name].read(spark, path), table_folder, name)
-        except (PySparkException, Py4JJavaError) as error:
+            table = sources[name].read(spark, path)
+            if narrow_types:
+                table = materialize(table)
+                table = narrow(table, choose_storage_types(table))
+            stored = write_table(table, table_folder, name)
+        except (BrokenQuotingError, PySparkException, Py4JJavaError) as error:
             raise UnreadableSourceError(f"cannot load the table {name} from {path}") from error
         return name, "loaded", *_measure(stored)
 

@@ -1,5 +1,6 @@
 """The preprocessing job: profile the source tables, clean each one and save them as a stage."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.concurrency import map_together, run_together
 from riskloom.functions.columns import feature_columns, numeric_series, stack_tagged, text_features
 from riskloom.lending import APPLICATION_TABLES, DEFAULT_SEED, SOURCE_TABLES
-from riskloom.operators.encoding import CategoryCodes, OneHotLayout
+from riskloom.operators.encoding import MAX_LEVELS, CategoryCodes, OneHotLayout
 from riskloom.operators.imputation import (
     fill_categories,
     fill_numbers,
@@ -35,15 +36,19 @@ class CleaningRules:
         numbers: The strategy of :func:`riskloom.operators.imputation.fit_number_fills`.
         categories: That of :func:`riskloom.operators.imputation.fit_category_fills`, or None to
             leave the gaps in text columns.
-        encoding: Replace text by 'codes' or by one-hot 'flags'. Features read text such as
-            'Active', so a stage that they are built from needs None.
+        encoding: Replace text by 'codes' or by one-hot 'flags'. Codes are saved with the text behind
+            them. Flags are not, so features, which read text such as 'Active', cannot be built from them.
         outliers: 'clip' or 'remove' extreme values of the application tables after filling.
+        flag_columns: The text columns that become flags; all by default.
+        max_levels: The most levels that one table's flag columns may have together.
     """
 
     numbers: str = "median"
     categories: str | None = "mode"
     encoding: str | None = "codes"
     outliers: str | None = None
+    flag_columns: Sequence[str] | None = None
+    max_levels: int = MAX_LEVELS
 
     def __post_init__(self) -> None:
         if self.encoding not in (None, "codes", "flags"):
@@ -62,14 +67,15 @@ def preprocess(
     sample_fraction: float = 1.0,
     rules: CleaningRules = DEFAULT_RULES,
     seed: int = DEFAULT_SEED,
+    names: Sequence[str] = SOURCE_TABLES,
 ) -> DataFrame:
-    """Clean every source table that is present, and return what was done to each column.
+    """Clean every named table that is present, and return what was done to each column.
 
-    The output folder gets the cleaned tables and their manifest, and under ``reports`` the shapes,
-    missing values and numeric statistics of the tables before cleaning, and the returned report.
+    The output folder gets the cleaned tables, their manifest and their ``codes``, and under ``reports``
+    the shapes, missing values and numeric statistics of the tables before cleaning, and the returned report.
     """
     require_apart(spark, input_folder, output_folder)
-    tables = read_tables(spark, input_folder, SOURCE_TABLES, skip_absent=True)
+    tables = read_tables(spark, input_folder, names, skip_absent=True)
     if not tables:
         raise FileNotFoundError(f"no source table lies in {input_folder}")
     tables = sample_tables(spark, tables, sample_fraction, seed)
@@ -83,10 +89,25 @@ def preprocess(
     single_files = {name: report.coalesce(1) for name, report in reports.items()}
     write_tables(spark, single_files, f"{output_folder}/reports")
     cleaned = {name: found["cleaned"] for name, found in done.items()}
-    stage.finish(cleaned, encoded=rules.encoding is not None)
+    stage.finish(cleaned, encoding=rules.encoding)
     return reports["changes"]
 
 
+def read_cleaned(stage: Stage, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Those of the named tables that a complete stage has, with text in place of its codes."""
+    tables, encoding = stage.read(names), stage.manifest().get("encoding")
+    if encoding == "flags":
+        raise ValueError(f"the stage in {stage.folder} has lost its text to flags; preprocess with codes")
+    if encoding is None:
+        return tables
+    codes = {name: CategoryCodes.load(stage.spark, _codes(stage, name)) for name in tables}
+    return {name: codes[name].decode(table) for name, table in tables.items()}
+
+
+def _codes(stage: Stage, name: str) -> str:
+    return f"{stage.folder}/codes/{name}"
+
+
 def _process(name: str, table: DataFrame, rules: CleaningRules, stage: Stage) -> dict[str, DataFrame]:
     """Profile, clean and store one table; returns the stored table and its reports."""
     spark = table.sparkSession
@@ -102,7 +123,9 @@ def _process(name: str, table: DataFrame, rules: CleaningRules, stage: Stage) ->
         bounds = ZScoreBounds.fit(table)
         filled = bounds.clip(filled) if rules.outliers == "clip" else bounds.remove(filled)
     if rules.encoding == "flags":
-        filled = OneHotLayout.fit(filled, text_features(filled)).transform(filled)
+        chosen = [text for text in text_features(filled) if text in (rules.flag_columns or filled.columns)]
+        filled = OneHotLayout.fit(filled, chosen, rules.max_levels).transform(filled)
+    codes.save(spark, _codes(stage, name))
     stored = stage.write(name, codes.transform(filled))
 
     means = series_statistics(stored, numeric_series(stored), mean="avg({})")

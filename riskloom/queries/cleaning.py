@@ -20,7 +20,7 @@ from riskloom.operators.imputation import (
     fit_number_fills,
 )
 from riskloom.operators.outliers import ZScoreBounds
-from riskloom.operators.profiling import Gaps, per_table
+from riskloom.operators.profiling import Gaps, column_contents, per_table
 from riskloom.operators.selection import (
     align_columns,
     column_health,
@@ -28,6 +28,7 @@ from riskloom.operators.selection import (
     find_redundant,
 )
 from riskloom.operators.statistics import series_statistics
+from riskloom.plans.cleaning_steps import Clip, Decorrelate, Fill, Flags, Narrow, Prune, clean_in_steps
 from riskloom.plans.exploration import KEY_CATEGORIES
 from riskloom.plans.preprocessing import preprocess
 from riskloom.sources.storage import scratch_folder
@@ -39,11 +40,25 @@ HISTORIES_WITH_AMOUNTS = (
     "installments_payments",
     "credit_card_balance",
 )
+STANDARD_RECIPE = (Prune(), Fill(), Clip(), Flags(columns=list(KEY_CATEGORIES)), Decorrelate(), Narrow())
 
 
-def preprocess_tables(spark: SparkSession, folder: str) -> DataFrame:
+def preprocess_tables(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Run the preprocessing job on all rows, and return what it did to each column."""
-    return preprocess(spark, folder, scratch_folder(spark, "cleaned"), sample_fraction=1)
+    return preprocess(spark, folder, output_folder or scratch_folder(spark, "cleaned"), sample_fraction=1)
+
+
+def clean_by_recipe(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Run the six standard cleaning steps, and describe every feature column as saved after each."""
+    output = output_folder or scratch_folder(spark, "recipe")
+    after = dict(enumerate(clean_in_steps(spark, folder, output, STANDARD_RECIPE), 1))
+
+    def describe(step_no: int) -> DataFrame:
+        tables = after[step_no]
+        datasets = {name: rows.drop(APPLICANT, LABEL) for name, rows in tables.datasets.items()}
+        return per_table(datasets, lambda rows: column_contents(rows, tables.flag_names), "dataset")
+
+    return stack_tagged(map_together(spark, describe, after), "step_no").drop("column_no", "n_characters")
 
 
 def impute_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +85,9 @@ def impute_categorical(spark: SparkSession, folder: str) -> DataFrame:
     return stack_tagged(filled, "strategy")
 
 
-def approx_median_impute(spark: SparkSession, folder: str) -> DataFrame:
+def approx_median_impute(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Save the large histories with approximate medians in their gaps, and report each column."""
-    output = scratch_folder(spark, "filled")
+    output = output_folder or scratch_folder(spark, "filled")
 
     def fill(name: str) -> list[tuple]:
         table = read_table(spark, folder, name)
@@ -133,13 +148,13 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
     return CategoryCodes.fit(datasets["train"], columns).transform(applicants)
 
 
-def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Save both application tables with the key categories as flags, and list the flags that are 1."""
     datasets = read_datasets(spark, folder)
     layout = OneHotLayout.fit(datasets["train"], KEY_CATEGORIES)
     tables = {name: layout.transform(rows) for name, rows in datasets.items()}
     tables["flags"] = layout.describe(spark)
-    stored = write_tables(spark, tables, scratch_folder(spark, "one-hot"))
+    stored = write_tables(spark, tables, output_folder or scratch_folder(spark, "one-hot"))
     encoded = stack_tagged({name: stored[name] for name in datasets}, "dataset")
     return layout.raised_flags(encoded, ["dataset", APPLICANT])
 
@@ -151,11 +166,13 @@ def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return assemble_vectors(stack_tagged(datasets, "dataset"), means, ["dataset", APPLICANT, LABEL])
 
 
-def drop_sparse_and_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
+def drop_sparse_and_constant_columns(
+    spark: SparkSession, folder: str, output_folder: str | None = None
+) -> DataFrame:
     """Save both application tables without sparse and constant columns, and report each column."""
     datasets = read_datasets(spark, folder)
     health = column_health(datasets["train"])
-    _save_without(spark, datasets, [name for name, found in health.items() if not found.is_usable()])
+    _save_without(datasets, [name for name, found in health.items() if not found.is_usable()], output_folder)
     return small_table(
         spark,
         ((name, *found, found.is_usable(0.8), found.is_usable(0.9)) for name, found in health.items()),
@@ -164,13 +181,13 @@ def drop_sparse_and_constant_columns(spark: SparkSession, folder: str) -> DataFr
     )
 
 
-def drop_correlated_columns(spark: SparkSession, folder: str) -> DataFrame:
+def drop_correlated_columns(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Save both application tables without numbers that nearly repeat an earlier one."""
     datasets = read_datasets(spark, folder)
     train = datasets["train"]
     medians = fit_number_fills(train, numeric_features(train), "median")
     findings = find_redundant(train, {name: median or 0.0 for name, median in medians.items()})
-    _save_without(spark, datasets, [name for name, found in findings.items() if found.dropped])
+    _save_without(datasets, [name for name, found in findings.items() if found.dropped], output_folder)
     return small_table(
         spark,
         (
@@ -182,18 +199,19 @@ def drop_correlated_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def train_test_alignment(spark: SparkSession, folder: str) -> DataFrame:
+def train_test_alignment(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Save the test table in the training table's layout, and show where the two differ."""
     train, test = read_datasets(spark, folder).values()
     aligned = align_columns(test, train)
     comparison, _ = run_together(
         spark,
         lambda: compare_datasets(train, aligned),
-        lambda: write_table(aligned, scratch_folder(spark, "aligned"), "test"),
+        lambda: write_table(aligned, output_folder or scratch_folder(spark, "aligned"), "test"),
     )
     return comparison
 
 
-def _save_without(spark: SparkSession, datasets: dict[str, DataFrame], columns: list[str]) -> None:
+def _save_without(datasets: dict[str, DataFrame], columns: list[str], output_folder: str | None) -> None:
+    spark = datasets["train"].sparkSession
     kept = {name: rows.drop(*columns) for name, rows in datasets.items()}
-    write_tables(spark, kept, scratch_folder(spark, "pruned"))
+    write_tables(spark, kept, output_folder or scratch_folder(spark, "pruned"))

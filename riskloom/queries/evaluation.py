@@ -12,6 +12,8 @@ from riskloom.operators.classification import (
 )
 from riskloom.operators.decisions import band_report, decision_migrations, latest_decisions
 from riskloom.operators.roc import curve_points, exact_auc, sketched_auc, with_auc_spread
+from riskloom.plans.recalibration import recalibrate
+from riskloom.sources.storage import scratch_folder
 from riskloom.sources.tables import read_table
 
 _MODEL = ("model_name",)
@@ -82,3 +84,8 @@ def decision_bands(spark: SparkSession, folder: str) -> DataFrame:
 def decision_changes_between_models(spark: SparkSession, folder: str) -> DataFrame:
     """How decisions would move if one model replaced another."""
     return decision_migrations(latest_decisions(_scores(spark, folder)))
+
+
+def recalibrate_scores(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Every logged score with the probability and decision that the first half-year's outcomes give it."""
+    return recalibrate(spark, folder, output_folder or scratch_folder(spark, "calibration"))

@@ -1,6 +1,8 @@
 """Applicant features, one family at a time and as whole tables."""
 
 from collections.abc import Iterable
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,17 +26,40 @@ from riskloom.features.histories import (
     status_features,
 )
 from riskloom.features.matrix import ModelMatrix
-from riskloom.features.recipe import CREDIT_HISTORIES
-from riskloom.functions.columns import present_values, slot_name, stack_tagged
-from riskloom.functions.sql import quoted
+from riskloom.features.recipe import ALL_HISTORIES, CREDIT_HISTORIES
+from riskloom.functions.columns import present_values, slot_name, stack_tagged, union_all
+from riskloom.functions.sql import aliased, array, literal, quoted
 from riskloom.lending import APPLICANT, APPLICATION_TABLES
-from riskloom.operators.rollups import attach, roll_up
+from riskloom.operators.rollups import NUMBER_STATISTICS, attach, roll_up
 from riskloom.plans.feature_store import build_feature_store, summarize_build
 from riskloom.plans.feature_tables import build_feature_tables
+from riskloom.plans.history_features import build_history_features
+from riskloom.plans.preprocessing import preprocess
 from riskloom.sources.storage import scratch_folder
 from riskloom.sources.tables import datasets_of, read_datasets, read_table, read_tables, write_table
 
 _IDENTITY = ("dataset", APPLICANT)
+# Features of every family that show the effect of cleaning, with the types in which they are reported.
+_STAGE_FEATURES = {
+    "name_income_type": "string",
+    "occupation_type": "string",
+    "ext_rating_1": "double",
+    "income_annuity_ratio": "double",
+    "years_employed": "double",
+    "owns_property": "int",
+    "bureau_active_count": "bigint",
+    "bureau_closed_count": "bigint",
+    "bureau_debt_mean": "double",
+    "bureau_main_credit_type": "string",
+    "prev_approved_count": "bigint",
+    "prev_refused_count": "bigint",
+    "prev_amt_annuity_mean": "double",
+    "payment_late_count": "bigint",
+    "payment_amount_sum": "double",
+}
+# How each statistic of a history column is reported.
+_STATISTIC_FIELDS = {name: f"double({{}}) AS {name}_value" for name in NUMBER_STATISTICS}
+_STATISTIC_FIELDS |= {"count": "bigint({}) AS n_values", "nunique": "bigint({}) AS n_distinct"}
 
 
 def applicant_ratio_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,12 +88,12 @@ def previous_application_features(spark: SparkSession, folder: str) -> DataFrame
     return add_previous_features(*_applicants_and(spark, folder, "previous_application"))
 
 
-def previous_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def previous_status_counts(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Save each applicant's earlier applications by status, and return one row per count."""
     applicants, previous = _applicants_and(spark, folder, "previous_application")
     statuses = find_statuses(previous)
     counts = add_status_counts(applicants, previous, statuses)
-    stored = write_table(counts, scratch_folder(spark, "statuses"), "status_counts")
+    stored = write_table(counts, output_folder or scratch_folder(spark, "statuses"), "status_counts")
     features = list(status_features(statuses))
     return present_values(stored, features, *_IDENTITY).selectExpr(
         *_IDENTITY, f"{slot_name(features)} AS feature", "bigint(value) AS n_applications"
@@ -113,9 +138,34 @@ def applicant_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     return stack_tagged(built.datasets, "dataset")
 
 
-def build_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def features_from_cleaned_stage(
+    spark: SparkSession, folder: str, output_folder: str | None = None
+) -> DataFrame:
+    """Run preprocessing, then the feature job on its coded stage, and show features of every family."""
+    work, tables = output_folder or scratch_folder(spark, "staged"), APPLICATION_TABLES + ALL_HISTORIES
+    preprocess(spark, folder, f"{work}/cleaned", names=tables)
+    built = build_feature_tables(spark, folder, f"{work}/cleaned", f"{work}/features", narrow_types=False)
+    rows = stack_tagged(built.datasets, "dataset")
+    saved = {name: name if name in rows.columns else "NULL" for name in _STAGE_FEATURES}
+    shown = {name: f"{kind}({saved[name]})" for name, kind in _STAGE_FEATURES.items()}
+    return rows.selectExpr(*_IDENTITY, *aliased({"read_from": literal(built.read_from)} | shown))
+
+
+def full_history_features(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Run the deep feature job, and return the saved statistics with one row per applicant and column."""
+    built = build_history_features(spark, folder, output_folder or scratch_folder(spark, "histories"))
+    wide, by_table = stack_tagged(built.datasets, "dataset"), {}
+    for (table, column), features in groupby(built.features, attrgetter("table_name", "column_name")):
+        stored = {found.statistic: quoted(found.feature) for found in features}
+        fields = [f"{literal(table)} AS table_name", f"{literal(column)} AS column_name"]
+        fields += [field.format(stored.get(name, "NULL")) for name, field in _STATISTIC_FIELDS.items()]
+        by_table.setdefault(table, []).append(f"struct({', '.join(fields)})")
+    return union_all(wide.selectExpr(*_IDENTITY, f"inline({array(rows)})") for rows in by_table.values())
+
+
+def build_model_matrix(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Run the feature-selection job, and return the saved matrices with one row per cell."""
-    matrix = build_feature_store(spark, folder, scratch_folder(spark, "features"))
+    matrix = build_feature_store(spark, folder, output_folder or scratch_folder(spark, "features"))
     rows = stack_tagged(matrix.datasets, "dataset")
     return present_values(rows, map(quoted, matrix.features), *_IDENTITY).selectExpr(
         *_IDENTITY,

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_together, run_together
 from riskloom.features.matrix import ModelMatrix
@@ -22,13 +23,23 @@ from riskloom.models.validation import (
     examples_of,
     with_validation_metrics,
 )
+from riskloom.plans.comparison import compare_saved_models, write_model_reports
 from riskloom.plans.decisioning import decide_applications
 from riskloom.plans.explaining import explain_scores
 from riskloom.plans.scoring import score_applicants
-from riskloom.plans.training import train_and_select, write_model_reports
-from riskloom.sources.storage import materialize, scratch_folder
+from riskloom.plans.training import train_and_select
+from riskloom.plans.tuning import tune
+from riskloom.sources.storage import materialize, scratch_folder, write_json
 from riskloom.sources.tables import read_datasets, read_table, read_tables
 
+# The primary model against smaller and quicker ones.
+TRIAL_CANDIDATES = [
+    {"model": "boosted_balanced"},
+    {"model": "boosted_balanced", "learning_rate": 0.1, "max_leaves": 8, "max_depth": 4, "max_rounds": 300},
+    {"model": "boosted_subsampled", "learning_rate": 0.1, "max_depth": 3, "max_rounds": 100},
+    {"model": "boosted_subsampled", "max_depth": 2, "max_rounds": 1},
+]
+
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """The interpretable baseline, a class-balanced logistic regression, on held-out applicants."""
@@ -89,6 +100,31 @@ def train_and_select_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tune_model_settings(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Run the tuning job on the trial candidates, and return each one's probabilities with its standing."""
+    work = output_folder or scratch_folder(spark, "tuning")
+    write_json(spark, f"{work}/candidates.json", {"candidates": TRIAL_CANDIDATES})
+    tuned = tune(spark, f"{work}/candidates.json", f"{work}/features", f"{work}/model", folder)
+    standing = "n_rounds", "greatest_depth", "most_leaves", "auc", "is_best"
+    return tuned.predictions.join(tuned.leaderboard, "model_name").selectExpr(
+        "candidate_no", "kind AS model_name", APPLICANT, LABEL, "split", PD, *standing
+    )
+
+
+def model_comparison_report(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Train and save all five models, run the evaluation job, and return its report per validation row."""
+    work = output_folder or scratch_folder(spark, "comparison")
+    trained = train_and_select(spark, f"{work}/features", f"{work}/model", input_folder=folder, save_all=True)
+    saved = [f"{work}/model/models/{name}" for name in trained.models]
+    report = compare_saved_models(spark, f"{work}/features", saved, f"{work}/report")
+    in_order = F.expr("sort_array(collect_list(struct(place, feature))).feature AS top")
+    top_five = report["importances"].where("place <= 5").groupBy("model_name").agg(in_order)
+    standings = report["leaderboard"].join(top_five, "model_name", "left")
+    top_features = "coalesce(top, array()) AS top_features"
+    standings = standings.selectExpr("model_name", "auc", "accuracy", "place", top_features)
+    return report["validation_scores"].join(standings, "model_name")
+
+
 def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the baseline, then run the scoring job on the saved model."""
     work = scratch_folder(spark, "scoring")

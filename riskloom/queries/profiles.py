@@ -77,9 +77,9 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return link_coverage(read_tables(spark, folder, LENDING_TABLES))
 
 
-def narrow_storage_types(spark: SparkSession, folder: str) -> DataFrame:
+def narrow_storage_types(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Rewrite the lending tables in their smallest numeric types, and report the choices."""
-    output = scratch_folder(spark, "narrowed")
+    output = output_folder or scratch_folder(spark, "narrowed")
 
     def rewrite(name: str) -> list[tuple]:
         table = read_table(spark, folder, name)

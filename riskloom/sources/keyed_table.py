@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import stack_tagged
-from riskloom.sources.storage import glob, verbatim
+from riskloom.sources.storage import glob, read_json, remove_own, verbatim, write_json
 
 
 class _Version(NamedTuple):
     number: int
     path: str
-    is_snapshot: bool
     batch: str
 
 
@@ -27,19 +26,22 @@ class KeyedTable:
     An upsert writes only its changed rows, into a new folder, so its cost follows the batch and not
     the table. Readers see a folder once Spark has put ``_SUCCESS`` into it, so a stopped write
     leaves the earlier contents readable. Every ``snapshot_every``-th upsert writes all rows, which
-    bounds the folders that a reader combines. Folders before the latest snapshot only record which
-    batches were applied. They are left to a retention job, which may drop them once their batches
-    can no longer be offered again.
+    bounds the folders that a reader combines, and lists the batches that it includes.
+
+    A writer removes the folders that it wrote itself once two newer snapshots exist, so a long run needs
+    bounded space and a reader has time to finish. What earlier runs left before the latest snapshot is no
+    longer read, and may be removed by anyone.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     snapshot_every: int = 16
+    _written: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
-        return [version.batch for version in self._versions()]
+        return self._batches(self._versions())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of the keys in the table ``matching``.
@@ -63,32 +65,43 @@ class KeyedTable:
         Returns False, and changes nothing, if a batch of that name was applied before.
         """
         versions = self._versions()
-        if any(version.batch == str(batch) for version in versions):
+        applied = self._batches(versions)
+        if str(batch) in applied:
             return False
         number = versions[-1].number + 1 if versions else 0
         kind = "changes" if number % self.snapshot_every else "snapshot"
         if versions and kind == "snapshot":
             changes = self._latest([*self._layers(versions), changes])
-        attempt = uuid.uuid4().hex[:8]
-        name = quote(str(batch), safe="")
+        path = f"{self.folder}/{number:010d}_{kind}_{uuid.uuid4().hex[:8]}_{quote(str(batch), safe='')}"
+        if kind == "snapshot":
+            write_json(self.spark, f"{path}/_earlier_batches.json", applied)
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{number:010d}_{kind}_{attempt}_{name}")
+        writer.mode("append").parquet(path)
+        self._written[number] = path
+        if versions and kind == "snapshot":
+            for superseded in [written for written in self._written if written < versions[0].number]:
+                remove_own(self.spark, self._written.pop(superseded))
         return True
 
     def _versions(self) -> list[_Version]:
+        """The latest snapshot and the changes after it."""
         versions = []
         for marker in glob(self.spark, f"{verbatim(self.folder)}/*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             number, kind, _, batch = path.rpartition("/")[2].split("_", 3)
-            versions.append(_Version(int(number), verbatim(path), kind == "snapshot", unquote(batch)))
+            if kind == "snapshot":
+                versions.clear()
+            versions.append(_Version(int(number), path, unquote(batch)))
         return versions
 
+    def _batches(self, versions: list[_Version]) -> list[str]:
+        earlier = read_json(self.spark, f"{versions[0].path}/_earlier_batches.json") if versions else []
+        return earlier + [version.batch for version in versions]
+
     def _layers(self, versions: list[_Version]) -> list[DataFrame]:
-        """The latest snapshot and the changes after it."""
-        start = max(index for index, version in enumerate(versions) if version.is_snapshot)
-        snapshot = self.spark.read.parquet(versions[start].path)
-        reader = self.spark.read.schema(snapshot.schema)
-        return [snapshot, *(reader.parquet(version.path) for version in versions[start + 1 :])]
+        snapshot, *changes = (verbatim(version.path) for version in versions)
+        rows = self.spark.read.parquet(snapshot)
+        return [rows, *map(self.spark.read.schema(rows.schema).parquet, changes)]
 
     def _latest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:

@@ -68,6 +68,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made, under a name of its own, in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also becomes the checkpoint folder.
 

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -54,7 +55,7 @@ class LiveTable:
     folder: str
     keys: Sequence[str]
 
-    @property
+    @cached_property
     def _rows(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/rows", self.keys)
 

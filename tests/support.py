@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from riskloom.lending import SOURCE_TABLES
@@ -27,6 +28,8 @@ _SPARK_TYPES = {
 
 def data_folder(name: str) -> str:
     """A folder of test tables, such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -41,6 +44,14 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def finite_table(folder: str, name: str) -> pd.DataFrame:
+    """A stored table without Spark, with integers kept as such and gaps in place of infinities."""
+    table = pq.read_table(f"{folder}/{name}.parquet")
+    table = table.to_pandas(types_mapper={pa.int32(): pd.Int32Dtype()}.get)
+    floating = table.select_dtypes("float")
+    return table.assign(**floating.where(np.isfinite(floating)))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))

@@ -70,6 +70,8 @@ def test_codes_are_the_same_for_any_size_of_vocabulary(
     encoded = CategoryCodes.load(spark, str(tmp_path)).transform(rows)
     assert join in physical_plan(encoded) if join else "Join" not in physical_plan(encoded)
     assert_same_rows(encoded, expected.items())
+    decoded = CategoryCodes.load(spark, str(tmp_path)).decode(encoded)
+    assert rows_of(decoded.where("NOT original <=> s")) == [("new", None)]
 
 
 def test_one_hot_drops_the_first_level_and_keeps_case_apart(table):

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from riskloom import cli
 from riskloom.plans.ingestion import CsvSource, UnreadableSourceError, ingest_lines, load_sources
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.csv_lines import infer_file_schemas, parse_lines
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, read_tables
 from tests.support import INF, NAN, assert_same_rows, rows_of
 
 SCHEMA = "sk_id_curr bigint, note string, n int, amount double"
@@ -78,6 +79,32 @@ def test_text_and_numbers_survive_a_file(spark, table, tmp_path):
     assert_same_rows(loaded, kept + [(None, n, None) for _, n, _ in emptied], tolerance=0)
 
 
+@pytest.mark.parametrize("note", ['5" nail', 'a\n\n"b",\r\n' * 40])
+def test_a_single_file_is_read_by_many_tasks(spark, tmp_path, request, many_tasks, note):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    field = '"' + note.replace('"', '""') + '"' if "\n" in note else note
+    path = tmp_path / "t.csv"
+    records = "".join(f"{n},{'' if n % 20 else field}\r\n" for n in range(200))
+    path.write_text(f"n,note\r\n{records}", newline="")
+    loaded = read_csv(spark, str(path))
+    assert_same_rows(loaded, [(n, None if n % 20 else note) for n in range(200)])
+    assert len(set(rows_of(loaded.selectExpr("spark_partition_id()")))) > 3
+
+
+def test_the_load_job_takes_schemas_and_columns_and_narrows(spark, tmp_path):
+    (tmp_path / "bureau.csv").write_text("code,n,gap,unused\n007,300,,x\n008,1,1,y\n")
+    (tmp_path / "application_test.csv").write_text("n,gap\n1,\n2,1\n")
+    job = ["load", str(tmp_path), str(tmp_path), "--narrow"]
+    job += ["--schema", "bureau", "code string, n bigint, gap int, unused string", "--columns", "bureau"]
+    cli.main([*job, "code", "n", "gap"])
+    tables = read_tables(spark, str(tmp_path), ["bureau", "application_test"])
+    types = {name: [kind for _, kind in table.dtypes] for name, table in tables.items()}
+    assert types == {"bureau": ["string", "smallint", "tinyint"], "application_test": ["tinyint", "float"]}
+    with pytest.raises(ValueError, match="bureau.csv lacks.*nowhere"):
+        cli.main([*job, "nowhere"])
+
+
 def test_inference_column_subset_and_row_limit(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_bytes(b"SK_ID_CURR,AMOUNT,NOTE,UNUSED\r\n1,1.5,x,\r\n2,NA,7,\r\n3,2,,\r\n")
@@ -95,7 +122,18 @@ def test_an_absent_file_is_skipped(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "content", ["n,note\nx,a\n", "n,note\n1,a,b\n", "note,n\n1,1\n", 'n,note\n1,"a"b"\n']
+    "content",
+    [
+        "n,note\nx,a\n",
+        "n,note\n1,a,b\n",
+        "note,n\n1,1\n",
+        'n,note\n1,"a"b"\n',
+        'n,note\n1,"x\n' + "2,y\n" * 3,
+        'n,note\n1,"x\n2,y\n3,"z\n',
+        'n,note\n1,"a\nb"\n2,"cut off',
+        'n,note\n1,"a\nb",c\n',
+        'note,n\n1,"a\nb"\n',
+    ],
 )
 def test_a_corrupt_file_is_named(spark, tmp_path, content):
     (tmp_path / "broken.csv").write_text(content)

@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from riskloom.operators import calibration
 from riskloom.operators.classification import class_report, confusion, leaderboard, sweep_thresholds
 from riskloom.operators.decisions import latest_decisions
 from riskloom.operators.roc import curve_points, exact_auc, sketched_auc
 from riskloom.queries import evaluation
-from tests.support import INF, NAN, assert_same_rows, pairwise_auc, rows_of
+from tests.support import INF, NAN, assert_same_rows, pairwise_auc, pandas_of, physical_plan, rows_of
 
 SCORES = "model_name string, target int, score double"
 
@@ -47,11 +48,37 @@ def test_no_scores_give_no_rows(table):
         assert operator(table(SCORES, []), ["model_name"]).isEmpty()
 
 
-@pytest.mark.parametrize("cuts", [None, [], [-1.0, 0.0, 0.3]])
-def test_the_area_is_exact_for_any_slicing(scores, samples, cuts):
+@pytest.mark.parametrize("n_slices", [1, 3, 200])
+def test_the_area_is_exact_for_any_slicing(spark, scores, samples, many_tasks, request, n_slices):
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.shuffle.partitions", 8))
+    spark.conf.set("spark.sql.shuffle.partitions", n_slices)
     labels, values = samples
-    found = {row.model_name: row.auc for row in exact_auc(scores, ["model_name"], cuts).collect()}
+    found = {row.model_name: row.auc for row in exact_auc(scores, ["model_name"]).collect()}
     assert found == pytest.approx({name: pairwise_auc(labels, values[name]) for name in values})
+    spark.conf.set("spark.sql.shuffle.partitions", 20_000)
+    plan = physical_plan(exact_auc(scores, ["model_name"]))
+    assert len(plan) < 10_000 and "percentile" not in plan
+
+
+def test_calibration_is_the_isotonic_regression(table, scores, samples, many_tasks, monkeypatch):
+    monkeypatch.setattr(calibration, "SLICES_PER_MERGE", 3)
+    labels, values = samples
+    fitted = calibration.Calibration.fit(scores)
+    found = pandas_of(fitted.apply(scores)).groupby(["model_name", "score"]).pd.first()
+    for name, own in values.items():
+        _, places = np.unique(own, return_inverse=True)
+        defaulted, rows = (np.append(0, np.bincount(places, weights).cumsum()) for weights in (labels, None))
+        # The value at a score is the greatest, over earlier starts, of the least mean over later ends.
+        expected = np.zeros(len(rows) - 1)
+        for start in range(len(expected)):
+            means = (defaulted[start + 1 :] - defaulted[start]) / (rows[start + 1 :] - rows[start])
+            expected[start:] = np.maximum(expected[start:], np.minimum.accumulate(means[::-1])[::-1])
+        assert list(found[name]) == list(expected)
+    new = [("coarse", None, -99.0), ("coarse", None, 0.99), ("coarse", None, NAN), ("unseen", None, 0.5)]
+    coarse = found["coarse"]
+    expected = [(-99.0, coarse.iloc[0], "Auto-Approve"), (0.99, coarse[0.0], "Manual Review")]
+    expected += [(NAN, None, None), (0.5, None, None)]
+    assert_same_rows(fitted.apply(table(SCORES, new)).select("score", "pd", "decision"), expected)
 
 
 def test_the_sketched_area_keeps_its_bounds_for_any_distribution(scores, samples):

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +13,18 @@ import pytest
 from riskloom import cli
 from riskloom.models.kinds import MODEL_KINDS
 from riskloom.models.scorer import Scorer
+from riskloom.models.settings import TrainingSettings
+from riskloom.operators.calibration import Calibration
 from riskloom.plans.bureau_store import BureauStore
+from riskloom.plans.cleaning_steps import clean_in_steps, steps_from
 from riskloom.plans.decisioning import decide_applications
 from riskloom.plans.feature_tables import build_feature_tables
+from riskloom.plans.history_features import build_history_features
 from riskloom.plans.preprocessing import CleaningRules, preprocess
 from riskloom.plans.scoring import score_applicants
 from riskloom.plans.training import train_and_select
 from riskloom.sources.stage import Stage
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_table, read_tables, write_table
 from tests.support import NAN, assert_same_rows, data_folder, pairwise_auc, pandas_of, rows_of
 
 NUMBERS = ["amt_credit", "days_birth", "ext_rating_2", "legacy_limit"]
@@ -57,13 +62,17 @@ def trained(spark, raw, tmp_path_factory):
     trees = replace(MODEL_KINDS["boosted_categorical"], max_rounds=8)
     models = {"broken": Broken(), "trees": trees, "same trees": trees}
     folders = [str(work / name) for name in ("features", "model", "scores")]
-    return work, train_and_select(spark, *folders, models=models, input_folder=raw)
+    return work, train_and_select(spark, *folders, models=models, input_folder=raw, save_all=True)
 
 
 def stored(folder, name):
     return pd.read_parquet(Path(folder) / f"{name}.parquet")
 
 
+def by_applicant(folder, name):
+    return stored(folder, name).set_index("sk_id_curr").sort_index()
+
+
 def test_exploration_writes_its_reports(spark, raw, tmp_path, capsys):
     cli.main(["explore", raw, str(tmp_path)])
     summary = json.loads((tmp_path / "summary.json").read_text())
@@ -94,7 +103,7 @@ def test_a_job_refuses_to_write_over_its_input(spark, raw, job):
         cli.main([job, raw, f"file:{raw}/"])
 
 
-def test_features_come_from_the_stage_only_if_it_is_complete_and_not_encoded(spark, raw, tmp_path):
+def test_features_come_from_the_stage_only_if_it_is_complete(spark, raw, tmp_path):
     stage = Stage(spark, str(tmp_path / "stage"))
     tables = read_tables(spark, raw, ["application_train", "bureau"])
     tables["bureau"] = tables["bureau"].limit(0)
@@ -109,8 +118,126 @@ def test_features_come_from_the_stage_only_if_it_is_complete_and_not_encoded(spa
     assert build() == ("stage", False)
     stage.begin()
     assert build() == ("raw", True)
-    stage.save(tables, encoded=True)
-    assert build() == ("raw", True)
+    stage.save(tables, encoding="flags")
+    with pytest.raises(ValueError, match="flags"):
+        build()
+
+
+def test_the_default_coded_stage_gives_the_features_of_an_uncoded_one(spark, raw, tmp_path, capsys):
+    for name, options in {"coded": [], "plain": ["--encoding", "none"]}.items():
+        cli.main(["preprocess", raw, str(tmp_path / name), *options])
+        cli.main(["feature-tables", "nowhere", str(tmp_path / name), str(tmp_path / f"from {name}")])
+        assert "read from: stage" in capsys.readouterr().out
+    built = (read_table(spark, str(tmp_path / f"from {name}"), "test") for name in ("coded", "plain"))
+    assert_same_rows(*built)
+
+
+def test_cleaning_steps_are_fitted_on_train_and_each_is_kept(spark, raw, tmp_path):
+    recipe = [
+        {"step": "prune"},
+        {"step": "fill"},
+        {"step": "clip", "threshold": 1},
+        {"step": "flags", "columns": ["code_gender", "legacy_limit"]},
+        {"step": "decorrelate", "max_correlation": 0.8},
+        {"step": "narrow"},
+    ]
+    (tmp_path / "recipe.json").write_text(json.dumps(recipe))
+    cli.main(["clean", raw, str(tmp_path), "--recipe", str(tmp_path / "recipe.json")])
+    train, test = (by_applicant(raw, name) for name in ("application_train", "application_test"))
+    after = {n: by_applicant(tmp_path, f"step_{n}/application_test") for n in (1, 3, 4, 6)}
+    assert list(after[1].columns) == [name for name in APPLICATION if name != "legacy_limit"]
+    mean, std = train.ext_rating_2.mean(), train.ext_rating_2.fillna(train.ext_rating_2.mean()).std()
+    clipped = test.ext_rating_2.fillna(mean).clip(mean - std, mean + std)
+    assert list(after[3].ext_rating_2) == pytest.approx(list(clipped))
+    assert after[3].days_birth.min() == test.days_birth.min()
+    assert list(after[4].code_gender_M) == list(test.code_gender == "M")
+    assert "code_gender" not in after[6] and after[6].occupation_type.notna().all()
+    types = after[6].reset_index().dtypes
+    assert list(types[["code_gender_M", "days_birth", "sk_id_curr"]]) == ["int8", "float32", "int64"]
+
+    cli.main(["clean", raw, str(tmp_path), "--steps", "fill"])
+    places = Stage(spark, str(tmp_path)).manifest()["places"]
+    assert list(places) == ["step_1/application_train", "step_1/application_test"]
+    with pytest.raises(ValueError, match="nowhere"):
+        clean_in_steps(spark, raw, str(tmp_path), steps_from([{"step": "clip", "columns": ["nowhere"]}]))
+
+
+def test_history_features_follow_their_settings_and_name_absent_tables(spark, raw, tmp_path):
+    built = build_history_features(spark, raw, str(tmp_path), ["max"], ["nunique"], excluded=["days_due"])
+    features = ["bureau_credit_active_nunique", "bureau_amt_credit_sum_debt_max"]
+    features += ["installments_payments_days_paid_max"]
+    assert list(stored(tmp_path, "train").columns) == ["sk_id_curr", "target", *features]
+    assert list(stored(tmp_path, "feature_list").sort_values("feature_no").feature) == features
+    assert built.skipped == Stage(spark, str(tmp_path)).manifest()["skipped"] and len(built.skipped) == 4
+
+
+def test_tuning_saves_the_best_candidate_with_settings_that_can_be_read_again(spark, trained, tmp_path):
+    candidates = [
+        {"model": "boosted_subsampled", "max_rounds": 1, "max_depth": 1},
+        {"model": "boosted_balanced", "max_rounds": 20, "max_leaves": 5, "stop_on": None},
+        {"model": "random_forest", "n_trees": 2, "max_depth": 1},
+    ]
+    document = {"validation_fraction": 0.5, "seed": 1, "candidates": candidates}
+    (tmp_path / "try.json").write_text(json.dumps(document))
+    cli.main(["tune", str(trained[0] / "features"), str(tmp_path), str(tmp_path / "try.json")])
+    board = stored(tmp_path / "reports", "candidates").sort_values("candidate_no")
+    assert list(zip(board.n_rounds, board.most_leaves)) == [(1, 2), (20, 5), (2, 2)]
+    assert list(board.is_best) == [False, True, False]
+    assert list(board.n_rows) == pytest.approx([1000] * 3, abs=1)
+    scorer = Scorer.load(spark, str(tmp_path))
+    settings = TrainingSettings.read(spark, str(tmp_path / "settings.json"))
+    assert (len(scorer.classifier.trees), scorer.seed, settings.validation_fraction) == (20, 1, 0.5)
+    assert settings.candidates == TrainingSettings.read(spark, str(tmp_path / "try.json")).candidates[1:2]
+
+
+@pytest.mark.parametrize(
+    ("kind", "name", "value"),
+    [
+        ("boosted_balanced", "leafs", 8),
+        ("boosted_balanced", "max_leaves", 1),
+        ("boosted_balanced", "max_rounds", 2.5),
+        ("boosted_balanced", "learning_rate", "fast"),
+        ("random_forest", "row_fraction", 0),
+        ("logistic", "max_depth", 3),
+    ],
+)
+def test_a_bad_setting_is_named_before_anything_is_read(spark, tmp_path, kind, name, value):
+    (tmp_path / "bad.json").write_text(json.dumps({"candidates": [{"model": kind, name: value}]}))
+    with pytest.raises(ValueError, match=name):
+        cli.main(["train", *["nowhere"] * 3, "--settings", str(tmp_path / "bad.json")])
+
+
+def test_saved_models_are_compared_as_in_the_training_report(spark, trained, tmp_path):
+    work, _ = trained
+    models = [str(work / "model" / "models" / name) for name in ("trees", "same trees")]
+    cli.main(["compare", str(work / "features"), str(tmp_path), *models])
+    for name in ("roc_curves", "top_features", "validation_scores"):
+        folders = tmp_path, work / "model" / "reports"
+        assert_same_rows(*(read_table(spark, str(folder), name) for folder in folders))
+    scores, curve, board = (
+        stored(tmp_path, name).query("model_name == 'trees'")
+        for name in ("validation_scores", "roc_curves", "leaderboard")
+    )
+    defaulters = scores.pd[scores.target == 1]
+    assert list(scores.tpr) == pytest.approx([(defaulters >= own).mean() for own in scores.pd])
+    assert set(scores.pd[scores.on_curve]) == set(curve.threshold.dropna())
+    curve = curve.sort_values("point_no")
+    assert list(zip(board.place, board.auc)) == [(1, pytest.approx(np.trapezoid(curve.tpr, curve.fpr)))]
+
+
+def test_recalibration_learns_only_from_distinct_scores_before_the_cut_off(spark, table, tmp_path):
+    early, late = datetime(2024, 12, 31, 23, 59, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC)
+    log = [(n, "a", early, 0.3, int(n == 0)) for n in range(20)] + [(0, "a", early, 0.3, 1)]
+    log += [(20, "a", early, 0.6, 1), (21, "a", early, 0.7, 0), (22, "a", early, NAN, 1)]
+    log += [(23, "a", late, 0.1, 1), (24, "a", late, 0.9, 0), (25, "b", late, 0.5, None)]
+    schema = "score_id bigint, model_name string, scored_at timestamp, score double, target int"
+    write_table(table(schema, log), str(tmp_path), "score_log")
+    cli.main(["recalibrate", str(tmp_path), str(tmp_path), "--cut-off", "2025-01-01"])
+    assert len(stored(tmp_path, "scores")) == 25
+    assert rows_of(Calibration.load(spark, str(tmp_path)).steps) == [("a", 0.6, 1, 1), ("a", 0.3, 1, 19)]
+    report = [("a", "Manual Review", 1, 0.1, 0.05, 1.0), ("a", "Reject", 1, 0.9, 0.5, 0.0)]
+    report += [("b", None, 1, 0.5, None, None)]
+    assert_same_rows(read_table(spark, str(tmp_path), "check_report"), report)
 
 
 def test_feature_tables_are_pruned_and_narrowed_alike(spark, raw, tmp_path):

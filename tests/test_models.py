@@ -4,8 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression
 
+from riskloom.models import base
 from riskloom.models.base import Examples
 from riskloom.models.core import CORE_FEATURES
 from riskloom.models.importance import compare_top_features, importance_table
@@ -77,6 +79,15 @@ def test_models_find_the_signal_and_survive_saving(spark, hold_out, tmp_path, le
     assert_same_rows(hold_out.predict(saved_as.load(spark, str(tmp_path))), predictions)
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(hold_out, monkeypatch):
+    monkeypatch.setattr(base, "MIN_ROWS_PER_TASK", 500)
+    scores = []
+    for cores in (2, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(hold_out.predict(hold_out.fit(RandomForest(n_trees=5, max_depth=3))))
+    assert_same_rows(*scores)
+
+
 def test_forest_importances(spark, hold_out):
     forest = hold_out.fit(RandomForest(n_trees=10))
     found = {row.feature: row for row in importance_table(spark, {"forest": forest}).collect()}

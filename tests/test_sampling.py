@@ -76,6 +76,11 @@ def test_drawing_nothing_and_everything(table, fraction, size):
     assert sample_rows(table("n int", [1, 1, 2]), fraction).count() == size
 
 
+def test_sampled_rows_keep_the_sign_of_zero(table):
+    drawn = sample_rows(table("n int, x double", [(0, -0.0), (1, 0.0), (2, None)] * 4), 0.75)
+    assert set(rows_of(drawn.selectExpr("n", "string(x)"))) == {(0, "-0.0"), (1, "0.0"), (2, None)}
+
+
 def test_history_follows_its_applicants_without_being_multiplied(table):
     histories = {
         "bureau": table("sk_id_bureau bigint, sk_id_curr bigint", [(7, 1), (7, 1), (7, 2), (8, 3)]),

@@ -46,6 +46,19 @@ def test_upserts_replace_by_key_also_across_snapshots(spark, table, tmp_path):
     assert rows_of(some, "key", "n") == [("b", 1), (None, 2)]
 
 
+def test_a_writer_retires_only_its_own_superseded_versions(spark, table, tmp_path):
+    def writer():
+        return KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+
+    writer().upsert(table("key int, n int", [(0, 0)]), 0)
+    store = writer()
+    for batch in range(1, 8):
+        store.upsert(table("key int, n int", [(batch % 5, batch)]), batch)
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 4, 5, 6, 7]
+    assert not writer().upsert(table("key int, n int", [(0, -1)]), 2)
+    assert rows_of(writer().read()) == [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)]
+
+
 def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, table, tmp_path):
     store = KeyedTable(spark, str(tmp_path), ["key"])
     store.upsert(table("key bigint, n int", [(0, 1)]), 1)
