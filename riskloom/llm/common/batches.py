@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,9 +27,10 @@ def utf8(column: str = "text") -> Column:
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Consecutive chunks of whole texts, each with the rows that it covers."""
-    texts = texts.to_pylist()
-    for rows in bounded_slices([len(text) + 1 for text in texts], chunk_bytes):
-        yield rows, texts[rows]
+    # Arrow's allocator would keep the memory of earlier batches for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 1, chunk_bytes):
+        yield rows, texts[rows].to_pylist()
 
 
 def map_texts(

@@ -37,12 +37,12 @@ def connecting_links(sets: ShingleSets, trie_tokens: int) -> DataFrame:
     """
     join = partial(_join_homes, sets, trie_tokens=trie_tokens)
     visits = _visits(sets)
-    crowded = visits.groupBy("home").agg(_n_slices("is_stored", trie_tokens / 2).alias("n_tries"))
-    crowded = join_side(crowded.where("n_tries > 2"))
+    crowded = visits.groupBy("home").agg(_n_slices("is_stored", trie_tokens / 2).alias("n_lots"))
+    crowded = join_side(crowded.where("n_lots > 2"))
     if crowded.isEmpty():
         return join(visits).drop("n_links")
 
-    tries = (F.xxhash64("home", F.lit(salt), _slice("n_tries", salt)) for salt in (1, 2))
+    tries = (F.xxhash64("home", F.lit(salt), _slice("n_lots", salt)) for salt in (1, 2))
     residents = visits.where("is_stored").join(crowded, "home")
     known = connected_components(join(residents.withColumn("home", F.explode(F.array(*tries)))))
     visits = attach(visits, F.col("set_id"), known).withColumn("root", F.coalesce("root", "set_id"))
@@ -93,26 +93,30 @@ def _slice(n_slices: str, salt: int = 0) -> Column:
 
 def _join_homes(sets: ShingleSets, visits: DataFrame, trie_tokens: int) -> DataFrame:
     """Run every slice of a home's visitors through every slice of its residents."""
-    n_slices = {role: f"{role}_slices" for role in ("is_stored", "is_probing")}
     homes = visits.groupBy("home").agg(
-        F.count("*").alias("n_sets"), *(_n_slices(role, trie_tokens).alias(name) for role, name in n_slices.items())
+        F.count("*").alias("n_sets"),
+        _n_slices("is_stored", trie_tokens).alias("n_tries"),
+        _n_slices("is_probing", trie_tokens).alias("n_parties"),
     )
-    visits = visits.join(join_side(homes.where("n_sets > 1").dropna()), "home")
-
-    def side(role: str, other_role: str) -> DataFrame:
-        tile = {role: _slice(n_slices[role]), other_role: F.col("other")}
-        return (
-            visits.where(role)
-            .join(sets.ordered, "set_id")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(n_slices[other_role]) - 1)))
-            .select(F.xxhash64("home", tile["is_stored"], tile["is_probing"]).alias("tile"), *sets.ordered.columns)
-            .toDF("tile", *sets.ordered.columns)
+    own_tiles = """inline(array_union(
+        transform(sequence(0, IF(is_stored, n_parties - 1, 0)), n -> (own_trie AS trie, n AS party)),
+        transform(sequence(0, IF(is_probing, n_tries - 1, 0)), n -> (n AS trie, own_party AS party))))"""
+    tiled = (
+        visits.join(join_side(homes.where("n_sets > 1").dropna()), "home")
+        .withColumns({"own_trie": _slice("n_tries"), "own_party": _slice("n_parties")})
+        .selectExpr("*", own_tiles)
+        .selectExpr(
+            "set_id",
+            "xxhash64(home, trie, party) AS tile",
+            "is_stored AND trie = own_trie AS is_resident",
+            "is_probing AND party = own_party AS is_visitor",
         )
-
+        .where("is_resident OR is_visitor")
+        .join(sets.ordered, "set_id")
+    )
     threshold = sets.threshold
 
-    def join(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        return join_tile(residents, visitors, threshold)
+    def join(tile: pa.Table) -> pa.Table:
+        return join_tile(tile.filter(tile["is_resident"]), tile.filter(tile["is_visitor"]), threshold)
 
-    residents, visitors = side("is_stored", "is_probing"), side("is_probing", "is_stored")
-    return materialize(residents.groupBy("tile").cogroup(visitors.groupBy("tile")).applyInArrow(join, LINKS))
+    return materialize(tiled.groupBy("tile").applyInArrow(join, LINKS))

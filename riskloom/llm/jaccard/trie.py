@@ -12,7 +12,7 @@ from riskloom.llm.common.arrays import offsets_of, owners_of, piece_sums
 
 LINKS = "node long, root long, n_links long"
 # Visitors descend in groups whose matrix of tokens by visitors has at most so many cells.
-MATRIX_CELLS = 1 << 22
+MATRIX_CELLS = 1 << 21
 
 
 @dataclass(slots=True)
