@@ -8,35 +8,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import numeric_series, present_values
-from riskloom.functions.sql import array, named, pearson, quoted
+from riskloom.functions.sql import named, pearson, quoted
 from riskloom.lending import LABEL
-from riskloom.operators.statistics import for_sketching
+from riskloom.operators.statistics import for_sketching, series_statistics
 from riskloom.sources.tables import small_table
 
 # Strengths are compared at this many decimals, so that summation order cannot change a ranking.
 RANKING_DECIMALS = 12
 
+# What is measured of one column over the rows that have another, and how the tasks' results merge.
+_MASKED_SUMS = {"n": "sum", "total": "sum", "square": "sum", "product": "sum", "low": "min", "high": "max"}
+
 
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation of every ordered pair of columns, each over the rows that have both.
 
-    One scan aggregates the upper triangle, and only those sums are shuffled.
+    After a scan for the means, which keep the sums free of cancellation, each task multiplies its centred
+    cells with their masks, and Spark adds the results. Being constant on a pair's rows is judged by the
+    extremes, because sums can leave a rounding residue instead of zero.
     """
-    values = array(numeric_series(frame, columns).values())
-    triangle = (
-        frame.selectExpr(f"{values} AS cells")
-        .selectExpr("cells", "posexplode(cells) AS (a, value_a)")
-        .where("value_a IS NOT NULL")
-        .selectExpr("a", "value_a", "posexplode(cells) AS (b, value_b)")
-        .where("a <= b AND value_b IS NOT NULL")
-        .groupBy("a", "b")
-        .agg(*named({"n_rows": "count(*)", "correlation": pearson("value_a", "value_b")}))
+    series, size = numeric_series(frame, columns), len(columns)
+    means = series_statistics(frame, series, mean="avg({})")
+    centre = np.array([[found.mean or 0.0] for found in means.values()])
+
+    def masked_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present = ~np.isnan(values)
+            cells, mask = np.where(present, values - centre, 0), present.astype(float)
+            matrices = [mask @ mask.T, mask @ cells.T, mask @ (cells**2).T, cells @ cells.T]
+            for extreme, start in ((np.fmin, np.inf), (np.fmax, -np.inf)):
+                matrices.append([extreme.reduce(values[:, rows], axis=1, initial=start) for rows in present])
+            yield pa.record_batch([np.arange(size**2), *map(np.ravel, matrices)], ["cell", *_MASKED_SUMS])
+
+    merged = (
+        frame.selectExpr(*(f"{value} AS value_{index}" for index, value in enumerate(series.values())))
+        .mapInArrow(masked_sums, ", ".join(["cell bigint", *(f"{name} double" for name in _MASKED_SUMS)]))
+        .groupBy("cell")
+        .agg(*named({name: f"{merge}({name})" for name, merge in _MASKED_SUMS.items()}))
     )
-    found = {(a, b): (n, _tidy(r, a == b)) for a, b, n, r in triangle.collect()}
+    matrices = np.zeros((len(_MASKED_SUMS), size**2))
+    for cell, *found in merged.collect():
+        matrices[:, cell] = found
+    n_rows, totals, squares, products, low, high = matrices.reshape(-1, size, size)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spreads = np.sqrt(np.where(low < high, squares - totals**2 / n_rows, np.nan))
+        correlations = (products - totals * totals.T / n_rows) / (spreads * spreads.T)
     return small_table(
         frame.sparkSession,
         (
-            (first, second, *found.get((min(a, b), max(a, b)), (0, None)))
+            (first, second, int(n_rows[a, b]), _tidy(correlations[a, b], a == b))
             for a, first in enumerate(columns)
             for b, second in enumerate(columns)
         ),

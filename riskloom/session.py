@@ -3,6 +3,8 @@
 import io
 import threading
 import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -27,6 +29,22 @@ def start_session(name: str = "riskloom") -> SparkSession:
     )
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while, and then put back what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the package to the executors, once per application, so that they need no installation."""
     context = spark.sparkContext

@@ -1,8 +1,7 @@
 """How the streaming jobs read arriving files and keep their results."""
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.session import session_settings
 from riskloom.sources.keyed_table import KeyedTable
 
 # Rows count however late they are, so state is never evicted. It is therefore kept on the
@@ -71,7 +71,8 @@ class LiveTable:
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = resumable(aggregated, self.folder, every).outputMode("update")
-        with _starting, _settings(self.spark, settings):
+        # A query copies the settings when it starts.
+        with _starting, session_settings(self.spark, settings):
             return writer.foreachBatch(self._apply).start()
 
     def read(self) -> DataFrame:
@@ -82,19 +83,3 @@ class LiveTable:
         if not self._rows.upsert(changes, batch_no):
             # Spark saves a batch's state only when the batch is consumed.
             changes.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for as long as a query takes to start, which is when it copies them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
