@@ -5,6 +5,8 @@ accepts nulls in any column, repeated rows, further columns and an empty table.
 exactly the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from riskloom.llm.language import LanguageModel
 from riskloom.llm.line_dedup import remove_boilerplate
 from riskloom.llm.mixing import cyclic_weights, plan_mix, repeat_documents
 from riskloom.llm.queries import BUDGET_SHARE, LEAK_WORDS, MAX_EPOCHS, SOURCE_WEIGHTS
+from riskloom.session import start_session
 from riskloom.sources.storage import materialize
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, write_table
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -81,6 +84,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the table ``training_mix`` of a folder's documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input_folder")
+    parser.add_argument("output_folder")
+    options = parser.parse_args()
+    mix = run(start_session("riskloom corpus"), options.input_folder)
+    write_table(mix, options.output_folder, "training_mix").groupBy("source").count().show()
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole ``row``, whose columns no result can then replace."""
     return docs.select("doc_id", "text", "source", F.struct(*map(quoted, docs.columns)).alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -5,11 +5,13 @@ cuts them by hash bucket and shuffles each cut as one compressed parcel. Entries
 unsigned matrix whose first line holds the keys.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from riskloom.llm.common.arrays import bounded_slices, run_starts, scramble
@@ -71,17 +73,20 @@ class Buckets:
     @property
     def _spans(self) -> list[int]:
         """For each shuffle, how many neighbouring buckets it does not yet tell apart."""
-        spans = [1]
-        while spans[0] * self.fan_out < self._count:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+        n_shuffles = max(math.ceil(math.log(self._count, self.fan_out)), 1)
+        ways = math.ceil(self._count ** (1 / n_shuffles))
+        return [ways**later for later in reversed(range(n_shuffles))]
 
-    def parcels(self, entries: np.ndarray, shuffle: int = 0) -> pa.RecordBatch:
-        """Cut entries that are in key order into rows of ``PARCELS``."""
+    def parcels(self, entries: np.ndarray, shuffle: int = 0, sender: int | None = None) -> pa.RecordBatch:
+        """Cut entries that are in key order into rows of ``PARCELS``.
+
+        Where a shuffle leaves a choice of buckets, the ``sender``, by default a hash of the entries, makes
+        it. It must be the same when a lost task is repeated.
+        """
         span = self._spans[shuffle]
         buckets = scramble(self.route(entries)) % self._count
         if span > 1:
-            buckets = buckets // span * span + scramble(entries).sum() % span
+            buckets = buckets // span * span + (scramble(entries).sum() if sender is None else sender) % span
         order = np.argsort(buckets.astype(np.min_scalar_type(self._count + span)), kind="stable")
         buckets, entries = buckets[order], entries.take(order, axis=1)
         firsts = run_starts(buckets)
@@ -97,15 +102,15 @@ class Buckets:
 
     def send(self, parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Merge a task's entries in bounded memory, and give out parcels whenever it fills up."""
-        held = []
+        held, sender = [], TaskContext.get().partitionId()
         for part in parts:
             held.append(part)
             if sum(entries.shape[1] for entries in held) > 3 * BUCKET_ENTRIES:
                 held = [self.merge(held)]
                 if held[0].shape[1] > 2 * BUCKET_ENTRIES:
-                    yield self.parcels(held.pop())
+                    yield self.parcels(held.pop(), sender=sender)
         if held:
-            yield self.parcels(self.merge(held))
+            yield self.parcels(self.merge(held), sender=sender)
 
     def reduce(
         self, parcels: DataFrame, function: Callable[[np.ndarray], pa.RecordBatch], schema: str

@@ -48,7 +48,7 @@ def find_benchmark_text(
     verbatim: bool = False,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Add ``n_words`` and the sorted ``matches``: the spans of words in which windows hold an item's passages.
+    """Add ``n_words`` and the sorted ``matches``: the spans of words whose windows hold an item's passages.
 
     Passages are whole items unless ``passage_words`` is given; a shorter item is then one passage, and a
     passage shorter than a shingle is one shingle. With ``verbatim``, a window must also have exactly the
@@ -67,7 +67,8 @@ def find_benchmark_text(
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard).collect()
         index = _PassageIndex(rows, passage_words, shingle_words, containment, verbatim)
         index.keep_prefixes(_corpus_counts(docs, index))
-        found = _searched((materialize(found) if shard else found).withColumn(earlier, F.col("matches")), index)
+        found = (materialize(found) if shard else found).withColumn(earlier, F.col("matches"))
+        found = _searched(found, index)
         found = found.withColumn("matches", F.sort_array(F.concat(earlier, "matches"))).drop(earlier)
     return found
 
@@ -108,7 +109,9 @@ def _searched(docs: DataFrame, index: "_PassageIndex") -> DataFrame:
 class _PassageIndex:
     """The distinct passages of a shard's items. A *token* is the number of one of their shingles."""
 
-    def __init__(self, items: list, passage_words: int | None, width: int, containment: float, verbatim: bool):
+    def __init__(
+        self, items: list, passage_words: int | None, width: int, containment: float, verbatim: bool
+    ):
         words = Words.of([bytes(text) for _, text in items], LETTERS_AND_DIGITS)
         lengths = np.minimum(words.counts, passage_words) if passage_words else words.counts
         n_passages = np.where(lengths > 0, words.counts - lengths + 1, 0)
@@ -179,7 +182,8 @@ class _PassageIndex:
             earliest, latest = np.maximum(first, anchor + width - span), np.minimum(anchor, end - span)
             # Length bound: a text that is shorter than the passage may be too short for the needed shingles.
             n_windows = np.where(span - width + 1 >= self.needed[passage], latest - earliest + 1, 0)
-            passage, start, span = np.repeat(passage, n_windows), ranges(earliest, n_windows), np.repeat(span, n_windows)
+            passage, span = np.repeat([passage, span], n_windows, axis=1)
+            start = ranges(earliest, n_windows)
             # Positional bound: only positions with some benchmark shingle can add to the overlap.
             possible = known_before[start + span - width + 1] - known_before[start] >= self.needed[passage]
             windows = np.stack([passage, start, span])[:, possible]

@@ -17,7 +17,9 @@ MAX_ALIGNED_WIDTH = 60
 MAX_SPAN = 100
 
 # Defaults from the rendering section of the HTML standard.
-_NEVER_SHOWN = tags("audio canvas datalist iframe noembed noframes noscript rp script style template title video")
+_NEVER_SHOWN = tags(
+    "audio canvas datalist iframe noembed noframes noscript rp script style template title video"
+)
 _WITH_MARGINS = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre table xmp")
 _ON_OWN_LINES = BLOCKS | TABLE_PARTS | tags("option")
 _PREFORMATTED = tags("listing pre textarea xmp")
@@ -144,7 +146,8 @@ class _Flow:
 def _style(element: Element) -> dict[str, str] | None:
     """An element's inline style, or None if it is left out of the layout with all that it holds."""
     attributes = element.attributes
-    if element.tag in _NEVER_SHOWN or "hidden" in attributes or element.tag == "dialog" and "open" not in attributes:
+    is_closed_dialog = element.tag == "dialog" and "open" not in attributes
+    if element.tag in _NEVER_SHOWN or "hidden" in attributes or is_closed_dialog:
         return None
     style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
     return None if style.get("display") == "none" else style
@@ -172,7 +175,8 @@ def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
             column += across
     edges = [0]
     for column in range(1, max(spans_to, default=0)):
-        edges.append(max([edges[-1], *(edges[first] + width + CELL_GAP for first, width in spans_to[column])]))
+        ends = (edges[first] + width + CELL_GAP for first, width in spans_to[column])
+        edges.append(max([edges[-1], *ends]))
 
     table = []
     for cells in placed:

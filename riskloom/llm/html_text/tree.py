@@ -139,7 +139,8 @@ def parse(page: str) -> Tree:
             tree.end(tag.lower())
         elif tag:
             found = reversed(_ATTRIBUTE.findall(rest))
-            tree.start(tag.lower(), {name.lower(): "".join(value) for name, *value in found}, rest.endswith("/"))
+            attributes = {name.lower(): "".join(value) for name, *value in found}
+            tree.start(tag.lower(), attributes, rest.endswith("/"))
             if tree.is_in_raw_text():
                 position = _RAW_TEXT_ENDS[tag.lower()].search(page, position).start()
                 tree.add_text(page[markup.end() : position])

@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets are reduced to one set (``sets``).
 2. Shingles are counted over the corpus, and every set is rewritten in one global order, rarest first.
-3. Each set is stored in one bounded trie, and is sent to the tries in which it can have a partner (``tiles``).
+3. Each set is stored in one bounded trie, and visits the tries in which it can have a partner (``tiles``).
 4. A traversal compares all visitors with all stored sets, sharing the overlap of common prefixes and
    pruning subtrees by remaining-length bounds (``trie``).
 
@@ -17,6 +17,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import named
 from riskloom.llm.common.components import connected_components
 from riskloom.llm.common.frames import attach, free_name, join_side, row_key
 from riskloom.llm.jaccard.sets import ShingleSets
@@ -37,7 +38,8 @@ def link_documents(
     links = all_links(sets, trie_tokens)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = attach(_groups(sets, links), F.col("set_id"), counts)
-    groups = groups.selectExpr("fingerprint", "first_row.doc_id AS first", "copies - 1 + zeroifnull(n_links) AS n")
+    n_links = "copies - 1 + zeroifnull(n_links) AS n"
+    groups = groups.selectExpr("fingerprint", "first_row.doc_id AS first", n_links)
     return attach(sets.rows, F.col("fingerprint"), join_side(groups)).selectExpr(
         "doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id", "zeroifnull(n) AS n_links"
     )
@@ -70,5 +72,5 @@ def _groups(sets: ShingleSets, links: DataFrame) -> DataFrame:
     """The distinct sets whose component has several rows, each with the ``first_row`` of those."""
     rooted = attach(sets.distinct, F.col("set_id"), connected_components(links))
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-    components = rooted.groupBy("root").agg(F.min("first_row").alias("first_row"), F.sum("copies").alias("n_rows"))
+    components = rooted.groupBy("root").agg(*named({"first_row": "min(first_row)", "n_rows": "sum(copies)"}))
     return rooted.drop("first_row").join(join_side(components.where("n_rows > 1")), "root")

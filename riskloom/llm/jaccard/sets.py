@@ -14,7 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common.arrays import SortedHashes, offsets_of, owners_of, piece_sums, ranges, run_starts, scramble
+from riskloom.functions.sql import named
+from riskloom.llm.common.arrays import (
+    SortedHashes,
+    offsets_of,
+    owners_of,
+    piece_sums,
+    ranges,
+    run_starts,
+    scramble,
+)
 from riskloom.llm.common.batches import lists_per_row, text_chunks, unsigned, utf8, with_measures
 from riskloom.llm.common.buckets import PARCELS, Buckets, sorted_by_key
 from riskloom.llm.common.frames import frequent_floor, row_key
@@ -55,7 +64,7 @@ class ShingleSets:
         distinct = materialize(
             rows.where("n_shingles > 0")
             .groupBy("fingerprint", F.col("n_shingles").alias("size"))
-            .agg(F.expr("count(*) AS copies"), F.expr("min(struct(isnull(doc_id), doc_id, row_key)) AS first_row"))
+            .agg(*named({"copies": "count(*)", "first_row": "min(struct(isnull(doc_id), doc_id, row_key))"}))
             .withColumn("set_id", F.col("first_row.doc_id" if has_unique_ids else "fingerprint").cast("long"))
         )
         tokens = _shared_tokens(docs, width, has_unique_ids, n_shingles, _hot_shingles(rows))
@@ -160,7 +169,8 @@ def _shared_tokens(
         order = np.lexsort((tokens, set_ids))
         firsts = run_starts(set_ids[order], tokens[order])
         columns = [values[order[firsts]].view(np.int64) for values in (set_ids, ranks, tokens)]
-        return pa.record_batch([*columns, np.diff(firsts, append=len(order))], ["set_id", "rank", "token", "weight"])
+        weights = np.diff(firsts, append=len(order))
+        return pa.record_batch([*columns, weights], ["set_id", "rank", "token", "weight"])
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     parcels = texts.mapInArrow(lambda batches: buckets.send(occurrences(batches)), PARCELS)

@@ -64,7 +64,12 @@ def join_tile(residents: pa.Table, visitors: pa.Table, threshold: Fraction) -> p
 
 
 def _build(
-    n_sets: int, tokens: np.ndarray, weights: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, threshold: Fraction
+    n_sets: int,
+    tokens: np.ndarray,
+    weights: np.ndarray,
+    lengths: np.ndarray,
+    sizes: np.ndarray,
+    threshold: Fraction,
 ) -> list[_Node]:
     """The top nodes of the trie of the first ``n_sets`` sets."""
     least, whole = threshold.as_integer_ratio()
@@ -86,7 +91,8 @@ def _build(
             passed = weight_before[start + common] - weight_before[start]
             ends = [number for number in members if len(paths[number]) == common]
             prospect = prospects[members].max() - (whole + least) * passed
-            siblings.append(_Node(tokens[start + depth : start + common], ends, sizes[members].min(), prospect))
+            edge = tokens[start + depth : start + common]
+            siblings.append(_Node(edge, ends, sizes[members].min(), prospect))
             pending.append((siblings[-1].children, members[len(ends) :], common))
     return roots
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common.arrays import piece_sums, ranges, run_starts
+from riskloom.llm.common.arrays import piece_sums, run_starts
 from riskloom.llm.common.batches import lists_per_row, with_measures
 from riskloom.llm.common.words import LETTERS, Words
 from riskloom.llm.language.chains import Chains
@@ -100,7 +100,8 @@ class LanguageModel:
         for _ in range(n_steps):
             runs = words.rows + np.cumsum(random.random(len(labels)) < 1 / MEAN_RUN_WORDS)
             spliced = np.argsort(random.permutation(runs[-1] + 1)[runs], kind="stable")
-            expected, expected_steps = chains.marginals(features.scores(self.weights)[spliced], self.transitions)
+            scores = features.scores(self.weights)[spliced]
+            expected, expected_steps = chains.marginals(scores, self.transitions)
             errors = observed.copy()
             errors[spliced] -= expected
             observed_steps = observed[spliced[chains.followers - 1]].T @ observed[spliced[chains.followers]]
@@ -124,7 +125,8 @@ def _sample(docs: DataFrame, max_passages: int, passage_chars: int, max_language
     if not counts:
         return []
     # A language's quota of rows is expected below a draw of 1.
-    scales = F.create_map(*(F.lit(cell) for lang, n in counts for cell in (lang, n * len(counts) / max_passages)))
+    quota = max_passages / len(counts)
+    scales = F.create_map(*(F.lit(cell) for lang, n_rows in counts for cell in (lang, n_rows / quota)))
     chance = F.xxhash64(F.lit(seed), "doc_id", "text")
     draw = F.shiftrightunsigned(chance, 11) / float(1 << 53) * F.try_element_at(scales, "lang")
     start = 1 + F.pmod(chance, F.greatest(F.length("text") - passage_chars + 1, F.lit(1)))

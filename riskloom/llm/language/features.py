@@ -63,7 +63,8 @@ class WordFeatures:
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per word and language, the sum of the weights of the word's features."""
-        scores = piece_sums(sum(weights.take(numbers, axis=0) for numbers in self._per_position), self._n_positions)
+        by_position = sum(weights.take(numbers, axis=0) for numbers in self._per_position)
+        scores = piece_sums(by_position, self._n_positions)
         scores += sum(weights.take(numbers, axis=0) for numbers in self._per_word)
         return scores.take(self._kind_of_word, axis=0)
 

@@ -22,7 +22,11 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 def judge_quality(
-    docs: DataFrame, model: KneserNeyModel, min_words: int = 50, max_repeat_percent: int = 50, fence: float = 3.0
+    docs: DataFrame,
+    model: KneserNeyModel,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    fence: float = 3.0,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, the statistics below, ``log_perplexity``, its band and the verdict.
 

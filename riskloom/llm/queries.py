@@ -92,7 +92,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by the longest site ``rule``, or else by an unwanted ``phrase`` in its URL."""
+    """Allow or block every page by the longest site ``rule``, or else by an unwanted ``phrase``."""
     judged = judge_urls(read_table(spark, folder, "pages"), SITE_RULES + UNWANTED_TOPIC_RULES)
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
     rule, phrase = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))

@@ -35,7 +35,9 @@ class Mixer:
         weights = np.full((N_CONTEXTS, N_GATES, 8), 1 / N_CONTEXTS, np.float32)
         return cls(weights, np.zeros(N_CONFIDENCES, np.float32))
 
-    def code_lengths(self, texts: list[bytes], table: np.ndarray, slot_bits: int, learn: bool = False) -> np.ndarray:
+    def code_lengths(
+        self, texts: list[bytes], table: np.ndarray, slot_bits: int, learn: bool = False
+    ) -> np.ndarray:
         """The bits that each text costs, its end included.
 
         With ``learn``, the mixer goes on from the mean of what each group of texts has made of it.
@@ -49,7 +51,8 @@ class Mixer:
             for block in range(n_blocks[group[0]]):
                 going = group[n_blocks[group] > block]
                 own = blocks[begins[going] + block * BLOCK_BYTES]
-                nats[going] += _step(own, table, slot_bits, weights[:, : len(going)], corrections[: len(going)])
+                states = weights[:, : len(going)], corrections[: len(going)]
+                nats[going] += _step(own, table, slot_bits, *states)
             if learn:
                 self.weights, self.corrections = weights.mean(axis=1), corrections.mean(axis=0)
         return nats / np.log(2)
@@ -63,7 +66,7 @@ def _step(
     cells, place = cells_of(np.append(blocks[0, :HISTORY], blocks), slot_bits)
     cells.reshape(N_CONTEXTS, n_texts, width, 2)[:, :, :HISTORY] = -1
     inputs = table.take(cells).view(np.int8).reshape(N_CONTEXTS, n_texts, width, 8).astype(np.float32)
-    gates = np.eye(N_GATES, dtype=np.float32).take(place, axis=0, mode="clip").reshape(n_texts, width, N_GATES)
+    gates = np.eye(N_GATES, dtype=np.float32).take(place.reshape(n_texts, width), axis=0, mode="clip")
     weighted = gates @ (weights * LOG_ODDS_UNIT)
     weighted *= inputs
     mixed = weighted.sum(axis=0).reshape(n_texts, -1)

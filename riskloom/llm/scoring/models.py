@@ -1,7 +1,6 @@
 """Fit the context-mixing byte model and the unigram baseline, and score texts under both in one pass."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,7 +83,9 @@ def score_texts(
 
     table = baseline.words.withColumn("weight", F.log10(F.col("count") / smoothing + 1))
     schema = "n_tokens long, n_bytes long, bits double"
-    scored = sum_weights(docs.select("doc_id", "text"), table, measure, schema, broadcast_keys, 4 * CHUNK_BYTES)
+    # In larger chunks, more texts of similar length can advance in step.
+    docs, chunk_bytes = docs.select("doc_id", "text"), 4 * CHUNK_BYTES
+    scored = sum_weights(docs, table, measure, schema, broadcast_keys, chunk_bytes)
     unknown = math.log10(smoothing / (baseline.n_tokens + smoothing * (baseline.n_distinct + 1)))
     end = math.log10(baseline.n_texts / smoothing + 1)
     return scored.select(

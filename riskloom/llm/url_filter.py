@@ -118,7 +118,7 @@ def rule_index(url_tokens: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     ranked = enumerate(sorted(rules, key=lambda rule: -rule.priority))
     table = small_table(
         url_tokens.sparkSession,
-        ((rank, rule.name, rule.verdict, rule.regex, token) for rank, rule in ranked for token in rule.tokens),
+        ((n, rule.name, rule.verdict, rule.regex, token) for n, rule in ranked for token in rule.tokens),
         "rank int, rule string, verdict string, regex string, token string",
     )
     counts = url_tokens.select("token").join(join_side(table.select("token").distinct()), "token")

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from tests.support import data_folder
 
 # Names that the operators give to their results and working columns.
 CLASHING_NAMES = (
-    "address bigrams bucket copies count draw fields FIELDS_ fingerprint host key lang_pred licences line lines "
-    "matches n_lines_removed n_shingles n_words result_key result_values row_key rule score size title weight "
-    "weight_sum words"
+    "address bigrams bucket copies count draw fields FIELDS_ fingerprint host key lang_pred licences line "
+    "lines matches n_lines_removed n_shingles n_words result_key result_values row_key rule score size "
+    "title weight weight_sum words"
 ).split()
 
 
@@ -23,6 +24,11 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
     return re.findall(pattern, (text or "").encode().lower().decode())
 
 
+def runs(words: Sequence[str], width: int) -> list[tuple]:
+    """Every run of so many words, or all words as one run if they are fewer but not none."""
+    return [tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))] if words else []
+
+
 def prose(seed: int, n_words: int, syllables: str = "ta ko mi ne ru so") -> str:
     """Words of one to three syllables."""
     draw = random.Random(seed)

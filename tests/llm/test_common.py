@@ -46,9 +46,11 @@ def test_entries_reach_their_buckets_in_one_shuffle_or_several(documents, fan_ou
     texts = [prose(n, 300) for n in range(30)]
     many = buckets.Buckets(19 * buckets.BUCKET_ENTRIES, fan_out=fan_out)
     parcels = map_texts(
-        documents(texts, 5), lambda chunks: many.send(counted(Words.of(c).hashes) for c in chunks), buckets.PARCELS
+        documents(texts, 5),
+        lambda chunks: many.send(counted(Words.of(chunk).hashes) for chunk in chunks),
+        buckets.PARCELS,
     )
-    sums = many.reduce(parcels, lambda entries: pa.record_batch({"n": [entries[1].tolist()]}), "n array<long>")
+    sums = many.reduce(parcels, lambda found: pa.record_batch({"n": [found[1].tolist()]}), "n array<long>")
     per_bucket = [counts for (counts,) in sums.collect()]
     assert len(per_bucket) == 20
     assert sorted(sum(per_bucket, [])) == sorted(Counter(" ".join(texts).split()).values())

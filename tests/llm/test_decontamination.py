@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import queries
 from riskloom.llm.decontamination import find_benchmark_text, n_matched_words
-from tests.llm.support import prose, stored_rows, with_clashing_columns, words_of
+from tests.llm.support import prose, runs, stored_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, physical_plan, rows_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def runs(words, width):
-    return [tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))] if words else []
-
-
 def matched_by_brute_force(text, items, passage_words, containment):
     """Every pair of an item and the position of a word in a window that holds one of its passages."""
     words, matched = words_of(text, WORD), set()
@@ -34,15 +30,17 @@ def matched_by_brute_force(text, items, passage_words, containment):
 @pytest.mark.parametrize(("passage_words", "containment", "shard_bytes"), [(None, 0.6, 10**6), (8, 0.8, 300)])
 def test_filters_and_bounds_lose_no_window(documents, table, passage_words, containment, shard_bytes):
     draw = random.Random(4)
-    items = list(enumerate(prose(n, size, "a b") for n, size in enumerate([1, 2, 3, 5, 9, 14, 20, 25, 30, 40])))
+    items = [(n, prose(n, size, "a b")) for n, size in enumerate([1, 2, 3, 5, 9, 14, 20, 25, 30, 40])]
 
     def quoting(item):
         words = [word for word in item.split() if draw.random() < 0.93]
-        return " ".join([prose(draw.random(), draw.randint(0, 9), "a b"), *words, prose(1, draw.randint(0, 1))])
+        before, after = prose(draw.random(), draw.randint(0, 9), "a b"), prose(1, draw.randint(0, 1))
+        return " ".join([before, *words, after])
 
     texts = [quoting(draw.choice(items)[1]) for _ in range(120)]
     benchmark = table("item_id long, text string", items)
-    found = find_benchmark_text(documents(texts), benchmark, passage_words, 3, containment, shard_bytes=shard_bytes)
+    settings = {"passage_words": passage_words, "containment": containment, "shard_bytes": shard_bytes}
+    found = find_benchmark_text(documents(texts), benchmark, **settings)
     for row in found.withColumn("n_hit", n_matched_words(F.col("matches"))).collect():
         expected = matched_by_brute_force(row.text, items, passage_words, containment)
         assert {(item, n) for first, end, item in row.matches for n in range(first, end)} == expected
@@ -50,7 +48,7 @@ def test_filters_and_bounds_lose_no_window(documents, table, passage_words, cont
 
 
 def test_verbatim_matches_awkward_rows_and_columns(documents, table):
-    items = [(1, "a b a b c a b"), (1, "a b a b c a b"), (None, "Café"), (2, None), (3, "?!"), (4, "z " * 3000)]
+    items = [(1, "a b a b c a b")] * 2 + [(None, "Café"), (2, None), (3, "?!"), (4, "z " * 3000)]
     cases = [
         ("x, A-b a_b c a b!", 8, [(1, 8, "1")]),
         ("x, A-b a_b c a b!", 8, [(1, 8, "1")]),

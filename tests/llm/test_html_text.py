@@ -14,6 +14,8 @@ from riskloom.llm.html_text.tree import parse
 from tests.llm.support import stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of
 
+SOUP_TAGS = "b p div ul ol li table tr td th caption tbody pre h1 dd br a".split()
+
 
 def text_of(page):
     return render(parse(page).root)
@@ -31,11 +33,15 @@ def text_of(page):
         ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
         ("a<span style=display:block>b</span><div style=display:inline>c</div>d", "a\nb\ncd"),
         ("x<pre>\na  b\n\n c</pre>y", "x\n\na  b\n\n c\n\ny"),
-        ("<ul><li>a<br>b<ol start=9><li>c<li hidden>-<li>d</ol><li>e</ul>f", "- a\n  b\n  9. c\n  10. d\n- e\n\nf"),
+        (
+            "<ul><li>a<br>b<ol start=9><li>c<li hidden>-<li>d</ol><li>e</ul>f",
+            "- a\n  b\n  9. c\n  10. d\n- e\n\nf",
+        ),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
         ("<table><th>Name<th>N<tr><td>a<td>100<td>!<tr><td><td>2</table>", "Name  N\na     100  !\n      2"),
         (
-            "<table><caption>T</caption>stray<tr><td rowspan=2>a<td>b<br>bb<td>c<tr><td colspan=2>d<td>e</table>",
+            "<table><caption>T</caption>stray<tr><td rowspan=2>a<td>b<br>bb<td>c"
+            "<tr><td colspan=2>d<td>e</table>",
             "T\nstray\na  b   c\n   bb\n   d      e",
         ),
         ("<table><tr><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e</table>", "a  b   c  e\n   dd"),
@@ -48,9 +54,7 @@ def test_layout(page, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("b p div ul ol li table tr td th caption tbody pre h1 dd br a".split()).flatmap(
-    lambda tag: st.sampled_from([f"<{tag}>", f"</{tag}>"])
-), max_size=30))
+@given(st.lists(st.sampled_from([form.format(tag) for tag in SOUP_TAGS for form in ("<{}>", "</{}>")])))
 def test_no_visible_word_is_lost_or_repeated_in_any_tag_soup(soup):
     page = "".join(f"{tag} w{number} " for number, tag in enumerate(soup))
     assert sorted(map(int, re.findall(r"w(\d+)", text_of(page)))) == list(range(len(soup)))

@@ -9,13 +9,13 @@ import pytest
 
 from riskloom.llm import queries
 from riskloom.llm.jaccard import drop_near_duplicates, link_documents, sets
-from tests.llm.support import components_by_search, prose, stored_rows, with_clashing_columns, words_of
+from tests.llm.support import components_by_search, prose, runs, stored_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, rows_of
 
 
 def linked_by_all_pairs(rows, width=5, threshold=Fraction(3, 4)):
     sequences = [words_of(text) for _, text in rows]
-    shingles = [{tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} - {()} for words in sequences]
+    shingles = [set(runs(words, width)) for words in sequences]
     links = [
         (i, j)
         for (i, one), (j, other) in combinations(enumerate(shingles), 2)
@@ -44,8 +44,9 @@ def edited_copies(seed, n_texts, n_words=60):
     return list(zip(draw.sample(range(-500, 500), n_texts), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("width", "threshold", "trie_tokens"), [(5, 0.75, 1 << 18), (5, 0.75, 3000), (2, 0.9, 8000)])
-def test_every_link_is_found_however_the_tries_are_cut(documents, many_tasks, monkeypatch, width, threshold, trie_tokens):
+@pytest.mark.parametrize("settings", [(5, 0.75, 1 << 18), (5, 0.75, 3000), (2, 0.9, 8000)], ids=str)
+def test_every_link_is_found_however_the_tries_are_cut(documents, many_tasks, monkeypatch, settings):
+    width, threshold, trie_tokens = settings
     monkeypatch.setattr(sets, "LEAST_HOT_DRAWS", 1)
     rows = edited_copies(width, 400)
     expected = linked_by_all_pairs(rows, width, Fraction(str(threshold)))
@@ -56,7 +57,8 @@ def test_every_link_is_found_however_the_tries_are_cut(documents, many_tasks, mo
 def test_one_document_of_a_crowded_group_stays(documents, many_tasks):
     rows = edited_copies(9, 400)
     kept = drop_near_duplicates(documents(rows, 3), trie_tokens=3000)
-    assert_same_rows(rows_of(kept, "doc_id"), {(component,) for _, _, component, _ in linked_by_all_pairs(rows)})
+    components = {(component,) for _, _, component, _ in linked_by_all_pairs(rows)}
+    assert_same_rows(rows_of(kept, "doc_id"), components)
 
 
 def test_awkward_rows_and_columns(documents):

@@ -33,7 +33,8 @@ def test_forward_backward_sums_over_all_labellings():
     marginals, steps = np.zeros_like(scores), np.zeros((3, 3))
     for positions in np.split(np.arange(len(scores)), lengths.cumsum()[:-1]):
         labellings = np.array(list(product(range(3), repeat=len(positions))), int)
-        odds = np.exp([scores[positions, path].sum() + transitions[path[:-1], path[1:]].sum() for path in labellings])
+        moves = transitions[labellings[:, :-1], labellings[:, 1:]]
+        odds = np.exp(scores[positions, labellings].sum(axis=1) + moves.sum(axis=1))
         for path, probability in zip(labellings, odds / odds.sum()):
             marginals[positions, path] += probability
             np.add.at(steps, (path[:-1], path[1:]), probability)
@@ -51,7 +52,8 @@ def test_switches_are_found_and_shared_words_follow_their_neighbours(model, docu
 
 
 def test_the_sample_is_bounded_and_independent_of_partitions(labelled):
-    one, other = (LanguageModel.fit(labelled.repartition(n), max_passages=12, passage_chars=50) for n in (1, 4))
+    bounds = {"max_passages": 12, "passage_chars": 50}
+    one, other = (LanguageModel.fit(labelled.repartition(n), **bounds) for n in (1, 4))
     np.testing.assert_equal(one.weights, other.weights)
     assert len(one.lexicon.words) <= 12 * 25 / 3
 
@@ -65,7 +67,8 @@ def test_awkward_rows_and_columns(model, documents):
     assert identified.where("(lang_pred = 'und') <> (score = 0) OR score NOT BETWEEN 0 AND 1").isEmpty()
     assert model.identify(documents([])).collect() == []
     assert set(rows_of(LanguageModel.fit(documents([])).identify(docs), "lang_pred")) == {("und",)}
-    assert set(rows_of(LanguageModel.fit(docs).identify(docs), "lang_pred", "score")) == {("und", 0), ("wrong", 1)}
+    of_one_language = LanguageModel.fit(docs).identify(docs)
+    assert set(rows_of(of_one_language, "lang_pred", "score")) == {("und", 0), ("wrong", 1)}
 
 
 def test_held_out_documents_get_their_languages(spark):

@@ -22,7 +22,10 @@ def test_notices_headers_and_licence_files_are_recognised(documents):
         ("A photo. This image is published under CC BY-SA 3.0! Enjoy.", ["CC-BY-SA-3.0"]),
         (f"MIT License\n\nCopyright (c) 2020 Somebody\n{MIT_TEXT.replace('merge, ', '')}", ["MIT"]),
         (header, ["GPL-2.0"]),
-        ("ALL RIGHTS RESERVED\nLicensed under the Apache License v2.0", ["Apache-2.0", "LicenseRef-All-Rights-Reserved"]),
+        (
+            "ALL RIGHTS RESERVED\nLicensed under the Apache License v2.0",
+            ["Apache-2.0", "LicenseRef-All-Rights-Reserved"],
+        ),
         ("Licensed under the Homemade License.", []),
         ("People ask whether all rights reserved by a publisher pass to whoever buys the firm", []),
         (f"{prose(3, 60_000)}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
@@ -33,7 +36,8 @@ def test_notices_headers_and_licence_files_are_recognised(documents):
     rows = [(None, text) for text, _ in cases * 2]
     scanned = scan_licences(with_clashing_columns(documents(rows)))
     assert_same_rows(rows_of(scanned, "text", "licences"), cases * 2)
-    assert scanned.where("(licence IS NULL) <> (size(licences) = 0) OR (dice IS NULL) <> (licence IS NULL)").isEmpty()
+    gaps = scanned.selectExpr("licence IS NULL", "dice IS NULL", "size(licences) = 0")
+    assert set(rows_of(gaps)) == {(True, True, True), (False, False, False)}
     assert scan_licences(documents([])).count() == 0
 
 
@@ -43,7 +47,8 @@ def test_pruning_loses_no_match(documents, many_tasks, threshold):
     templates = [(f"licence {n}", prose(n, draw.randint(1, 14), "ta ko mi")) for n in range(25)]
 
     def edited(text):
-        return " ".join(word for word in text.split() + prose(draw.random(), 2).split() if draw.random() < 0.85)
+        words = text.split() + prose(draw.random(), 2).split()
+        return " ".join(word for word in words if draw.random() < 0.85)
 
     def bigrams(text):
         return set(zip(text.split(), text.split()[1:]))

@@ -26,10 +26,10 @@ def test_the_corpus_is_cleaned_as_by_exact_counts(spark):
     assert_same_rows(queries.texts_without_boilerplate(spark, data_folder("sf0.001")), expected)
 
 
-def test_lines_near_the_threshold_are_decided_exactly_despite_a_rough_sketch(documents, many_tasks, monkeypatch):
+def test_lines_near_the_threshold_are_decided_exactly(documents, many_tasks, monkeypatch):
     monkeypatch.setattr(line_dedup, "HOT_LINES", 3)
     spreads = [*range(190, 211), 240, 600]
-    rows = [(n, "\n".join(f"on {spread}" for spread in spreads if n < spread), f"site {n}") for n in range(600)]
+    rows = [(n, "\n".join(f"on {most}" for most in spreads if n < most), f"site {n}") for n in range(600)]
     rows.append((600, "one site's refrain\n" * 5000, "site 0"))
     docs = documents([(doc_id, text, "en", site) for doc_id, text, site in rows])
     cleaned = remove_boilerplate(docs, min_sites=200, sketch_bits=8)

@@ -26,7 +26,8 @@ def baseline_scores(training, rows):
     total = counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, text in rows:
         seen = [counts[token] for token in [*words_of(text), " end"]]
-        yield doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.5) / total) for count in seen)
+        score = sum(math.log10((count + 0.5) / total) for count in seen)
+        yield doc_id, len(seen), sum(map(bool, seen)), score
 
 
 def bits_one_at_a_time(model, text):
@@ -53,7 +54,8 @@ def bits_one_at_a_time(model, text):
 
 def test_texts_in_step_cost_what_they_cost_alone_bit_by_bit(model):
     texts = [text.encode() for text in ("", "x" * 255, prose(99, 200), "Größe 字 " * 40, "x" * 256)]
-    assert model.code_lengths(texts) == pytest.approx([bits_one_at_a_time(model, text) for text in texts], rel=2e-3)
+    expected = [bits_one_at_a_time(model, text) for text in texts]
+    assert model.code_lengths(texts) == pytest.approx(expected, rel=2e-3)
 
 
 def test_familiar_text_is_cheap_and_the_mixer_adapts_to_strange_text(model):
@@ -72,7 +74,7 @@ def test_awkward_rows_and_columns(model, documents, many_tasks):
     rows = [(1, None), (2, ""), (3, "TA ko\tnew"), (3, "TA ko\tnew"), (3, "mi"), (None, prose(1, 40_000))]
     docs = with_clashing_columns(documents(rows))
     scored = score_texts(docs, model, UnigramModel.fit(documents(TEXTS)), broadcast_keys=3)
-    assert_same_rows(rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score"), baseline_scores(TEXTS, rows))
+    assert_same_rows(rows_of(scored, *BASELINE_COLUMNS), baseline_scores(TEXTS, rows))
     assert len(set(rows_of(scored.where("score < 0"), "score"))) == 4
 
     nothing = documents([])
@@ -86,7 +88,7 @@ def test_the_corpus_is_scored_from_its_training_part(spark):
     scored = queries.language_model_scores(spark, data_folder("sf0.001"))
     stored = stored_rows("documents", "doc_id", "text")
     training = [text for doc_id, text in stored if zlib.crc32(b"%d" % doc_id) % 5 != 1]
-    assert_same_rows(rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score"), baseline_scores(training, stored))
+    assert_same_rows(rows_of(scored, *BASELINE_COLUMNS), baseline_scores(training, stored))
     scored = pandas_of(scored)
     assert set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
     medians = scored.groupby("held_out").bits_per_byte.median()

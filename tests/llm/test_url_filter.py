@@ -55,12 +55,14 @@ def test_the_index_loses_no_match(table, many_tasks):
 def test_rules_are_filed_under_their_rarest_closed_token(table):
     rules = [UrlRule("site", "||shop.com/cart/"), UrlRule("open", "rare.com/x*"), UrlRule("none", "ban*ner")]
     url_tokens = table("token string", ["com"] * 3 + ["shop"] + ["cart"] * 2)
-    assert rows_of(rule_index(url_tokens, rules), "rule", "token") == [("none", ""), ("open", "com"), ("site", "shop")]
+    filed = rows_of(rule_index(url_tokens, rules), "rule", "token")
+    assert filed == [("none", ""), ("open", "com"), ("site", "shop")]
 
 
 def test_empty_tables_and_rule_lists(table):
     assert judge_urls(table("url string", []), queries.SITE_RULES).count() == 0
-    assert rows_of(judge_urls(table("url string", ["a://b"]), [], BLOCK), "rule", "verdict") == [(None, BLOCK)]
+    without_rules = judge_urls(table("url string", ["a://b"]), [], BLOCK)
+    assert rows_of(without_rules, "rule", "verdict") == [(None, BLOCK)]
 
 
 def test_every_page_gets_the_longest_fitting_site_rule(spark):
