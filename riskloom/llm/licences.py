@@ -24,7 +24,7 @@ EQUIVALENTS = (
     (r"\blicence", "license"),
     (r"\b(?:available|distributed|published|released) under\b", "licensed under"),
     (r"^(?:this|the|all) \w+ (?:is|are) licensed under\b", "licensed under"),
-    (r"\bunder the terms of\b", "under"),
+    (r"(?<=under) the terms of\b", ""),
     (r"\bv ?(?=\d)", "version "),
 )
 _ROUNDING = 1e-9
@@ -113,7 +113,7 @@ def _suspects(docs: DataFrame, templates: list[list[str]], threshold: float) ->
         return F.split(F.lit(" ".join(sorted(words))), " ")
 
     words = F.split(F.lower("text"), NOT_A_WORD)
-    rewritten = tuple(wording.split()[0] for _, wording in EQUIVALENTS)
+    rewritten = tuple(wording.split()[0] for _, wording in EQUIVALENTS if wording)
     usable = {word for bigrams in templates for bigram in bigrams for word in bigram.split()}
     usable = {word for word in usable if not word.startswith(rewritten)}
     present = docs.select(F.explode_outer(F.array_intersect(words, constant(usable))).alias("word"))
