@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.common.arrays import piece_sums, run_starts
-from riskloom.llm.common.batches import lists_per_row, with_measures
+from riskloom.llm.common.batches import CHUNK_BYTES, lists_per_row, with_measures
 from riskloom.llm.common.words import LETTERS, Words
 from riskloom.llm.language.chains import Chains
 from riskloom.llm.language.features import N_FEATURES, Lexicon, WordFeatures
@@ -67,7 +67,9 @@ class LanguageModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = f"lang_pred string, score double, spans {SPANS}"
-        return with_measures(docs, lambda texts: shared.value._label(texts), schema)
+        # A chunk's working arrays have a column per language.
+        chunk_bytes = CHUNK_BYTES // (1 + len(self.languages) // 16)
+        return with_measures(docs, lambda texts: shared.value._label(texts), schema, chunk_bytes=chunk_bytes)
 
     def _label(self, texts: list[bytes]) -> tuple:
         if not self.languages:

@@ -1,4 +1,4 @@
-"""Licence matching, against comparing every line with every template."""
+"""Licence matching, against comparing every line with every template. The documents are made up."""
 
 import random
 
