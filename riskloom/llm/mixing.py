@@ -15,8 +15,6 @@ from riskloom.llm.common.words import WORD_PATTERN
 from riskloom.operators.ordering import number_rows
 from riskloom.sources.storage import materialize
 
-DOCUMENTS_PER_SLICE = 100_000
-
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)`` that deals a repeating cycle to the sources by code point, null last."""
@@ -49,7 +47,6 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: float = 2,
     seed: int = 42,
-    documents_per_slice: int = DOCUMENTS_PER_SLICE,
 ) -> DataFrame:
     """Add ``size`` in words, the source's ``source_size`` and ``target``, and the document's ``copies``.
 
@@ -74,7 +71,7 @@ def plan_mix(
     sources = water_fill(sources, budget, max_epochs)
     sources = sources.withColumn("epochs", F.expr("zeroifnull(floor(try_divide(target, source_size)))"))
 
-    plan = attach(sources, F.col("source"), _last_draws(sized, sources, documents_per_slice))
+    plan = attach(sources, F.col("source"), _last_draws(sized, sources))
     plan = plan.select("source", "source_size", "target", F.struct("epochs", "last_draw").alias("copies"))
     copies = F.col("copies.epochs") + F.when(draw <= F.col("copies.last_draw"), 1).otherwise(0)
     return attach(docs, F.col("source"), join_side(plan)).withColumns({"size": size, "copies": copies})
@@ -91,14 +88,15 @@ def _sum_before(value: str, order: str) -> Column:
     return F.zeroifnull(F.sum(value).over(earlier))
 
 
-def _last_draws(sized: DataFrame, sources: DataFrame, documents_per_slice: int) -> DataFrame:
+def _last_draws(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """``(source, last_draw)``: documents up to this draw make up the source's fractional epoch.
 
     No source is sorted. Its draws are cut into slices, whose totals show the one slice in which the
-    wanted words run out, and only that slice is put in order.
+    wanted words run out, and only that slice is put in order. Both windows hold about the square root of the
+    source's documents.
     """
     wanted = sources.selectExpr(
-        "source", "target - epochs * source_size AS wanted", f"ceil(n_docs / {documents_per_slice}) AS slices"
+        "source", "target - epochs * source_size AS wanted", "ceil(sqrt(n_docs)) AS slices"
     )
     sliced = attach(sized, F.col("source"), join_side(wanted))
     sliced = sliced.withColumn("slice", F.floor(F.col("draw") * F.col("slices")))

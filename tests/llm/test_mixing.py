@@ -18,7 +18,12 @@ def test_weights_cycle_over_sources_by_code_point_with_null_last(documents):
 
 @pytest.mark.parametrize(
     ("budget", "targets"),
-    [(16, [10, 4, 2, 0, 0]), (110, [20, 60, 30, 0, 0]), (200, [20, 80, 100, 0, 0]), (9999, [20, 80, 2000, 0, 0])],
+    [
+        (16, [10, 4, 2, 0, 0]),
+        (110, [20, 60, 30, 0, 0]),
+        (200, [20, 80, 100, 0, 0]),
+        (9999, [20, 80, 2000, 0, 0]),
+    ],
 )
 def test_excess_is_shared_again_until_no_source_is_above_its_cap(table, budget, targets):
     rows = [(0, 10, 5.0), (1, 40, 2.0), (2, 1000, 1.0), (3, 0, 5.0), (4, 70, 0.0)]
@@ -26,11 +31,12 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(table, budget,
     assert [target for _, target in rows_of(filled, "source", "target")] == pytest.approx(targets)
 
 
-def test_a_hot_source_meets_its_target_alike_for_any_slices_and_partitions(documents, table, many_tasks):
+def test_a_hot_source_meets_its_target_alike_for_any_partitions(documents, table, many_tasks):
     draw = random.Random(1)
-    rows = [(n, "w " * draw.randint(0, 40), "en", draw.choice(["hot", "hot", "cold", None])) for n in range(900)]
+    sources = ["hot", "hot", "cold", None]
+    rows = [(n, "w " * draw.randint(0, 40), "en", draw.choice(sources)) for n in range(900)]
     weights = table("source string, weight double", [("hot", 1.0), ("cold", 1.0), (None, 0.7), ("gone", 9.0)])
-    plan = plan_mix(documents(rows), weights, budget_share=1.1, documents_per_slice=7)
+    plan = plan_mix(documents(rows), weights, budget_share=1.1)
     assert rows_of(plan) == rows_of(plan_mix(documents(rows, 5), weights, budget_share=1.1))
     assert rows_of(plan) != rows_of(plan_mix(documents(rows), weights, budget_share=1.1, seed=7))
     plan = pandas_of(plan).assign(taken=lambda plan: plan["size"] * plan.copies)
@@ -41,7 +47,7 @@ def test_a_hot_source_meets_its_target_alike_for_any_slices_and_partitions(docum
 
 
 def test_awkward_rows_and_columns(documents, table):
-    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, None, None, "x"), (2, "w " * 100_000, "en", "y")]
+    rows = [(1, "a b", None, "x")] * 2 + [(None, None, None, "x"), (2, "w " * 100_000, "en", "y")]
     weights = table("source string, weight double", [("x", 1.0)])
     plan = plan_mix(with_clashing_columns(documents(rows)), weights)
     assert rows_of(plan, "doc_id", "size", "source_size", "target", "copies", "weight") == [
