@@ -24,6 +24,8 @@ def start_session(name: str = "riskloom") -> SparkSession:
         # Wide rows can yield methods that the JVM refuses to compile; have Spark split those up.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Training runs thousands of short Python tasks, each of which TCP would delay.
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
