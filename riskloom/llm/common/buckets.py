@@ -105,9 +105,9 @@ class Buckets:
         held, sender = [], TaskContext.get().partitionId()
         for part in parts:
             held.append(part)
-            if sum(entries.shape[1] for entries in held) > 3 * BUCKET_ENTRIES:
+            if sum(entries.shape[1] for entries in held) > 2 * BUCKET_ENTRIES:
                 held = [self.merge(held)]
-                if held[0].shape[1] > 2 * BUCKET_ENTRIES:
+                if held[0].shape[1] > 1.5 * BUCKET_ENTRIES:
                     yield self.parcels(held.pop(), sender=sender)
         if held:
             yield self.parcels(self.merge(held), sender=sender)

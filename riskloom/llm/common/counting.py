@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.common.arrays import SortedHashes
 from riskloom.llm.common.batches import CHUNK_BYTES, lists_per_row, map_texts, unsigned, with_measures
 from riskloom.llm.common.buckets import PARCELS, Buckets
-from riskloom.llm.common.frames import attach, frequent_floor, row_key
+from riskloom.llm.common.frames import attach, frequent_floor, materialize_alone, row_key
 from riskloom.llm.common.words import Words
 from riskloom.sources.storage import materialize
 
@@ -40,7 +40,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def as_rows(entries: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(list(entries.view(np.int64)), ["key", "count"])
 
-    return materialize(buckets.reduce(map_texts(docs, send, PARCELS), as_rows, "key long, count long"))
+    return materialize_alone(buckets.reduce(map_texts(docs, send, PARCELS), as_rows, "key long, count long"))
 
 
 @dataclass(frozen=True)

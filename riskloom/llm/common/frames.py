@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import session_settings
 from riskloom.sources.storage import materialize
 
 BROADCAST_VALUES = 500_000
@@ -38,6 +39,13 @@ def attach(frame: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(values_name)).drop(key_name, values_name)
 
 
+def materialize_alone(frame: DataFrame) -> DataFrame:
+    """Store a table, and have Spark drop the large shuffles behind it now instead of at some later time."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_settings(frame.sparkSession, cleanup):
+        return materialize(frame)
+
+
 def join_side(frame: DataFrame, values_per_row: Column | int = 1) -> DataFrame:
     """Store a table and measure it: a small one is broadcast in joins, and a larger one shuffled."""
     stored = materialize(frame)
