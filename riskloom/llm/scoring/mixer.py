@@ -16,10 +16,10 @@ from riskloom.llm.scoring.predictors import FILL, HISTORY, LOG_ODDS_UNIT, N_CONT
 BLOCK_BYTES = 256
 TEXTS_IN_STEP = 48
 N_GATES = 6
-N_CONFIDENCES = 16
+# Mixed log-odds are cut off here, and the map has a correction for every whole number from 1 up to it.
+MAX_LOG_ODDS = 15
 MIXER_RATE, MAP_RATE = 0.001, 0.005
 MAX_STEP = 0.1
-MAX_LOG_ODDS = 30
 
 
 @dataclass
@@ -33,7 +33,7 @@ class Mixer:
     def even(cls) -> "Mixer":
         """Averages the predictions and corrects nothing."""
         weights = np.full((N_CONTEXTS, N_GATES, 8), 1 / N_CONTEXTS, np.float32)
-        return cls(weights, np.zeros(N_CONFIDENCES, np.float32))
+        return cls(weights, np.zeros(MAX_LOG_ODDS, np.float32))
 
     def code_lengths(
         self, texts: list[bytes], table: np.ndarray, slot_bits: int, learn: bool = False
@@ -44,7 +44,7 @@ class Mixer:
         """
         data, begins, n_blocks = framed(texts, BLOCK_BYTES)
         blocks = sliding_window_view(data, HISTORY + BLOCK_BYTES)
-        longest_first, nats = np.argsort(-n_blocks, kind="stable"), np.zeros(len(texts))
+        longest_first, bits = np.argsort(-n_blocks, kind="stable"), np.zeros(len(texts))
         for group in np.split(longest_first, range(TEXTS_IN_STEP, len(texts), TEXTS_IN_STEP)):
             weights = np.repeat(self.weights[:, None], len(group), axis=1)
             corrections = np.tile(self.corrections, (len(group), 1))
@@ -52,10 +52,10 @@ class Mixer:
                 going = group[n_blocks[group] > block]
                 own = blocks[begins[going] + block * BLOCK_BYTES]
                 states = weights[:, : len(going)], corrections[: len(going)]
-                nats[going] += _step(own, table, slot_bits, *states)
+                bits[going] += _step(own, table, slot_bits, *states)
             if learn:
                 self.weights, self.corrections = weights.mean(axis=1), corrections.mean(axis=0)
-        return nats / np.log(2)
+        return bits
 
 
 def _step(
@@ -69,19 +69,23 @@ def _step(
     gates = np.eye(N_GATES, dtype=np.float32).take(place.reshape(n_texts, width), axis=0, mode="clip")
     weighted = gates @ (weights * LOG_ODDS_UNIT)
     weighted *= inputs
-    mixed = weighted.sum(axis=0).reshape(n_texts, -1)
+    mixed = weighted.sum(axis=0).reshape(n_texts, -1).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
 
-    side = np.sign(mixed)
-    confidence = np.minimum(np.abs(mixed), N_CONFIDENCES - 1).astype(np.int64)
-    confidence += np.arange(n_texts)[:, None] * N_CONFIDENCES
-    odds_against = np.exp(-(mixed + side * corrections.take(confidence)).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS))
-    inverse = 1 + odds_against
-    errors = odds_against / inverse
+    # The map is odd, so that the probabilities of a bit's two values still add up to 1.
+    maps = np.hstack([-corrections[:, ::-1], np.zeros((n_texts, 1), np.float32), corrections])
+    centres = np.arange(MAX_LOG_ODDS, maps.size, maps.shape[1], dtype=np.float32)[:, None]
+    entries = (np.rint(mixed) + centres).astype(np.int64)
+    mixed += maps.take(entries)
+    errors = np.exp(-mixed)
+    inverse = errors + 1
+    errors /= inverse
 
     inputs *= errors.reshape(n_texts, width, 8)
     weights += (gates.transpose(0, 2, 1) @ inputs * (MIXER_RATE * LOG_ODDS_UNIT)).clip(-MAX_STEP, MAX_STEP)
-    pulls = np.bincount(confidence.ravel(), (errors * side).ravel(), corrections.size)
-    corrections += (MAP_RATE * pulls.reshape(corrections.shape)).clip(-MAX_STEP, MAX_STEP)
+    pulls = np.zeros_like(maps)
+    np.add.at(pulls.ravel(), entries.ravel(), errors.ravel())
+    pulls = (pulls - pulls[:, ::-1])[:, -MAX_LOG_ODDS:]
+    corrections += (MAP_RATE * pulls).clip(-MAX_STEP, MAX_STEP)
     # History and filling were coded at even odds, which is taken off again.
     n_unreal = HISTORY + (blocks[:, HISTORY:] == ord(FILL)).sum(axis=1)
-    return np.log(inverse).sum(axis=1, dtype=np.float64) - 8 * n_unreal * float(np.log(np.float32(2)))
+    return np.log2(inverse).sum(axis=1) - 8 * n_unreal

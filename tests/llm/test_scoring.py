@@ -14,6 +14,7 @@ from tests.llm.support import prose, stored_rows, with_clashing_columns, words_o
 from tests.support import assert_same_rows, data_folder, pandas_of, rows_of
 
 TEXTS = [prose(n, 150) for n in range(60)]
+BASELINE_COLUMNS = ("doc_id", "n_tokens", "n_known", "base_score")
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +43,12 @@ def bits_one_at_a_time(model, text):
             cell, gate = cells[:, block + byte, bit // 4], min(places[block + byte], mixer.N_GATES - 1)
             inputs = table[cell, bit % 4]
             assert (table[cell ^ (15 >> bit % 4), bit % 4] == -inputs).all()
-            mixed = state[0][:, gate, bit] @ inputs
-            confidence = min(int(abs(mixed)), mixer.N_CONFIDENCES - 1)
-            probability = 1 / (1 + math.exp(-mixed - np.sign(mixed) * state[1][confidence]))
+            mixed = np.clip(state[0][:, gate, bit] @ inputs, -mixer.MAX_LOG_ODDS, mixer.MAX_LOG_ODDS)
+            side, confidence = np.sign(round(mixed)), abs(round(mixed)) - 1
+            probability = 1 / (1 + math.exp(-mixed - side * state[1][confidence]))
             bits -= math.log2(probability)
             pulls[0][:, gate, bit] += mixer.MIXER_RATE * (1 - probability) * inputs
-            pulls[1][confidence] += mixer.MAP_RATE * (1 - probability) * np.sign(mixed)
+            pulls[1][confidence] += mixer.MAP_RATE * (1 - probability) * side
         state = [values + pull.clip(-mixer.MAX_STEP, mixer.MAX_STEP) for values, pull in zip(state, pulls)]
     return bits
 
