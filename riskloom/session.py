@@ -21,6 +21,7 @@ def start_session(name: str = "riskloom") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         # Wide rows can yield methods that the JVM refuses to compile; have Spark split those up.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

@@ -78,6 +78,13 @@ def test_features_of_the_coded_stage_see_filled_values_and_exact_text(spark, awk
     assert found.payment_late_count.to_dict() == counts(paid > due)
 
 
+def test_tuned_candidates_stay_within_their_limits(spark):
+    rows = pandas_of(modelling.tune_model_settings(spark, data_folder("sf0.001")))
+    candidates = rows.groupby("candidate_no").first()
+    assert (candidates.most_leaves <= [31, 8, 8, 4]).all() and list(candidates.n_rounds[2:]) == [100, 1]
+    assert list(candidates.index[candidates.is_best]) == [candidates.auc.idxmax()]
+
+
 def test_the_chain_is_accurate_and_calibrated_on_twenty_thousand_applicants(spark):
     decided = modelling.applications_to_decisions(spark, data_folder("sf0.1"))
     held_out = pandas_of(decided.where("split = 'validation'"))
