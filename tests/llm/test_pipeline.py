@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from riskloom.llm.common import frames
 from riskloom.sources.storage import materialize
 from riskloom.sources.tables import write_table
 from tests.llm.support import prose, with_clashing_columns
@@ -17,7 +18,11 @@ def folder(table, tmp_path):
     return str(tmp_path)
 
 
-def test_every_stage_removes_its_planted_cases_and_nothing_else(spark, documents, folder):
+def test_every_stage_removes_its_planted_cases_and_nothing_else(
+    spark, documents, folder, many_tasks, monkeypatch
+):
+    # Nothing counts as small, so the stages take the joins that a large corpus would.
+    monkeypatch.setattr(frames, "BROADCAST_VALUES", -1)
     clean = [(n, prose(n, 100), "aa", f"site {n % 6}") for n in range(24)]
     clean += [(n, prose(n, 100, "sch ung eit"), "bb", None) for n in range(24, 30)]
     planted = [(100, None), (101, "12 34"), (102, "Mitako so!"), clean[6], (103, clean[7][1] + " ko")]
