@@ -21,7 +21,7 @@ from riskloom.functions.sql import named
 from riskloom.llm.common.components import connected_components
 from riskloom.llm.common.frames import attach, free_name, join_side, row_key
 from riskloom.llm.jaccard.sets import ShingleSets
-from riskloom.llm.jaccard.tiles import TRIE_TOKENS, all_links, connecting_links
+from riskloom.llm.jaccard.tiles import TRIE_TOKENS, find_links
 
 
 def link_documents(
@@ -35,7 +35,7 @@ def link_documents(
     an id are each judged by their own text.
     """
     sets = ShingleSets.of(docs, width, _exact(threshold))
-    links = all_links(sets, trie_tokens)
+    links = find_links(sets, trie_tokens, must_count=True)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = attach(_groups(sets, links), F.col("set_id"), counts)
     n_links = "copies - 1 + zeroifnull(n_links) AS n"
@@ -50,11 +50,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of every component of :func:`link_documents`: one with the least id, null last.
 
-    Links need not be counted here, so sets that are already known to be connected are not compared,
-    and a huge group of near copies costs time in proportion to its size.
+    Links need not be counted here, so far fewer members of a huge group of near copies are compared.
     """
     sets = ShingleSets.of(docs, width, _exact(threshold))
-    groups = _groups(sets, connecting_links(sets, trie_tokens))
+    groups = _groups(sets, find_links(sets, trie_tokens, must_count=False))
     groups = groups.selectExpr("fingerprint", "first_row.row_key AS kept_key")
     key = free_name(docs, "row_key")
     surplus = attach(sets.rows, F.col("fingerprint"), join_side(groups)).where("row_key <> kept_key")

@@ -1,20 +1,21 @@
 """Spread the join over tries of bounded size.
 
 If two sets link at threshold ``t``, their first common token leaves at least ``t`` of the larger set and
-``2t / (1 + t)`` of the smaller. Such tokens are a set's *probing* and *stored* prefix. Each set is stored
-in one *home*, which it shares with most of its likely partners, and visits every home whose stored
-prefixes hold a token of its probing prefix. So any two sets meet at most once as larger visitor and
-smaller resident, and a set travels once per home, not once per token. A crowded home is cut into tiles.
-"""
+``2t / (1 + t)`` of the smaller. Such tokens are a set's *probing* and *stored* prefix. Each set resides in
+one *home*, which it shares with most of its likely partners and which has as many tries as it needs. A set
+visits every trie in which a lesser set's stored prefix has a token of its probing prefix. So two sets meet
+at most once, and a set travels once per trie, not once per token.
 
-from functools import partial
+A crowded home is usually one text with many small changes. Its *bulk*, the sets so close to the home's
+majority tokens that their links are certain, is settled by arithmetic and never compared with itself.
+"""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common.components import connected_components
-from riskloom.llm.common.frames import attach, join_side
+from riskloom.functions.sql import named
+from riskloom.llm.common.frames import join_side
 from riskloom.llm.jaccard.sets import ShingleSets
 from riskloom.llm.jaccard.trie import LINKS, join_tile
 from riskloom.sources.storage import materialize
@@ -22,101 +23,108 @@ from riskloom.sources.storage import materialize
 TRIE_TOKENS = 1 << 18
 # What a set costs a trie beyond its tokens.
 SET_OVERHEAD = 64
+HOME_STEPS = 2
 
 
-def all_links(sets: ShingleSets, trie_tokens: int) -> DataFrame:
-    """Rows of ``LINKS`` whose edges connect all linked sets, and whose counts add up to all links."""
-    return _join_homes(sets, _visits(sets), trie_tokens)
-
-
-def connecting_links(sets: ShingleSets, trie_tokens: int) -> DataFrame:
-    """``(node, root)`` edges that connect the same sets as all links do.
+def find_links(sets: ShingleSets, trie_tokens: int, must_count: bool) -> DataFrame:
+    """Rows of ``LINKS`` whose edges connect exactly the sets that links connect.
 
-    The residents of a crowded home are first joined in random, overlapping tries, which connects the bulk
-    of a group of near copies in linear time. That bulk then lives apart and is visited only by the others.
+    With ``must_count``, each set's ``n_links`` add up to the copies of all its partners.
     """
-    join = partial(_join_homes, sets, trie_tokens=trie_tokens)
-    visits = _visits(sets)
-    crowded = visits.groupBy("home").agg(_n_slices("is_stored", trie_tokens / 2).alias("n_lots"))
-    crowded = join_side(crowded.where("n_lots > 2"))
-    if crowded.isEmpty():
-        return join(visits).drop("n_links")
-
-    tries = (F.xxhash64("home", F.lit(salt), _slice("n_lots", salt)) for salt in (1, 2))
-    residents = visits.where("is_stored").join(crowded, "home")
-    known = connected_components(join(residents.withColumn("home", F.explode(F.array(*tries)))))
-    visits = attach(visits, F.col("set_id"), known).withColumn("root", F.coalesce("root", "set_id"))
-    sizes = visits.where("is_stored").join(crowded, "home").groupBy("home", "root").count()
-    bulks = sizes.groupBy("home").agg(F.max(F.struct("count", "root")).root.alias("bulk"))
-    wings = """inline(array(
-        named_struct('wing', 0, 'is_stored', is_stored AND NOT in_bulk, 'is_probing', true),
-        named_struct('wing', 1, 'is_stored', is_stored AND in_bulk, 'is_probing', NOT in_bulk)))"""
-    rest = (
-        visits.join(join_side(bulks), "home", "left")
-        .withColumn("in_bulk", F.expr("root <=> bulk"))
-        .selectExpr("set_id", "load", "home", wings)
-        .withColumn("home", F.xxhash64("home", "wing"))
-    )
-    return known.unionByName(join(materialize(rest)).drop("n_links"))
-
-
-def _visits(sets: ShingleSets) -> DataFrame:
-    """One row per set and ``home`` that it visits, with its ``load`` and whether it ``is_stored`` there."""
     least, whole = sets.threshold.as_integer_ratio()
     prefixes = sets.ordered.selectExpr(
         "set_id",
         "size",
         f"size(tokens) + {SET_OVERHEAD} AS load",
         f"inline(filter(tokens, token -> token.rest * {whole} >= size * {least}))",
-    ).selectExpr("set_id", "load", "token", f"rest * {whole + least} >= size * {2 * least} AS is_stored")
-    stored = prefixes.where("is_stored")
-    first_holders = stored.groupBy("token").agg(F.min("set_id").alias("home"))
-    homes = stored.join(join_side(first_holders), "token").groupBy("set_id", "load")
-    homes = materialize(homes.agg(F.min("home").alias("home")))
-    routes = stored.join(homes, "set_id").select("token", "home").distinct()
-    probes = prefixes.join(join_side(routes), "token").selectExpr("set_id", "load", "home", "false AS own")
+    ).selectExpr("set_id", "size", "load", "token", f"rest * {whole + least} DIV {least} - size AS reach")
+    # If a token is the first in common, ``reach`` is the greatest size that the partner can have.
+    stored = prefixes.where("reach >= size")
+    homes = _homes(stored)
+    bulk = _bulk(sets, homes, trie_tokens, must_count)
+    hubs = bulk.selectExpr("node AS set_id", "root AS hub")
+
+    residents = homes.join(hubs, "set_id", "left").withColumn("wing", F.xxhash64("hub"))
+    residents = _sliced(residents, ["home", "wing"], trie_tokens)
+    residents = materialize(residents.selectExpr("set_id", "wing", "xxhash64(home, wing, slice) AS trie"))
+    visitors = _visitors(prefixes.join(hubs, "set_id", "left"), stored.join(residents, "set_id"))
+    return bulk.unionByName(_joined(sets, residents, _sliced(visitors, ["trie"], trie_tokens)))
+
+
+def _homes(stored: DataFrame) -> DataFrame:
+    """Each storable set's ``home``: the least set within a few steps over shared stored tokens."""
+    labelled = stored.withColumn("home", F.col("set_id"))
+    for _ in range(HOME_STEPS):
+        by_token = join_side(labelled.groupBy("token").agg(F.min("home").alias("home")))
+        homes = stored.join(by_token, "token").groupBy("set_id", "load").agg(F.min("home").alias("home"))
+        labelled = stored.join(homes, "set_id")
+    return materialize(homes)
+
+
+def _bulk(sets: ShingleSets, homes: DataFrame, trie_tokens: int, must_count: bool) -> DataFrame:
+    """Rows of ``LINKS`` that tie the bulk of every crowded home to its most typical set.
+
+    Two sets that hold ``a`` and ``b`` of a core of weight ``c`` share at least ``a + b - c``. That suffices
+    for a link when their *slacks* add up to 0 or more. So all sets without a negative slack link with each
+    other, and if links need not be counted, the best slack can make up for a negative one.
+    """
+    least, whole = sets.threshold.as_integer_ratio()
+    crowded = homes.groupBy("home").agg(*named({"n_sets": "count(*)", "total": "sum(load)"}))
+    crowded = join_side(crowded.where(F.col("total") > trie_tokens))
+    held = homes.join(crowded, "home").join(sets.ordered, "set_id").selectExpr("*", "inline(tokens)")
+    majority = held.groupBy("home", "n_sets", "token", "weight").count().where("2 * count > n_sets")
+    majority = join_side(majority.select("home", "token", "weight"))
+    slacks = materialize(
+        held.join(majority, ["home", "token"], "semi")
+        .groupBy("home", "set_id", "size", "copies")
+        .agg(F.sum("weight").alias("held"))
+        .join(join_side(majority.groupBy("home").agg(F.sum("weight").alias("core"))), "home")
+        .withColumn("slack", (whole + least) * F.expr("2 * held - core") - 2 * least * F.col("size"))
+    )
+    summary = {"hub": "max(struct(slack, set_id))", "n_rows": "sum(IF(slack >= 0, copies, 0))"}
+    hubs = join_side(slacks.groupBy("home").agg(*named(summary)))
+    bulk = slacks.join(hubs, "home").where("slack >= 0" if must_count else "slack + hub.slack >= 0")
+    return materialize(bulk.selectExpr("set_id AS node", "hub.set_id AS root", "n_rows - copies AS n_links"))
+
+
+def _visitors(prefixes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``trie`` of every visit. A wing is ruled out as a whole before its many tries are listed."""
+    routes = stored.groupBy("token", "wing", "trie").agg(F.expr("min(struct(size, set_id)) AS first"))
+    routes = join_side(routes)
+    wings = join_side(routes.groupBy("token", "wing").agg(F.min("first").alias("first")))
+    can_link = "first < struct(size, set_id) AND first.size <= reach"
     return materialize(
-        probes.unionByName(homes.withColumn("own", F.lit(True)))
-        .groupBy("set_id", "load", "home")
-        .agg(F.max("own").alias("is_stored"))
-        .withColumn("is_probing", F.lit(True))
+        prefixes.join(wings, "token")
+        .where(f"{can_link} AND (hub IS NULL OR xxhash64(hub) <> wing)")
+        .drop("first")
+        .join(routes, ["token", "wing"])
+        .where(can_link)
+        .select("set_id", "load", "trie")
+        .distinct()
     )
 
 
-def _n_slices(role: str, capacity: float) -> Column:
-    return F.ceil(F.sum(F.when(F.col(role), F.col("load"))) / capacity)
+def _sliced(members: DataFrame, keys: list[str], capacity: int) -> DataFrame:
+    """Add each set's ``slice`` among the ``n_slices`` that the load of its group calls for."""
+    sizes = members.groupBy(*keys).agg(F.ceil(F.sum("load") / capacity).alias("n_slices"))
+    return members.join(join_side(sizes), keys).selectExpr("*", "pmod(xxhash64(set_id), n_slices) AS slice")
 
 
-def _slice(n_slices: str, salt: int = 0) -> Column:
-    return F.pmod(F.xxhash64("set_id", F.lit(salt)), F.col(n_slices))
-
-
-def _join_homes(sets: ShingleSets, visits: DataFrame, trie_tokens: int) -> DataFrame:
-    """Run every slice of a home's visitors through every slice of its residents."""
-    homes = visits.groupBy("home").agg(
-        F.count("*").alias("n_sets"),
-        _n_slices("is_stored", trie_tokens).alias("n_tries"),
-        _n_slices("is_probing", trie_tokens).alias("n_parties"),
-    )
-    own_tiles = """inline(array_union(
-        transform(sequence(0, IF(is_stored, n_parties - 1, 0)), n -> (own_trie AS trie, n AS party)),
-        transform(sequence(0, IF(is_probing, n_tries - 1, 0)), n -> (n AS trie, own_party AS party))))"""
+def _joined(sets: ShingleSets, residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Run every slice of a trie's visitors through a copy of the trie; the two make a *tile*."""
+    tile = "xxhash64(trie, slice) AS tile"
+    copies = residents.join(visitors.select("trie", "slice").distinct(), "trie")
     tiled = (
-        visits.join(join_side(homes.where("n_sets > 1").dropna()), "home")
-        .withColumns({"own_trie": _slice("n_tries"), "own_party": _slice("n_parties")})
-        .selectExpr("*", own_tiles)
-        .selectExpr(
-            "set_id",
-            "xxhash64(home, trie, party) AS tile",
-            "is_stored AND trie = own_trie AS is_resident",
-            "is_probing AND party = own_party AS is_visitor",
-        )
-        .where("is_resident OR is_visitor")
+        copies.selectExpr("set_id", tile, "true AS resides")
+        .union(visitors.selectExpr("set_id", tile, "false"))
+        .repartition("set_id")
+        .groupBy("set_id", "tile")
+        .agg(*named({"is_resident": "any(resides)", "is_visitor": "NOT every(resides)"}))
         .join(sets.ordered, "set_id")
     )
     threshold = sets.threshold
 
-    def join(tile: pa.Table) -> pa.Table:
-        return join_tile(tile.filter(tile["is_resident"]), tile.filter(tile["is_visitor"]), threshold)
+    def join(rows: pa.Table) -> pa.Table:
+        return join_tile(rows.filter(rows["is_resident"]), rows.filter(rows["is_visitor"]), threshold)
 
     return materialize(tiled.groupBy("tile").applyInArrow(join, LINKS))

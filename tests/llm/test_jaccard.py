@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.jaccard import drop_near_duplicates, link_documents, sets
+from riskloom.llm.jaccard import drop_near_duplicates, link_documents, sets, tiles
 from tests.llm.support import components_by_search, prose, runs, stored_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -61,6 +61,17 @@ def test_one_document_of_a_crowded_group_stays(documents, many_tasks):
     assert_same_rows(rows_of(kept, "doc_id"), components)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_being_compared(documents, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("a tile was joined")
+
+    monkeypatch.setattr(tiles, "join_tile", refuse)
+    words = prose(1, 150).split()
+    texts = [" ".join([*words[: n % 150], f"edit{n // 2}", *words[n % 150 :]]) for n in range(3000)]
+    linked = link_documents(documents(texts + texts[:10]))
+    assert set(rows_of(linked, "component_id", "n_links")) == {(0, 3009)}
+
+
 def test_awkward_rows_and_columns(documents):
     long = prose(1, 60_000)
     rows = [
