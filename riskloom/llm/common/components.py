@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.storage import materialize
+from riskloom.llm.common.frames import store_compactly
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,9 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves get no row. Neighbourhoods are only ever aggregated to their minimum,
     and every step is stored, so neither a huge component nor a long chain burdens one task.
     """
-    edges = materialize(_downward(edges))
+    edges = store_compactly(_downward(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store_compactly(_small_star(_large_star(edges)))
     return edges
 
 

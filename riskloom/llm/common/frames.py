@@ -7,6 +7,7 @@ from riskloom.session import session_settings
 from riskloom.sources.storage import materialize
 
 BROADCAST_VALUES = 500_000
+PARTITIONS_PER_FILE = 32
 
 
 def free_name(frame: DataFrame, name: str) -> str:
@@ -46,9 +47,16 @@ def materialize_alone(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def store_compactly(frame: DataFrame) -> DataFrame:
+    """Store a table that is far smaller than the corpus, without a tiny file for every task that made it."""
+    spark = frame.sparkSession
+    n_files = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_FILE
+    return materialize_alone(frame.repartition(max(n_files, spark.sparkContext.defaultParallelism)))
+
+
 def join_side(frame: DataFrame, values_per_row: Column | int = 1) -> DataFrame:
     """Store a table and measure it: a small one is broadcast in joins, and a larger one shuffled."""
-    stored = materialize(frame)
+    stored = store_compactly(frame)
     size = stored.agg(F.sum(F.lit(values_per_row))).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_VALUES else stored
 

@@ -26,7 +26,7 @@ from riskloom.llm.common.arrays import (
 )
 from riskloom.llm.common.batches import lists_per_row, text_chunks, unsigned, utf8, with_measures
 from riskloom.llm.common.buckets import PARCELS, Buckets, sorted_by_key
-from riskloom.llm.common.frames import frequent_floor, row_key
+from riskloom.llm.common.frames import frequent_floor, row_key, store_compactly
 from riskloom.llm.common.words import Words, run_hashes
 from riskloom.sources.storage import materialize
 
@@ -61,7 +61,7 @@ class ShingleSets:
             "count(DISTINCT doc_id) = count(*)", "zeroifnull(sum(n_shingles))"
         ).first()
         # Ids of neighbouring rows compress far better than fingerprints, so they name the sets if they can.
-        distinct = materialize(
+        distinct = store_compactly(
             rows.where("n_shingles > 0")
             .groupBy("fingerprint", F.col("n_shingles").alias("size"))
             .agg(*named({"copies": "count(*)", "first_row": "min(struct(isnull(doc_id), doc_id, row_key))"}))
@@ -79,7 +79,7 @@ class ShingleSets:
             .join(distinct.select("set_id", "size", "copies"), "set_id")
             .where(f"tokens[0].rest * {threshold.denominator} >= size * {threshold.numerator}")
         )
-        return cls(rows.drop("drawn"), distinct, materialize(ordered), threshold, has_unique_ids)
+        return cls(rows.drop("drawn"), distinct, store_compactly(ordered), threshold, has_unique_ids)
 
 
 def _shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,7 +114,7 @@ def _fingerprinted(docs: DataFrame, width: int) -> DataFrame:
 def _hot_shingles(rows: DataFrame) -> tuple[SortedHashes, np.ndarray]:
     """A bounded number of the most frequent shingles, with estimates of how many documents have them."""
     draws = rows.select(F.explode("drawn").alias("shingle")).groupBy("shingle").count()
-    draws = materialize(draws.where(F.col("count") >= LEAST_HOT_DRAWS))
+    draws = store_compactly(draws.where(F.col("count") >= LEAST_HOT_DRAWS))
     hot = draws.where(F.col("count") >= frequent_floor(draws, MAX_HOT_SHINGLES)).toArrow()
     order = np.argsort(unsigned(hot["shingle"]))
     return SortedHashes(unsigned(hot["shingle"])[order]), hot["count"].to_numpy()[order] * DRAW_ONE_IN

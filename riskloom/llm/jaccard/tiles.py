@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import named
-from riskloom.llm.common.frames import join_side
+from riskloom.llm.common.frames import join_side, store_compactly
 from riskloom.llm.jaccard.sets import ShingleSets
 from riskloom.llm.jaccard.trie import LINKS, join_tile
-from riskloom.sources.storage import materialize
 
 TRIE_TOKENS = 1 << 18
 # What a set costs a trie beyond its tokens.
@@ -46,7 +45,7 @@ def find_links(sets: ShingleSets, trie_tokens: int, must_count: bool) -> DataFra
 
     residents = homes.join(hubs, "set_id", "left").withColumn("wing", F.xxhash64("hub"))
     residents = _sliced(residents, ["home", "wing"], trie_tokens)
-    residents = materialize(residents.selectExpr("set_id", "wing", "xxhash64(home, wing, slice) AS trie"))
+    residents = store_compactly(residents.selectExpr("set_id", "wing", "xxhash64(home, wing, slice) AS trie"))
     visitors = _visitors(prefixes.join(hubs, "set_id", "left"), stored.join(residents, "set_id"))
     return bulk.unionByName(_joined(sets, residents, _sliced(visitors, ["trie"], trie_tokens)))
 
@@ -58,7 +57,7 @@ def _homes(stored: DataFrame) -> DataFrame:
         by_token = join_side(labelled.groupBy("token").agg(F.min("home").alias("home")))
         homes = stored.join(by_token, "token").groupBy("set_id", "load").agg(F.min("home").alias("home"))
         labelled = stored.join(homes, "set_id")
-    return materialize(homes)
+    return store_compactly(homes)
 
 
 def _bulk(sets: ShingleSets, homes: DataFrame, trie_tokens: int, must_count: bool) -> DataFrame:
@@ -74,7 +73,7 @@ def _bulk(sets: ShingleSets, homes: DataFrame, trie_tokens: int, must_count: boo
     held = homes.join(crowded, "home").join(sets.ordered, "set_id").selectExpr("*", "inline(tokens)")
     majority = held.groupBy("home", "n_sets", "token", "weight").count().where("2 * count > n_sets")
     majority = join_side(majority.select("home", "token", "weight"))
-    slacks = materialize(
+    slacks = store_compactly(
         held.join(majority, ["home", "token"], "semi")
         .groupBy("home", "set_id", "size", "copies")
         .agg(F.sum("weight").alias("held"))
@@ -84,7 +83,7 @@ def _bulk(sets: ShingleSets, homes: DataFrame, trie_tokens: int, must_count: boo
     summary = {"hub": "max(struct(slack, set_id))", "n_rows": "sum(IF(slack >= 0, copies, 0))"}
     hubs = join_side(slacks.groupBy("home").agg(*named(summary)))
     bulk = slacks.join(hubs, "home").where("slack >= 0" if must_count else "slack + hub.slack >= 0")
-    return materialize(bulk.selectExpr("set_id AS node", "hub.set_id AS root", "n_rows - copies AS n_links"))
+    return bulk.selectExpr("set_id AS node", "hub.set_id AS root", "n_rows - copies AS n_links")
 
 
 def _visitors(prefixes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def _visitors(prefixes: DataFrame, stored: DataFrame) -> DataFrame:
     routes = join_side(routes)
     wings = join_side(routes.groupBy("token", "wing").agg(F.min("first").alias("first")))
     can_link = "first < struct(size, set_id) AND first.size <= reach"
-    return materialize(
+    return store_compactly(
         prefixes.join(wings, "token")
         .where(f"{can_link} AND (hub IS NULL OR xxhash64(hub) <> wing)")
         .drop("first")
@@ -127,4 +126,4 @@ def _joined(sets: ShingleSets, residents: DataFrame, visitors: DataFrame) -> Dat
     def join(rows: pa.Table) -> pa.Table:
         return join_tile(rows.filter(rows["is_resident"]), rows.filter(rows["is_visitor"]), threshold)
 
-    return materialize(tiled.groupBy("tile").applyInArrow(join, LINKS))
+    return store_compactly(tiled.groupBy("tile").applyInArrow(join, LINKS))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common.frames import attach, free_name, frequent_floor, join_side, row_key
+from riskloom.llm.common.frames import attach, free_name, frequent_floor, join_side, row_key, store_compactly
 from riskloom.sources.storage import materialize
 
 BLANKS = " \t\v\f\r"
@@ -74,7 +74,7 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
 def _spread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     margin = max(1.0, STANDARD_ERRORS * 1.04 / math.sqrt(1 << sketch_bits) * min_sites)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
-    estimates = materialize(
+    estimates = store_compactly(
         lines.groupBy("line")
         .agg(F.count("*").alias("count"), estimate.alias("estimate"))
         .where(F.col("count") >= min_sites)
@@ -83,7 +83,7 @@ def _spread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     # These lines have few sites, so tasks reduce even a hot one to a few rows before the shuffle.
     recounts = _lines_where(lines, estimates, "is_exact").groupBy("line")
     recounts = recounts.agg(F.count_distinct("site").alias("recount"))
-    return materialize(
+    return store_compactly(
         estimates.join(recounts, "line", "left").select(
             "line", "count", F.coalesce("recount", "estimate").alias("n_sites"), "is_exact"
         )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common.frames import attach, join_side
+from riskloom.llm.common.frames import attach, join_side, store_compactly
 from riskloom.llm.common.words import WORD_PATTERN
 from riskloom.operators.ordering import number_rows
 from riskloom.sources.storage import materialize
@@ -66,7 +66,7 @@ def plan_mix(
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = attach(totals, F.col("source"), weights).withColumn("weight", F.expr("greatest(weight, 0)"))
-    sources = materialize(sources)
+    sources = store_compactly(sources)
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     sources = water_fill(sources, budget, max_epochs)
     sources = sources.withColumn("epochs", F.expr("zeroifnull(floor(try_divide(target, source_size)))"))

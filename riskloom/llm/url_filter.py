@@ -17,8 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common.frames import attach, join_side, with_fields
-from riskloom.sources.storage import materialize
+from riskloom.llm.common.frames import attach, join_side, store_compactly, with_fields
 from riskloom.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -99,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     """
     parts = split_url(F.col("url"))
     address = F.concat(parts.host, parts.path, parts.rest)
-    addresses = materialize(pages.select(address.alias("address")).distinct())
+    addresses = store_compactly(pages.select(address.alias("address")).distinct())
     tokens = F.array_union(F.split("address", "[^A-Za-z0-9]+"), F.array(F.lit(ANY_URL)))
     url_tokens = addresses.select("address", F.explode(tokens).alias("token"))
     decisions = (
