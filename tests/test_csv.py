@@ -135,8 +135,9 @@ def test_an_absent_file_is_skipped(spark, tmp_path):
         'note,n\n1,"a\nb"\n',
     ],
 )
-def test_a_corrupt_file_is_named(spark, tmp_path, content):
+@pytest.mark.parametrize("columns", [None, ["n"]])
+def test_a_corrupt_file_is_named(spark, tmp_path, content, columns):
     (tmp_path / "broken.csv").write_text(content)
-    source = CsvSource("broken.csv", StructType.fromDDL("n int, note string"))
+    source = CsvSource("broken.csv", StructType.fromDDL("n int, note string"), columns)
     with pytest.raises(UnreadableSourceError, match="broken.csv"):
         load_sources(spark, str(tmp_path), str(tmp_path / "out"), {"t": source})
