@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.common.arrays import piece_sums
-from riskloom.llm.common.frames import attach, join_side
+from riskloom.llm.common.frames import attach, join_side, store_compactly
 from riskloom.llm.common.words import EXACT_NON_BLANKS, Words
 from riskloom.llm.quality.kneser_ney import KneserNeyModel
-from riskloom.sources.storage import materialize
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -40,7 +39,7 @@ def judge_quality(
     """
     scored = model.score(docs.select("doc_id", "lang", "text"), _statistics, STATISTICS)
     failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    scored = materialize(scored.withColumn("base_failed", F.expr(failed)))
+    scored = store_compactly(scored.withColumn("base_failed", F.expr(failed)))
     bands = perplexity_bands(scored.where("NOT base_failed"), fence)
     in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
     return attach(scored, F.col("lang"), join_side(bands)).withColumn("kept", ~F.col("base_failed") & in_band)
