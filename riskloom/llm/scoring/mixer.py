@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from riskloom.llm.scoring.predictors import FILL, HISTORY, LOG_ODDS_UNIT, N_CONTEXTS, cells_of, framed
+from riskloom.llm.scoring.predictors import FILL, HISTORY, LOG_ODDS_UNIT, N_CONTEXTS, Predictors, framed
 
 BLOCK_BYTES = 256
 TEXTS_IN_STEP = 48
@@ -35,9 +35,7 @@ class Mixer:
         weights = np.full((N_CONTEXTS, N_GATES, 8), 1 / N_CONTEXTS, np.float32)
         return cls(weights, np.zeros(MAX_LOG_ODDS, np.float32))
 
-    def code_lengths(
-        self, texts: list[bytes], table: np.ndarray, slot_bits: int, learn: bool = False
-    ) -> np.ndarray:
+    def code_lengths(self, texts: list[bytes], predictors: Predictors, learn: bool = False) -> np.ndarray:
         """The bits that each text costs, its end included.
 
         With ``learn``, the mixer goes on from the mean of what each group of texts has made of it.
@@ -52,20 +50,20 @@ class Mixer:
                 going = group[n_blocks[group] > block]
                 own = blocks[begins[going] + block * BLOCK_BYTES]
                 states = weights[:, : len(going)], corrections[: len(going)]
-                bits[going] += _step(own, table, slot_bits, *states)
+                bits[going] += _step(own, predictors, *states)
             if learn:
                 self.weights, self.corrections = weights.mean(axis=1), corrections.mean(axis=0)
         return bits
 
 
 def _step(
-    blocks: np.ndarray, table: np.ndarray, slot_bits: int, weights: np.ndarray, corrections: np.ndarray
+    blocks: np.ndarray, predictors: Predictors, weights: np.ndarray, corrections: np.ndarray
 ) -> np.ndarray:
     """Code one block of each text, then adapt in place. All log-odds favour the bit that really comes."""
     n_texts, width = blocks.shape
-    cells, place = cells_of(np.append(blocks[0, :HISTORY], blocks), slot_bits)
-    cells.reshape(N_CONTEXTS, n_texts, width, 2)[:, :, :HISTORY] = -1
-    inputs = table.take(cells).view(np.int8).reshape(N_CONTEXTS, n_texts, width, 8).astype(np.float32)
+    cells, place = predictors.cells_of(np.append(blocks[0, :HISTORY], blocks))
+    cells.reshape(N_CONTEXTS, n_texts, width, 2)[:, :, :HISTORY] = 0
+    inputs = np.float32(predictors.table.take(cells).view(np.int8)).reshape(N_CONTEXTS, n_texts, width, 8)
     gates = np.eye(N_GATES, dtype=np.float32).take(place.reshape(n_texts, width), axis=0, mode="clip")
     weighted = gates @ (weights * LOG_ODDS_UNIT)
     weighted *= inputs

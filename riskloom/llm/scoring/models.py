@@ -1,4 +1,4 @@
-"""Fit the context-mixing byte model and the unigram baseline, and score texts under both in one pass."""
+"""Fit the context-mixing byte model and the unigram baseline, and score texts under both."""
 
 import math
 from dataclasses import dataclass
@@ -10,38 +10,50 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common.batches import CHUNK_BYTES, text_chunks, utf8
 from riskloom.llm.common.counting import BROADCAST_KEYS, count_words, sum_weights
+from riskloom.llm.common.frames import attach, join_side, row_key
 from riskloom.llm.common.words import Words
 from riskloom.llm.scoring.mixer import Mixer
-from riskloom.llm.scoring.predictors import N_CONTEXTS, count_cells, log_odds_table
+from riskloom.llm.scoring.predictors import BROADCAST_CONTEXTS, Predictors, count_contexts, map_shards
 
 TUNING_SHARD_BYTES = 4 << 20
+SCORING_SHARD_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
     """Bit predictors counted over a corpus, and the mixer that every text starts from."""
 
-    table: np.ndarray
-    slot_bits: int
+    contexts: DataFrame
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, slot_bits: int = 16, tune_on_one_in: int = 16) -> "ContextMixingModel":
-        """Count every ``text`` into ``2 ** slot_bits`` slots per context.
+    def fit(cls, docs: DataFrame, tune_on_one_in: int = 16) -> "ContextMixingModel":
+        """Count every ``text`` into a table with one row per distinct context.
 
         A mixer that learned from counted text would put too much trust in long contexts. So one in
         ``tune_on_one_in`` distinct texts first trains the mixer, and is counted only afterwards.
         """
         is_tuning = F.pmod(F.xxhash64(utf8()), tune_on_one_in) == 0
-        counts = np.zeros(N_CONTEXTS << slot_bits + 4, np.float32)
-        count_cells(docs.where(~is_tuning), slot_bits, counts)
-        mixer = _tuned_mixer(docs.where(is_tuning), log_odds_table(counts), slot_bits)
-        count_cells(docs.where(is_tuning), slot_bits, counts)
-        return cls(log_odds_table(counts), slot_bits, mixer)
+        contexts = count_contexts(docs.where(~is_tuning), docs.where(is_tuning), _n_bytes(docs))
+        return cls(contexts, _tuned_mixer(docs.where(is_tuning), contexts))
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits that each text costs, its end included."""
-        return self.mixer.code_lengths(texts, self.table, self.slot_bits)
+    def code_lengths(self, docs: DataFrame, broadcast_contexts: int = BROADCAST_CONTEXTS) -> DataFrame:
+        """Per distinct ``row_key``, the ``bits`` that the text costs, its end included."""
+        mixer, n_tasks = self.mixer, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_bytes = _n_bytes(docs)
+        n_shards = max(n_bytes // SCORING_SHARD_BYTES, min(n_bytes // CHUNK_BYTES, n_tasks)) + 1
+
+        def code(shard: pa.Table, contexts: pa.Table) -> pa.Table:
+            predictors = Predictors.of(contexts)
+            # In larger chunks, more texts of similar length can advance in step.
+            chunks = text_chunks(shard["text"], 2 * SCORING_SHARD_BYTES)
+            bits = np.concatenate([mixer.code_lengths(texts, predictors) for _, texts in chunks])
+            return pa.table({"row_key": shard["row_key"], "bits": bits})
+
+        texts = docs.select(row_key().alias("row_key"), utf8().alias("text"))
+        texts = texts.withColumn("shard", F.pmod("row_key", n_shards))
+        coded = map_shards(texts, self.contexts, code, "row_key long, bits double", broadcast_contexts)
+        return coded.groupBy("row_key").agg(F.max("bits").alias("bits"))
 
 
 @dataclass(frozen=True)
@@ -74,18 +86,16 @@ def score_texts(
     ``n_tokens`` have been counted. A null text is empty, and its end is its only token and byte. Repeated
     rows get the same scores, and models that saw no text spread their probability evenly.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(texts: list[bytes]) -> tuple:
         words = Words.of(texts)
-        sizes = words.counts + 1, [len(text) + 1 for text in texts]
-        return words.rows, words.hashes, [*sizes, shared.value.code_lengths(texts)]
+        return words.rows, words.hashes, [words.counts + 1, [len(text) + 1 for text in texts]]
 
+    bits = join_side(model.code_lengths(docs, min(broadcast_keys, BROADCAST_CONTEXTS)))
     table = baseline.words.withColumn("weight", F.log10(F.col("count") / smoothing + 1))
-    schema = "n_tokens long, n_bytes long, bits double"
-    # In larger chunks, more texts of similar length can advance in step.
-    docs, chunk_bytes = docs.select("doc_id", "text"), 4 * CHUNK_BYTES
-    scored = sum_weights(docs, table, measure, schema, broadcast_keys, chunk_bytes)
+    keyed = docs.select("doc_id", "text", row_key().alias("text_key"))
+    scored = sum_weights(keyed, table, measure, "n_tokens long, n_bytes long", broadcast_keys)
+    scored = attach(scored, F.col("text_key"), bits)
     unknown = math.log10(smoothing / (baseline.n_tokens + smoothing * (baseline.n_distinct + 1)))
     end = math.log10(baseline.n_texts / smoothing + 1)
     return scored.select(
@@ -98,23 +108,26 @@ def score_texts(
     )
 
 
-def _tuned_mixer(docs: DataFrame, table: np.ndarray, slot_bits: int) -> Mixer:
+def _n_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.length(utf8()) + 1)).first()[0] or 0
+
+
+def _tuned_mixer(docs: DataFrame, contexts: DataFrame) -> Mixer:
     """The mean of mixers that each learned online from a shard of the distinct texts, in hash order."""
     texts = docs.select(utf8().alias("text"))
-    n_shards = (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // TUNING_SHARD_BYTES + 1
-    shared, even = docs.sparkSession.sparkContext.broadcast(table), Mixer.even()
+    n_shards, even = _n_bytes(docs) // TUNING_SHARD_BYTES + 1, Mixer.even()
 
-    def learn(shard: pa.Table) -> pa.Table:
-        mixer = Mixer.even()
+    def learn(shard: pa.Table, rows: pa.Table) -> pa.Table:
+        mixer, predictors = Mixer.even(), Predictors.of(rows, with_set_aside=False)
         for _, chunk in text_chunks(shard.sort_by("draw")["text"], CHUNK_BYTES // 8):
-            mixer.code_lengths(chunk, shared.value, slot_bits, learn=True)
+            mixer.code_lengths(chunk, predictors, learn=True)
         values = np.append(mixer.weights, mixer.corrections)
         return pa.table({"position": np.arange(len(values)), "value": values})
 
     drawn = texts.distinct().withColumn("draw", F.xxhash64("text", F.lit("shard")))
-    learned = drawn.groupBy(F.pmod("draw", n_shards)).applyInArrow(learn, "position long, value float")
+    drawn = drawn.withColumn("shard", F.pmod("draw", n_shards))
+    learned = map_shards(drawn, contexts, learn, "position long, value float")
     means = np.float32([mean for _, mean in sorted(learned.groupBy("position").avg("value").collect())])
-    shared.unpersist()
     if not len(means):
         return even
     return Mixer(means[: even.weights.size].reshape(even.weights.shape), means[even.weights.size :])

@@ -1,20 +1,26 @@
-"""Bit predictors for hashed contexts: the last one, two, three and five bytes, and the current word.
+"""Bit predictors for contexts: the last one, two, three and five bytes, and the current word.
 
-A byte is predicted as two nibbles. For each, every context hashes to a *slot* of 16 cells, one per nibble
-value. The corpus is counted per cell; each cell is then replaced by the log-odds of its four bits along the
-nibble's binary tree, so that one lookup gives four predictions.
+The corpus is counted into a table with a row for every context that it has. A task that codes texts gets the
+rows that they need. It predicts a byte as two nibbles: for each, a context has a *slot* of its own with 16
+cells, one per nibble value. A cell's count is replaced by the log-odds of its four bits along the nibble's
+binary tree, so that one lookup gives four predictions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.llm.common.arrays import GOLDEN, offsets_of, scramble
-from riskloom.llm.common.batches import map_texts
+from riskloom.llm.common.arrays import GOLDEN, SortedHashes, offsets_of, owners_of, run_starts, scramble
+from riskloom.llm.common.batches import map_texts, text_chunks, unsigned
 from riskloom.llm.common.buckets import PARCELS, Buckets
+from riskloom.llm.common.counting import counted
+from riskloom.llm.common.frames import frequent_floor, materialize_alone
 from riskloom.llm.common.words import LETTERS, SPACE, eight_byte_windows
+from riskloom.session import ship_package
 
 ORDERS = (1, 2, 3, 5)
 N_CONTEXTS = len(ORDERS) + 1
@@ -24,10 +30,17 @@ END, FILL = b"\xff", b"\xfe"
 PRIOR_COUNT = 0.4
 # Log-odds are stored as signed bytes in this unit.
 LOG_ODDS_UNIT = 1 / 12
-COUNTED_AT_ONCE = 1 << 14
+HASHED_AT_ONCE, COUNTED_AT_ONCE = 1 << 14, 1 << 20
+HELD_ENTRIES = 3 << 19
+# A text has to be about this long per entry that its task sends.
+BYTES_PER_ENTRY = 8
+BROADCAST_CONTEXTS = 200_000
+# A counted key is a context's hash with these lowest bits replaced by the next byte and the mark SET_ASIDE.
+FOLLOWER_BITS, SET_ASIDE = 9, 1 << 8
 
 _IS_LETTER = (np.frombuffer(LETTERS, np.uint8) != SPACE) & (np.arange(256) < ord(FILL))
-_NIBBLE_SALTS = scramble(np.arange(16, dtype=np.uint64))
+_SALTS = scramble(np.arange(N_CONTEXTS, dtype=np.uint64))[:, None]
+_FOLLOWER = np.uint64((1 << FOLLOWER_BITS) - 1)
 
 
 def framed(texts: list[bytes], block: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,64 +53,175 @@ def framed(texts: list[bytes], block: int = 1) -> tuple[np.ndarray, np.ndarray,
     return np.frombuffer(b"".join(frames), np.uint8), offsets[:-1], (np.diff(offsets) - HISTORY) // block
 
 
-def cells_of(data: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte after the first ``HISTORY``: its cells by context and nibble, and its place in its word.
-
-    Filling gets the spare cell -1.
-    """
-    before, current = eight_byte_windows(data)[:-1], data[HISTORY:]
+def contexts_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte after the first ``HISTORY``: the hashes of its contexts, and its place in its word."""
+    before = eight_byte_windows(data)[:-1]
     positions = np.arange(len(data) - 1)
     last_gap = np.maximum.accumulate(np.where(_IS_LETTER.take(data[:-1]), -1, positions))
     place = np.minimum(positions - last_gap, HISTORY)[HISTORY - 1 :]
     contexts = np.stack([before >> 64 - 8 * n_bytes for n_bytes in (*ORDERS, place.view(np.uint64))])
+    contexts += _SALTS
     contexts *= GOLDEN
-    high, low = (current >> 4).astype(np.int64), (current & 15).astype(np.int64)
-    tables = (np.arange(N_CONTEXTS) << slot_bits + 4)[:, None]
-    cells = np.empty((*contexts.shape, 2), np.int64)
-    for half, (hashes, nibble) in enumerate([(contexts, high), (contexts + _NIBBLE_SALTS.take(high), low)]):
-        slots = (hashes >> 64 - slot_bits).view(np.int64)
-        slots <<= 4
-        slots += tables
-        np.add(slots, nibble, out=cells[..., half])
-    cells[:, np.flatnonzero(current == ord(FILL))] = -1
-    return cells, place
-
-
-def count_cells(docs: DataFrame, slot_bits: int, counts: np.ndarray) -> None:
-    """Add to ``counts`` how often the texts use each cell. Only this table of fixed size is collected."""
-    n_cells = len(counts)
-    # A task reports every cell at most once, and hardly ever more than a quarter of them.
-    buckets = Buckets(n_cells * max(docs.rdd.getNumPartitions(), 8) // 4, fan_out=256)
-
-    def send(chunks: Iterator[list[bytes]]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(n_cells + 1, np.int64)
-        for texts in chunks:
-            data, *_ = framed(texts)
-            for start in range(0, len(data) - HISTORY, COUNTED_AT_ONCE):
-                cells, _ = cells_of(data[start : start + HISTORY + COUNTED_AT_ONCE], slot_bits)
-                np.add.at(own, cells.ravel(), 1)
-        for first in range(0, n_cells, 1 << 20):
-            used = first + np.flatnonzero(own[:-1][first : first + (1 << 20)])
-            yield buckets.parcels(np.stack([used, own[used]]).view(np.uint64))
+    contexts &= ~_FOLLOWER
+    return contexts, place
 
-    def as_rows(entries: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"cell": entries[0].astype(np.int32), "count": entries[1].astype(np.float32)})
 
-    totals = buckets.reduce(map_texts(docs, send, PARCELS), as_rows, "cell int, count float")
-    for batch in totals.toArrow().to_batches():
-        counts[batch["cell"].to_numpy()] += batch["count"].to_numpy()
+@dataclass(frozen=True)
+class Predictors:
+    """The log-odds of some contexts. Slot 0 has even odds, for filling and for whatever was never counted.
+
+    The slots of the ``contexts`` follow in their order. Each of their cells leads, by ``low_slots``, to the
+    slot of the byte's second nibble.
+    """
+
+    contexts: SortedHashes
+    low_slots: np.ndarray
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, with_set_aside: bool = True) -> "Predictors":
+        """From rows of :func:`count_contexts`, in any order."""
+        contexts = SortedHashes(np.sort(unsigned(rows["context"])))
+
+        def followers() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for batch in rows.to_batches(HASHED_AT_ONCE):
+                values = batch["followers"].flatten().to_numpy()
+                owners = owners_of(batch["followers"].value_lengths().to_numpy())
+                slots = contexts.find(unsigned(batch["context"]))[owners] + 1
+                counts = (values >> FOLLOWER_BITS) * (with_set_aside or values & SET_ASIDE == 0)
+                yield 16 * slots + (values >> 4 & 15), values & 15, counts.astype(np.float32)
+
+        low_slots = np.zeros(16 * (len(contexts) + 1), np.int32)
+        for high_cells, _, _ in followers():
+            low_slots[high_cells] = 1
+        used = np.flatnonzero(low_slots)
+        low_slots[used] = len(contexts) + 1 + np.arange(len(used))
+        cells = np.zeros(len(low_slots) + 16 * len(used), np.float32)
+        for high_cells, low, counts in followers():
+            np.add.at(cells, high_cells, counts)
+            np.add.at(cells, np.int64(16) * low_slots[high_cells] + low, counts)
+        return cls(contexts, low_slots, _to_log_odds(cells))
+
+    def cells_of(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every byte after the first ``HISTORY``: its cells by context and nibble, and its word place."""
+        (contexts, place), current = contexts_of(data), data[HISTORY:]
+        high_cells = self.contexts.find(contexts.ravel()).reshape(contexts.shape)
+        high_cells <<= 4
+        high_cells += (current >> 4).astype(np.int64) + 16
+        high_cells[:, np.flatnonzero(current == ord(FILL))] = 0
+        low_cells = np.int64(16) * self.low_slots.take(high_cells)
+        low_cells += (current & 15).astype(np.int64)
+        return np.stack([high_cells, low_cells], axis=-1), place
+
+
+def count_contexts(docs: DataFrame, set_aside: DataFrame, n_bytes: int) -> DataFrame:
+    """Every ``context`` in about ``n_bytes`` of text from both tables, with its ``count`` and ``followers``.
+
+    A follower is a byte, marked if its texts are set aside, with the number of its occurrences above it.
+    """
+    buckets = Buckets(n_bytes // BYTES_PER_ENTRY, route=lambda entries: entries[0] >> FOLLOWER_BITS)
+
+    def parcels(frame: DataFrame, mark: int) -> DataFrame:
+        def send(chunks: Iterator[list[bytes]]) -> Iterator[pa.RecordBatch]:
+            return map(buckets.parcels, _merged(counted(keys | mark) for keys in _keys(chunks)))
 
+        return map_texts(frame, send, PARCELS)
 
-def log_odds_table(counts: np.ndarray) -> np.ndarray:
-    """Per cell, four signed bytes: the log-odds in favour of each of its bits. The spare cell has zeros."""
-    table = np.zeros((len(counts) + 1, 4), np.int8)
-    for first in range(0, len(counts), 1 << 20):
-        branches = counts[first : first + (1 << 20)]
+    def as_rows(entries: np.ndarray) -> pa.RecordBatch:
+        keys, counts = entries
+        firsts = run_starts(keys >> FOLLOWER_BITS)
+        followers = (counts << FOLLOWER_BITS | keys & _FOLLOWER).view(np.int64)
+        return pa.record_batch(
+            {
+                "context": (keys[firsts] & ~_FOLLOWER).view(np.int64),
+                "count": np.add.reduceat(counts, firsts).view(np.int64),
+                "followers": pa.ListArray.from_arrays(np.int32(np.append(firsts, len(keys))), followers),
+            }
+        )
+
+    sent = parcels(docs, 0).union(parcels(set_aside, SET_ASIDE))
+    return materialize_alone(buckets.reduce(sent, as_rows, "context long, count long, followers array<long>"))
+
+
+def map_shards(
+    texts: DataFrame,
+    contexts: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    broadcast_contexts: int = BROADCAST_CONTEXTS,
+) -> DataFrame:
+    """The rows that a function makes of each ``shard`` of binary texts and of the contexts that they have.
+
+    At most ``broadcast_contexts`` of them, the most frequent, go to every shard. A shard asks once for each
+    of its others, which are joined. The result does not depend on that limit.
+    """
+    ship_package(texts.sparkSession)
+    is_frequent = F.col("count") >= frequent_floor(contexts, broadcast_contexts)
+    frequent = contexts.where(is_frequent).drop("count").toArrow()
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    shared_rows, shared_keys = broadcast(frequent), broadcast(np.sort(unsigned(frequent["context"])))
+
+    def ask(shard: pa.Table) -> pa.Table:
+        chunks = (chunk for _, chunk in text_chunks(shard["text"]))
+        own = _distinct(np.concatenate([_distinct(keys & ~_FOLLOWER) for keys in _keys(chunks)]))
+        own = own[SortedHashes(shared_keys.value).find(own) < 0].view(np.int64)
+        return pa.table({"asker": np.full(len(own), shard["shard"][0].as_py()), "context": own})
+
+    def run(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        known = shared_rows.value
+        return function(shard, pa.concat_tables([known, answers.drop_columns("asker").cast(known.schema)]))
+
+    shards = texts.groupBy("shard")
+    asked = shards.applyInArrow(ask, "asker long, context long")
+    answered = asked.join(contexts.where(~is_frequent).drop("count"), "context")
+    return shards.cogroup(answered.groupBy("asker")).applyInArrow(run, schema)
+
+
+def _keys(chunks: Iterable[list[bytes]]) -> Iterator[np.ndarray]:
+    """Every context of the texts together with its next byte, a bounded number at a time."""
+    for texts in chunks:
+        data, *_ = framed(texts)
+        for first in range(0, len(data) - HISTORY, COUNTED_AT_ONCE):
+            keys = []
+            for start in range(first, min(first + COUNTED_AT_ONCE, len(data) - HISTORY), HASHED_AT_ONCE):
+                piece = data[start : start + HISTORY + HASHED_AT_ONCE]
+                own = contexts_of(piece)[0] | piece[HISTORY:].astype(np.uint64)
+                keys.append(own.compress(piece[HISTORY:] != ord(FILL), axis=1).ravel())
+            keys = np.concatenate(keys)
+            yield keys
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys.sort()
+    return keys[run_starts(keys)]
+
+
+def _merged(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Add up counted keys until memory fills. They are in key order, so a stable sort only has to merge."""
+    held = nothing = np.zeros((2, 0), np.uint64)
+    for part in parts:
+        held = np.concatenate([held, part], axis=1)
+        held = held.take(np.argsort(held[0], kind="stable"), axis=1)
+        firsts = run_starts(held[0])
+        held = np.stack([held[0][firsts], np.add.reduceat(held[1], firsts)])
+        if len(firsts) > HELD_ENTRIES:
+            yield held
+            held = nothing
+    if held.size:
+        yield held
+
+
+def _to_log_odds(counts: np.ndarray) -> np.ndarray:
+    """Overwrite each cell's count with four signed bytes: the log-odds in favour of each of its bits."""
+    table = counts.view(np.int8).reshape(-1, 4)
+    for first in range(0, len(counts), 1 << 16):
+        branches = counts[first : first + (1 << 16)].copy()
         cells = table[first : first + len(branches)]
         for bit in reversed(range(4)):
-            pairs = branches.reshape(-1, 2)
-            logs = np.log(pairs + PRIOR_COUNT)
-            log_odds = np.rint((logs - logs[:, ::-1]) / LOG_ODDS_UNIT).clip(-127, 127).astype(np.int8)
-            cells[:, bit] = log_odds.repeat(1 << 3 - bit)
-            branches = pairs[:, 0] + pairs[:, 1]
-    return table.view(np.uint32).ravel()
+            zeros, ones = branches[::2], branches[1::2]
+            log_odds = np.log(zeros + PRIOR_COUNT) - np.log(ones + PRIOR_COUNT)
+            log_odds = np.rint(log_odds / LOG_ODDS_UNIT).clip(-127, 127).astype(np.int8)
+            for place in range(16 >> bit):
+                cells[place :: 16 >> bit, bit] = log_odds if place < 8 >> bit else -log_odds
+            branches = zeros + ones
+    return counts.view(np.uint32)

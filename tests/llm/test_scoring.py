@@ -19,7 +19,7 @@ BASELINE_COLUMNS = ("doc_id", "n_tokens", "n_known", "base_score")
 
 @pytest.fixture(scope="module")
 def model(documents):
-    return ContextMixingModel.fit(documents(TEXTS), slot_bits=14, tune_on_one_in=4)
+    return ContextMixingModel.fit(documents(TEXTS), tune_on_one_in=4)
 
 
 def baseline_scores(training, rows):
@@ -31,11 +31,16 @@ def baseline_scores(training, rows):
         yield doc_id, len(seen), sum(map(bool, seen)), score
 
 
+def predictors_of(model):
+    return predictors.Predictors.of(model.contexts.toArrow())
+
+
 def bits_one_at_a_time(model, text):
     """Code a text bit by bit, checking on the way that each bit's two values have opposite log-odds."""
     data, *_ = predictors.framed([text])
-    cells, places = predictors.cells_of(data, model.slot_bits)
-    table = model.table.view(np.int8).reshape(-1, 4) * predictors.LOG_ODDS_UNIT
+    known = predictors_of(model)
+    cells, places = known.cells_of(data)
+    table = known.table.view(np.int8).reshape(-1, 4) * predictors.LOG_ODDS_UNIT
     state, bits = [model.mixer.weights.astype(float), model.mixer.corrections.astype(float)], 0
     for block in range(0, len(places), mixer.BLOCK_BYTES):
         pulls = [np.zeros_like(values) for values in state]
@@ -56,19 +61,45 @@ def bits_one_at_a_time(model, text):
 def test_texts_in_step_cost_what_they_cost_alone_bit_by_bit(model):
     texts = [text.encode() for text in ("", "x" * 255, prose(99, 200), "Größe 字 " * 40, "x" * 256)]
     expected = [bits_one_at_a_time(model, text) for text in texts]
-    assert model.code_lengths(texts) == pytest.approx(expected, rel=2e-3)
+    assert model.mixer.code_lengths(texts, predictors_of(model)) == pytest.approx(expected, rel=2e-3)
 
 
 def test_familiar_text_is_cheap_and_the_mixer_adapts_to_strange_text(model):
     familiar, strange = prose(99, 500).encode(), prose(99, 500, "at ok im en ur os").encode()
-    costs = model.code_lengths([familiar, strange, strange * 2])
+    costs = model.mixer.code_lengths([familiar, strange, strange * 2], predictors_of(model))
     assert costs[0] / len(familiar) < 2 < costs[1] / len(strange)
     assert costs[2] - costs[1] < 0.95 * costs[1]
 
 
 def test_the_model_does_not_depend_on_partitions(model, documents):
-    other = ContextMixingModel.fit(documents(TEXTS[::-1], 5), slot_bits=14, tune_on_one_in=4)
-    np.testing.assert_equal((other.table, other.mixer.weights), (model.table, model.mixer.weights))
+    other = ContextMixingModel.fit(documents(TEXTS[::-1], 5), tune_on_one_in=4)
+    np.testing.assert_equal(predictors_of(other).table, predictors_of(model).table)
+    np.testing.assert_equal(other.mixer.weights, model.mixer.weights)
+
+
+def test_many_contexts_leave_those_of_other_texts_alone(documents):
+    # Made up for the test: random letters, which have hundreds of thousands of contexts and no digit.
+    letters = np.random.default_rng(3).integers(97, 123, (100, 3000), np.uint8)
+    noise, digits = [row.tobytes().decode() for row in letters], "0123456789" * 20
+    data, *_ = predictors.framed([digits.encode()])
+
+    def log_odds(texts):
+        known = predictors_of(ContextMixingModel.fit(documents(texts)))
+        return len(known.contexts), known.table[known.cells_of(data)[0][: len(predictors.ORDERS), 1:]]
+
+    (_, alone), (n_contexts, in_crowd) = log_odds([digits]), log_odds([digits, *noise])
+    np.testing.assert_equal(in_crowd, alone)
+    ends = [text[max(n - 8, 0) : n] for text in [digits, *noise] for n in range(len(text) + 1)]
+    n_plain = sum(len({end[-order:] for end in ends}) for order in predictors.ORDERS)
+    assert n_contexts == n_plain + len({end for end in ends if not end.isdigit()})
+
+
+@pytest.mark.parametrize("broadcast_contexts", [0, 200, 10**6])
+def test_joined_contexts_predict_like_the_whole_table(model, documents, broadcast_contexts):
+    texts = [*TEXTS[:3], prose(99, 200), "Größe 字 " * 40, ""]
+    expected = model.mixer.code_lengths([text.encode() for text in texts], predictors_of(model))
+    found = rows_of(model.code_lengths(documents(texts), broadcast_contexts), "bits")
+    assert sorted(bits for (bits,) in found) == pytest.approx(sorted(expected), rel=1e-6)
 
 
 def test_awkward_rows_and_columns(model, documents, many_tasks):
@@ -79,7 +110,7 @@ def test_awkward_rows_and_columns(model, documents, many_tasks):
     assert len(set(rows_of(scored.where("score < 0"), "score"))) == 4
 
     nothing = documents([])
-    untrained = ContextMixingModel.fit(nothing, slot_bits=8), UnigramModel.fit(nothing)
+    untrained = ContextMixingModel.fit(nothing), UnigramModel.fit(nothing)
     evenly = rows_of(score_texts(docs, *untrained), "n_known", "base_score", "bits_per_byte")
     assert_same_rows(evenly, [(0, 0.0, 8.0)] * len(rows), 1e-5)
     assert score_texts(nothing, *untrained).collect() == []
