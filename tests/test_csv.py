@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from riskloom import cli
 from riskloom.plans.ingestion import CsvSource, UnreadableSourceError, ingest_lines, load_sources
-from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.csv_files import read_csv, write_csv, write_csv_file
 from riskloom.sources.csv_lines import infer_file_schemas, parse_lines
 from riskloom.sources.tables import read_table, read_tables
 from tests.support import INF, NAN, assert_same_rows, rows_of
@@ -141,3 +141,16 @@ def test_a_corrupt_file_is_named(spark, tmp_path, content, columns):
     source = CsvSource("broken.csv", StructType.fromDDL("n int, note string"), columns)
     with pytest.raises(UnreadableSourceError, match="broken.csv"):
         load_sources(spark, str(tmp_path), str(tmp_path / "out"), {"t": source})
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_single_file_is_written_by_many_tasks(spark, tmp_path, is_mounted):
+    store = f"store{int(is_mounted)}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./out", tmp_path.as_uri())
+    folder = str(tmp_path) if is_mounted else f"viewfs://{store}/out"
+    rows = spark.range(0, 120, 1, 12).selectExpr("id", "spark_partition_id() AS task", "'a\\nb' AS note")
+    write_csv_file(rows, folder, "t")
+    records = "".join(f'{n},{n // 10},"a\nb"\n' for n in range(120))
+    assert (tmp_path / "t.csv").read_text() == f"id,task,note\n{records}"
+    write_csv_file(rows.where("id < 0"), folder, "t")
+    assert (tmp_path / "t.csv").read_text() == "id,task,note\n"
