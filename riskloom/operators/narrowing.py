@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from riskloom.functions.columns import FLOATING, columns_of_type
 from riskloom.functions.sql import quoted, with_expressions
-from riskloom.operators.statistics import series_statistics
+from riskloom.operators.statistics import stacked_statistics
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 FLOAT_MAX = float(np.finfo(np.float32).max)
@@ -27,21 +27,24 @@ class StorageChoice(NamedTuple):
 
 
 def choose_storage_types(frame: DataFrame) -> dict[str, StorageChoice]:
-    """Choose a type for every integer and floating column in one scan.
+    """Choose a type for every integer and floating column, reading each once.
 
     Doubles become floats whenever their range allows it, whatever precision is lost. A column
     without values, or with an infinity, keeps the widest type.
     """
-    ranges = series_statistics(
-        frame,
-        {name: quoted(name) for name in columns_of_type(frame, (IntegralType, *FLOATING))},
-        low="min({}) FILTER (WHERE abs(double({})) < double('inf'))",
-        high="max({}) FILTER (WHERE abs(double({})) < double('inf'))",
-        infinite="any(abs(double({})) = double('inf'))",
-    )
-    integers = set(columns_of_type(frame, IntegralType))
+    integers, floating = columns_of_type(frame, IntegralType), columns_of_type(frame, FLOATING)
+    ranges = {}
+    for widest, columns in (("bigint", integers), ("double", floating)):
+        ranges |= stacked_statistics(
+            frame,
+            {name: f"{widest}({quoted(name)})" for name in columns},
+            low="min({}) FILTER (WHERE abs(double({})) < double('inf'))",
+            high="max({}) FILTER (WHERE abs(double({})) < double('inf'))",
+            infinite="any(abs(double({})) = double('inf'))",
+        )
     choices = {}
-    for name, (low, high, infinite) in ranges.items():
+    for name in columns_of_type(frame, (IntegralType, *FLOATING)):
+        low, high, infinite = ranges.get(name, (None, None, None))
         if low is None:
             choices[name] = StorageChoice(None, None, "bigint" if name in integers else "double")
         elif name in integers:

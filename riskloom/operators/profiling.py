@@ -23,7 +23,7 @@ from riskloom.functions.columns import (
     union_all,
 )
 from riskloom.functions.sql import quoted
-from riskloom.operators.statistics import QUARTILES, ranked_around, series_statistics, sketch_quantiles
+from riskloom.operators.statistics import QUARTILES, ranked_around, sketch_quantiles, stacked_statistics
 from riskloom.sources.tables import small_table
 
 # A column that could be either is categorical when it has fewer distinct values than this.
@@ -205,15 +205,17 @@ def column_contents(table: DataFrame, shown_as: Mapping[str, str] | None = None)
     """Every column's place, type and gaps, with the mean and range of numbers or the characters of text."""
     numbers = numeric_series(table, columns_of_type(table, NumericType))
     lengths = {name: f"length({quoted(name)})" for name in table.columns if name not in numbers}
-    measures = dict(n_rows="count(*)", n="count({})", total="sum({})", low="min({})", high="max({})")
-    found = series_statistics(table, numbers | lengths, **measures)
+    # A constant series among the columns counts the rows.
+    series = numbers | {name: f"double({length})" for name, length in lengths.items()} | {None: "0D"}
+    found = stacked_statistics(table, series, n="count({})", total="sum({})", low="min({})", high="max({})")
+    n_rows = found[None].n if found else 0
     rows = []
     for number, (name, kind) in enumerate(table.dtypes, 1):
-        n_rows, n, total, low, high = found[name]
+        n, total, low, high = found.get(name, (0, 0, None, None))
         if name in numbers:
             contents = total / n if n else None, low, high, None
         else:
-            contents = None, None, None, total or 0
+            contents = None, None, None, int(total)
         rows.append(((shown_as or {}).get(name, name), number, kind, n_rows, n_rows - n, *contents))
     return small_table(
         table.sparkSession,

@@ -17,7 +17,7 @@ from riskloom.operators.distributions import (
 )
 from riskloom.operators.keys import count_keys, estimate_keys, link_coverage
 from riskloom.operators.narrowing import choose_storage_types, narrow
-from riskloom.operators.profiling import Gaps, classify_columns, describe, preview
+from riskloom.operators.profiling import Gaps, classify_columns, column_contents, describe, preview
 from riskloom.operators.segments import label_balance, label_crosstab, value_counts
 from riskloom.queries import profiles
 from tests.support import INF, NAN, assert_same_rows, duckdb_over, rows_of
@@ -154,3 +154,26 @@ def test_approximate_quartiles_of_the_lending_tables(spark, awkward_folder):
             for share, estimate in zip((0.25, 0.5, 0.75), (row.q1, row.q2, row.q3)):
                 assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
                 assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
+
+
+def test_a_wide_table_is_measured_without_aggregates_per_column(table, monkeypatch):
+    rows = table("n bigint, x double, s string, gap int", [(2**63 - 1, NAN, "é", None), (1, 2.5, None, None)])
+    wide, widths = rows.selectExpr("*", *(f"{n} AS c{n}" for n in range(30))), []
+    collect = type(wide).collect
+
+    def measured(frame):
+        widths.append(len(frame.columns))
+        return collect(frame)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(wide), "collect", measured)
+        contents, choices = column_contents(wide), choose_storage_types(wide)
+    assert max(widths) == 5
+    assert sorted(rows_of(contents), key=lambda row: row[1])[1:4] == [
+        ("x", 2, "double", 2, 1, 2.5, 2.5, 2.5, None),
+        ("s", 3, "string", 2, 1, None, None, None, 1),
+        ("gap", 4, "int", 2, 2, None, None, None, None),
+    ]
+    types = [choices[name].narrow_type for name in ("n", "x", "gap", "c29")]
+    assert types == ["bigint", "float", "bigint", "tinyint"]
+    assert {row.n_rows for row in column_contents(rows.limit(0)).collect()} == {0}
