@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm.common import buckets
-from riskloom.llm.common.arrays import SortedHashes
+from riskloom.llm.common import buckets, counting
+from riskloom.llm.common.arrays import SortedHashes, hash_order
 from riskloom.llm.common.batches import map_texts
 from riskloom.llm.common.components import connected_components
 from riskloom.llm.common.counting import count_words, counted
@@ -68,3 +68,31 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(table, many_tasks):
     edges += [(draw.randint(-150, 150), draw.randint(-150, 150)) for _ in range(150)]
     expected = [(node, root) for node, root in components_by_search(edges).items() if node != root]
     assert sorted(rows_of(connected_components(table("node long, root long", edges)))) == sorted(expected)
+
+
+def test_hashes_are_ordered_even_if_only_their_lowest_bits_differ():
+    random = np.random.default_rng(4)
+    hashes = random.integers(2**63, size=40, dtype=np.uint64).repeat(25)
+    hashes += random.integers(9, size=1000, dtype=np.uint64)
+    for some in (hashes, hashes[::25], hashes[:0]):
+        np.testing.assert_array_equal(hash_order(some), np.argsort(some, kind="stable"))
+
+
+def test_a_word_that_is_not_broadcast_takes_no_row_per_occurrence(documents, many_tasks, monkeypatch):
+    def measure(texts):
+        words = Words.of(texts)
+        return words.rows, [words.hashes], [words.counts]
+
+    def store(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return materialize_alone(frame)
+
+    table = count_words(documents(["a b b"])).selectExpr("*", "count / 4 AS weight", "false AS is_phrase")
+    materialize_alone, plans = counting.materialize_alone, []
+    monkeypatch.setattr(counting, "materialize_alone", store)
+    monkeypatch.setattr(counting, "BUCKET_ENTRIES", 10)
+    docs = documents([(1, "a b new " * 500), (2, "b"), (2, "b"), (3, "new"), (None, None)])
+    summed = counting.sum_weights(docs, table, measure, "n_words long", broadcast_keys=0)
+    expected = [(1, 375, 1000), (2, 0.5, 1), (2, 0.5, 1), (3, 0, 0), (None, 0, 0)]
+    assert Counter(rows_of(summed, "doc_id", "weight_sum", "n_found")) == Counter(expected)
+    assert plans and not any("Generate" in plan for plan in plans)
