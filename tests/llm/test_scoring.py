@@ -1,6 +1,7 @@
 """The byte model as a probability distribution that adapts, and the baseline against plain counts."""
 
 import math
+import re
 import zlib
 from collections import Counter
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.scoring import mixer, predictors
+from riskloom.llm.scoring import mixer, models, predictors
 from riskloom.llm.scoring.models import ContextMixingModel, UnigramModel, score_texts
 from tests.llm.support import prose, stored_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, pandas_of, rows_of
@@ -125,3 +126,31 @@ def test_the_corpus_is_scored_from_its_training_part(spark):
     assert set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
     medians = scored.groupby("held_out").bits_per_byte.median()
     assert medians[False] < medians[True] < 3
+
+
+def test_shards_are_served_in_parts_with_the_same_costs(model, documents, monkeypatch):
+    def store(frame):
+        parts.append(materialize_alone(frame))
+        return parts[-1]
+
+    materialize_alone, parts = predictors.materialize_alone, []
+    monkeypatch.setattr(predictors, "materialize_alone", store)
+    monkeypatch.setattr(models, "SCORING_SHARD_BYTES", 1000)
+    found = rows_of(model.code_lengths(documents(TEXTS), 200), "bits")
+    expected = model.mixer.code_lengths([text.encode() for text in TEXTS], predictors_of(model))
+    assert sorted(bits for (bits,) in found) == pytest.approx(sorted(expected), rel=1e-6)
+    assert len(parts) == 3 and all(0 < part.count() < 40 for part in parts)
+
+
+def test_lower_orders_are_counted_exactly_across_stretches(monkeypatch):
+    monkeypatch.setattr(predictors, "COUNTED_AT_ONCE", 100)
+    texts, plain = [prose(1, 90).encode(), b"", "Größenordnungen 字\0 ".encode() * 9], Counter()
+    for text in texts:
+        whole = predictors.FILL * 8 + text + predictors.END
+        for end in range(8, len(whole)):
+            word = re.search(rb"[A-Za-z\x80-\xFD]*\Z", whole[end - 8 : end])[0]
+            contexts = [*(whole[end - order : end] for order in predictors.ORDERS), word]
+            plain.update((kind, context, whole[end]) for kind, context in enumerate(contexts))
+    stretches = predictors._stretches([texts[:1], texts[1:]])
+    ((_, counts),) = predictors._merged(predictors._counted(data, 0) for data in stretches)
+    assert sorted(counts) == sorted(plain.values())
