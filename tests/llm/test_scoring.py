@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import queries
@@ -154,3 +155,42 @@ def test_lower_orders_are_counted_exactly_across_stretches(monkeypatch):
     stretches = predictors._stretches([texts[:1], texts[1:]])
     ((_, counts),) = predictors._merged(predictors._counted(data, 0) for data in stretches)
     assert sorted(counts) == sorted(plain.values())
+
+
+def context_rows(followers):
+    """A table with a context for each list of ``(byte, count, is set aside)``, in hash order."""
+    packed = [[count << 9 | aside << 8 | byte for byte, count, aside in own] for own in followers]
+    return pa.table({"context": np.arange(len(packed)) * (2**63 // len(packed)), "followers": packed})
+
+
+def test_contexts_with_one_rare_follower_take_no_table_space_of_their_own():
+    def size(n_contexts):
+        rows = context_rows([(n % 256, n % 7 + 1, False)] for n in range(n_contexts))
+        known = predictors.Predictors.of(rows)
+        return known.table.nbytes + known.low_slots.nbytes
+
+    assert size(100_000) == size(10) < 3 << 20
+
+
+@pytest.mark.parametrize("with_set_aside", [False, True])
+def test_shared_and_own_slots_hold_the_log_odds_of_the_plain_counts(monkeypatch, with_set_aside):
+    monkeypatch.setattr(predictors, "HASHED_AT_ONCE", 7)
+    random, alphabet = np.random.default_rng(5), [0, 65, 66, 97, 255]
+    draw = [alphabet, [1, 2, 63, 64, 5000], [0, 0, 1]]
+    followers = [[[*map(int, map(random.choice, draw))] for _ in range(n % 4 + 1)] for n in range(100)]
+    known = predictors.Predictors.of(context_rows(followers).take(random.permutation(100)), with_set_aside)
+    for slot, own in zip(known.slots, followers):
+        counted = [(f"{byte:08b}", count) for byte, count, aside in own if with_set_aside or not aside]
+        for byte in alphabet:
+            alike = [sum(n for bits, n in counted if bits[:end] == f"{byte:08b}"[:end]) for end in range(9)]
+            odds = np.add(alike[1:], predictors.PRIOR_COUNT) / (predictors.PRIOR_COUNT - np.diff(alike))
+            cell = 16 * slot + (byte >> 4)
+            found = known.table[[cell, 16 * known.low_slots[cell] + (byte & 15)]].view(np.int8)
+            np.testing.assert_equal(found, np.rint(np.log(odds) / predictors.LOG_ODDS_UNIT))
+
+
+def test_a_shard_asks_for_exactly_the_contexts_that_it_would_count(monkeypatch):
+    monkeypatch.setattr(predictors, "SORTED_AT_ONCE", 50)
+    data, *_ = predictors.framed([prose(1, 90).encode(), b"", "Größenordnungen 字\0\0abcde ".encode() * 9])
+    counted = predictors._counted(data, 0)[0] >> predictors.FOLLOWER_BITS << predictors.FOLLOWER_BITS
+    assert sorted(np.concatenate(list(predictors._contexts(data)))) == sorted(set(counted))
