@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.models.boosting.blocks import Block, Draw, Pass
 from riskloom.models.boosting.bundles import bundles_of
-from riskloom.models.boosting.tree import Candidates, TreeShape
+from riskloom.models.boosting.tree import Candidates, Growth, TreeShape
 from riskloom.models.passes import sum_over
 
 N_BINS = (2, 64, 1, 300, 3, 2, 17, 256, 5)
@@ -41,6 +41,29 @@ def test_histograms_are_exact_however_heavy_the_rows(weight):
     assert TreeShape(max_depth=4).grow(candidates, sum_leaves).depth == 4
 
 
+@pytest.mark.parametrize("shape", [TreeShape(max_depth=5), TreeShape(max_depth=None, max_leaves=20)])
+@pytest.mark.parametrize("error", [0, 0.1, 100])
+def test_a_tree_does_not_depend_on_how_wrong_its_draft_is(shape, error):
+    random, features = np.random.default_rng(4), np.arange(len(N_BINS))
+    bins = np.array([random.integers(n, size=3000) for n in N_BINS])
+    gradient, noise = random.integers(-99, 100, (2, 3000))
+
+    def grown(gradient, draft=None):
+        growth, n_passes = Growth(shape, Candidates(features, np.array(N_BINS), features == 6), draft), 0
+        cells = (bins.T + np.cumsum(N_BINS) - N_BINS).T
+        while growth.wanted:
+            sums = np.zeros((len(growth.tree.left), sum(N_BINS)), complex)
+            for own in cells:
+                np.add.at(sums, (growth.tree.route(bins), own), gradient + 1j)
+            growth.add(sums[growth.wanted])
+            n_passes += 1
+        return growth.tree, n_passes
+
+    tree, n_passes = grown(gradient, grown(gradient + np.rint(error * noise))[0])
+    np.testing.assert_equal(tree, grown(gradient)[0])
+    assert (n_passes == 1) == (error == 0)
+
+
 def test_a_pass_over_a_dozen_partitions_is_one_stage_in_settled_workers(spark, request):
     context = spark.sparkContext
     request.addfinalizer(lambda: context.setLocalProperty("spark.jobGroup.id", None))
