@@ -194,3 +194,58 @@ def test_a_shard_asks_for_exactly_the_contexts_that_it_would_count(monkeypatch):
     data, *_ = predictors.framed([prose(1, 90).encode(), b"", "Größenordnungen 字\0\0abcde ".encode() * 9])
     counted = predictors._counted(data, 0)[0] >> predictors.FOLLOWER_BITS << predictors.FOLLOWER_BITS
     assert sorted(np.concatenate(list(predictors._contexts(data)))) == sorted(set(counted))
+
+
+def test_a_case_is_looked_up_once_however_many_blocks_repeat_it(model, monkeypatch):
+    def find(hashes, wanted):
+        searched.append(len(wanted))
+        return plain_find(hashes, wanted)
+
+    def n_searched(n_texts):
+        searched.clear()
+        model.mixer.code_lengths([f"{n % 2} {TEXTS[0]}".encode() for n in range(n_texts)], known)
+        return sum(searched)
+
+    known, plain_find, searched = predictors_of(model), predictors.SortedHashes.find, []
+    model.mixer.code_lengths([b""], known)
+    monkeypatch.setattr(predictors.SortedHashes, "find", find)
+    monkeypatch.setattr(mixer, "BLOCKS_PREDICTED_AT_ONCE", mixer.TEXTS_IN_STEP)
+    assert n_searched(10 * mixer.TEXTS_IN_STEP) < 1.1 * n_searched(mixer.TEXTS_IN_STEP)
+
+
+def test_forgotten_cases_come_back_with_the_same_log_odds(model, monkeypatch):
+    monkeypatch.setattr(predictors, "REMEMBERED_CASES", 200)
+    data, *_ = predictors.framed([text.encode() for text in [*TEXTS[:9], "Größe 字\0 " * 40, ""]])
+    known, columns = predictors_of(model), predictors.with_histories(data)
+    expected, cases = known.table[known.cells_of(data)[0]], predictors.Cases(known, len(data), 100)
+    for first in range(0, len(columns[0]), 100):
+        some = slice(first, first + 100)
+        found = cases.log_odds(cases.of(*(column[some] for column in columns))[:, None])
+        np.testing.assert_equal(found, expected[:, some].view(np.int8))
+
+
+@pytest.mark.parametrize("contexts_per_range", [3, 10**6])
+def test_contexts_are_joined_by_range_with_the_same_costs(model, documents, monkeypatch, contexts_per_range):
+    monkeypatch.setattr(predictors, "CONTEXTS_PER_RANGE", contexts_per_range)
+    monkeypatch.setattr(models, "SCORING_SHARD_BYTES", 1000)
+    texts = [*TEXTS[:5], "Größe 字 " * 40, ""]
+    expected = model.mixer.code_lengths([text.encode() for text in texts], predictors_of(model))
+    found = rows_of(model.code_lengths(documents(texts), 200), "bits")
+    assert sorted(bits for (bits,) in found) == pytest.approx(sorted(expected), rel=1e-6)
+
+
+def test_similar_texts_share_even_shards_and_keep_their_costs(model, documents, monkeypatch):
+    def map_shards(texts, *arguments):
+        dealt.extend(rows_of(texts, "shard", "text"))
+        return predictors.map_shards(texts, *arguments)
+
+    texts, dealt = [f"{'aaaaaabc'[n % 8]} {TEXTS[n % 60][:97]}" for n in range(400)], []
+    docs = documents(texts).selectExpr("doc_id", "text", "nullif(left(text, 1), 'c') AS kind")
+    monkeypatch.setattr(models, "SCORING_SHARD_BYTES", 5001)
+    monkeypatch.setattr(models, "map_shards", map_shards)
+    found = rows_of(model.code_lengths(docs, 200, similar_by="kind"), "bits")
+    expected = model.mixer.code_lengths([text.encode() for text in texts], predictors_of(model))
+    assert sorted(bits for (bits,) in found) == pytest.approx(sorted(expected), rel=1e-6)
+    sizes = Counter(shard for shard, _ in dealt)
+    assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 75
+    assert len({(shard, text[0]) for shard, text in dealt}) <= 8 + 2
