@@ -5,8 +5,8 @@ import gc
 import numpy as np
 import pytest
 
-from riskloom.models.boosting.blocks import Block, Draw, Pass
-from riskloom.models.boosting.bundles import bundles_of
+from riskloom.models.boosting.blocks import Block, Draw, Pass, after_trees, joined
+from riskloom.models.boosting.bundles import Bundles, bundles_of
 from riskloom.models.boosting.tree import Candidates, Growth, TreeShape
 from riskloom.models.passes import sum_over
 
@@ -73,3 +73,41 @@ def test_a_pass_over_a_dozen_partitions_is_one_stage_in_settled_workers(spark, r
     (job,) = context.statusTracker().getJobIdsForGroup("one pass")
     assert sums.tolist() == [66, 12]
     assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+
+
+@pytest.mark.parametrize("weight", [1, 5, 10**6])
+def test_long_blocks_are_routed_by_columns_to_the_same_sums(monkeypatch, weight):
+    random, features, size = np.random.default_rng(5), np.arange(len(N_BINS)), 24_000
+    bins, labels = np.array([random.integers(n, size=size) for n in N_BINS]), random.integers(2, size=size)
+    tickets = random.integers(2**64, size=size, dtype=np.uint64)
+    whole = Block(*bundles_of(N_BINS).encode(bins), labels, tickets, np.zeros(size))
+    short = [Block(*columns) for columns in zip(*(np.split(column, 8) for column in whole))]
+    monkeypatch.setattr("riskloom.models.boosting.blocks.BLOCK_ROWS", 20_000)
+    long, recent = list(joined(short)), []
+    assert [len(block.labels) for block in long] == [18_000, 6000]
+    candidates = Candidates(features, np.array(N_BINS), features == 3)
+    draw = Draw(candidates, (weight, weight), np.uint64(1), np.uint64(0.9 * 2**64))
+
+    def sum_leaves(tree, leaves):
+        task = Pass(N_BINS, draw, tree, leaves, recent)
+        with monkeypatch.context() as row_by_row:
+            row_by_row.setattr("riskloom.models.boosting.tree.ROWS_WORTH_A_NODE", size + 1)
+            (expected,), values = task(short), tree.predict(bins)
+        np.testing.assert_equal(task(long), [expected])
+        with monkeypatch.context() as by_columns:
+            by_columns.delattr(Bundles, "translate")
+            advanced = np.concatenate([block.log_odds for block in after_trees(N_BINS, [tree], long)])
+        np.testing.assert_equal([advanced, tree.predict(bins)], [values, values])
+        return (expected / 2**16).view(complex)
+
+    for shape in (TreeShape(max_depth=7), TreeShape(max_depth=None, max_leaves=31)):
+        recent.append(shape.grow(candidates, sum_leaves))
+    assert min(tree.depth for tree in recent) >= 7
+
+
+def test_every_feature_is_decoded_from_its_bundle():
+    bins, bundles = np.array([np.arange(999) * 7 % n for n in N_BINS]), bundles_of(N_BINS)
+    narrow, wide = bundles.encode(bins)
+    for feature, n_bins in enumerate(N_BINS):
+        codes = narrow if n_bins <= 256 else np.hstack([narrow, wide])
+        np.testing.assert_equal(bundles.decode(codes.T, feature), bins[feature])
